@@ -194,7 +194,8 @@ def audit(db: Tables) -> DataFrame:
     )
     overfull = occupied.where("capacity IS NULL OR capacity < resident_count")
     adults, children = (db["residents"].where(c) for c in (of_working_age(), ~of_working_age()))
-    subtypes = stack(ids(db[t.name], "facility_id") for t in SUBTYPES).groupBy("facility_id").count()
+    subtypes = stack(ids(db[table.name], "facility_id") for table in SUBTYPES)
+    mixed = db["facilities"].join(subtypes.groupBy("facility_id").count(), "facility_id")
     idle = adults.join(db["workers"], "resident_id", "left_anti")
     under_age = children.join(db["workers"], "resident_id", "left_semi")
     return stack(
@@ -203,6 +204,6 @@ def audit(db: Tables) -> DataFrame:
             findings(overfull, "houses", "OVER_CAPACITY"),
             findings(idle, "residents", "NOT_ENROLLED"),
             findings(under_age, "workers", "UNDER_AGE"),
-            findings(subtypes.where("count > 1"), "facilities", "SEVERAL_SUBTYPES"),
+            findings(mixed.where("count > 1"), "facilities", "SEVERAL_SUBTYPES"),
         ]
     )

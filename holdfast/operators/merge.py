@@ -80,7 +80,8 @@ def change_images(
 
     earlier, old, new = {}, [], []
     for field in table.fields[1:]:
-        sets, value = is_ok() & _sets(table, field.name), normalized(F.col(field.name), field)
+        sets = is_ok() & (inserts | _sets(table, field.name))
+        value = normalized(F.col(field.name), field)
         # Wrapped in a struct so that setting a column to null is not skipped as "no value".
         earlier[f"_{field.name}"] = before("last", F.when(sets, F.struct(value.alias("value"))))
         was = F.when(present, F.col(f"_{field.name}.value"))

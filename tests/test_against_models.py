@@ -1,0 +1,16 @@
+"""Every order-dependent job returns what applying its rows one at a time gives."""
+
+import pytest
+
+from holdfast.catalog import jobs
+from tests.support.data import assert_same_rows, read_tables
+from tests.support.expected import MODELS
+
+JOBS = jobs()
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_job_matches_row_at_a_time_model(spark, data_dir, name):
+    expected = list(MODELS[name](read_tables(data_dir)))
+    assert expected
+    assert_same_rows(JOBS[name](spark, data_dir), expected)

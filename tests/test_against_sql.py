@@ -1,0 +1,17 @@
+"""Every job that has a SQL definition returns exactly its columns, types and rows."""
+
+import pytest
+
+from holdfast.catalog import jobs, sql_definitions
+from tests.support.data import assert_same_rows, run_sql
+
+JOBS, DEFINITIONS = jobs(), sql_definitions()
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_job_matches_its_sql(spark, data_dir, name):
+    actual, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, DEFINITIONS[name])
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)
