@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted text. Possessive quantifiers keep the match iterative, so that any length is safe.
-TEXT_BODY = r"(?:[^'\\]++|\\[\s\S]|'')*+"
-TEXT = f"'{TEXT_BODY}'"
+TEXT = r"'(?:[^'\\]++|\\[\s\S]|'')*+'"
 
 # Backslash escapes that stand for another character. Any other stands for the character itself.
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "0": "\0"}

@@ -47,9 +47,9 @@ def grant_bundles(demands: DataFrame) -> DataFrame:
     rows = state.save(demands.withColumn("granted", F.lit(None).cast("boolean")))
     by_place = Timeline.of(rows, ["place"], ["turn"])
     steps = (
-        {"_taken": before("sum", F.expr("IF(granted, need, 0)"))},
-        {"free": F.expr("free - _taken")},
-        {"contested": before("sum", F.expr("IF(granted IS NULL AND need <= free, need, 0)"))},
+        {"_taken": before("sum", "IF(granted, need, 0)")},
+        {"free": "free - _taken"},
+        {"contested": before("sum", "IF(granted IS NULL AND need <= free, need, 0)")},
     )
     certain = F.expr(
         "CASE WHEN bool_or(need > free) THEN false "

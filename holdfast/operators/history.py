@@ -49,7 +49,7 @@ def health_spells(residents: DataFrame, requests: DataFrame) -> DataFrame:
     """
     changes = materialize(health_changes(residents, requests).where("old_health != new_health"))
     ended = Timeline.of(changes, ["resident_id"]).scan(
-        changes, {"ordinal": so_far("sum", F.lit(1)), "from_seq": before("last", "seq")}, cheap=True
+        changes, {"ordinal": so_far("sum", "1"), "from_seq": before("last", "seq")}, cheap=True
     )
     last = changes.groupBy("resident_id").agg(
         F.count("*").alias("changes"),

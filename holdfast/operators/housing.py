@@ -46,7 +46,7 @@ def admit(arrivals: DataFrame, houses: DataFrame) -> DataFrame:
     columns = [column for column in arrivals.columns if column != "reason"]
     if "reason" not in arrivals.columns:
         arrivals = arrivals.withColumn("reason", F.lit(Reason.OK))
-    ahead = {"_ahead": before("sum", is_ok().cast("int"))}
+    ahead = {"_ahead": before("sum", f"int(reason = '{Reason.OK}')")}
     queued = scan(with_vacancy(arrivals, houses), ["house_no"], ahead)
     reason = verdict((~is_ok(), F.col("reason")), *_refusals(F.col("_ahead") < F.col("free")))
     return queued.select(*columns, reason)
@@ -93,11 +93,11 @@ def admit_statements(arrivals: DataFrame, houses: DataFrame) -> DataFrame:
     counted = Timeline.of(rows, ["house_no"], ["turn", "seq"]).scan(
         flag(rows, grant_bundles(demands), "granted"),
         {
-            "_taken": before("sum", F.expr("int(granted)")),
-            "_position": before("sum", F.lit(1)),
+            "_taken": before("sum", "int(granted)"),
+            "_position": before("sum", "1"),
             "_previous_turn": before("last", "turn"),
         },
-        {"_opening": so_far("last", F.expr("IF(_previous_turn <=> turn, NULL, _position)"))},
+        {"_opening": so_far("last", "IF(_previous_turn <=> turn, NULL, _position)")},
     )
     has_room = F.expr("granted OR _taken + _position - _opening < free")
     refused_seq = F.when(~is_ok(), F.col("seq"))
@@ -135,7 +135,7 @@ def offer_places(admissions: DataFrame, houses: DataFrame) -> DataFrame:
         "tier_start + offset AS position",
         "named_struct('house_no', house_no, 'stop', tier_start + offset + free) AS run",
     )
-    waiting = scan(refused(admissions), [], {"position": before("sum", F.lit(1))})
+    waiting = scan(refused(admissions), [], {"position": before("sum", "1")})
     return as_of(waiting, runs, [], {"run": "last"}, order="position").selectExpr(
         "seq",
         "resident_id",
@@ -144,13 +144,15 @@ def offer_places(admissions: DataFrame, houses: DataFrame) -> DataFrame:
     )
 
 
-def _allot_beds(requests: DataFrame, residents: DataFrame) -> DataFrame:
+def _allot_beds(
+    requests: DataFrame, residents: DataFrame, likely_refused: DataFrame | None = None
+) -> DataFrame:
     """The seq, `origin` and `room` of inserts, moves and deletes that have their vacancy."""
     homes = residents.selectExpr("resident_id", "house_no AS start")
     claims = lookup(requests, homes, "resident_id").selectExpr(
         "seq", "resident_id AS holder", "op", "house_no AS place", "free", "start", "false AS pins"
     )
-    return allot_places(claims).select("seq", "origin", "room")
+    return allot_places(claims, likely_refused).select("seq", "origin", "room")
 
 
 def move(moves: DataFrame, residents: DataFrame, houses: DataFrame) -> DataFrame:
@@ -170,12 +172,20 @@ def move(moves: DataFrame, residents: DataFrame, houses: DataFrame) -> DataFrame
     )
 
 
-def resident_images(residents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The change images of any mix of resident requests, given `with_vacancy`."""
+def resident_images(
+    residents: DataFrame, requests: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The change images of any mix of resident requests, given `with_vacancy`.
+
+    `earlier` images of the same requests, made for slightly different houses, shorten the work.
+    """
+    turned_away = None
+    if earlier is not None:
+        turned_away = earlier.where(F.col("reason") == Reason.HOUSE_FULL).select("seq")
     requests = materialize(requests)
     placing = requests.where(F.col("op").isin("insert", "move", "delete") & ~is_malformed(RESIDENTS))
     enters = F.expr("op = 'insert' OR op = 'move' AND origin != house_no")
-    changes = requests.join(_allot_beds(placing, residents), "seq", "left").select(
+    changes = requests.join(_allot_beds(placing, residents, turned_away), "seq", "left").select(
         "seq",
         "op",
         *RESIDENTS.columns,

@@ -91,7 +91,7 @@ def assign_ids(
     rows = rows.withColumn("was_assigned", keyless if among is None else keyless & among)
     unnumbered = rows.where("was_assigned")
     ranked = Timeline.of(unnumbered, ["target"]).scan(
-        unnumbered, {"_rank": so_far("sum", F.lit(1))}, cheap=True
+        unnumbered, {"_rank": so_far("sum", "1")}, cheap=True
     )
     numbered = lookup(ranked, highest, "target").withColumn("row_id", F.expr("_highest + _rank"))
     return rows.where("NOT was_assigned").unionByName(numbered.select(*rows.columns))

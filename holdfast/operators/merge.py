@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.cells import breaks_rules, normalized
-from holdfast.functions.verdicts import Reason, accepted, any_of, first_match, is_ok, verdict
+from holdfast.functions.verdicts import Reason, accepted, any_of, verdict
 from holdfast.operators.joins import flag, ids, stack
-from holdfast.operators.ordered import Timeline, before, flag_repeats
+from holdfast.operators.ordered import Step, Timeline, before, flag_repeats
 from holdfast.schema import ForeignKey, Table, Tables, keys_from
 from holdfast.sources.scratch import materialize
 
@@ -51,6 +51,19 @@ def veto_orphans(
     return checked.select(*requests.columns, veto.alias("veto"))
 
 
+def _verdict_steps(not_found: str) -> tuple[Step, Step]:
+    """The scan of one key that tells whether its row is `_present`, and so each `reason`."""
+    is_valid = "_malformed IS NOT TRUE AND veto IS NULL"
+    presence = f"IF({is_valid} AND op IN ('insert', 'delete'), op = 'insert', NULL)"
+    reason = verdict(
+        (F.col("_malformed"), Reason.BAD_ROW),
+        (F.expr("op = 'insert' AND _present"), Reason.DUPLICATE_KEY),
+        (F.expr("op != 'insert' AND _present IS NOT TRUE"), not_found),
+        (F.expr("veto IS NOT NULL"), F.col("veto")),
+    )
+    return {"_present": before("last", presence)}, {"reason": reason}
+
+
 def change_images(
     stored: DataFrame, changes: DataFrame, table: Table, not_found: str = Reason.NOT_FOUND
 ) -> DataFrame:
@@ -59,40 +72,30 @@ def change_images(
     `changes` has seq, op, the table's columns and `veto`, a reason for which some other rule
     refuses the request, or null. Each comes back with its `reason` and, for every column but the
     key, `old_` (the row just before, null if absent) and `new_` (null if deleted or refused).
+    Only the stored rows that some request names are sorted, each as an insert before the log.
     """
     changes = materialize(changes)
-    touched = changes.select(table.key).distinct()
-    seeds = stored.join(touched, table.key, "left_semi").select(
-        *table.columns, F.lit("insert").alias("op")
-    )
-    rows = stack([changes.withColumn("_malformed", is_malformed(table)), seeds])
-
-    inserts, deletes = F.col("op") == "insert", F.col("op") == "delete"
-    malformed, vetoed = any_of([F.col("_malformed")]), F.col("veto").isNotNull()
-    present = any_of([F.col("_present")])
-    presence = F.when(~malformed & ~vetoed & (inserts | deletes), inserts)
-    reason = verdict(
-        (malformed, Reason.BAD_ROW),
-        (inserts & present, Reason.DUPLICATE_KEY),
-        (~inserts & ~present, not_found),
-        (vetoed, F.col("veto")),
+    named = stored.join(changes.select(table.key).distinct(), table.key, "left_semi")
+    rows = stack(
+        [
+            changes.withColumn("_malformed", is_malformed(table)),
+            named.selectExpr(*table.columns, "'insert' AS op"),
+        ]
     )
 
     earlier, old, new = {}, [], []
     for field in table.fields[1:]:
-        sets = is_ok() & (inserts | _sets(table, field.name))
-        value = normalized(F.col(field.name), field)
+        name, value = field.name, f"lower({field.name})" if field.labels else field.name
+        setters = ", ".join(f"'{op}'" for op in ("insert", *table.ops_setting(name)))
+        remains, sets = f"reason = '{Reason.OK}' AND op != 'delete'", f"op IN ({setters})"
         # Wrapped in a struct so that setting a column to null is not skipped as "no value".
-        earlier[f"_{field.name}"] = before("last", F.when(sets, F.struct(value.alias("value"))))
-        was = F.when(present, F.col(f"_{field.name}.value"))
-        old.append(was.alias(f"old_{field.name}"))
-        new.append(first_match((sets, value), (is_ok() & ~deletes, was)).alias(f"new_{field.name}"))
+        earlier[f"_{name}"] = before("last", f"IF({remains} AND {sets}, struct({value} AS v), NULL)")
+        old.append(f"IF(_present, _{name}.v, NULL) AS old_{name}")
+        new.append(f"IF({remains}, IF({sets}, {value}, _{name}.v), NULL) AS new_{name}")
 
-    judged = Timeline.of(changes, [table.key]).scan(
-        rows, {"_present": before("last", presence)}, {"reason": reason}, earlier
-    )
+    judged = Timeline.of(changes, [table.key]).scan(rows, *_verdict_steps(not_found), earlier)
     requested = [column for column in changes.columns if column != "veto"]
-    return judged.where(F.col("seq").isNotNull()).select(*requested, "reason", *old, *new)
+    return judged.where("seq IS NOT NULL").selectExpr(*requested, "reason", *old, *new)
 
 
 def judge_changes(db: Tables, table: Table, requests: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ its first row, so that a window per block gives exactly the result of a window p
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup, stack
@@ -21,44 +21,52 @@ from holdfast.session import HOT_KEY_ROWS, row_limit, shuffle_partitions
 from holdfast.sources.scratch import materialize
 
 _MAX_BLOCKS = 8192
-_COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
+
+Kind = Literal["sum", "min", "max", "last"]
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a key's earlier rows, and over the row itself if `inclusive`.
+    """An aggregate of a SQL expression over a key's earlier rows, and its own if `inclusive`.
 
     Null values are skipped. Over no values a sum is 0 and the others are null.
     """
 
-    kind: Literal["sum", "min", "max", "last"]
-    value: Column
+    kind: Kind
+    value: str
     inclusive: bool
 
-    def over(self, window: WindowSpec) -> Column:
-        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        """The aggregate as a window expression."""
+        window = (
+            f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS BETWEEN "
+            f"UNBOUNDED PRECEDING AND {'CURRENT ROW' if self.inclusive else '1 PRECEDING'})"
+        )
         if self.kind == "last":
-            return F.last(self.value, ignorenulls=True).over(frame)
-        result = _COMBINE[self.kind](self.value).over(frame)
-        return F.coalesce(result, F.lit(0)) if self.kind == "sum" else result
+            return f"last({self.value}, true) {window}"
+        result = f"{self.kind}({self.value}) {window}"
+        return f"coalesce({result}, 0)" if self.kind == "sum" else result
 
-    def of_block(self, order: Sequence[str]) -> Column:
+    def of_block(self, order: Sequence[str]) -> str:
+        """The aggregate of a whole block, which can stand in for all the block's rows."""
         if self.kind == "last":
-            return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
-        return _COMBINE[self.kind](self.value)
+            place = f"IF({self.value} IS NULL, NULL, struct({', '.join(order)}))"
+            return f"max_by({self.value}, {place})"
+        return f"{self.kind}({self.value})"
 
 
-def before(kind: str, value: Column | str) -> Running:
-    """The sum, min, max or last of `value` over the key's earlier rows."""
-    return Running(kind, F.col(value) if isinstance(value, str) else value, inclusive=False)
+def before(kind: Kind, value: str) -> Running:
+    """The sum, min, max or last of the SQL expression `value` over the key's earlier rows."""
+    return Running(kind, value, inclusive=False)
 
 
-def so_far(kind: str, value: Column | str) -> Running:
+def so_far(kind: Kind, value: str) -> Running:
     """As `before`, counting the row itself too."""
-    return Running(kind, F.col(value) if isinstance(value, str) else value, inclusive=True)
+    return Running(kind, value, inclusive=True)
 
 
-Step = Mapping[str, Running | Column]
+# New columns by name: running aggregates, or expressions on the row alone as SQL or as a Column.
+Step = Mapping[str, Running | str | Column]
 
 
 @dataclass(frozen=True)
@@ -105,9 +113,8 @@ class Timeline:
         )
 
     def _scan_whole_keys(self, rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
         for step in steps:
-            rows = rows.withColumns(_evaluate(step, window))
+            rows = _add(rows, step, self.keys, self.order)
         return rows
 
     def _scan_blocks(self, rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -118,29 +125,20 @@ class Timeline:
                 rows = self._carry_through(materialize(rows) if windowed else rows, step)
                 windowed = True
             else:
-                rows = rows.withColumns(dict(step))
+                rows = _add(rows, step, self.keys, self.order)
         return rows.drop("_block")
 
     def _carry_through(self, rows: DataFrame, step: Step) -> DataFrame:
-        running = {name: r for name, r in step.items() if isinstance(r, Running)}
-        inputs = {name: f"_input_{name}" for name in running}
-        rows = rows.withColumns({inputs[name]: r.value for name, r in running.items()})
-        running = {n: Running(r.kind, F.col(inputs[n]), r.inclusive) for n, r in running.items()}
-
-        across_blocks = Window.partitionBy(*self.keys).orderBy("_block")
-        carried = {inputs[name]: before(r.kind, r.value) for name, r in running.items()}
-        carries = (
-            rows.groupBy(*self.keys, "_block")
-            .agg(*(r.of_block(self.order).alias(inputs[name]) for name, r in running.items()))
-            .withColumns({**_evaluate(carried, across_blocks), "_carry": F.lit(True)})
-        )
-        within_block = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-        return (
-            stack([rows, carries])
-            .withColumns(_evaluate({**step, **running}, within_block))
-            .where(F.col("_carry").isNull())
-            .drop("_carry", *inputs.values())
+        wanted = {name: r for name, r in step.items() if isinstance(r, Running)}
+        rows = rows.selectExpr("*", *(f"{r.value} AS _input{name}" for name, r in wanted.items()))
+        running = {name: replace(r, value=f"_input{name}") for name, r in wanted.items()}
+        blocks = rows.groupBy(*self.keys, "_block").agg(
+            *(F.expr(f"{r.of_block(self.order)} AS {r.value}") for r in running.values())
         )
+        carried = {r.value: before(r.kind, r.value) for r in running.values()}
+        carries = _add(blocks, {**carried, "_carry": "true"}, self.keys, ["_block"])
+        scanned = _add(stack([rows, carries]), {**step, **running}, [*self.keys, "_block"], self.order)
+        return scanned.where("_carry IS NULL").drop("_carry", *carried)
 
     def _block(self) -> Column:
         """The number of cuts at or before the row, by binary search."""
@@ -154,8 +152,13 @@ class Timeline:
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
-def _evaluate(step: Step, window: WindowSpec) -> dict[str, Column]:
-    return {name: c.over(window) if isinstance(c, Running) else c for name, c in step.items()}
+def _add(rows: DataFrame, step: Step, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    def column(value: Running | str | Column) -> Column:
+        if isinstance(value, Running):
+            return F.expr(value.over(keys, order))
+        return F.expr(value) if isinstance(value, str) else value
+
+    return rows.withColumns({name: column(value) for name, value in step.items()})
 
 
 def _bigints(values: Sequence[int]) -> str:

@@ -50,7 +50,7 @@ def clinic_roster(clinics: DataFrame) -> DataFrame:
     of them in the queue.
     """
     rows = clinics.select(F.col("facility_id").alias("clinic_id"), opening_count().alias("patients"))
-    step = {"slot": before("sum", F.lit(1)), "position": before("sum", "patients")}
+    step = {"slot": before("sum", "1"), "position": before("sum", "patients")}
     return materialize(scan(rows, [], step, order=["clinic_id"]))
 
 
@@ -84,10 +84,10 @@ def patient_ledger(
     tallied = scan(
         drawn,
         [],
-        {"_net": before("sum", "_step"), "_admitted": before("sum", F.expr("int(_step = 1)"))},
-        {"_lowest": before("min", F.expr(f"{opening} + _net + _step"))},
-        {"_before": F.expr(f"{opening} + _net - least(_lowest, 0)")},
-        {"delta": F.expr("IF(_before + _step < 0, 0, _step)")},
+        {"_net": before("sum", "_step"), "_admitted": before("sum", "int(_step = 1)")},
+        {"_lowest": before("min", f"{opening} + _net + _step")},
+        {"_before": f"{opening} + _net - least(_lowest, 0)"},
+        {"delta": "IF(_before + _step < 0, 0, _step)"},
     )
     booked = materialize(
         tallied.selectExpr(

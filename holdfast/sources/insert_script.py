@@ -1,9 +1,8 @@
 """Tables as text files of multi-row INSERT statements, the form in which database dumps come.
 
-Files are read line by line and split like any text file, so neither a file nor a statement has to
-fit in one task. A text may hold line breaks, semicolons and comment marks, so what a line means
-depends on the lines before it. That context is small (inside a text or not, how many brackets are
-open, which table and columns) and is carried down each file by running aggregates.
+Files are split like any text file, at each semicolon that ends a line, so a file of any size is
+read by many tasks. Only a single statement has to fit in memory, as it must for a database. A cut
+may fall inside a quoted text; that is told from the cuts before it and mended.
 """
 
 from __future__ import annotations
@@ -15,17 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.cells import parse
-from holdfast.functions.literals import TEXT, TEXT_BODY, from_literal, to_literal
-from holdfast.functions.verdicts import first_match
-from holdfast.operators.ordered import before, scan, so_far
+from holdfast.functions.literals import TEXT, from_literal, to_literal
+from holdfast.operators.ordered import Timeline, before, so_far
 from holdfast.schema import Field, Table
 from holdfast.session import shuffle_partitions
+from holdfast.sources.scratch import materialize
 
-_COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_COMMENT = r"--[^\n]*+|/\*[\s\S]*?\*/"
+_GAP = rf"(?:\s++|{_COMMENT})*+"
+_BRACKETS = rf"\((?:[^'()/-]++|{TEXT}|{_COMMENT}|[/-])*+\)"
 _ENDS_OUTSIDE_TEXT = rf"\A(?:[^'/-]++|{TEXT}|{_COMMENT}|[/-])*+\z"
-_NOT_CODE = rf"'{TEXT_BODY}(?:'|\\?\z)|{_COMMENT}"
-_TOKEN = rf"{_COMMENT}|(\((?:[^'()/-]++|{TEXT}|{_COMMENT}|[/-])*+\)|{TEXT}|[^\s,;()']++|[;()'])"
+_STATEMENT = rf"(?:[^';/-]++|{TEXT}|{_COMMENT}|['/-])++"
+_HEADER = rf"(?i)\A{_GAP}INSERT\s++INTO\s++([^\s(]++){_GAP}({_BRACKETS})?{_GAP}VALUES"
+_ROW = rf"{_COMMENT}|({_BRACKETS}|[^\s,]++)"
 _CELL = rf"{_COMMENT}|({TEXT}|[^\s,()']++)"
+_PLACE = ["file", "split", "nth"]
 
 
 def write_insert_script(
@@ -33,131 +36,123 @@ def write_insert_script(
 ) -> None:
     """Write `rows` to the new folder `path` as statements of about `rows_per_statement` rows.
 
-    A row's statement is a hash of the whole row, so statements are of even size and the same on a
-    retry.
+    A row's statement is a hash of its key, so statements are of even size and the same on a retry.
     """
     statements = max(math.ceil(rows.count() / rows_per_statement), 1)
     cells = F.concat_ws(", ", *(to_literal(F.col(f.name), f.type) for f in table.fields))
-    tuples = rows.select(F.format_string("(%s)", cells).alias("tuple")).withColumn(
-        "statement", F.pmod(F.xxhash64("tuple"), F.lit(statements)) + 1
+    text = F.concat(
+        F.format_string(f"-- {table.name}, statement %d\n", F.col("statement") + 1),
+        F.lit(f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES\n("),
+        F.array_join(F.sort_array(F.collect_list("cells")), "),\n("),
+        F.lit(");"),
     )
-    text = F.format_string(
-        f"-- {table.name}, statement %d\n"
-        f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES\n%s;",
-        "statement",
-        F.array_join(F.sort_array(F.collect_list("tuple")), ",\n"),
+    script = (
+        rows.withColumn("statement", F.pmod(F.xxhash64(table.key), F.lit(statements)))
+        .repartition(min(statements, shuffle_partitions(rows.sparkSession)), "statement")
+        .select("statement", cells.alias("cells"))
+        .groupBy("statement")
+        .agg(text.alias("value"))
     )
-    files = min(statements, shuffle_partitions(rows.sparkSession))
-    script = tuples.repartition(files, "statement").groupBy("statement").agg(text.alias("value"))
     script.select("value").write.mode("errorifexists").text(path)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's place in its file, and what it does when entered outside and inside a text."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        "value",
-    )
-    effects = {}
-    for state, text in (("outside", F.col("value")), ("inside", F.concat(F.lit("'"), "value"))):
-        code = F.regexp_replace(text, _NOT_CODE, "")
-        effects[f"open_from_{state}"] = (~text.rlike(_ENDS_OUTSIDE_TEXT)).cast("int")
-        effects[f"brackets_from_{state}"] = F.regexp_replace(code, r"[^()]++", "")
-    return lines.withColumns(effects)
-
-
-def _passages(lines: DataFrame) -> DataFrame:
-    """The lines joined wherever a text or a bracket runs on, so that no row is cut in two."""
-    # A line keeps the state, flips it, or (as a comment with a quote can) ends in one regardless.
-    flips = "int(open_from_outside > open_from_inside)"
-    fixed = "IF(open_from_outside = open_from_inside, open_from_outside - flips, NULL)"
-    depth = "length(replace(brackets, ')')) - length(replace(brackets, '('))"
-    placed = scan(
-        lines,
-        ["file"],
-        {"flips": before("sum", F.expr(flips))},
-        {"anchor": before("last", F.expr(fixed))},
-        {"in_text": F.expr("pmod(flips + coalesce(anchor, 0), 2) = 1")},
-        {"brackets": F.expr("IF(in_text, brackets_from_inside, brackets_from_outside)")},
-        {"depth": before("sum", F.expr(depth))},
-        {"start": so_far("last", F.expr("IF(in_text OR depth > 0, NULL, struct(split, line))"))},
-        order=("split", "line"),
+def _statements(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """The `text` of every statement under `path`, with its file."""
+    cut = f";{line_end}"
+
+    def ends_inside(text: Column) -> Column:
+        return (~text.rlike(_ENDS_OUTSIDE_TEXT)).cast("int")
+
+    pieces = materialize(
+        spark.read.text(path, lineSep=cut).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("nth"),
+            F.col("value").alias("text"),
+            ends_inside(F.col("value")).alias("from_outside"),
+            ends_inside(F.concat(F.lit("'"), "value")).alias("from_inside"),
+        )
     )
-    text = F.expr("array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')")
-    return placed.groupBy("file", "start").agg(text.alias("text")).select("file", "start.*", "text")
-
-
-def _tuples(passages: DataFrame) -> DataFrame:
-    """Each bracketed row of an INSERT, with the statement's `table` and list of `columns`."""
-    found = F.array_remove(F.regexp_extract_all("text", F.lit(_TOKEN), 1), "")
-    tokens = passages.select("file", "split", "line", F.posexplode(found).alias("nth", "token"))
-    token, previous, ends = F.col("token"), F.col("previous"), F.col("token") == ";"
-    table = first_match((ends, ""), (previous.rlike(r"(?i)\AINTO\z"), token))
-    columns = first_match(
-        (ends, ""),
-        (token.rlike(r"(?i)\AVALUES\z"), F.when(previous.startswith("("), previous).otherwise("()")),
+    # A piece keeps the state, flips it, or (through a quote in a comment) ends in one regardless.
+    states = Timeline.of(pieces, ["file"], _PLACE[1:]).scan(
+        pieces.drop("text"),
+        {"flips": before("sum", "int(from_outside > from_inside)")},
+        {"fixed": before("last", "IF(from_outside = from_inside, from_inside - flips, NULL)")},
+        {"inside": "pmod(flips + coalesce(fixed, 0), 2) = 1"},
+        {"first": so_far("last", "IF(inside, NULL, nth)")},
+        cheap=True,
     )
-    placed = scan(
-        tokens,
-        ["file"],
-        {"previous": before("last", "token")},
-        {"table": so_far("last", table), "columns": before("last", columns)},
-        order=("split", "line", "nth"),
+    torn = states.where("inside OR from_outside = 1").select(*_PLACE, "first")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "nth", "text")))
+    mended = pieces.join(torn, _PLACE).groupBy("file", "first")
+    whole = pieces.join(torn, _PLACE, "left_anti").select("file", "text")
+    passages = whole.unionByName(
+        mended.agg(F.array_join(in_order["text"], cut).alias("text")).drop("first")
     )
-    return placed.where(~ends & (F.col("columns") != "")).select("file", "table", "columns", "token")
+    statements = F.regexp_extract_all("text", F.lit(_STATEMENT), 0)
+    return passages.select("file", F.explode(statements).alias("text"))
 
 
-def _cells(brackets: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(brackets, F.lit(_CELL), 1), "")
+def _matches(text: Column, pattern: str) -> Column:
+    """The first group of each match of a pattern whose other matches are comments."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
 
 def read_insert_script(
-    spark: SparkSession, path: str, table: Table, names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    names: Mapping[str, str] | None = None,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read the rows that the statements under `path` insert into `table`, with its declared types.
 
     Other statements are skipped. Columns may be listed in any order, or not at all, and one that
-    is left out takes its default. `names` maps the table's name and columns to those in the script
-    where they differ. A row that cannot be read fails the job and is quoted in the error.
+    is left out takes its default. `names` gives the script's own words for the table, its columns
+    and its labels, where they differ. A row that cannot be read fails the job and is quoted.
     """
 
-    def script_name(name: str) -> str:
+    def in_script(name: str) -> str:
         return (names or {}).get(name, name).lower()
 
     def fail(problem: str) -> Column:
-        return F.raise_error(F.format_string(f"{problem} in %s: %s", "file", "token"))
+        return F.raise_error(F.format_string(f"{problem} in %s: %s", "file", "row"))
 
-    def literal(field: Field) -> Column:
-        index = F.array_position("columns", script_name(field.name)).cast("int")
-        return F.get("cells", index - 1).alias(field.name)
+    def position(field: Field) -> Column:
+        return F.array_position("columns", in_script(field.name)).cast("int") - 1
 
     def text(field: Field) -> Column:
         written = F.col(field.name)
         return F.when(written.isNull(), F.lit(field.default)).otherwise(from_literal(written))
 
     def value(field: Field) -> Column:
-        typed = F.coalesce(parse(F.col(field.name), field), fail(f"Unreadable {field.name}"))
-        return F.when(F.col(field.name).isNotNull(), typed).alias(field.name)
-
-    unqualified = F.lower(F.regexp_replace("table", r'\A.*\.|[`"]', ""))
-    listed = _cells(F.lower(F.translate("columns", '`"', "")))
-    declared = F.lit([script_name(column) for column in table.columns])
+        typed = parse(F.col(field.name), field)
+        if names and field.labels:
+            words = (F.lit(word) for label in field.labels for word in (in_script(label), label))
+            typed = F.coalesce(F.try_element_at(F.create_map(*words), typed), typed)
+        readable = F.coalesce(typed, fail(f"Unreadable {field.name}"))
+        return F.when(F.col(field.name).isNotNull(), readable).alias(field.name)
+
+    target, listed = (F.lower(F.regexp_extract("text", _HEADER, group)) for group in (1, 2))
+    declared = F.lit([in_script(column) for column in table.columns])
+    columns = F.when(listed == "", declared).otherwise(_matches(F.translate(listed, '`"', ""), _CELL))
     rows = (
-        _tuples(_passages(_lines(spark, path)))
-        .where(unqualified == script_name(table.name))
-        .withColumns(
-            {
-                "columns": F.when(F.col("columns") == "()", declared).otherwise(listed),
-                "cells": _cells(F.col("token")),
-            }
+        _statements(spark, path, line_end)
+        .where(F.regexp_replace(target, r'\A.*\.|[`"]', "") == in_script(table.name))
+        .withColumn("columns", columns)
+        .select(
+            "file",
+            F.size("columns").alias("width"),
+            *(position(field).alias(field.name) for field in table.fields),
+            _matches(F.regexp_replace("text", _HEADER, ""), _ROW).alias("rows"),
         )
+        .withColumn("row", F.explode("rows"))
+        .withColumn("cells", _matches(F.col("row"), _CELL))
     )
-    is_row = F.col("token").startswith("(") & (F.size("cells") == F.size("columns"))
+    is_row = F.col("row").like("(%)") & (F.size("cells") == F.col("width"))
     return (
         rows.withColumn("cells", F.when(is_row, F.col("cells")).otherwise(fail("Malformed row")))
-        .select("file", "token", *map(literal, table.fields))
+        .withColumns({field.name: F.get("cells", F.col(field.name)) for field in table.fields})
         .withColumns({field.name: text(field) for field in table.fields})
         .select(*map(value, table.fields))
     )

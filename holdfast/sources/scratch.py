@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.files import hadoop_path
 
+# Intermediate tables are read soon and seldom, so writing them quickly beats writing them small.
+_QUICK_WRITE = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 _scope: ContextVar[list[WorkingTable] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,9 +37,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/holdfast-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write `rows` to a path that does not exist yet, and return what was written."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,7 +54,7 @@ class WorkingTable:
     def save(self, rows: DataFrame) -> DataFrame:
         """Write `rows` to a new folder, and return them as read back from it."""
         path = new_folder(rows.sparkSession, "scratch")
-        written = write_parquet(rows, path)
+        written = write_parquet(rows, path, **_QUICK_WRITE)
         self.discard()
         file_system, location = self._saved = hadoop_path(rows.sparkSession, path)
         file_system.deleteOnExit(location)

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import SparkSession
 from holdfast.session import HOT_KEY_ROWS, build_session
 from tests.support.data import write_tables
 from tests.support.generate import crowded_settlement
+from tests.support.running import session_with
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         }
@@ -25,28 +25,10 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def configure(spark) -> Iterator[Callable[[dict], None]]:
-    """Change session settings for one test."""
-    earlier = {}
-
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def split_hot_keys(configure) -> None:
-    """Split common keys however few rows they have, as happens with large data."""
-    configure({HOT_KEY_ROWS: 1})
+@pytest.fixture(scope="session")
+def spark_at_scale(spark) -> SparkSession:
+    """A session that treats small data as large: it splits common keys and broadcasts nothing."""
+    return session_with(spark, {HOT_KEY_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(scope="session")
@@ -67,8 +49,3 @@ def crowded(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "crowded"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
