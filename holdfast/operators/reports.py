@@ -59,19 +59,19 @@ def medicines_by_clinic(db: Tables) -> DataFrame:
 
 
 def facility_inventory(db: Tables, facility_ids: Sequence[int] | None = None) -> DataFrame:
-    """What the warehouses and clinics hold, or only those among `facility_ids`.
+    """What the warehouses and clinics hold, or else the facilities with `facility_ids`.
 
     A store has a row for each weapon or medicine, or one row if it has neither, and a warehouse's
     food total is repeated on each. The report defines one row per weapon and medicine for a store
     that has both; only those stores take the many-to-many join, which is tiled across tasks.
     """
-    facilities = db["facilities"]
-    if facility_ids is not None:
-        facilities = facilities.where(F.col("facility_id").isin(list(facility_ids)))
     stock = totals_by_facility(with_totals(db, STOCK_TOTALS), STOCK_TOTALS)
-    stores = materialize(
-        facilities.join(stock, "facility_id").fillna(0, ["weapon_count", "medicine_count"])
-    )
+    if facility_ids is None:
+        covered = db["facilities"].join(stock, "facility_id")
+    else:
+        chosen = db["facilities"].where(F.col("facility_id").isin(list(facility_ids)))
+        covered = chosen.join(stock, "facility_id", "left")
+    stores = materialize(covered.fillna(0, ["weapon_count", "medicine_count"]))
     weapons = db["weapons"].withColumnRenamed("warehouse_id", "facility_id")
     medicines = db["medicines"].withColumnRenamed("clinic_id", "facility_id")
     armed, medicated = F.col("weapon_count") > 0, F.col("medicine_count") > 0

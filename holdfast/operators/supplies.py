@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.verdicts import accepted
 from holdfast.operators.joins import ids, lookup, stack
 from holdfast.operators.merge import is_malformed, judge_changes, veto_orphans
-from holdfast.operators.ordered import scan, so_far
-from holdfast.operators.totals import movements, with_total
+from holdfast.operators.totals import running_total, with_total
 from holdfast.schema import (
     FOOD_KG,
     FOODS,
@@ -62,15 +61,9 @@ def expiry_losses(db: Tables, table: Table, today: date) -> DataFrame:
 def food_ledger(db: Tables, feed: DataFrame) -> DataFrame:
     """Each change to a warehouse's food weight, with the warehouse's total just after it."""
     lots = counted_part(FOOD_KG)
-    moved = movements(judge_changes(db, lots, distinct_requests(feed, lots)), FOOD_KG)
-    opening = with_total(db["warehouses"], db["foods"], FOOD_KG).select("facility_id", "food_kg")
-    entries = lookup(moved, opening, "facility_id", "inner")
-    return scan(entries, ["facility_id"], {"moved": so_far("sum", "delta")}).selectExpr(
-        "seq",
-        "facility_id AS warehouse_id",
-        "delta AS delta_kg",
-        f"CAST(food_kg + CAST(moved AS decimal(30,3)) AS {KILOGRAMS}) AS food_kg",
-    )
+    images = judge_changes(db, lots, distinct_requests(feed, lots))
+    ledger = running_total(images, with_total(db["warehouses"], db["foods"], FOOD_KG), FOOD_KG)
+    return ledger.withColumnsRenamed({"facility_id": "warehouse_id", "delta": "delta_kg"})
 
 
 def net_food_images(db: Tables, feed: DataFrame) -> DataFrame:

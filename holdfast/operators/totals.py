@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.verdicts import accepted
-from holdfast.operators.joins import stack
+from holdfast.operators.joins import lookup, stack
+from holdfast.operators.ordered import scan, so_far
 from holdfast.schema import TOTALS, Tables, Total
 
 
@@ -71,6 +72,15 @@ def movements(images: DataFrame, total: Total) -> DataFrame:
     return moved.where(F.col(total.parent_column).isNotNull() & (F.col("delta") != 0))
 
 
+def running_total(images: DataFrame, parents: DataFrame, total: Total) -> DataFrame:
+    """The `movements` of the totals in `parents`, each with the parent's total just after it."""
+    key, name = total.parent_column, total.name
+    entries = lookup(movements(images, total), parents.select(key, name), key, "inner")
+    return scan(entries, [key], {"_moved": so_far("sum", "delta")}).selectExpr(
+        "seq", key, "delta", f"CAST({name} + CAST(_moved AS {total.type}) AS {total.type}) AS {name}"
+    )
+
+
 def net_change(images: DataFrame, total: Total) -> DataFrame:
     """What a batch of changes adds to the total of each parent that it touches."""
     moved = movements(images, total)

@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and a data folder and returns its result as a DataFrame.
 
 Jobs that write tables also take `output_dir`, where they commit one new version. Without it they
-write to a new folder under `spark.checkpoint.dir`.
+write to a new folder under `spark.checkpoint.dir`. Rows that break a rule go to a `quarantine`
+table, unless the job is run as `strict`: then the first such row stops it and nothing is committed.
 """

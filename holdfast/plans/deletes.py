@@ -56,7 +56,7 @@ def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decommission_facilities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Delete the requested facilities that are not in use; return each request's verdict.
 
@@ -67,7 +67,7 @@ def decommission_facilities(
     requests = distinct_requests(db["change_requests"], FACILITIES.only(), "delete")
     judged = materialize(referential.judge_facility_deletes(db, requests))
     tables = referential.without_facilities(db, accepted(judged))
-    publish(db, {**tables, "quarantine": refused(judged)}, output_dir, totals=())
+    publish(db, {**tables, "quarantine": refused(judged)}, output_dir, totals=(), strict=strict)
     return judged
 
 

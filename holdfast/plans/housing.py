@@ -11,6 +11,7 @@ from holdfast.operators.joins import stack
 from holdfast.operators.merge import append_accepted
 from holdfast.operators.patients import with_patient_counts
 from holdfast.operators.residents import occupied_houses, register
+from holdfast.operators.totals import running_total
 from holdfast.operators.workforce import comes_of_age, enrol, of_working_age
 from holdfast.plans.publishing import publish
 from holdfast.schema import RESIDENT_COUNT, RESIDENTS, Tables
@@ -51,8 +52,17 @@ def move_residents(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.move(_housing_requests(db, "move"), db["residents"], occupied_houses(db))
 
 
+def house_occupancy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each house's occupancy after every accepted arrival, move and departure."""
+    db = TableFolder(spark, data_dir)
+    houses = materialize(occupied_houses(db))
+    requests = distinct_requests(db["change_requests"], RESIDENTS, "insert", "move", "delete")
+    images = housing.resident_images(db["residents"], housing.with_vacancy(requests, houses))
+    return running_total(images, houses, RESIDENT_COUNT)
+
+
 def register_arrivals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Take in new residents: validate, admit, enrol the adults and count the sick as patients."""
     db = TableFolder(spark, data_dir)
@@ -65,7 +75,7 @@ def register_arrivals(
         "clinics": with_patient_counts(db["clinics"], admissions),
         "quarantine": refused(judged).select(*arrivals.columns, "reason"),
     }
-    publish(db, tables, output_dir, [RESIDENT_COUNT])
+    publish(db, tables, output_dir, [RESIDENT_COUNT], strict=strict)
     return judged.select("seq", "resident_id", "reason", "enrolled", "is_patient", "clinic_id")
 
 

@@ -43,29 +43,32 @@ def _publish_load(
     tables: Sequence[Table],
     totals: Sequence[Total],
     output_dir: str | None,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
-    quarantine = quarantined_rows(db["intake_rows"], judged)
-    return publish(db, {**loaded_tables(judged, tables), "quarantine": quarantine}, output_dir, totals)
+    quarantine = {"quarantine": quarantined_rows(db["intake_rows"], judged)}
+    return publish(db, loaded_tables(judged, tables) | quarantine, output_dir, totals, strict)
 
 
-def _write_database(version: Version, db: TableFolder) -> dict[str, DataFrame]:
+def _write_database(version: Version, db: TableFolder, strict: bool) -> dict[str, DataFrame]:
     judged = judge_script(db["intake_rows"])
     tables = {
         **loaded_database(judged),
         "quarantine": quarantined_rows(db["intake_rows"], judged),
         "verdicts": judged.select("seq", "target", "row_id", "reason"),
     }
-    return write_with_totals(version, {}, tables)
+    return write_with_totals(version, {}, tables, strict=strict)
 
 
-def build_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Build all ten tables, with their totals, from the script; return each row's verdict and id."""
     with Version(spark, output_dir) as version:
-        return _write_database(version, TableFolder(spark, data_dir))["verdicts"]
+        return _write_database(version, TableFolder(spark, data_dir), strict)["verdicts"]
 
 
 def rebuild_and_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Rebuild the ten tables from the script and write the eight reports from them.
 
@@ -73,18 +76,20 @@ def rebuild_and_report(
     each loaded facility with its totals.
     """
     with Version(spark, output_dir) as version:
-        built = _write_database(version, TableFolder(spark, data_dir))
+        built = _write_database(version, TableFolder(spark, data_dir), strict)
         write_reports(version, built)
     patients = built["clinics"].selectExpr("facility_id", "bigint(patient_count) AS patient_count")
     totalled = built["facilities"].join(totals_by_facility(built), "facility_id", "left")
     return totalled.join(patients, "facility_id", "left")
 
 
-def load_facilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_facilities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the facilities and their four subtypes; return each facility with all its columns."""
     db = TableFolder(spark, data_dir)
     judged = judge_script(db["intake_rows"], supplies=False, people=False)
-    built = _publish_load(db, judged, (FACILITIES, *SUBTYPES), (), output_dir)
+    built = _publish_load(db, judged, (FACILITIES, *SUBTYPES), (), output_dir, strict=strict)
     rows, flags = built["facilities"], []
     for subtype in SUBTYPES:
         flags.append(f"is_{subtype.name.removesuffix('s')}")
@@ -95,19 +100,23 @@ def load_facilities(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def load_residents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_residents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load residents into houses with room, enrol the adults and give them their workplaces."""
     db = TableFolder(spark, data_dir)
     judged = judge_script(db["intake_rows"], supplies=False)
-    built = _publish_load(db, judged, (HOUSES, RESIDENTS, WORKERS), [RESIDENT_COUNT], output_dir)
+    built = _publish_load(db, judged, (HOUSES, RESIDENTS, WORKERS), [RESIDENT_COUNT], output_dir, strict=strict)
     return with_work(built["residents"], built["workers"])
 
 
-def load_supplies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_supplies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load and number weapons, food and medicines and total them per store; return the items."""
     db = TableFolder(spark, data_dir)
     judged = judge_script(db["intake_rows"], people=False)
-    built = _publish_load(db, judged, (*SUPPLIES, WAREHOUSES, CLINICS), STOCK_TOTALS, output_dir)
+    built = _publish_load(db, judged, (*SUPPLIES, WAREHOUSES, CLINICS), STOCK_TOTALS, output_dir, strict=strict)
     items = stack(
         built[table.name].selectExpr(
             f"'{table.name}' AS target", *(f"{f.name} AS {f.cell}" for f in table.fields)

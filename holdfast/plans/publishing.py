@@ -13,13 +13,29 @@ from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version
 
 
+class RowRefused(ValueError):
+    """A strict run met a row that breaks a rule, and so committed nothing."""
+
+    def __init__(self, seq: int, reason: str) -> None:
+        super().__init__(f"The row at seq {seq} was refused: {reason}")
+        self.seq = seq
+        self.reason = reason
+
+
 def write_with_totals(
-    version: Version, db: Tables, tables: Tables, totals: Sequence[Total] | None = None
+    version: Version,
+    db: Tables,
+    tables: Tables,
+    totals: Sequence[Total] | None = None,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Write `tables`, then the parents of `totals` recounted from what was written.
 
-    By default the totals are those whose child table is among `tables`.
+    By default the totals are those whose child table is among `tables`. If `strict`, the first row
+    of the `quarantine` table raises `RowRefused` instead.
     """
+    if strict and (first := tables["quarantine"].orderBy("seq").first()):
+        raise RowRefused(first.seq, first.reason)
     if totals is None:
         totals = [total for total in TOTALS if total.child in tables]
     parents = {total.parent for total in totals}
@@ -28,8 +44,12 @@ def write_with_totals(
 
 
 def publish(
-    db: TableFolder, tables: Tables, output_dir: str | None, totals: Sequence[Total] | None = None
+    db: TableFolder,
+    tables: Tables,
+    output_dir: str | None,
+    totals: Sequence[Total] | None = None,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Commit `tables` and their totals as one new version of `output_dir`."""
     with Version(db.spark, output_dir) as version:
-        return write_with_totals(version, db, tables, totals)
+        return write_with_totals(version, db, tables, totals, strict)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import reports
 from holdfast.operators.joins import stack
-from holdfast.schema import Tables
+from holdfast.operators.totals import with_totals
+from holdfast.schema import TABLES, Tables
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version
 
@@ -46,9 +49,20 @@ def residents_per_house(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.residents_per_house(TableFolder(spark, data_dir))
 
 
-def facility_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the weapons, total food and medicines of all warehouses and clinics in one result."""
-    return reports.facility_inventory(TableFolder(spark, data_dir))
+def facility_inventory(
+    spark: SparkSession, data_dir: str, facility_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Show the weapons, total food and medicines of all stores, or of the chosen facilities."""
+    return reports.facility_inventory(TableFolder(spark, data_dir), facility_ids)
+
+
+def query_tables(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run a Spark SQL query of your own over the ten tables, each a view with its totals."""
+    db = TableFolder(spark, data_dir)
+    totalled = with_totals(db)
+    for table in TABLES:
+        totalled.get(table.name, db[table.name]).createOrReplaceTempView(table.name)
+    return spark.sql(sql)
 
 
 def write_reports(version: Version, db: Tables) -> DataFrame:

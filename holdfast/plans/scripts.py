@@ -2,24 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.schema import table_named
-from holdfast.sources.insert_script import read_insert_script, write_insert_script
+from holdfast.operators.joins import stack
+from holdfast.plans.publishing import write_with_totals
+from holdfast.schema import TABLES, table_named
+from holdfast.sources.insert_script import inserted_rows, read_statements, write_insert_script
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import Version
 
 
 def import_script(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    output_dir: str | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a table from the statement files in `data_dir`, write it typed, and return it."""
-    rows = read_insert_script(spark, data_dir, table_named(table))
+    """Read one table from the statement files in `data_dir`, write it typed, and return it."""
+    rows = inserted_rows(read_statements(spark, data_dir), table_named(table), names)
     with Version(spark, output_dir) as version:
         return version.write({table: rows})[table]
 
 
+def import_dump(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Take over all ten tables from a database dump, recount their totals, and count their rows."""
+    statements = read_statements(spark, data_dir)
+    with Version(spark, output_dir) as version:
+        tables = {table.name: inserted_rows(statements, table, names) for table in TABLES}
+        written = write_with_totals(version, {}, tables)
+    return stack(
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name, rows in written.items()
+    )
+
+
 def export_script(spark: SparkSession, data_dir: str, table: str, script_dir: str) -> DataFrame:
-    """Write a stored table as statement files to the new folder `script_dir`; return their lines."""
+    """Write a stored table as statement files to the new folder `script_dir`; return the lines."""
     write_insert_script(read_table(spark, data_dir, table), table_named(table), script_dir)
     return spark.read.text(script_dir)

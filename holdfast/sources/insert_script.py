@@ -2,7 +2,7 @@
 
 Files are split like any text file, at each semicolon that ends a line, so a file of any size is
 read by many tasks. Only a single statement has to fit in memory, as it must for a database. A cut
-may fall inside a quoted text; that is told from the cuts before it and mended.
+may fall inside a quoted text or a comment; that is told from the cuts before it and mended.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from holdfast.sources.scratch import materialize
 _COMMENT = r"--[^\n]*+|/\*[\s\S]*?\*/"
 _GAP = rf"(?:\s++|{_COMMENT})*+"
 _BRACKETS = rf"\((?:[^'()/-]++|{TEXT}|{_COMMENT}|[/-])*+\)"
-_ENDS_OUTSIDE_TEXT = rf"\A(?:[^'/-]++|{TEXT}|{_COMMENT}|[/-])*+\z"
+# Captures the first character of a text or comment that is still open at the end.
+_LEFT_OPEN = rf"\A(?:[^'/-]++|{TEXT}|--[^\n]*+\n|/\*[\s\S]*?\*/|-(?!-)|/(?!\*))*+(.?)"
 _STATEMENT = rf"(?:[^';/-]++|{TEXT}|{_COMMENT}|['/-])++"
 _HEADER = rf"(?i)\A{_GAP}INSERT\s++INTO\s++([^\s(]++){_GAP}({_BRACKETS})?{_GAP}VALUES"
 _ROW = rf"{_COMMENT}|({_BRACKETS}|[^\s,]++)"
@@ -56,41 +57,45 @@ def write_insert_script(
     script.select("value").write.mode("errorifexists").text(path)
 
 
-def _statements(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """The `text` of every statement under `path`, with its file."""
-    cut = f";{line_end}"
+def _torn(pieces: DataFrame) -> DataFrame:
+    """The pieces next to a cut inside a text or comment, each with the `first` piece of its run."""
+    # A piece keeps the state "inside a text", flips it, or ends in the same one from either start.
+    outside, inside = (f"""int(open_from_{start} = "'")""" for start in ("code", "text"))
+    unsupported = "raise_error('A /* comment */ must not end a line with a semicolon: ' || file)"
+    states = Timeline.of(pieces, ["file"], _PLACE[1:]).scan(
+        pieces.drop("text"),
+        {"flips": before("sum", f"int({outside} > {inside})")},
+        {"fixed": before("last", f"IF({outside} = {inside}, {inside} - flips, NULL)")},
+        {"open": "IF(pmod(flips + coalesce(fixed, 0), 2) = 1, open_from_text, open_from_code)"},
+        {"continues": before("last", f"IF(open = '/', {unsupported}, open != '')")},
+        {"first": so_far("last", "IF(continues, NULL, nth)")},
+        cheap=True,
+    )
+    return states.where("continues OR open != ''").select(*_PLACE, "first")
+
 
-    def ends_inside(text: Column) -> Column:
-        return (~text.rlike(_ENDS_OUTSIDE_TEXT)).cast("int")
+def read_statements(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """The `text` of every statement under `path`, with its file.
 
+    Files whose lines end otherwise than with `line_end` are read too, but cannot be split.
+    """
+    cut = f";{line_end}"
     pieces = materialize(
         spark.read.text(path, lineSep=cut).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("nth"),
             F.col("value").alias("text"),
-            ends_inside(F.col("value")).alias("from_outside"),
-            ends_inside(F.concat(F.lit("'"), "value")).alias("from_inside"),
+            F.regexp_extract("value", _LEFT_OPEN, 1).alias("open_from_code"),
+            F.regexp_extract(F.concat(F.lit("'"), "value"), _LEFT_OPEN, 1).alias("open_from_text"),
         )
     )
-    # A piece keeps the state, flips it, or (through a quote in a comment) ends in one regardless.
-    states = Timeline.of(pieces, ["file"], _PLACE[1:]).scan(
-        pieces.drop("text"),
-        {"flips": before("sum", "int(from_outside > from_inside)")},
-        {"fixed": before("last", "IF(from_outside = from_inside, from_inside - flips, NULL)")},
-        {"inside": "pmod(flips + coalesce(fixed, 0), 2) = 1"},
-        {"first": so_far("last", "IF(inside, NULL, nth)")},
-        cheap=True,
-    )
-    torn = states.where("inside OR from_outside = 1").select(*_PLACE, "first")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "nth", "text")))
-    mended = pieces.join(torn, _PLACE).groupBy("file", "first")
+    torn = _torn(pieces)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))["text"], cut)
+    mended = pieces.join(torn, _PLACE).groupBy("file", "first").agg(joined.alias("text"))
     whole = pieces.join(torn, _PLACE, "left_anti").select("file", "text")
-    passages = whole.unionByName(
-        mended.agg(F.array_join(in_order["text"], cut).alias("text")).drop("first")
-    )
-    statements = F.regexp_extract_all("text", F.lit(_STATEMENT), 0)
-    return passages.select("file", F.explode(statements).alias("text"))
+    statements = F.explode(F.regexp_extract_all("text", F.lit(_STATEMENT), 0))
+    return whole.unionByName(mended.drop("first")).select("file", statements.alias("text"))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -98,22 +103,19 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
 
-def read_insert_script(
-    spark: SparkSession,
-    path: str,
-    table: Table,
-    names: Mapping[str, str] | None = None,
-    line_end: str = "\n",
+def inserted_rows(
+    statements: DataFrame, table: Table, names: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read the rows that the statements under `path` insert into `table`, with its declared types.
+    """The rows that `statements` insert into `table`, with its declared types.
 
     Other statements are skipped. Columns may be listed in any order, or not at all, and one that
-    is left out takes its default. `names` gives the script's own words for the table, its columns
-    and its labels, where they differ. A row that cannot be read fails the job and is quoted.
+    is left out takes its default. A row that cannot be read fails the job and is quoted. `names`
+    gives the script's own word for a table, a column, a `table.column` or a label where it differs.
     """
+    names = names or {}
 
     def in_script(name: str) -> str:
-        return (names or {}).get(name, name).lower()
+        return names.get(f"{table.name}.{name}", names.get(name, name)).lower()
 
     def fail(problem: str) -> Column:
         return F.raise_error(F.format_string(f"{problem} in %s: %s", "file", "row"))
@@ -137,8 +139,7 @@ def read_insert_script(
     declared = F.lit([in_script(column) for column in table.columns])
     columns = F.when(listed == "", declared).otherwise(_matches(F.translate(listed, '`"', ""), _CELL))
     rows = (
-        _statements(spark, path, line_end)
-        .where(F.regexp_replace(target, r'\A.*\.|[`"]', "") == in_script(table.name))
+        statements.where(F.regexp_replace(target, r'\A.*\.|[`"]', "") == in_script(table.name))
         .withColumn("columns", columns)
         .select(
             "file",

@@ -87,6 +87,18 @@ def move_residents(tables):
         yield r["seq"], r["resident_id"], home, r["house_no"], reason
 
 
+@_model
+def house_occupancy_ledger(tables):
+    state = Settlement(tables)
+    for r in requests_in(tables, ["residents"]):
+        old = state.rows["residents"].get(r["resident_id"], (None,))[-1]
+        state.apply(r)
+        new = state.rows["residents"].get(r["resident_id"], (None,))[-1]
+        for number, delta in ((old, -1), (new, 1)):
+            if old != new and number in state.numbers:
+                yield r["seq"], number, delta, state.children["residents"][number]
+
+
 @_model
 def admit_statements_atomically(tables):
     state, statements = Settlement(tables), defaultdict(list)

@@ -46,7 +46,7 @@ class Settlement:
             for name in (*STORES, "residents", "workers")
         }
         self.numbers = {number: key for key, (number, _) in self.rows["houses"].items()}
-        self.patient_steps: list[int] = []
+        self.patients = sum(max(count, 0) for (count,) in self.rows["clinics"].values())
 
     def table(self, name: str) -> list[tuple]:
         return [(key, *row) for key, row in self.rows[name].items()]
@@ -128,7 +128,7 @@ class Settlement:
         if old[0] < 15 <= new[0] and key not in self.rows["workers"]:
             self.put("workers", key, (None,))
         if {lower(old[1]), lower(new[1])} == {"healthy", "sick"}:
-            self.patient_steps.append(1 if new[1] == "sick" else -1)
+            self.patients = max(self.patients + (1 if new[1] == "sick" else -1), 0)
         return self.put("residents", key, new)
 
     def _workers(self, r: dict) -> str:
