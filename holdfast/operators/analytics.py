@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup, stack
 from holdfast.operators.supplies import has_expired, in_known_stores
-from holdfast.operators.totals import with_total
+from holdfast.operators.totals import occupied_houses, with_total
 from holdfast.operators.workforce import of_working_age, with_work
 from holdfast.schema import (
     AVAILABLE,
@@ -18,7 +18,6 @@ from holdfast.schema import (
     HEALTHY,
     KILOGRAMS,
     MEDICINES,
-    RESIDENT_COUNT,
     SICK,
     WEAPONS,
     Table,
@@ -47,7 +46,10 @@ def population_census(residents: DataFrame, workers: DataFrame) -> DataFrame:
     )
     # The grand total is reported even when there are no residents.
     zero_total = residents.sparkSession.range(0, 1, 1, 1).selectExpr(
-        "'total' AS level", "'all' AS age_group", "'all' AS health", *(f"0L AS {m}" for m in measures)
+        "'total' AS level",
+        "'all' AS age_group",
+        "'all' AS health",
+        *(f"0L AS {measure}" for measure in measures),
     )
     return (
         stack([levels, zero_total])
@@ -97,7 +99,7 @@ def inventory_by_type(db: Tables, today: date) -> DataFrame:
     fresh = ~has_expired(today)
     available = F.lower("availability") == AVAILABLE
 
-    def by_type(table: Table, type_column: str, usable, *sums) -> DataFrame:
+    def by_type(table: Table, type_column: str, usable: Column, *sums: Column) -> DataFrame:
         key = store_key(table)
         grouped = db[table.name].groupBy(
             F.col(key.column).alias("facility_id"),
@@ -146,13 +148,12 @@ def settlement_summary(db: Tables) -> DataFrame:
         "water_l": "decimal(22,3)",
         "food_kg": KILOGRAMS,
     }
-    houses = with_total(db["houses"], db["residents"], RESIDENT_COUNT)
     parts = stack(
         [
             db["residents"].selectExpr(
                 "1 AS resident_count", f"int(lower(health) = '{SICK}') AS sick_count"
             ),
-            houses.selectExpr("greatest(capacity - resident_count, 0) AS free_places"),
+            occupied_houses(db).selectExpr("greatest(capacity - resident_count, 0) AS free_places"),
             db["farms"].select("animal_count"),
             with_total(db["warehouses"], db["foods"], FOOD_KG).select("water_l", "food_kg"),
         ]

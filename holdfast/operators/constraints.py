@@ -19,13 +19,12 @@ from holdfast.operators.intake import (
 )
 from holdfast.operators.joins import flag, ids, lookup, stack
 from holdfast.operators.ordered import flag_repeats
-from holdfast.operators.totals import recount
+from holdfast.operators.totals import occupied_houses
 from holdfast.operators.workforce import of_working_age
 from holdfast.schema import (
     FOREIGN_KEYS,
     HOUSES,
     INTAKE_COLUMNS,
-    RESIDENT_COUNT,
     SUBTYPES,
     TABLES,
     WORKERS,
@@ -46,7 +45,9 @@ _ORPHAN_FINDINGS = {
 
 
 def _per_cell(
-    intake: DataFrame, applies: Callable[[Field], bool], **columns: Callable[[Column, Field], Column]
+    intake: DataFrame,
+    applies: Callable[[Field], bool],
+    **columns: Callable[[Column, Field], Column],
 ) -> DataFrame:
     """One row per script row and field of its target that `applies`, from a single scan."""
 
@@ -189,15 +190,12 @@ def audit(db: Tables) -> DataFrame:
         orphans = lookup(db[key.child].dropna(subset=key.column), parents, key.column, "left_anti")
         found.append(findings(orphans, key.child, _ORPHAN_FINDINGS[key.parent]))
 
-    occupied = db["houses"].select(*HOUSES.columns).join(
-        recount(db["residents"], RESIDENT_COUNT), "house_no"
-    )
-    overfull = occupied.where("capacity IS NULL OR capacity < resident_count")
-    adults, children = (db["residents"].where(c) for c in (of_working_age(), ~of_working_age()))
+    residents, workers = db["residents"], db["workers"]
+    overfull = occupied_houses(db).where("resident_count > greatest(capacity, 0)")
     subtypes = stack(ids(db[table.name], "facility_id") for table in SUBTYPES)
     mixed = db["facilities"].join(subtypes.groupBy("facility_id").count(), "facility_id")
-    idle = adults.join(db["workers"], "resident_id", "left_anti")
-    under_age = children.join(db["workers"], "resident_id", "left_semi")
+    idle = residents.where(of_working_age()).join(workers, "resident_id", "left_anti")
+    under_age = residents.where(~of_working_age()).join(workers, "resident_id", "left_semi")
     return stack(
         [
             *found,

@@ -83,9 +83,8 @@ def contact_groups(residents: DataFrame, workers: DataFrame) -> DataFrame:
         F.count("*").alias("members"),
         F.count_if(F.lower("health") == SICK).alias("sick"),
     )
-    households = materialize(
-        _relabel(households.withColumn("root", F.col("house_no")), "root", connected_components(edges))
-    )
+    alone = households.withColumn("root", F.col("house_no"))
+    households = materialize(_relabel(alone, "root", connected_components(edges)))
     groups = households.groupBy("root").agg(
         F.min("first_id").alias("group_id"),
         F.sum("members").alias("group_size"),

@@ -99,7 +99,8 @@ def tally_drift(residents: DataFrame, requests: DataFrame) -> DataFrame:
             F.count_distinct("resident_id").alias("resident_count"),
         )
     )
-    sick_effect = F.expr(f"change_count * (int(new_health = '{SICK}') - int(old_health = '{SICK}'))")
+    direction = F.expr(f"int(new_health = '{SICK}') - int(old_health = '{SICK}')")
+    sick_effect = F.col("change_count") * direction
     tallied = F.expr(f"'{HEALTHY}' IN (old_health, new_health)")
     tally_effect = F.when(tallied, sick_effect).otherwise(0)
     return kinds.select(

@@ -183,7 +183,7 @@ def resident_images(
     if earlier is not None:
         turned_away = earlier.where(F.col("reason") == Reason.HOUSE_FULL).select("seq")
     requests = materialize(requests)
-    placing = requests.where(F.col("op").isin("insert", "move", "delete") & ~is_malformed(RESIDENTS))
+    placing = requests.where("op IN ('insert', 'move', 'delete')").where(~is_malformed(RESIDENTS))
     enters = F.expr("op = 'insert' OR op = 'move' AND origin != house_no")
     changes = requests.join(_allot_beds(placing, residents, turned_away), "seq", "left").select(
         "seq",

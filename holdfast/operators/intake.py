@@ -42,7 +42,10 @@ def written_key() -> Column:
 
 def stored_keys(db: Tables, tables: Iterable[Table]) -> DataFrame:
     """The keys of the stored `tables`, as target and row_id."""
-    return stack(db[t.name].selectExpr(f"'{t.name}' AS target", f"{t.key} AS row_id") for t in tables)
+    return stack(
+        db[table.name].selectExpr(f"'{table.name}' AS target", f"{table.key} AS row_id")
+        for table in tables
+    )
 
 
 def parse_cells(intake: DataFrame) -> DataFrame:

@@ -47,39 +47,27 @@ def ids(table: DataFrame, column: str, name: str | None = None) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, left_id: str, right: DataFrame, right_id: str, on: str, tile_rows: int = 1000
+    left: DataFrame, right: DataFrame, sizes: DataFrame, on: str, tile_rows: int = 1000
 ) -> DataFrame:
-    """Inner join in which both sides may have many rows for one key.
+    """Inner join of distinct rows in which both sides may have many rows for one key.
 
-    A key's matches are cut into tiles of about `tile_rows` rows a side, and the tiles are spread
-    over the cluster, so that no task produces a large key's output alone. A row picks its band by
-    its unique id and is copied once per band of the other side.
+    `sizes` has the keys to join, each with its number of `left_rows` and `right_rows`. A key's
+    matches are cut into tiles of about `tile_rows` rows a side, and the tiles are spread over the
+    cluster, so that no task produces a large key's output alone. A row picks its band by a hash
+    and is copied once per band of the other side.
     """
 
-    def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(on).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    def own_band(row_id: str, count: str) -> Column:
-        return F.pmod(F.xxhash64(row_id), F.col(count))
-
-    def every_band(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
-    grid = bands(left, "_height").join(bands(right, "_width"), on)
-    tile = [on, "_row", "_column"]
-    tasks = shuffle_partitions(left.sparkSession)
-    left_tiles = lookup(left, grid, on, "inner").select(
-        *left.columns,
-        own_band(left_id, "_height").alias("_row"),
-        every_band("_width").alias("_column"),
-    )
-    right_tiles = lookup(right, grid, on, "inner").select(
-        *right.columns,
-        every_band("_height").alias("_row"),
-        own_band(right_id, "_width").alias("_column"),
-    )
-    return (
-        left_tiles.repartition(tasks, *tile)
-        .join(right_tiles.repartition(tasks, *tile), tile)
-        .drop("_row", "_column")
-    )
+    def bands(rows: str) -> Column:
+        return F.ceil(F.col(rows) / tile_rows)
+
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup(side, sizes, on, "inner").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), bands(f"{own}_rows")).alias(f"_{own}"),
+            F.explode(F.sequence(F.lit(0), bands(f"{other}_rows") - 1)).alias(f"_{other}"),
+        )
+        return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
+
+    tile = [on, "_left", "_right"]
+    joined = tiles(left, "left", "right").join(tiles(right, "right", "left"), tile)
+    return joined.drop("_left", "_right")

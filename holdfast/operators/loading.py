@@ -49,7 +49,7 @@ def _loaded(judged: DataFrame, *tables: Table) -> DataFrame:
 
 
 def _flag_store(supplies: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add `_has_store`: whether the distinct `stores` (target, facility_id) include the supply's."""
+    """Add `_has_store`: whether its store is among the distinct `stores` (target, facility_id)."""
     wanted = by_target(lambda table: F.lit(store_key(table).parent), SUPPLIES)
     offered = stores.selectExpr("target AS _store", "facility_id")
     return flag(supplies.withColumn("_store", wanted), offered, "_has_store").drop("_store")

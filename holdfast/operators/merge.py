@@ -89,7 +89,8 @@ def change_images(
         setters = ", ".join(f"'{op}'" for op in ("insert", *table.ops_setting(name)))
         remains, sets = f"reason = '{Reason.OK}' AND op != 'delete'", f"op IN ({setters})"
         # Wrapped in a struct so that setting a column to null is not skipped as "no value".
-        earlier[f"_{name}"] = before("last", f"IF({remains} AND {sets}, struct({value} AS v), NULL)")
+        written = f"IF({remains} AND {sets}, struct({value} AS v), NULL)"
+        earlier[f"_{name}"] = before("last", written)
         old.append(f"IF(_present, _{name}.v, NULL) AS old_{name}")
         new.append(f"IF({remains}, IF({sets}, {value}, _{name}.v), NULL) AS new_{name}")
 
@@ -126,14 +127,17 @@ def append_accepted(stored: DataFrame, judged: DataFrame, table: Table) -> DataF
     return stack([stored, as_stored(accepted(judged), table)])
 
 
+def latest(rows: DataFrame, *keys: str, by: str = "seq") -> DataFrame:
+    """Per key, the row with the highest `by`. An aggregate, so a hot key shrinks in every task."""
+    values = F.struct(*(column for column in rows.columns if column not in (*keys, by)))
+    return rows.groupBy(*keys).agg(F.max_by(values, by).alias("_last")).select(*keys, "_last.*")
+
+
 def upserts(images: DataFrame, table: Table) -> DataFrame:
     """The final state of each row that `images` change: the table's columns and `is_deleted`."""
-    state = F.struct(
-        *(F.col(f"new_{column}").alias(column) for column in table.columns[1:]),
-        (F.col("op") == "delete").alias("is_deleted"),
-    )
-    last = accepted(images).groupBy(table.key).agg(F.max_by(state, "seq").alias("_last"))
-    return last.select(table.key, "_last.*")
+    new = (f"new_{column} AS {column}" for column in table.columns[1:])
+    states = accepted(images).selectExpr("seq", table.key, *new, "op = 'delete' AS is_deleted")
+    return latest(states, table.key)
 
 
 def merge(stored: DataFrame, changed: DataFrame, *keys: str) -> DataFrame:

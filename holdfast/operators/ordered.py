@@ -137,7 +137,8 @@ class Timeline:
         )
         carried = {r.value: before(r.kind, r.value) for r in running.values()}
         carries = _add(blocks, {**carried, "_carry": "true"}, self.keys, ["_block"])
-        scanned = _add(stack([rows, carries]), {**step, **running}, [*self.keys, "_block"], self.order)
+        seeded = stack([rows, carries])
+        scanned = _add(seeded, {**step, **running}, [*self.keys, "_block"], self.order)
         return scanned.where("_carry IS NULL").drop("_carry", *carried)
 
     def _block(self) -> Column:

@@ -49,7 +49,7 @@ def clinic_roster(clinics: DataFrame) -> DataFrame:
     Columns: clinic_id, `slot` (0, 1, ...), its opening `patients`, and the `position` of the first
     of them in the queue.
     """
-    rows = clinics.select(F.col("facility_id").alias("clinic_id"), opening_count().alias("patients"))
+    rows = clinics.select(F.expr("facility_id AS clinic_id"), opening_count().alias("patients"))
     step = {"slot": before("sum", "1"), "position": before("sum", "patients")}
     return materialize(scan(rows, [], step, order=["clinic_id"]))
 
@@ -124,7 +124,7 @@ def queue_after(queue: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def patient_flows(clinics: DataFrame, ledger: DataFrame) -> DataFrame:
-    """`clinics` with their `opening_count`, those `admitted` and `discharged`, and the new tally."""
+    """`clinics` with their `opening_count`, `admitted`, `discharged` and new `patient_count`."""
     flows = ledger.groupBy(F.col("clinic_id").alias("facility_id")).agg(
         F.expr("count_if(delta = 1) AS admitted"), F.expr("count_if(delta = -1) AS discharged")
     )

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import ids, lookup, stack, tiled_join
-from holdfast.operators.totals import totals_by_facility, with_total, with_totals
-from holdfast.schema import MEDICINE_COUNT, RESIDENT_COUNT, STOCK_TOTALS, Tables
+from holdfast.operators.totals import occupied_houses, totals_by_facility, with_total, with_totals
+from holdfast.schema import MEDICINE_COUNT, STOCK_TOTALS, Tables
 from holdfast.sources.scratch import materialize
 
 
 def house_scan(db: Tables) -> DataFrame:
     """Every house with all its columns and its number of residents."""
-    return with_total(db["houses"], db["residents"], RESIDENT_COUNT)
+    return occupied_houses(db)
 
 
 def house_occupancy(db: Tables) -> DataFrame:
@@ -76,17 +76,16 @@ def facility_inventory(db: Tables, facility_ids: Sequence[int] | None = None) ->
     medicines = db["medicines"].withColumnRenamed("clinic_id", "facility_id")
     armed, medicated = F.col("weapon_count") > 0, F.col("medicine_count") > 0
     mixed = stores.where(armed & medicated)
+    sizes = mixed.selectExpr(
+        "facility_id", "weapon_count AS left_rows", "medicine_count AS right_rows"
+    )
     rows = stack(
         [
             stores.where(~armed & ~medicated),
             lookup(weapons, stores.where(armed & ~medicated), "facility_id", "inner"),
             lookup(medicines, stores.where(~armed & medicated), "facility_id", "inner"),
             tiled_join(
-                lookup(weapons, mixed, "facility_id", "inner"),
-                "weapon_id",
-                medicines,
-                "medicine_id",
-                on="facility_id",
+                lookup(weapons, mixed, "facility_id", "inner"), medicines, sizes, "facility_id"
             ),
         ]
     )

@@ -10,20 +10,15 @@ from holdfast.operators.housing import admit, resident_images, with_vacancy
 from holdfast.operators.joins import flag, ids
 from holdfast.operators.merge import change_images, screen_inserts
 from holdfast.operators.patients import clinic_roster, draw_clinics
-from holdfast.operators.totals import with_total
+from holdfast.operators.totals import occupied_houses
 from holdfast.operators.workforce import implied_changes, of_working_age
-from holdfast.schema import RESIDENT_COUNT, RESIDENTS, SICK, WORKERS, Tables
+from holdfast.schema import RESIDENTS, SICK, WORKERS, Tables
 from holdfast.sources.feed import requests_to
 from holdfast.sources.scratch import materialize
 
 
-def occupied_houses(db: Tables) -> DataFrame:
-    """The houses with their `resident_count` recounted, as the capacity rule needs them."""
-    return with_total(db["houses"], db["residents"], RESIDENT_COUNT)
-
-
 def departures(residents: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows of the `residents` who leave for good, each as the accepted delete that came first."""
+    """The rows of the `residents` who leave for good, each as their first, accepted delete."""
     deletes = requests_to(feed, RESIDENTS.only(), "delete")
     firsts = deletes.groupBy("resident_id", "op").agg(F.min("seq").alias("seq"))
     return firsts.join(residents, "resident_id").withColumn("reason", F.lit(Reason.OK))
@@ -43,8 +38,8 @@ def register(db: Tables, arrivals: DataFrame) -> DataFrame:
 
 
 def judge_resident_changes(
-    residents: DataFrame, workers: DataFrame, houses: DataFrame, requests: DataFrame
+    db: Tables, houses: DataFrame, requests: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The change images of distinct resident `requests`, and of the worker changes they entail."""
-    images = materialize(resident_images(residents, with_vacancy(requests, houses)))
-    return images, materialize(change_images(workers, implied_changes(images), WORKERS))
+    images = materialize(resident_images(db["residents"], with_vacancy(requests, houses)))
+    return images, materialize(change_images(db["workers"], implied_changes(images), WORKERS))

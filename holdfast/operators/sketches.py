@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.session import shuffle_partitions
+
 # 2^14 buckets give a standard error of 0.8%.
 _HLL_BITS = 14
 # Ranks are off by at most one part in this many.
@@ -62,7 +64,9 @@ def busiest_facilities(feed: DataFrame, share: float = 0.002) -> DataFrame:
     at three quarters of it, which leaves a margin on both sides.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(32 / share)
-    sketch = feed.dropna(subset="facility_id").selectExpr(
+    # One sketch per task is merged in the end, so their number must not grow with the files.
+    traffic = feed.dropna(subset="facility_id").coalesce(shuffle_partitions(feed.sparkSession))
+    sketch = traffic.selectExpr(
         "count(*) AS all_rows", f"approx_top_k(facility_id, {reported}, {tracked}) AS busiest"
     )
     return (

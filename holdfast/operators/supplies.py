@@ -43,7 +43,7 @@ def has_expired(today: date) -> Column:
 
 
 def expiry_losses(db: Tables, table: Table, today: date) -> DataFrame:
-    """Per store, the items of `table` that have expired and those that have not, and any weights."""
+    """Per store, the number and any weight of the expired and of the other items of `table`."""
     key, expired = store_key(table), has_expired(today)
     measures = {"items": (F.lit(1), "bigint")}
     if "weight_kg" in table.columns:
@@ -128,6 +128,7 @@ def transfer_flows(db: Tables, feed: DataFrame) -> DataFrame:
     )
     return pairs.selectExpr(
         "target",
-        "stack(2, low, high, ups, up_items, ups - downs, high, low, downs, down_items, downs - ups) "
+        "stack(2, low, high, ups, up_items, ups - downs, "
+        "high, low, downs, down_items, downs - ups) "
         "AS (from_facility_id, to_facility_id, transfer_count, item_count, net_transfers)",
     ).where("transfer_count > 0")

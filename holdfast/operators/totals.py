@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.verdicts import accepted
 from holdfast.operators.joins import lookup, stack
 from holdfast.operators.ordered import scan, so_far
-from holdfast.schema import TOTALS, Tables, Total
+from holdfast.schema import RESIDENT_COUNT, TOTALS, Tables, Total
 
 
 def _amount(total: Total, prefix: str = "") -> Column:
@@ -31,6 +31,11 @@ def with_total(parents: DataFrame, children: DataFrame, total: Total) -> DataFra
     return counted.select(*parents.columns, value)
 
 
+def occupied_houses(db: Tables) -> DataFrame:
+    """The houses with their `resident_count` recounted."""
+    return with_total(db["houses"], db["residents"], RESIDENT_COUNT)
+
+
 def with_totals(db: Tables, totals: Iterable[Total] = TOTALS) -> dict[str, DataFrame]:
     """The parent tables of `totals`, by name, with those totals recounted."""
     parents: dict[str, DataFrame] = {}
@@ -76,9 +81,9 @@ def running_total(images: DataFrame, parents: DataFrame, total: Total) -> DataFr
     """The `movements` of the totals in `parents`, each with the parent's total just after it."""
     key, name = total.parent_column, total.name
     entries = lookup(movements(images, total), parents.select(key, name), key, "inner")
-    return scan(entries, [key], {"_moved": so_far("sum", "delta")}).selectExpr(
-        "seq", key, "delta", f"CAST({name} + CAST(_moved AS {total.type}) AS {total.type}) AS {name}"
-    )
+    moved = scan(entries, [key], {"_moved": so_far("sum", "delta")})
+    after = F.col(name) + F.col("_moved").cast(total.type)
+    return moved.select("seq", key, "delta", after.cast(total.type).alias(name))
 
 
 def net_change(images: DataFrame, total: Total) -> DataFrame:

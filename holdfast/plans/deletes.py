@@ -25,21 +25,24 @@ def delete_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     kept = {t.name: db[t.name].join(_to_delete(db, t), t.key, "left_anti") for t in SUPPLIES}
     written = publish(db, kept, output_dir)
     return stack(
-        written[t.name].selectExpr(
-            f"'{t.name}' AS table_name", f"{t.key} AS item_id", f"{store_key(t).column} AS facility_id"
+        written[table.name].selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{table.key} AS item_id",
+            f"{store_key(table).column} AS facility_id",
         )
-        for t in SUPPLIES
+        for table in SUPPLIES
     )
 
 
 def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which requested facility deletes are blocked, by which table and by how many rows."""
     db = TableFolder(spark, data_dir)
-    return referential.blockers(db, referential.existing(db, FACILITIES, _to_delete(db, FACILITIES)))
+    requested = referential.existing(db, FACILITIES, _to_delete(db, FACILITIES))
+    return referential.blockers(db, requested)
 
 
 def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every row that the requested facility and resident deletes remove, dependants included."""
+    """List every row, dependants included, that the facility and resident deletes remove."""
     db = TableFolder(spark, data_dir)
     facilities = referential.deletable_facilities(db, _to_delete(db, FACILITIES))
     residents = referential.existing(db, RESIDENTS, _to_delete(db, RESIDENTS))

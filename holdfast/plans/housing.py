@@ -10,8 +10,8 @@ from holdfast.operators.history import age_changes
 from holdfast.operators.joins import stack
 from holdfast.operators.merge import append_accepted
 from holdfast.operators.patients import with_patient_counts
-from holdfast.operators.residents import occupied_houses, register
-from holdfast.operators.totals import running_total
+from holdfast.operators.residents import register
+from holdfast.operators.totals import occupied_houses, running_total
 from holdfast.operators.workforce import comes_of_age, enrol, of_working_age
 from holdfast.plans.publishing import publish
 from holdfast.schema import RESIDENT_COUNT, RESIDENTS, Tables

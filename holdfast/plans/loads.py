@@ -62,7 +62,7 @@ def _write_database(version: Version, db: TableFolder, strict: bool) -> dict[str
 def build_database(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Build all ten tables, with their totals, from the script; return each row's verdict and id."""
+    """Build all ten tables and their totals from the script; return each row's id and verdict."""
     with Version(spark, output_dir) as version:
         return _write_database(version, TableFolder(spark, data_dir), strict)["verdicts"]
 
@@ -106,7 +106,8 @@ def load_residents(
     """Load residents into houses with room, enrol the adults and give them their workplaces."""
     db = TableFolder(spark, data_dir)
     judged = judge_script(db["intake_rows"], supplies=False)
-    built = _publish_load(db, judged, (HOUSES, RESIDENTS, WORKERS), [RESIDENT_COUNT], output_dir, strict=strict)
+    tables = (HOUSES, RESIDENTS, WORKERS)
+    built = _publish_load(db, judged, tables, [RESIDENT_COUNT], output_dir, strict=strict)
     return with_work(built["residents"], built["workers"])
 
 
@@ -116,7 +117,8 @@ def load_supplies(
     """Load and number weapons, food and medicines and total them per store; return the items."""
     db = TableFolder(spark, data_dir)
     judged = judge_script(db["intake_rows"], people=False)
-    built = _publish_load(db, judged, (*SUPPLIES, WAREHOUSES, CLINICS), STOCK_TOTALS, output_dir, strict=strict)
+    tables = (*SUPPLIES, WAREHOUSES, CLINICS)
+    built = _publish_load(db, judged, tables, STOCK_TOTALS, output_dir, strict=strict)
     items = stack(
         built[table.name].selectExpr(
             f"'{table.name}' AS target", *(f"{f.name} AS {f.cell}" for f in table.fields)

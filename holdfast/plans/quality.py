@@ -1,4 +1,4 @@
-"""Checks and repairs of the load script, one constraint at a time, and an audit of stored tables."""
+"""Checks of the load script, one constraint at a time, and an audit of the stored tables."""
 
 from __future__ import annotations
 

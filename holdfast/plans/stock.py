@@ -52,7 +52,7 @@ def food_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supply_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the traffic of supplies between stores; a move's origin comes from the item's past."""
+    """Measure the traffic of supplies between stores, tracing each move back to its origin."""
     db = TableFolder(spark, data_dir)
     return supplies.transfer_flows(db, db["change_requests"])
 
@@ -67,7 +67,7 @@ def weapon_change_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def food_delivery_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
-    """Forecast each warehouse's daily food deliveries for the feed's last days, beside what came."""
+    """Forecast each warehouse's food deliveries on the feed's last days, beside what came."""
     db = TableFolder(spark, data_dir)
     deliveries = (
         db["change_requests"]

@@ -34,6 +34,8 @@ def approx_food_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.food_weight_quantiles(read_table(spark, data_dir, "foods"))
 
 
-def approx_busiest_facilities(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+def approx_busiest_facilities(
+    spark: SparkSession, data_dir: str, share: float = 0.002
+) -> DataFrame:
     """Find the facilities that draw a large share of the feed's traffic, with estimated counts."""
     return sketches.busiest_facilities(read_table(spark, data_dir, "change_requests"), share)

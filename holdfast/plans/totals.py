@@ -76,7 +76,9 @@ def refresh_totals(spark: SparkSession, data_dir: str, output_dir: str | None =
     return db["facilities"].select("facility_id").join(totals, "facility_id", "left")
 
 
-def refresh_affected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_affected(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Move the food totals of just the warehouses whose lots a batch changes; return old and new.
 
     The opening totals are the stored ones, or a recount where none are stored yet. They are moved

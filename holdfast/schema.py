@@ -1,4 +1,4 @@
-"""The settlement's tables, with the constraints and totals that every job derives its checks from."""
+"""The settlement's tables, constraints and totals, from which every job derives its checks."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ class Table:
         return [op for op, columns in self.operations.items() if column in columns]
 
     def only(self, *columns: str) -> Table:
-        """This table narrowed to its key and `columns`; other cells are neither kept nor checked."""
+        """This table narrowed to its key and `columns`; other cells are not kept or checked."""
         return replace(
             self,
             fields=tuple(f for f in self.fields if f.name in (self.key, *columns)),
@@ -287,6 +287,11 @@ DECLARED_COLUMNS = {
 }
 
 
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema string."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+
+
 def table_named(name: str) -> Table:
     """The declaration of a stored table."""
     return {table.name: table for table in TABLES}[name]

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.schema import REQUEST_COLUMNS, Table
-
-_FEED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REQUEST_COLUMNS.items())
+from holdfast.schema import REQUEST_COLUMNS, Table, as_ddl
 
 
 def stream_requests(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The feed as a stream with its declared schema, oldest files first."""
-    reader = spark.readStream.schema(_FEED_SCHEMA)
+    reader = spark.readStream.schema(as_ddl(REQUEST_COLUMNS))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A pattern, because a stream accepts a plain path only if it is a folder and not a single file.

@@ -15,7 +15,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 def subfolders_holding(spark: SparkSession, folder: str, entry: str) -> list[str]:
     """The names of the direct subfolders of `folder` that contain `entry`, in ascending order."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
     file_system, pattern = hadoop_path(spark, f"{literal}/*/{entry}")
     matches = file_system.globStatus(pattern) or []
     return sorted(match.getPath().getParent().getName() for match in matches)

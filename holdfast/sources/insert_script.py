@@ -137,7 +137,8 @@ def inserted_rows(
 
     target, listed = (F.lower(F.regexp_extract("text", _HEADER, group)) for group in (1, 2))
     declared = F.lit([in_script(column) for column in table.columns])
-    columns = F.when(listed == "", declared).otherwise(_matches(F.translate(listed, '`"', ""), _CELL))
+    named = _matches(F.translate(listed, '`"', ""), _CELL)
+    columns = F.when(listed == "", declared).otherwise(named)
     rows = (
         statements.where(F.regexp_replace(target, r'\A.*\.|[`"]', "") == in_script(table.name))
         .withColumn("columns", columns)

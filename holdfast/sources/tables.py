@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.schema import DECLARED_COLUMNS, TOTALS
-from holdfast.sources.versions import committed_paths
+from holdfast.schema import DECLARED_COLUMNS, TOTALS, as_ddl
+from holdfast.sources.versions import committed_paths, committed_versions
 
 
 class SchemaError(ValueError):
@@ -18,26 +18,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Declared tables come back with their declared columns and types, plus any totals stored with
     them. A missing column is an error, since Parquet would otherwise read it as all null.
     """
-    path = [f"{folder}/{name}.parquet", *committed_paths(spark, folder, name)][-1]
-    rows = spark.read.parquet(path)
-    if name not in DECLARED_COLUMNS:
-        return rows
-    missing = [column for column in DECLARED_COLUMNS[name] if column not in rows.columns]
-    if missing:
-        raise SchemaError(f"{path} lacks the declared columns: {', '.join(missing)}")
-    totals = {t.name: t.type for t in TOTALS if t.parent == name and t.name in rows.columns}
-    types = {**DECLARED_COLUMNS[name], **totals}
-    return rows.selectExpr(*(f"CAST({column} AS {t}) AS {column}" for column, t in types.items()))
+    return TableFolder(spark, folder)[name]
 
 
 class TableFolder(dict):
-    """The tables of a data folder by name, each opened when first asked for."""
+    """The tables of a data folder by name, each opened when first asked for, as by `read_table`.
+
+    They are all as they stood when the folder was opened, whatever is committed meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__()
         self.spark = spark
         self.folder = folder
+        self._versions = committed_versions(spark, folder)
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = read_table(self.spark, self.folder, name)
-        return self[name]
+        versioned = committed_paths(self.spark, self.folder, name, self._versions)
+        path = versioned[-1] if versioned else f"{self.folder}/{name}.parquet"
+        rows = self.spark.read.parquet(path)
+        if name in DECLARED_COLUMNS:
+            rows = self.spark.read.schema(_checked_schema(name, path, rows.columns)).parquet(path)
+        self[name] = rows
+        return rows
+
+
+def _checked_schema(name: str, path: str, present: list[str]) -> str:
+    missing = [column for column in DECLARED_COLUMNS[name] if column not in present]
+    if missing:
+        raise SchemaError(f"{path} lacks the declared columns: {', '.join(missing)}")
+    totals = {t.name: t.type for t in TOTALS if t.parent == name and t.name in present}
+    return as_ddl({**DECLARED_COLUMNS[name], **totals})

@@ -28,11 +28,13 @@ def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     return list(filter(_VERSION_NAME.fullmatch, subfolders_holding(spark, folder, _MARKER)))
 
 
-def committed_paths(spark: SparkSession, folder: str, table: str) -> list[str]:
-    """The path of `table` in each complete version that has it, oldest first."""
-    holding = subfolders_holding(spark, folder, f"{table}.parquet")
-    committed = set(committed_versions(spark, folder)) if holding else set()
-    return [f"{folder}/{name}/{table}.parquet" for name in holding if name in committed]
+def committed_paths(
+    spark: SparkSession, folder: str, table: str, versions: list[str] | None = None
+) -> list[str]:
+    """The path of `table` in each of `versions` (by default all complete ones) that has it."""
+    versions = committed_versions(spark, folder) if versions is None else versions
+    holding = set(subfolders_holding(spark, folder, f"{table}.parquet")) if versions else ()
+    return [f"{folder}/{name}/{table}.parquet" for name in versions if name in holding]
 
 
 class Version:

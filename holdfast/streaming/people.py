@@ -14,9 +14,15 @@ from holdfast.operators import patients
 from holdfast.operators.history import health_changes
 from holdfast.operators.housing import admit_between_departures
 from holdfast.operators.joins import flag, ids
-from holdfast.operators.merge import upserts
-from holdfast.operators.residents import departures, judge_resident_changes, occupied_houses
-from holdfast.operators.totals import adjusted, net_change, totals_by_facility, with_totals
+from holdfast.operators.merge import latest, upserts
+from holdfast.operators.residents import departures, judge_resident_changes
+from holdfast.operators.totals import (
+    adjusted,
+    net_change,
+    occupied_houses,
+    totals_by_facility,
+    with_totals,
+)
 from holdfast.operators.workforce import worker_images
 from holdfast.schema import (
     CLINIC_WORKERS,
@@ -60,7 +66,7 @@ def _open_residents(db: Tables) -> Tables:
 
 def _apply_residents(tables: Tables, batch: DataFrame) -> Tables:
     requests, houses = requests_to(batch, RESIDENTS), tables["houses"]
-    images, workers = judge_resident_changes(tables["residents"], tables["workers"], houses, requests)
+    images, workers = judge_resident_changes(tables, houses, requests)
     booked = _book_patients(tables, patients.patient_events(accepted(images)))
     staffing = net_change(workers, FARM_WORKERS)
     return {
@@ -192,11 +198,11 @@ def _apply_ledger(tables: Tables, batch: DataFrame) -> Tables:
     changes = materialize(health_changes(tables["resident_health"], requests))
     events = patients.sick_arrivals(requests).unionByName(patients.patient_events(changes))
     booked = _book_patients(tables, events)
-    latest = changes.groupBy("resident_id").agg(F.max_by("new_health", "seq").alias("health"))
+    states = changes.selectExpr("seq", "resident_id", "new_health AS health")
     change = _patient_change(booked["patient_ledger"])
     return {
         **booked,
-        "resident_health": latest,
+        "resident_health": latest(states, "resident_id"),
         "clinics": adjusted(tables["clinics"], "facility_id", change),
     }
 
@@ -220,4 +226,5 @@ def stream_patient_ledger(
     The queue of patients is carried between batches, so the ledger does not depend on their cuts.
     """
     state = run_stream(spark, PATIENT_LEDGER, data_dir, state_dir, files_per_batch)
-    return state.log("patient_ledger").select("seq", "cause", "clinic_id", "delta", "patients_after")
+    ledger = state.log("patient_ledger")
+    return ledger.select("seq", "cause", "clinic_id", "delta", "patients_after")

@@ -15,11 +15,11 @@ from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.merge import merge
+from holdfast.operators.merge import latest, merge
 from holdfast.schema import Tables
 from holdfast.sources.feed import no_requests, stream_requests
 from holdfast.sources.scratch import new_folder, scratch_scope
@@ -35,8 +35,8 @@ class StreamJob:
     apply    from the current tables and a batch of new, distinct requests to the tables to write
     opening  tables that the job derives from the stored ones before its first batch
     keys     the key of each table for which `apply` returns only the changed rows
-    ordered  whether requests must come in seq order; any that come later than a higher seq are
-             not applied but set aside in `late_requests`
+    ordered  whether requests must come in seq order; one that comes in a later batch than a
+             higher seq is not applied but set aside in `late_requests`
     """
 
     wanted: str = "true"
@@ -57,11 +57,9 @@ class StreamState:
         self.folder = state_dir or new_folder(db.spark, "stream")
         self.full_every = full_every
         self._opening = ChainMap(dict(job.opening(db)), db)
-        extents = self._paths("extent")
-        self._extents = self.spark.read.parquet(*extents).collect() if extents else []
-
-    def _paths(self, name: str) -> list[str]:
-        return committed_paths(self.spark, self.folder, name)
+        # One row per committed batch: its version and the range of its seqs.
+        paths = self._paths("extent")
+        self._batches: list[Row] = self.spark.read.parquet(*paths).collect() if paths else []
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it stands: its last full copy with the later changes merged in."""
@@ -70,57 +68,14 @@ class StreamState:
         later = [path for path in self._paths(f"{name}_changes") if path > last_full]
         if not later:
             return rows
-        keys, changes = self.job.keys[name], self.spark.read.parquet(*later)
-        values = F.struct(*(column for column in changes.columns if column not in keys))
-        latest = changes.groupBy(*keys).agg(F.max_by(values, "version").alias("latest"))
-        return merge(rows, latest.select(*keys, "latest.*"), *keys)
+        keys = self.job.keys[name]
+        return merge(rows, latest(self.spark.read.parquet(*later), *keys, by="version"), *keys)
 
     def log(self, name: str) -> DataFrame:
         """Everything that the committed micro-batches wrote under `name`."""
         return self.spark.read.parquet(*self._paths(name))
 
-    def _unseen(self, delivered: DataFrame) -> DataFrame:
-        """The distinct requests not yet taken in. Only batches with seqs in range are consulted."""
-        requests = delivered.distinct()
-        known = [extent for extent in self._extents if extent.last_seq is not None]
-        if not known:
-            return requests
-        ((first, last),) = delivered.selectExpr("min(seq)", "max(seq)").collect()
-        paths = [
-            f"{self.folder}/{extent.version}/requests.parquet"
-            for extent in known
-            if first is not None and extent.first_seq <= last and first <= extent.last_seq
-        ]
-        seen = self.spark.read.schema("seq bigint").parquet(*paths)
-        return requests.join(seen, "seq", "left_anti")
-
-    def apply_batch(self, batch: DataFrame) -> None:
-        """Take in one micro-batch and commit all its effects together."""
-        fresh = self._unseen(batch.where(self.job.wanted))
-        if self._extents and fresh.isEmpty():
-            return
-        with scratch_scope(), Version(self.spark, self.folder) as version:
-            (requests,) = version.write({"requests": fresh}).values()
-            tables = {
-                "extent": requests.selectExpr(
-                    f"'{version.name}' AS version", "min(seq) AS first_seq", "max(seq) AS last_seq"
-                )
-            }
-            if self.job.ordered:
-                reached = max((e.last_seq for e in self._extents if e.last_seq is not None), default=None)
-                is_late = F.lit(False) if reached is None else F.col("seq") < reached
-                tables["late_requests"], requests = requests.where(is_late), requests.where(~is_late)
-            for name, rows in self.job.apply(self, requests).items():
-                if name not in self.job.keys:
-                    tables[name] = rows
-                elif len(self._extents) % self.full_every == 0:
-                    tables[name] = merge(self[name], rows, *self.job.keys[name])
-                else:
-                    tables[f"{name}_changes"] = rows.withColumn("version", F.lit(version.number))
-            extent = version.write(tables)["extent"].first()
-        self._extents.append(extent)
-
-    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start applying the streaming `feed`. `trigger` is passed to the stream writer."""
         writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply_batch(batch))
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
@@ -129,10 +84,63 @@ class StreamState:
     def catch_up(self, feed: DataFrame) -> StreamState:
         """Apply all that the streaming `feed` has delivered so far, then stop."""
         self.start(feed, availableNow=True).awaitTermination()
-        if not self._extents:
+        if not self._batches:
             self.apply_batch(no_requests(self.spark))
         return self
 
+    def apply_batch(self, batch: DataFrame) -> None:
+        """Take in one micro-batch and commit all its effects together."""
+        fresh = self._unseen(batch.where(self.job.wanted))
+        if self._batches and fresh.isEmpty():
+            return
+        with scratch_scope(), Version(self.spark, self.folder) as version:
+            requests = version.write({"requests": fresh})["requests"]
+            extent = requests.selectExpr(
+                f"'{version.name}' AS version", "min(seq) AS first_seq", "max(seq) AS last_seq"
+            )
+            tables = {"extent": extent}
+            if self.job.ordered:
+                tables["late_requests"] = requests.where(self._is_late())
+                requests = requests.where(~self._is_late())
+            tables |= self._to_write(self.job.apply(self, requests), version)
+            written = version.write(tables)
+        self._batches.append(written["extent"].first())
+
+    def _paths(self, name: str) -> list[str]:
+        return committed_paths(self.spark, self.folder, name)
+
+    def _batches_with_rows(self) -> list[Row]:
+        return [batch for batch in self._batches if batch.last_seq is not None]
+
+    def _unseen(self, delivered: DataFrame) -> DataFrame:
+        """The distinct requests not yet taken in. Only batches with seqs in range are consulted."""
+        if not self._batches_with_rows():
+            return delivered.distinct()
+        ((first, last),) = delivered.selectExpr("min(seq)", "max(seq)").collect()
+        paths = [
+            f"{self.folder}/{batch.version}/requests.parquet"
+            for batch in self._batches_with_rows()
+            if first is not None and batch.first_seq <= last and first <= batch.last_seq
+        ]
+        seen = self.spark.read.schema("seq bigint").parquet(*paths)
+        return delivered.distinct().join(seen, "seq", "left_anti")
+
+    def _is_late(self) -> Column:
+        reached = [batch.last_seq for batch in self._batches_with_rows()]
+        return F.col("seq") < max(reached) if reached else F.lit(False)
+
+    def _to_write(self, outputs: Tables, version: Version) -> dict[str, DataFrame]:
+        """The job's outputs, with each keyed table either in full or as `<name>_changes`."""
+        tables = {}
+        for name, rows in outputs.items():
+            if name not in self.job.keys:
+                tables[name] = rows
+            elif len(self._batches) % self.full_every == 0:
+                tables[name] = merge(self[name], rows, *self.job.keys[name])
+            else:
+                tables[f"{name}_changes"] = rows.withColumn("version", F.lit(version.number))
+        return tables
+
 
 def run_stream(
     spark: SparkSession,
@@ -141,6 +149,6 @@ def run_stream(
     state_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamState:
-    """Bring `job` up to date with the feed in `data_dir`, resuming from `state_dir` if it has run."""
+    """Bring `job` up to date with the feed in `data_dir`, resuming from what `state_dir` holds."""
     state = StreamState(job, TableFolder(spark, data_dir), state_dir)
     return state.catch_up(stream_requests(spark, data_dir, files_per_batch))

@@ -38,7 +38,8 @@ def _items(total: Total) -> str:
 
 def _open_stock(db: Tables) -> Tables:
     items = {_items(t): db[t.child].select(*counted_part(t).columns) for t in STOCK_TOTALS}
-    return {**items, "stock_totals": totals_by_facility(with_totals(db, STOCK_TOTALS), STOCK_TOTALS)}
+    totals = totals_by_facility(with_totals(db, STOCK_TOTALS), STOCK_TOTALS)
+    return {**items, "stock_totals": totals}
 
 
 def _apply_stock(tables: Tables, batch: DataFrame) -> Tables:

@@ -42,7 +42,9 @@ def test_tiled_join_equals_a_plain_join_and_spreads_a_large_key(request, session
     spark = request.getfixturevalue(session)
     left = spark.range(0, 300, 1, 1).selectExpr("IF(id < 200, 0, id % 7) AS key", "id AS a")
     right = spark.range(0, 250, 1, 1).selectExpr("IF(id < 200, 0, id % 11) AS key", "id AS b")
-    tiled = tiled_join(left, "a", right, "b", "key", tile_rows=20)
+    heights = left.groupBy("key").agg(F.count("*").alias("left_rows"))
+    widths = right.groupBy("key").agg(F.count("*").alias("right_rows"))
+    tiled = tiled_join(left, right, heights.join(widths, "key"), "key", tile_rows=20)
     assert_same_rows(tiled, left.join(right, "key"))
     sizes = [row["count"] for row in tiled.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
