@@ -20,14 +20,17 @@ def to_literal(value: Column, sql_type: str) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
-def from_literal(literal: Column) -> Column:
+def _unescape(body: Column) -> Column:
+    spelled = body
+    for letter, character in _ESCAPES.items():
+        spelled = F.regexp_replace(spelled, rf"(?<!\\)((?:\\\\)*+)\\{letter}", f"$1{character}")
+    unescaped = F.regexp_replace(spelled, r"\\([\s\S])|'(')", "$1$2")
+    undoubled = F.replace(body, F.lit("''"), F.lit("'"))
+    return F.when(body.contains("\\"), unescaped).otherwise(undoubled)
+
+
+def from_literal(literal: Column, sql_type: str) -> Column:
     """The text that a literal stands for; null for a bare NULL."""
     body = F.substring(literal, 2, F.char_length(literal) - 2)
-    escaped = body
-    for letter, character in _ESCAPES.items():
-        escaped = F.regexp_replace(escaped, rf"(?<!\\)((?:\\\\)*+)\\{letter}", f"$1{character}")
-    return (
-        F.when(~literal.startswith("'"), F.when(~literal.rlike(r"(?i)\ANULL\z"), literal))
-        .when(literal.contains("\\"), F.regexp_replace(escaped, r"\\([\s\S])|'(')", "$1$2"))
-        .otherwise(F.replace(body, F.lit("''"), F.lit("'")))
-    )
+    quoted = F.when(literal.startswith("'"), _unescape(body) if sql_type == "string" else body)
+    return quoted.when(F.upper(literal) != "NULL", literal)

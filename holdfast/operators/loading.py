@@ -57,7 +57,8 @@ def _flag_store(supplies: DataFrame, stores: DataFrame) -> DataFrame:
 
 def _screen(intake: DataFrame) -> DataFrame:
     """Type the rows and make the checks that need no other table."""
-    rows = flag_repeats(typed_rows(intake), _KEY, "_repeated", among=~F.col("malformed"))
+    typed = materialize(typed_rows(intake))
+    rows = flag_repeats(typed, _KEY, "_repeated", among=~F.col("malformed"))
     reason = verdict(
         (~targets(*TABLES), Reason.UNKNOWN_TARGET),
         (F.col("malformed"), Reason.BAD_ROW),
@@ -99,7 +100,7 @@ def judge_script(intake: DataFrame, supplies: bool = True, people: bool = True)
     of `supplies` and of `people` (residents and workers) can be left out.
     """
     left_out = [*(() if supplies else SUPPLIES), *(() if people else (RESIDENTS, WORKERS))]
-    rows = materialize(_screen(intake.where(~targets(*left_out))))
+    rows = _screen(intake.where(~targets(*left_out)))
     facilities = _loaded(rows, FACILITIES).select("facility_id").dropna()
     subtypes = materialize(_judge_subtypes(rows, facilities))
     judged = [rows.where(targets(FACILITIES) | ~targets(*TABLES)), subtypes]

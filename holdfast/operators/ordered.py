@@ -195,7 +195,7 @@ def as_of(
     return scan(merged, keys, step, order=(order, "_asks")).where("_asks").drop("_asks")
 
 
-def first_claims(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _first_claims(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each value of `keys` that several rows have, the lowest seq among them: `first_seq`.
 
     Values that occur once or contain a null are left out, which keeps the result small.
@@ -213,6 +213,7 @@ def flag_repeats(
     rows: DataFrame, keys: Sequence[str], name: str, among: Column | None = None
 ) -> DataFrame:
     """Add the column `name`: whether an earlier row, of those that meet `among`, has these keys."""
-    firsts = first_claims(rows if among is None else rows.where(among), keys)
+    # Materialized so that Spark knows how few the repeats are before it plans to shuffle `rows`.
+    firsts = materialize(_first_claims(rows if among is None else rows.where(among), keys))
     repeated = F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False))
     return lookup(rows, firsts, keys).select(*rows.columns, repeated.alias(name))

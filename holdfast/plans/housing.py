@@ -16,7 +16,7 @@ from holdfast.operators.workforce import comes_of_age, enrol, of_working_age
 from holdfast.plans.publishing import publish
 from holdfast.schema import RESIDENT_COUNT, RESIDENTS, Tables
 from holdfast.sources.feed import distinct_requests, requests_to
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, scratch_scope
 from holdfast.sources.tables import TableFolder
 
 
@@ -61,6 +61,7 @@ def house_occupancy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_total(images, houses, RESIDENT_COUNT)
 
 
+@scratch_scope()
 def register_arrivals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -74,9 +75,9 @@ def register_arrivals(
         "workers": stack([db["workers"], judged.where("enrolled").select("resident_id")]),
         "clinics": with_patient_counts(db["clinics"], admissions),
         "quarantine": refused(judged).select(*arrivals.columns, "reason"),
+        "verdicts": judged.drop("op", "age", "health", "house_no"),
     }
-    publish(db, tables, output_dir, [RESIDENT_COUNT], strict=strict)
-    return judged.select("seq", "resident_id", "reason", "enrolled", "is_patient", "clinic_id")
+    return publish(db, tables, output_dir, [RESIDENT_COUNT], strict=strict)["verdicts"]
 
 
 def enrol_on_insert(spark: SparkSession, data_dir: str) -> DataFrame:

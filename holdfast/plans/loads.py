@@ -33,6 +33,7 @@ from holdfast.schema import (
     Table,
     Total,
 )
+from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version
 
@@ -49,6 +50,7 @@ def _publish_load(
     return publish(db, loaded_tables(judged, tables) | quarantine, output_dir, totals, strict)
 
 
+@scratch_scope()
 def _write_database(version: Version, db: TableFolder, strict: bool) -> dict[str, DataFrame]:
     judged = judge_script(db["intake_rows"])
     tables = {
@@ -83,6 +85,7 @@ def rebuild_and_report(
     return totalled.join(patients, "facility_id", "left")
 
 
+@scratch_scope()
 def load_facilities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -100,6 +103,7 @@ def load_facilities(
     )
 
 
+@scratch_scope()
 def load_residents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -111,6 +115,7 @@ def load_residents(
     return with_work(built["residents"], built["workers"])
 
 
+@scratch_scope()
 def load_supplies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from holdfast.operators import reports
 from holdfast.operators.joins import stack
 from holdfast.operators.totals import with_totals
 from holdfast.schema import TABLES, Tables
+from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version
 
@@ -65,6 +66,7 @@ def query_tables(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+@scratch_scope()
 def write_reports(version: Version, db: Tables) -> DataFrame:
     """Write the eight reports, and a `manifest` with the number of rows written to each."""
     written = version.write(reports.all_reports(db))

@@ -10,10 +10,12 @@ from holdfast.operators.joins import stack
 from holdfast.plans.publishing import write_with_totals
 from holdfast.schema import TABLES, table_named
 from holdfast.sources.insert_script import inserted_rows, read_statements, write_insert_script
+from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import Version
 
 
+@scratch_scope()
 def import_script(
     spark: SparkSession,
     data_dir: str,
@@ -27,6 +29,7 @@ def import_script(
         return version.write({table: rows})[table]
 
 
+@scratch_scope()
 def import_dump(
     spark: SparkSession,
     data_dir: str,

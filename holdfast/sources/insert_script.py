@@ -125,7 +125,8 @@ def inserted_rows(
 
     def text(field: Field) -> Column:
         written = F.col(field.name)
-        return F.when(written.isNull(), F.lit(field.default)).otherwise(from_literal(written))
+        omitted = F.when(written.isNull(), F.lit(field.default))
+        return omitted.otherwise(from_literal(written, field.type))
 
     def value(field: Field) -> Column:
         typed = parse(F.col(field.name), field)

@@ -76,7 +76,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the intermediate tables made inside the block, such as one pass or one micro-batch."""
+    """Free the intermediate tables made inside a block or a decorated function when it ends.
+
+    That suits one pass of a loop, one micro-batch, or a job whose result is read from its output.
+    """
     made: list[WorkingTable] = []
     token = _scope.set(made)
     try:

@@ -41,7 +41,9 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 
 def read_tables(folder: str) -> dict[str, list[dict]]:
-    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in DECLARED_COLUMNS}
+    return {
+        name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in DECLARED_COLUMNS
+    }
 
 
 def log(*rows: dict) -> list[dict]:
@@ -73,7 +75,7 @@ def assert_same_rows(actual, expected) -> None:
     got, wanted = Counter(tuples(actual)), Counter(tuples(expected))
     extra, missing = list(got - wanted), list(wanted - got)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:5]}; {len(missing)} missing, such as {missing[:5]}"
+        f"{len(extra)} unexpected, like {extra[:5]}; {len(missing)} missing, like {missing[:5]}"
     )
 
 

@@ -155,8 +155,12 @@ def stream_supply_totals(tables):
     state = Settlement(tables, frozenset(["weight_kg"])).run(requests_in(tables, STORES))
     warehouses, clinics, food_kg = state.rows["warehouses"], state.rows["clinics"], state.food_kg()
     for key in {*warehouses, *clinics}:
-        stock = (state.children["weapons"][key], food_kg[key]) if key in warehouses else (None, None)
-        yield key, *stock, state.children["medicines"][key] if key in clinics else None
+        yield (
+            key,
+            state.children["weapons"][key] if key in warehouses else None,
+            food_kg[key] if key in warehouses else None,
+            state.children["medicines"][key] if key in clinics else None,
+        )
 
 
 @_model

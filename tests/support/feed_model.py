@@ -32,7 +32,7 @@ def requests_in(tables: dict, targets: Iterable[str] | None = None, *ops: str) -
 
 
 class Settlement:
-    """Each table as a dict from key to a tuple of the other columns. A child's parent comes last."""
+    """Each table as a dict from key to the other columns, of which a child's parent is the last."""
 
     def __init__(self, tables: dict, checked_cells: frozenset = _ALL_CELLS) -> None:
         self.checked = checked_cells
@@ -113,7 +113,7 @@ class Settlement:
         op, key = r["op"], r["resident_id"]
         health = lower(r["health"]) if lower(r["health"]) in HEALTH else None
         cells = (r["age"], health, r["house_no"])
-        sets = {"insert": (0, 1, 2), "set_age": (0,), "set_health": (1,), "move": (2,), "delete": ()}
+        sets = {"insert": [0, 1, 2], "set_age": [0], "set_health": [1], "move": [2], "delete": []}
         if op not in sets or key is None or any(cells[i] is None for i in sets[op]):
             return "BAD_ROW"
         if (op == "insert") == (key in self.rows["residents"]):

@@ -14,19 +14,30 @@ from holdfast.schema import INTAKE_COLUMNS, REQUEST_COLUMNS, TABLES
 
 # Deliberately awkward texts, made up for the tests.
 TEXTS = [
-    "rice", "Rice", "rice ", "", "NULL", "null", "it's", "a\\", "\\n", "x'),\n(1, 'y", "a;\n-- b's",
-    "'", "\r\n", "café", "café", "/* (", "🌽" * 100, None,
+    *["rice", "Rice", "rice ", "", "NULL", "null"],
+    *["it's", "a\\", "\\n", "x'),\n(1, 'y", "a;\n-- b's", "'", "\r\n"],
+    *["caf\u00e9", "cafe\u0301", "/* (", "\N{EAR OF MAIZE}" * 100, None],
 ]
 _LONG_TEXTS = ["x" * 101, "é" * 255, "y" * 256]
 _HEALTH = ["healthy", "healthy", "sick", "sick", "incapacitated", "SICK", "Healthy"]
 _AVAILABILITY = ["available", "unavailable", "Available"]
 _BAD_LABELS = [" sick", "", "síck", "NULL", None]
-_BAD_NUMBERS = ["NULL", "null", "", " 4", "4\n", "1e2", "4.", ".5", "٤", "2147483648", "9" * 50, None]
-_DECIMALS = ["0", "+9.5", "-0.7505", "007.2504999", "9999999.9994", "9999999.9995", "999999999.9995"]
+_BAD_NUMBERS = [
+    *["NULL", "null", "", " 4", "4\n", "1e2", "4.", ".5", "\N{ARABIC-INDIC DIGIT FOUR}"],
+    *["2147483648", "9" * 50, None],
+]
+_DECIMALS = "0 +9.5 -0.7505 007.2504999 9999999.9994 9999999.9995 999999999.9995".split()
 _DATES = ["2026-03-01", "2024-02-29", "1000-01-01", "0999-12-31", "2027-02-29", "2026-3-1", "2026"]
 _TARGET_WEIGHTS = {
-    "residents": 12, "workers": 5, "weapons": 3, "foods": 4, "medicines": 3, "houses": 4,
-    "facilities": 4, "farms": 0.1, "Foods": 0.1,
+    "residents": 12,
+    "workers": 5,
+    "weapons": 3,
+    "foods": 4,
+    "medicines": 3,
+    "houses": 4,
+    "facilities": 4,
+    "farms": 0.1,
+    "Foods": 0.1,
 }
 
 
@@ -57,12 +68,20 @@ def _stored(draw: _Draws, sites: int, people: int, items: int) -> dict[str, list
     numbers = [1, *draw.sample([n for n in range(-2, sites * 2 // 3) if n != 1], len(houses) - 1)]
     return {
         "facilities": [(f, draw.choice(TEXTS[:6])) for f in draw.some(sites, 0.85)],
-        "houses": [(f, n, people // 3 if n == 1 else draw.capacity()) for f, n in zip(houses, numbers)],
+        "houses": [
+            (f, n, people // 3 if n == 1 else draw.capacity()) for f, n in zip(houses, numbers)
+        ],
         "farms": [(f, draw.randrange(-1, 9), draw.choice(TEXTS)) for f in draw.some(sites, 0.15)],
         "clinics": [(f, draw.choice([-3, 0, 0, 0, 2])) for f in draw.some(sites, 0.25)],
         "warehouses": [(f, draw.weight()) for f in draw.some(sites, 0.3)],
         "weapons": [
-            (i, draw.choice(TEXTS), draw.randrange(-1, 9), draw.choice(_AVAILABILITY), draw.key(sites, 0))
+            (
+                i,
+                draw.choice(TEXTS),
+                draw.randrange(-1, 9),
+                draw.choice(_AVAILABILITY),
+                draw.key(sites, 0),
+            )
             for i in draw.some(items, 0.6)
         ],
         "foods": [

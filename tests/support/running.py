@@ -8,7 +8,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.catalog import jobs, sql_definitions
 from tests.support.data import assert_same_rows, read_tables, run_sql
@@ -40,6 +40,12 @@ def run_selected(request: pytest.FixtureRequest, run: Callable[[str], object]) -
         return {name: pool.submit(run, name) for name in names}
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def check_exact(name: str, folder: str, actual: pa.Table) -> None:
     """Assert that `actual` is the job's result on the tables in `folder`."""
     if name in DEFINITIONS:

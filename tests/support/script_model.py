@@ -108,7 +108,9 @@ class Load:
         self.capacity: dict[int, int | None] = {}
         self.occupancy: Counter = Counter()
         self.verdicts = [
-            (r["seq"], r["target"], None, "UNKNOWN_TARGET") for r in script if r["target"] not in _CELLS
+            (row["seq"], row["target"], None, "UNKNOWN_TARGET")
+            for row in script
+            if row["target"] not in _CELLS
         ]
         numbered = []
         for target in _CELLS:

@@ -64,14 +64,16 @@ def test_busy_facilities_are_reported_and_quiet_ones_are_not(spark, data):
     folder, tables = data
     traffic = Counter(r["facility_id"] for r in tables["change_requests"])
     del traffic[None]
-    total, reported = traffic.total(), dict(summaries.approx_busiest_facilities(spark, folder).collect())
+    total = traffic.total()
+    reported = dict(summaries.approx_busiest_facilities(spark, folder).collect())
     assert {key for key, count in traffic.items() if count >= 0.002 * total} <= set(reported)
     for key, estimate in reported.items():
         assert abs(estimate - traffic[key]) <= 0.001 * total <= traffic[key]
 
 
 def test_risk_is_calibrated_and_beats_age_alone(spark, large_sample, large_tables):
-    ages = {r["resident_id"]: r["age"] for r in large_tables["residents"] if r["health"] == "healthy"}
+    healthy = [r for r in large_tables["residents"] if lower(r["health"]) == "healthy"]
+    ages = {r["resident_id"]: r["age"] for r in healthy}
     reports = requests_in(large_tables, ["residents"], "set_health")
     sick = {r["resident_id"] for r in reports if lower(r["health"]) == "sick"}
     rows = health.sickness_risk_model(spark, large_sample).collect()
@@ -79,12 +81,13 @@ def test_risk_is_calibrated_and_beats_age_alone(spark, large_sample, large_table
 
     keys, _, outcomes, risks = zip(*(row for row in rows if row.held_out))
     assert mean(risks) == pytest.approx(mean(outcomes), abs=0.01)
-    assert area_under_roc(risks, outcomes) > area_under_roc([ages[k] for k in keys], outcomes) + 0.03
+    by_age = area_under_roc([ages[key] for key in keys], outcomes)
+    assert area_under_roc(risks, outcomes) > by_age + 0.03
 
 
-def test_risk_is_repeatable_and_blind_to_held_out_outcomes(spark, spark_at_scale, crowded, tmp_path):
+def test_risk_repeats_and_ignores_held_out_outcomes(spark, spark_at_scale, crowded, tmp_path):
     tables = read_tables(crowded)
-    tables["change_requests"] = [r for r in tables["change_requests"] if (r["resident_id"] or 0) % 5]
+    tables["change_requests"] = [r for r in requests_in(tables) if (r["resident_id"] or 0) % 5]
     runs = ((spark, crowded), (spark_at_scale, write_tables(tmp_path, **tables)))
     first, second = (health.sickness_risk_model(*run).select("resident_id", "risk") for run in runs)
     assert_same_rows(first, second)

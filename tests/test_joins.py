@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.joins import flag, lookup, tiled_join
 from tests.support.data import assert_same_rows
-from tests.support.running import session_with
-
-
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support.running import final_plan, session_with
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -39,7 +39,7 @@ def skewed_rows():
     draw = random.Random(0)
     seqs = [-(2**63), 2**63 - 1, 2**63 - 2, *draw.sample(range(-(10**12), 10**12), 600)]
     return [
-        (draw.choice([1, None, draw.randrange(50)]), seq, draw.choice([None, draw.randrange(-9, 9)]))
+        (draw.choice([1, None, draw.randrange(50)]), seq, draw.choice([None, draw.randint(-9, 8)]))
         for seq in seqs
     ]
 

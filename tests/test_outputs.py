@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from holdfast.functions.verdicts import refused
 from holdfast.operators.constraints import audit
 from holdfast.operators.totals import with_total
 from holdfast.plans.publishing import RowRefused
-from holdfast.schema import TABLES, TOTALS
+from holdfast.schema import SUPPLIES, TABLES, TOTALS
 from holdfast.sources import versions
 from holdfast.sources.tables import TableFolder, read_table
 from holdfast.sources.versions import committed_versions
@@ -33,12 +34,12 @@ WRITES = {
     "load_statements_strict": "weapons foods medicines quarantine",
     "publish_reports": f"{REPORTS} manifest",
     "refresh_totals": "houses farms clinics warehouses",
-    "register_arrivals": "residents workers houses clinics quarantine",
+    "register_arrivals": "residents workers houses clinics verdicts quarantine",
     "apply_food_changes": "foods warehouses quarantine",
     "apply_worker_changes": "workers farms clinics quarantine",
     "apply_house_changes": "houses quarantine",
     "decommission_facilities": "facilities houses farms clinics warehouses workers quarantine",
-    "insert_rows": f"{SUPPLY_TABLES} quarantine",
+    "insert_rows": f"{SUPPLY_TABLES} verdicts quarantine",
     "update_by_key": "workers farms clinics quarantine",
     "delete_rows": SUPPLY_TABLES,
     "purge_expired_supplies": "foods medicines warehouses clinics",
@@ -64,8 +65,9 @@ def test_tables_are_written_with_totals_that_match_a_recount(spark, written, cro
     for total in (total for total in TOTALS if total.parent in tables):
         parents = output[total.parent]
         if total.name in parents.columns:
-            children = (output if total.child in tables else TableFolder(spark, crowded))[total.child]
-            assert_same_rows(parents, with_total(parents, children, total).select(*parents.columns))
+            source = output if total.child in tables else TableFolder(spark, crowded)
+            recounted = with_total(parents, source[total.child], total)
+            assert_same_rows(parents, recounted.select(*parents.columns))
 
 
 @pytest.mark.parametrize("name", ["replay_all_changes"])
@@ -80,7 +82,7 @@ def test_the_replay_writes_the_tables_that_one_request_at_a_time_gives(written,
         ]
         assert_same_rows(output[table.name].select(*(field.name for field in fields)), expected)
     assert output["clinics"].where("patient_count < 0").isEmpty()
-    assert_same_rows(output["quarantine"].select(*verdicts.columns), verdicts.where("reason != 'OK'"))
+    assert_same_rows(output["quarantine"].select(*verdicts.columns), refused(verdicts))
 
 
 @pytest.mark.parametrize("name", ["rebuild_and_report"])
@@ -90,7 +92,8 @@ def test_a_rebuild_gives_sound_tables_with_the_right_totals(written, crowded, na
     loaded = load.tables
 
     def total(key, parents, child, cell=None):
-        amounts = [row[cell] if cell else 1 for row in loaded[child].values() if row["facility_id"] == key]
+        rows = [row for row in loaded[child].values() if row["facility_id"] == key]
+        amounts = [row[cell] if cell else 1 for row in rows]
         return sum(amounts) if any(key in loaded[parent] for parent in parents) else None
 
     expected = [
@@ -108,7 +111,8 @@ def test_a_rebuild_gives_sound_tables_with_the_right_totals(written, crowded, na
     assert_same_rows(result.drop("patient_count"), expected)
     patients = dict(tuples(result.select("facility_id", "patient_count").dropna()))
     assert set(patients) == set(loaded["clinics"])
-    assert sum(patients.values()) == sum(r["health"] == "sick" for r in loaded["residents"].values())
+    sick = [r for r in loaded["residents"].values() if r["health"] == "sick"]
+    assert sum(patients.values()) == len(sick)
     assert {row.finding for row in audit(output).collect()} <= {"SEVERAL_SUBTYPES"}
 
     refusals = {seq: reason for seq, _, _, reason in load.verdicts if reason != "OK"}
@@ -129,7 +133,7 @@ def test_a_statement_is_loaded_or_quarantined_whole(written, name):
     undone = {row.statement_id: row.row_count for row in statements.collect() if not row.committed}
     assert Counter(row.statement_id for row in output["quarantine"].collect()) == undone
     committed = sum(row.row_count for row in statements.collect() if row.committed)
-    assert sum(output[table].count() for table in ("weapons", "foods", "medicines")) == committed > 0
+    assert sum(output[table.name].count() for table in SUPPLIES) == committed > 0
 
 
 def test_jobs_chain_in_place_and_a_rerun_appends_nothing_twice(spark, crowded, tmp_path):

@@ -1,4 +1,4 @@
-"""Streams give the batch result whatever the batch boundaries, redeliveries, crashes and restarts."""
+"""Streams give one result whatever the batch boundaries, redeliveries, crashes and restarts."""
 
 import os
 from pathlib import Path
@@ -7,8 +7,8 @@ import pytest
 
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version, committed_versions
-from holdfast.streaming import landing, people
-from holdfast.streaming.runner import StreamState
+from holdfast.streaming import database, landing, people
+from holdfast.streaming.runner import StreamJob, StreamState, run_stream
 from tests.support.data import (
     assert_same_rows,
     log,
@@ -18,10 +18,15 @@ from tests.support.data import (
     write_tables,
 )
 from tests.support.feed_model import Settlement, check_ledger, health_events, lower, requests_in
-from tests.support.running import JOBS, check_exact, run_selected
+from tests.support.running import JOBS, check_exact, final_plan, run_selected
 
 UNORDERED = ["stream_land_requests", "stream_daily_deliveries"]
-ORDERED = ["apply_change_stream", "stream_supply_totals", "stream_worker_counts", "stream_admissions"]
+ORDERED = [
+    "apply_change_stream",
+    "stream_supply_totals",
+    "stream_worker_counts",
+    "stream_admissions",
+]
 
 
 def open_feed(folder: Path, **tables) -> str:
@@ -66,6 +71,18 @@ def restarted(request, spark, crowded, tmp_path_factory):
     return run_selected(request, run)
 
 
+@pytest.mark.parametrize("name", ["stream_all_changes"])
+def test_streaming_the_whole_feed_equals_replaying_it(restarted, crowded, name):
+    verdicts, db, state_dir = restarted[name].result()
+    check_exact("replay_all_changes", crowded, verdicts.toArrow())
+    state, tables = StreamState(database.ALL_CHANGES, db, state_dir), read_tables(crowded)
+    model = Settlement(tables).run(requests_in(tables))
+    for table in ("facilities", "foods", "medicines", "workers"):
+        assert_same_rows(state[table], model.table(table))
+    weights = [(key, model.food_kg()[key]) for key in model.rows["warehouses"]]
+    assert_same_rows(state["warehouses"].select("facility_id", "food_kg"), weights)
+
+
 @pytest.mark.parametrize("name", [*ORDERED, *UNORDERED])
 def test_batches_and_restarts_change_nothing(restarted, crowded, name):
     check_exact(name, crowded, restarted[name].result()[0].toArrow())
@@ -104,6 +121,17 @@ def test_requests_are_landed_with_all_their_columns(restarted, crowded, name):
     assert_same_rows(state.log("requests"), requests_in(read_tables(crowded)))
 
 
+def test_micro_batches_are_planned_adaptively_so_that_hot_keys_get_split(spark, crowded):
+    plans = []
+
+    def record_plan(tables, requests):
+        plans.append(final_plan(requests.groupBy("target").count()))
+        return {}
+
+    run_stream(spark, StreamJob(apply=record_plan), crowded)
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 class TestOneHouse:
     ARRIVALS = log(*[request("residents", "insert", house_no=1)] * 4)
 

@@ -53,7 +53,8 @@ SCRIPT = log(
 def village(spark, tmp_path_factory):
     """A folder with the script and, as its first version, the tables built from it."""
     folder = tmp_path_factory.mktemp("village")
-    loads.rebuild_and_report(spark, write_tables(folder, intake_rows=SCRIPT), str(folder), strict=True)
+    path = write_tables(folder, intake_rows=SCRIPT)
+    loads.rebuild_and_report(spark, path, path, strict=True)
     return folder
 
 
@@ -107,7 +108,8 @@ def test_inventory_of_chosen_facilities_lists_one_that_stores_nothing(spark, vil
 
 def test_own_sql_sees_the_totals(spark, village):
     sql = "SELECT kind, food_kg FROM facilities JOIN warehouses USING (facility_id)"
-    assert tuples(reports.query_tables(spark, str(village), sql)) == [("warehouse", Decimal("41.007"))]
+    rows = reports.query_tables(spark, str(village), sql)
+    assert tuples(rows) == [("warehouse", Decimal("41.007"))]
 
 
 def test_arrivals_are_refused_for_the_first_reason_that_applies(spark, with_requests):
@@ -122,8 +124,8 @@ def test_arrivals_are_refused_for_the_first_reason_that_applies(spark, with_requ
 
 
 def test_a_move_frees_a_place_only_for_later_moves(spark, with_requests):
-    moves = with_requests(move(3, 21), move(1, 21), move(1, 22), move(2, 22), move(3, 21), move(9, 22))
-    assert by_seq(housing.move_residents(spark, moves)) == [
+    moves = [move(3, 21), move(1, 21), move(1, 22), move(2, 22), move(3, 21), move(9, 22)]
+    assert by_seq(housing.move_residents(spark, with_requests(*moves))) == [
         "HOUSE_FULL",
         "OK",
         "OK",
