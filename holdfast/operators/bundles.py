@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.convergence import has_stalled, walk_earliest
+from holdfast.operators.convergence import Progress, walk_earliest
 from holdfast.operators.joins import lookup, stack
 from holdfast.operators.ordered import Timeline, before
 from holdfast.sources.scratch import WorkingTable, materialize, scratch_scope
@@ -56,18 +56,17 @@ def grant_bundles(demands: DataFrame) -> DataFrame:
         "WHEN bool_and(contested + need <= free) THEN true END"
     )
 
-    granted, unsettled = [], []
+    granted, progress = [], Progress()
     while True:
         with scratch_scope():
             scanned = by_place.scan(rows, *steps).where("granted IS NULL")
             open_demands = state.save(scanned.select("turn", "place", "need", "free", "contested"))
         verdicts = open_demands.groupBy("turn").agg(certain.alias("granted"))
-        if has_stalled(unsettled):
+        if progress.has_stalled():
             walked = verdicts.join(_walk(open_demands), "turn", "left")
             verdicts = walked.selectExpr("turn", "coalesce(granted, fits) AS granted")
         verdicts = materialize(verdicts)
         granted.append(verdicts.where("granted").select("turn"))
-        unsettled.append(verdicts.where("granted IS NULL").count())
-        if not unsettled[-1]:
+        if progress.is_done(verdicts.where("granted IS NULL"), "turn"):
             return stack(granted)
         rows = lookup(open_demands, verdicts.where("granted IS NOT FALSE"), "turn", "inner")
