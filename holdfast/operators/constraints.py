@@ -17,8 +17,7 @@ from holdfast.operators.intake import (
     targets,
     written_key,
 )
-from holdfast.operators.joins import flag, ids, lookup, stack
-from holdfast.operators.ordered import flag_repeats
+from holdfast.operators.joins import flag, flag_repeats, ids, lookup, stack
 from holdfast.operators.totals import occupied_houses
 from holdfast.operators.workforce import of_working_age
 from holdfast.schema import (

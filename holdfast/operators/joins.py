@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.session import shuffle_partitions
+from holdfast.sources.scratch import materialize
 
 _FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -41,6 +42,21 @@ def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
+def flag_repeats(
+    rows: DataFrame, keys: Sequence[str], name: str, among: Column | None = None
+) -> DataFrame:
+    """Add the column `name`: whether an earlier row, of those that meet `among`, has these keys.
+
+    Only the keys that do repeat are joined back. They are materialized, so that Spark knows how
+    few they are before it plans to shuffle `rows`.
+    """
+    claims = (rows if among is None else rows.where(among)).dropna(subset=list(keys))
+    firsts = claims.groupBy(*keys).agg(F.min("seq").alias("_first"), F.count("*").alias("_rows"))
+    repeats = materialize(firsts.where("_rows > 1").drop("_rows"))
+    repeated = F.expr("coalesce(_first < seq, false)")
+    return lookup(rows, repeats, keys).select(*rows.columns, repeated.alias(name))
+
+
 def ids(table: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """One column of `table`, renamed to what the other side of a join calls it."""
     return table.selectExpr(f"{column} AS {name or column}")

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.verdicts import Reason, accepted, is_ok, refused, verdict
 from holdfast.operators.housing import admit
 from holdfast.operators.intake import assign_ids, by_target, targets, typed_rows
-from holdfast.operators.joins import flag, lookup, stack
+from holdfast.operators.joins import flag, flag_repeats, lookup, stack
 from holdfast.operators.merge import patch_column
-from holdfast.operators.ordered import flag_repeats
 from holdfast.operators.patients import clinic_roster, draw_clinics, with_patient_counts
 from holdfast.operators.workforce import of_working_age
 from holdfast.schema import (

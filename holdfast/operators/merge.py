@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.cells import breaks_rules, normalized
 from holdfast.functions.verdicts import Reason, accepted, any_of, verdict
-from holdfast.operators.joins import flag, ids, stack
-from holdfast.operators.ordered import Step, Timeline, before, flag_repeats
+from holdfast.operators.joins import flag, flag_repeats, ids, stack
+from holdfast.operators.ordered import Step, Timeline, before
 from holdfast.schema import ForeignKey, Table, Tables, keys_from
 from holdfast.sources.scratch import materialize
 

@@ -1,7 +1,7 @@
 """Running aggregates per key in log order, without putting a hot key into one task.
 
 Nearly every rule asks what came earlier for the same house, resident or item. That is a window,
-and a plain window sorts all of a key's rows in one task. Here a sketch of the input first finds
+and a plain window sorts all of a key's rows in one task. Here a sample of the input first finds
 the keys that are too large for that. The other keys get the plain window. A hot key is cut into
 blocks of the log; each block is summed up, and the summary of all earlier blocks is placed before
 its first row, so that a window per block gives exactly the result of a window per key.
@@ -16,11 +16,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup, stack
+from holdfast.operators.joins import stack
 from holdfast.session import HOT_KEY_ROWS, row_limit, shuffle_partitions
 from holdfast.sources.scratch import materialize
 
 _MAX_BLOCKS = 8192
+_SAMPLE_PER_BLOCK = 200
 
 Kind = Literal["sum", "min", "max", "last"]
 
@@ -85,18 +86,20 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Timeline:
-        """Measure `rows` in one pass, which returns a single row of bounded size."""
-        spark = rows.sparkSession
+        """Measure `rows` by a count and, if there are many, by sketches of a bounded sample."""
+        spark, count = rows.sparkSession, rows.count()
         blocks = min(2 * shuffle_partitions(spark), _MAX_BLOCKS)
+        limit = max(row_limit(spark, HOT_KEY_ROWS), count // blocks)
+        if count <= limit:
+            return cls(tuple(keys), tuple(order), hot=(), cuts=())
+        fraction = min(_SAMPLE_PER_BLOCK * blocks / count, 1.0)
         shares = ", ".join(f"{i / blocks}D" for i in range(1, blocks))
-        sketch = rows.coalesce(blocks).selectExpr(
-            "count(*)",
+        sketches = rows.sample(fraction, seed=0).selectExpr(
             f"approx_top_k(xxhash64({', '.join(keys)}), {blocks}, {8 * blocks})",
             f"percentile_approx({order[0]}, array({shares}), {8 * blocks})",
         )
-        ((count, common, cuts),) = sketch.collect()
-        limit = max(row_limit(spark, HOT_KEY_ROWS), count // blocks)
-        hot = sorted(key for key, key_rows in common or () if key_rows > limit)
+        ((common, cuts),) = sketches.collect()
+        hot = sorted(key for key, sampled in common if sampled > limit * fraction)
         return cls(tuple(keys), tuple(order), tuple(hot), tuple(sorted(set(cuts or (0,)))))
 
     def scan(self, rows: DataFrame, *steps: Step, cheap: bool = False) -> DataFrame:
@@ -193,27 +196,3 @@ def as_of(
     merged = stack([rows.withColumn("_asks", F.lit(True)), entries])
     step = {name: so_far(kind, name) for name, kind in readings.items()}
     return scan(merged, keys, step, order=(order, "_asks")).where("_asks").drop("_asks")
-
-
-def _first_claims(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each value of `keys` that several rows have, the lowest seq among them: `first_seq`.
-
-    Values that occur once or contain a null are left out, which keeps the result small.
-    """
-    return (
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .drop("_rows")
-    )
-
-
-def flag_repeats(
-    rows: DataFrame, keys: Sequence[str], name: str, among: Column | None = None
-) -> DataFrame:
-    """Add the column `name`: whether an earlier row, of those that meet `among`, has these keys."""
-    # Materialized so that Spark knows how few the repeats are before it plans to shuffle `rows`.
-    firsts = materialize(_first_claims(rows if among is None else rows.where(among), keys))
-    repeated = F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False))
-    return lookup(rows, firsts, keys).select(*rows.columns, repeated.alias(name))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.joins import stack
 from holdfast.plans.publishing import write_with_totals
 from holdfast.schema import TABLES, table_named
-from holdfast.sources.insert_script import inserted_rows, read_statements, write_insert_script
+from holdfast.sources.insert_script import inserted_rows, script_rows, write_insert_script
 from holdfast.sources.scratch import scratch_scope
+from holdfast.sources.statements import read_statements
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import Version
 
@@ -47,6 +48,19 @@ def import_dump(
     )
 
 
+@scratch_scope()
+def stage_script(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Turn a hand-written SQL script into `intake_rows`, for the load jobs to check and load."""
+    rows = script_rows(read_statements(spark, data_dir), names)
+    with Version(spark, output_dir) as version:
+        return version.write({"intake_rows": rows})["intake_rows"]
+
+
 def export_script(spark: SparkSession, data_dir: str, table: str, script_dir: str) -> DataFrame:
     """Write a stored table as statement files to the new folder `script_dir`; return the lines."""
     write_insert_script(read_table(spark, data_dir, table), table_named(table), script_dir)

@@ -1,35 +1,27 @@
-"""Tables as text files of multi-row INSERT statements, the form in which database dumps come.
+"""Tables and load scripts as text files of multi-row INSERT statements.
 
-Files are split like any text file, at each semicolon that ends a line, so a file of any size is
-read by many tasks. Only a single statement has to fit in memory, as it must for a database. A cut
-may fall inside a quoted text or a comment; that is told from the cuts before it and mended.
+`names` gives the script's own word for a table, a column, a `table.column` or a label wherever it
+differs from ours. Columns may be listed in any order, or not at all.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.cells import parse
-from holdfast.functions.literals import TEXT, from_literal, to_literal
-from holdfast.operators.ordered import Timeline, before, so_far
-from holdfast.schema import Field, Table
+from holdfast.functions.cells import EXPLICIT_NULL, parse
+from holdfast.functions.literals import from_literal, to_literal
+from holdfast.functions.verdicts import first_match
+from holdfast.schema import INTAKE_COLUMNS, TABLES, WORKERS, Field, Table
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
+from holdfast.sources.statements import GAP, inserts, literals_of_row, unreadable
 
-_COMMENT = r"--[^\n]*+|/\*[\s\S]*?\*/"
-_GAP = rf"(?:\s++|{_COMMENT})*+"
-_BRACKETS = rf"\((?:[^'()/-]++|{TEXT}|{_COMMENT}|[/-])*+\)"
-# Captures the first character of a text or comment that is still open at the end.
-_LEFT_OPEN = rf"\A(?:[^'/-]++|{TEXT}|--[^\n]*+\n|/\*[\s\S]*?\*/|-(?!-)|/(?!\*))*+(.?)"
-_STATEMENT = rf"(?:[^';/-]++|{TEXT}|{_COMMENT}|['/-])++"
-_HEADER = rf"(?i)\A{_GAP}INSERT\s++INTO\s++([^\s(]++){_GAP}({_BRACKETS})?{_GAP}VALUES"
-_ROW = rf"{_COMMENT}|({_BRACKETS}|[^\s,]++)"
-_CELL = rf"{_COMMENT}|({TEXT}|[^\s,()']++)"
-_PLACE = ["file", "split", "nth"]
+Names = Mapping[str, str]
 
 
 def write_insert_script(
@@ -57,105 +49,113 @@ def write_insert_script(
     script.select("value").write.mode("errorifexists").text(path)
 
 
-def _torn(pieces: DataFrame) -> DataFrame:
-    """The pieces next to a cut inside a text or comment, each with the `first` piece of its run."""
-    # A piece keeps the state "inside a text", flips it, or ends in the same one from either start.
-    outside, inside = (f"""int(open_from_{start} = "'")""" for start in ("code", "text"))
-    unsupported = "raise_error('A /* comment */ must not end a line with a semicolon: ' || file)"
-    states = Timeline.of(pieces, ["file"], _PLACE[1:]).scan(
-        pieces.drop("text"),
-        {"flips": before("sum", f"int({outside} > {inside})")},
-        {"fixed": before("last", f"IF({outside} = {inside}, {inside} - flips, NULL)")},
-        {"open": "IF(pmod(flips + coalesce(fixed, 0), 2) = 1, open_from_text, open_from_code)"},
-        {"continues": before("last", f"IF(open = '/', {unsupported}, open != '')")},
-        {"first": so_far("last", "IF(continues, NULL, nth)")},
-        cheap=True,
-    )
-    return states.where("continues OR open != ''").select(*_PLACE, "first")
+def _word(names: Names, table: Table, ours: str) -> str:
+    return names.get(f"{table.name}.{ours}", names.get(ours, ours)).lower()
 
 
-def read_statements(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The `text` of every statement under `path`, with its file.
+def _position(names: Names, table: Table, field: Field) -> Column:
+    """Where the field stands in a statement's rows; -1 if it is left out."""
+    listed = F.array_position("columns", _word(names, table, field.name)).cast("int") - 1
+    return F.coalesce(listed, F.lit(table.fields.index(field)))
 
-    Files whose lines end otherwise than with `line_end` are read too, but cannot be split.
-    """
-    cut = f";{line_end}"
-    pieces = materialize(
-        spark.read.text(path, lineSep=cut).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("nth"),
-            F.col("value").alias("text"),
-            F.regexp_extract("value", _LEFT_OPEN, 1).alias("open_from_code"),
-            F.regexp_extract(F.concat(F.lit("'"), "value"), _LEFT_OPEN, 1).alias("open_from_text"),
-        )
-    )
-    torn = _torn(pieces)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))["text"], cut)
-    mended = pieces.join(torn, _PLACE).groupBy("file", "first").agg(joined.alias("text"))
-    whole = pieces.join(torn, _PLACE, "left_anti").select("file", "text")
-    statements = F.explode(F.regexp_extract_all("text", F.lit(_STATEMENT), 0))
-    return whole.unionByName(mended.drop("first")).select("file", statements.alias("text"))
 
+def _in_our_words(text: Column, names: Names, table: Table, field: Field) -> Column:
+    labels = [(F.lower(text) == _word(names, table, label), label) for label in field.labels]
+    return first_match(*labels).otherwise(text) if labels else text
 
-def _matches(text: Column, pattern: str) -> Column:
-    """The first group of each match of a pattern whose other matches are comments."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
+def _typed(text: Column, field: Field) -> Column:
+    value = F.coalesce(parse(text, field), unreadable(f"Unreadable {field.name}"))
+    return F.when(text.isNotNull(), value)
 
-def inserted_rows(
-    statements: DataFrame, table: Table, names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The rows that `statements` insert into `table`, with its declared types.
 
-    Other statements are skipped. Columns may be listed in any order, or not at all, and one that
-    is left out takes its default. A row that cannot be read fails the job and is quoted. `names`
-    gives the script's own word for a table, a column, a `table.column` or a label where it differs.
+def inserted_rows(statements: DataFrame, table: Table, names: Names | None = None) -> DataFrame:
+    """The rows that `statements` insert into `table`, typed, with defaults for omitted columns.
+
+    This is for dumps, whose rows have met the rules before; a row that cannot be read is an error.
     """
     names = names or {}
 
-    def in_script(name: str) -> str:
-        return names.get(f"{table.name}.{name}", names.get(name, name)).lower()
-
-    def fail(problem: str) -> Column:
-        return F.raise_error(F.format_string(f"{problem} in %s: %s", "file", "row"))
-
-    def position(field: Field) -> Column:
-        return F.array_position("columns", in_script(field.name)).cast("int") - 1
-
     def text(field: Field) -> Column:
-        written = F.col(field.name)
-        omitted = F.when(written.isNull(), F.lit(field.default))
-        return omitted.otherwise(from_literal(written, field.type))
-
-    def value(field: Field) -> Column:
-        typed = parse(F.col(field.name), field)
-        if names and field.labels:
-            words = (F.lit(word) for label in field.labels for word in (in_script(label), label))
-            typed = F.coalesce(F.try_element_at(F.create_map(*words), typed), typed)
-        readable = F.coalesce(typed, fail(f"Unreadable {field.name}"))
-        return F.when(F.col(field.name).isNotNull(), readable).alias(field.name)
-
-    target, listed = (F.lower(F.regexp_extract("text", _HEADER, group)) for group in (1, 2))
-    declared = F.lit([in_script(column) for column in table.columns])
-    named = _matches(F.translate(listed, '`"', ""), _CELL)
-    columns = F.when(listed == "", declared).otherwise(named)
-    rows = (
-        statements.where(F.regexp_replace(target, r'\A.*\.|[`"]', "") == in_script(table.name))
-        .withColumn("columns", columns)
-        .select(
-            "file",
-            F.size("columns").alias("width"),
-            *(position(field).alias(field.name) for field in table.fields),
-            _matches(F.regexp_replace("text", _HEADER, ""), _ROW).alias("rows"),
-        )
+        literal = F.get("cells", F.col(field.name))
+        written = _in_our_words(from_literal(literal, field.type), names, table, field)
+        return F.when(literal.isNull(), F.lit(field.default)).otherwise(written)
+
+    return (
+        inserts(statements)
+        .where(F.col("table") == _word(names, table, table.name))
+        .withColumns({field.name: _position(names, table, field) for field in table.fields})
+        .withColumn("width", F.coalesce(F.array_size("columns"), F.lit(len(table.fields))))
         .withColumn("row", F.explode("rows"))
-        .withColumn("cells", _matches(F.col("row"), _CELL))
+        .withColumn("cells", literals_of_row())
+        .withColumns({field.name: text(field) for field in table.fields})
+        .select(*(_typed(F.col(field.name), field).alias(field.name) for field in table.fields))
     )
-    is_row = F.col("row").like("(%)") & (F.size("cells") == F.col("width"))
+
+
+def _assignments_as_inserts(names: Names) -> Column:
+    """A statement's text, with an update of one worker's workplace turned into a workers row."""
+    table, key, workplace = (_word(names, WORKERS, n) for n in (WORKERS.name, *WORKERS.columns))
+
+    def equals(column: str) -> str:
+        return rf"`?{re.escape(column)}`?\s*+=\s*+(\S++)"
+
+    target = rf"(?i)\A{GAP}UPDATE\s++`?{re.escape(table)}`?"
+    update = rf"{target}\s++SET\s++{equals(workplace)}\s++WHERE\s++{equals(key)}{GAP}\z"
+    insert = f"INSERT INTO {table} ({workplace}, {key}) VALUES ($1, $2)"
+    return F.regexp_replace("text", update, insert)
+
+
+def _numbered(statements: DataFrame) -> DataFrame:
+    """Add `statement_id`: the number, counted through all files, of the statement's first row.
+
+    One window runs within a split of a file and the other over one row per split.
+    """
+    rows, earlier = F.array_size("rows"), (Window.unboundedPreceding, -1)
+    splits = statements.groupBy("file", "split").agg(F.sum(rows).alias("split_rows"))
+    across = F.sum("split_rows").over(Window.orderBy("file", "split").rowsBetween(*earlier))
+    in_split = Window.partitionBy("file", "split").orderBy("piece", "part").rowsBetween(*earlier)
+    first = F.zeroifnull("offset") + F.zeroifnull(F.sum(rows).over(in_split)) + 1
+    placed = statements.join(splits.withColumn("offset", across), ["file", "split"])
+    return placed.withColumn("statement_id", first)
+
+
+def script_rows(statements: DataFrame, names: Names | None = None) -> DataFrame:
+    """A hand-written script's inserts and workplace updates as `intake_rows`, still unchecked.
+
+    Other statements are skipped, and so are values given for totals, which a load recounts.
+    """
+    names = names or {}
+    carriers = {
+        cell: [(table, f) for table in TABLES for f in table.fields if f.cell == cell]
+        for cell in INTAKE_COLUMNS
+        if cell not in ("seq", "statement_id", "target")
+    }
+
+    def is_table(table: Table) -> Column:
+        return F.col("table") == _word(names, table, table.name)
+
+    def position(cell: str) -> Column:
+        return first_match(*((is_table(t), _position(names, t, f)) for t, f in carriers[cell]))
+
+    def value(cell: str) -> Column:
+        (table, field), text = carriers[cell][0], F.get("texts", F.col(cell))
+        if INTAKE_COLUMNS[cell] == "string":
+            return _in_our_words(text, names, table, field).alias(cell)
+        return _typed(F.when(text != EXPLICIT_NULL, text), field).alias(cell)
+
+    def as_written(literal: Column) -> Column:
+        return F.coalesce(from_literal(literal, "string"), F.lit(EXPLICIT_NULL))
+
+    writes = inserts(statements.withColumn("text", _assignments_as_inserts(names)))
+    target = first_match(*((is_table(t), t.name) for t in TABLES)).otherwise(F.col("table"))
+    declared_width = first_match(*((is_table(t), len(t.fields)) for t in TABLES))
+    width = F.coalesce(F.array_size("columns"), declared_width)
     return (
-        rows.withColumn("cells", F.when(is_row, F.col("cells")).otherwise(fail("Malformed row")))
-        .withColumns({field.name: F.get("cells", F.col(field.name)) for field in table.fields})
-        .withColumns({field.name: text(field) for field in table.fields})
-        .select(*map(value, table.fields))
+        _numbered(materialize(writes))
+        .withColumns({"target": target, "width": width, **{c: position(c) for c in carriers}})
+        .select("*", F.posexplode("rows").alias("nth", "row"))
+        .withColumn("texts", F.transform(literals_of_row(), as_written))
+        .withColumn("seq", F.col("statement_id") + F.col("nth"))
+        .select("seq", "statement_id", "target", *map(value, carriers))
     )
