@@ -43,7 +43,9 @@ def veto_orphans(
     All the table's foreign keys are checked, or `only` the one on that column.
     """
     checked, orphaned = requests, []
-    for key in (key for key in keys_from(table) if only in (None, key.column)):
+    for key in keys_from(table):
+        if only not in (None, key.column):
+            continue
         found = f"_has_{key.parent}"
         checked = flag(checked, ids(db[key.parent], key.parent_column, key.column), found)
         orphaned.append(needs_parent(table, key) & ~F.col(found))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.verdicts import accepted
+from holdfast.functions.verdicts import Reason, accepted
 from holdfast.operators.joins import ids, lookup, stack
 from holdfast.operators.merge import is_malformed, judge_changes, veto_orphans
 from holdfast.operators.totals import running_total, with_total
@@ -22,6 +23,7 @@ from holdfast.schema import (
     store_key,
     table_named,
 )
+from holdfast.session import side_by_side
 from holdfast.sources.feed import distinct_requests, requests_to
 
 
@@ -87,7 +89,7 @@ def net_food_images(db: Tables, feed: DataFrame) -> DataFrame:
     )
     images = outcomes.join(db[FOODS.name], "food_id").selectExpr(
         "seq",
-        "'OK' AS reason",
+        f"'{Reason.OK}' AS reason",
         "warehouse_id AS old_warehouse_id",
         "weight_kg AS old_weight_kg",
         "IF(gone, NULL, coalesce(moved_to, warehouse_id)) AS new_warehouse_id",
@@ -114,9 +116,10 @@ def transfer_flows(db: Tables, feed: DataFrame) -> DataFrame:
             f"{table.key} AS item_id",
         )
 
+    found = side_by_side(feed.sparkSession, {t.name: partial(transfers, t) for t in SUPPLIES})
     # Both directions of a pair are counted in one group, so the net flow needs no self-join.
     per_item = (
-        stack(map(transfers, SUPPLIES))
+        stack(found.values())
         .groupBy("target", "low", "high", "item_id")
         .agg(F.expr("count_if(upward) AS up"), F.expr("count_if(NOT upward) AS down"))
     )

@@ -57,9 +57,7 @@ class StreamState:
         self.folder = state_dir or new_folder(db.spark, "stream")
         self.full_every = full_every
         self._opening = ChainMap(dict(job.opening(db)), db)
-        # One row per committed batch: its version and the range of its seqs.
-        paths = self._paths("extent")
-        self._batches: list[Row] = self.spark.read.parquet(*paths).collect() if paths else []
+        self._batches = self._committed_batches()
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it stands: its last full copy with the later changes merged in."""
@@ -77,6 +75,7 @@ class StreamState:
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start applying the streaming `feed`. `trigger` is passed to the stream writer."""
+        self._batches = self._committed_batches()
         writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply_batch(batch))
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -109,6 +108,10 @@ class StreamState:
     def _paths(self, name: str) -> list[str]:
         return committed_paths(self.spark, self.folder, name)
 
+    def _committed_batches(self) -> list[Row]:
+        """One row per committed batch: its version and the range of its seqs."""
+        return self.log("extent").collect() if self._paths("extent") else []
+
     def _batches_with_rows(self) -> list[Row]:
         return [batch for batch in self._batches if batch.last_seq is not None]
 
