@@ -70,3 +70,5 @@ def grant_bundles(demands: DataFrame) -> DataFrame:
         if progress.is_done(verdicts.where("granted IS NULL"), "turn"):
             return stack(granted)
         rows = lookup(open_demands, verdicts.where("granted IS NOT FALSE"), "turn", "inner")
+        if by_place.hot:
+            by_place = Timeline.of(rows, ["place"], ["turn"])
