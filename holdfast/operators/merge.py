@@ -7,6 +7,8 @@ running aggregate therefore judges every request, and a second gives each the ro
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,29 @@ def _verdict_steps(not_found: str) -> tuple[Step, Step]:
     return {"_present": before("last", presence)}, {"reason": reason}
 
 
+def _image_columns(table: Table) -> tuple[Step, list[str]]:
+    """The scan that finds a row's earlier values, and the `old_` and `new_` columns made of them.
+
+    Columns that the same ops set are carried in one struct. That also keeps a value that was set
+    to null from being skipped as "no value".
+    """
+    set_together = defaultdict(dict)
+    for field in table.fields[1:]:
+        ops = ", ".join(f"'{op}'" for op in ("insert", *table.ops_setting(field.name)))
+        set_together[ops][field.name] = f"lower({field.name})" if field.labels else field.name
+
+    remains = f"reason = '{Reason.OK}' AND op != 'delete'"
+    earlier, images = {}, []
+    for ops, values in set_together.items():
+        was, sets = f"_was{len(earlier)}", f"op IN ({ops})"
+        written = ", ".join(f"{value} AS {name}" for name, value in values.items())
+        earlier[was] = before("last", f"IF({remains} AND {sets}, struct({written}), NULL)")
+        for name, value in values.items():
+            images.append(f"IF(_present, {was}.{name}, NULL) AS old_{name}")
+            images.append(f"IF({remains}, IF({sets}, {value}, {was}.{name}), NULL) AS new_{name}")
+    return earlier, images
+
+
 def change_images(
     stored: DataFrame, changes: DataFrame, table: Table, not_found: str = Reason.NOT_FOUND
 ) -> DataFrame:
@@ -84,21 +109,10 @@ def change_images(
             named.selectExpr(*table.columns, "'insert' AS op"),
         ]
     )
-
-    earlier, old, new = {}, [], []
-    for field in table.fields[1:]:
-        name, value = field.name, f"lower({field.name})" if field.labels else field.name
-        setters = ", ".join(f"'{op}'" for op in ("insert", *table.ops_setting(name)))
-        remains, sets = f"reason = '{Reason.OK}' AND op != 'delete'", f"op IN ({setters})"
-        # Wrapped in a struct so that setting a column to null is not skipped as "no value".
-        written = f"IF({remains} AND {sets}, struct({value} AS v), NULL)"
-        earlier[f"_{name}"] = before("last", written)
-        old.append(f"IF(_present, _{name}.v, NULL) AS old_{name}")
-        new.append(f"IF({remains}, IF({sets}, {value}, _{name}.v), NULL) AS new_{name}")
-
+    earlier, images = _image_columns(table)
     judged = Timeline.of(changes, [table.key]).scan(rows, *_verdict_steps(not_found), earlier)
     requested = [column for column in changes.columns if column != "veto"]
-    return judged.where("seq IS NOT NULL").selectExpr(*requested, "reason", *old, *new)
+    return judged.where("seq IS NOT NULL").selectExpr(*requested, "reason", *images)
 
 
 def judge_changes(db: Tables, table: Table, requests: DataFrame) -> DataFrame:

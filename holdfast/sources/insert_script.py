@@ -19,7 +19,7 @@ from holdfast.functions.verdicts import first_match
 from holdfast.schema import INTAKE_COLUMNS, TABLES, WORKERS, Field, Table
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
-from holdfast.sources.statements import GAP, inserts, literals_of_row, unreadable
+from holdfast.sources.statements import GAP, explode_rows, inserts, unreadable
 
 Names = Mapping[str, str]
 
@@ -77,7 +77,7 @@ def inserted_rows(statements: DataFrame, table: Table, names: Names | None = Non
     names = names or {}
 
     def text(field: Field) -> Column:
-        literal = F.get("cells", F.col(field.name))
+        literal = F.get("literals", F.col(field.name))
         written = _in_our_words(from_literal(literal, field.type), names, table, field)
         return F.when(literal.isNull(), F.lit(field.default)).otherwise(written)
 
@@ -86,8 +86,7 @@ def inserted_rows(statements: DataFrame, table: Table, names: Names | None = Non
         .where(F.col("table") == _word(names, table, table.name))
         .withColumns({field.name: _position(names, table, field) for field in table.fields})
         .withColumn("width", F.coalesce(F.array_size("columns"), F.lit(len(table.fields))))
-        .withColumn("row", F.explode("rows"))
-        .withColumn("cells", literals_of_row())
+        .transform(explode_rows)
         .withColumns({field.name: text(field) for field in table.fields})
         .select(*(_typed(F.col(field.name), field).alias(field.name) for field in table.fields))
     )
@@ -154,8 +153,8 @@ def script_rows(statements: DataFrame, names: Names | None = None) -> DataFrame:
     return (
         _numbered(materialize(writes))
         .withColumns({"target": target, "width": width, **{c: position(c) for c in carriers}})
-        .select("*", F.posexplode("rows").alias("nth", "row"))
-        .withColumn("texts", F.transform(literals_of_row(), as_written))
+        .transform(explode_rows)
+        .withColumn("texts", F.transform("literals", as_written))
         .withColumn("seq", F.col("statement_id") + F.col("nth"))
         .select("seq", "statement_id", "target", *map(value, carriers))
     )

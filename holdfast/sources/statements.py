@@ -74,7 +74,7 @@ def _matches(text: Column | str, pattern: str) -> Column:
 
 
 def inserts(statements: DataFrame) -> DataFrame:
-    """The INSERT statements, with `table`, `columns` (null if not listed) and `rows` for text."""
+    """The INSERT statements, each as its `table`, `columns` (null if not listed) and `rows`."""
     table, listed = (
         F.lower(F.translate(F.regexp_extract("text", _HEADER, group), '`"', "")) for group in (1, 2)
     )
@@ -92,8 +92,15 @@ def unreadable(problem: str) -> Column:
     return F.raise_error(F.format_string(f"{problem} in %s: %s", "file", "row"))
 
 
-def literals_of_row() -> Column:
-    """The literals of `row`, of which there must be `width` where that is known."""
-    cells = _matches("row", _CELL)
-    is_malformed = (F.size(cells) != F.col("width")) | ~F.col("row").like("(%)")
-    return F.when(is_malformed, unreadable("Malformed row")).otherwise(cells)
+def explode_rows(statements: DataFrame) -> DataFrame:
+    """Each `row` of the inserts, its place `nth` in the statement, and its `literals`.
+
+    A row must have as many literals as the statement's `width`, where that is known.
+    """
+    is_malformed = (F.size("literals") != F.col("width")) | ~F.col("row").like("(%)")
+    checked = F.when(is_malformed, unreadable("Malformed row")).otherwise(F.col("literals"))
+    return (
+        statements.select("*", F.posexplode("rows").alias("nth", "row"))
+        .withColumn("literals", _matches("row", _CELL))
+        .withColumn("literals", checked)
+    )

@@ -1,9 +1,18 @@
-"""Reading the tables of a data folder under their declared schemas."""
+"""Reading the tables of a data folder under their declared schemas.
+
+A table comes from the newest committed version that has it, else from `<name>.parquet`. Streams
+write most versions of a table as `<name>_changes`, which are merged in here, so a stream's state
+folder can be read like any other.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.operators.merge import latest, merge
 from holdfast.schema import DECLARED_COLUMNS, TOTALS, as_ddl
 from holdfast.sources.versions import committed_paths, committed_versions
 
@@ -12,19 +21,12 @@ class SchemaError(ValueError):
     """A file lacks columns that its table declares."""
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table from the newest committed version that has it, else from `<name>.parquet`.
-
-    Declared tables come back with their declared columns and types, plus any totals stored with
-    them. A missing column is an error, since Parquet would otherwise read it as all null.
-    """
-    return TableFolder(spark, folder)[name]
-
-
 class TableFolder(dict):
-    """The tables of a data folder by name, each opened when first asked for, as by `read_table`.
+    """The tables of a data folder by name, each opened when first asked for.
 
     They are all as they stood when the folder was opened, whatever is committed meanwhile.
+    Declared tables have their declared columns and types, plus any totals stored with them. A
+    missing column is an error, since Parquet would otherwise read it as all null.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -34,13 +36,33 @@ class TableFolder(dict):
         self._versions = committed_versions(spark, folder)
 
     def __missing__(self, name: str) -> DataFrame:
-        versioned = committed_paths(self.spark, self.folder, name, self._versions)
-        path = versioned[-1] if versioned else f"{self.folder}/{name}.parquet"
+        full_copies = self._paths(name)
+        path = full_copies[-1] if full_copies else f"{self.folder}/{name}.parquet"
         rows = self.spark.read.parquet(path)
         if name in DECLARED_COLUMNS:
             rows = self.spark.read.schema(_checked_schema(name, path, rows.columns)).parquet(path)
-        self[name] = rows
-        return rows
+        later = [changes for changes in self._paths(f"{name}_changes") if changes > path]
+        self[name] = _with_changes(rows, self.spark.read.parquet(*later)) if later else rows
+        return self[name]
+
+    def _paths(self, name: str) -> list[str]:
+        return committed_paths(self.spark, self.folder, name, self._versions)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a data folder."""
+    return TableFolder(spark, folder)[name]
+
+
+def as_changes(changed: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
+    """Changed rows as they are stored in `<name>_changes`: the keys, `version`, then the rest."""
+    values = (column for column in changed.columns if column not in keys)
+    return changed.select(*keys, F.lit(version).alias("version"), *values)
+
+
+def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    keys = changes.columns[: changes.columns.index("version")]
+    return merge(rows, latest(changes, *keys, by="version"), *keys)
 
 
 def _checked_schema(name: str, path: str, present: list[str]) -> str:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.merge import latest, merge
+from holdfast.operators.merge import merge
 from holdfast.schema import Tables
 from holdfast.sources.feed import no_requests, stream_requests
 from holdfast.sources.scratch import new_folder, scratch_scope
-from holdfast.sources.tables import TableFolder
+from holdfast.sources.tables import TableFolder, as_changes, read_table
 from holdfast.sources.versions import Version, committed_paths
 
 
@@ -60,14 +60,10 @@ class StreamState:
         self._batches = self._committed_batches()
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table as it stands: its last full copy with the later changes merged in."""
-        last_full = max(self._paths(name), default="")
-        rows = self.spark.read.parquet(last_full) if last_full else self._opening[name]
-        later = [path for path in self._paths(f"{name}_changes") if path > last_full]
-        if not later:
-            return rows
-        keys = self.job.keys[name]
-        return merge(rows, latest(self.spark.read.parquet(*later), *keys, by="version"), *keys)
+        """A table as the job has last written it, or else as the job found it."""
+        if self._paths(name):
+            return read_table(self.spark, self.folder, name)
+        return self._opening[name]
 
     def log(self, name: str) -> DataFrame:
         """Everything that the committed micro-batches wrote under `name`."""
@@ -141,7 +137,7 @@ class StreamState:
             elif len(self._batches) % self.full_every == 0:
                 tables[name] = merge(self[name], rows, *self.job.keys[name])
             else:
-                tables[f"{name}_changes"] = rows.withColumn("version", F.lit(version.number))
+                tables[f"{name}_changes"] = as_changes(rows, self.job.keys[name], version.number)
         return tables
 
 

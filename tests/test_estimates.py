@@ -139,6 +139,7 @@ def test_forecast_without_history_predicts_nothing(spark, tmp_path):
         "sickness_risk_model",
         "food_delivery_forecast",
         "clinic_patient_count",
+        "allocate_sick_arrivals",
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty, name):

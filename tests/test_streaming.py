@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version, committed_versions
-from holdfast.streaming import database, landing, people
+from holdfast.streaming import landing, people
 from holdfast.streaming.runner import StreamJob, StreamState, run_stream
 from tests.support.data import (
     assert_same_rows,
@@ -75,12 +75,14 @@ def restarted(request, spark, crowded, tmp_path_factory):
 def test_streaming_the_whole_feed_equals_replaying_it(restarted, crowded, name):
     verdicts, db, state_dir = restarted[name].result()
     check_exact("replay_all_changes", crowded, verdicts.toArrow())
-    state, tables = StreamState(database.ALL_CHANGES, db, state_dir), read_tables(crowded)
+    state, tables = TableFolder(db.spark, state_dir), read_tables(crowded)
     model = Settlement(tables).run(requests_in(tables))
     for table in ("facilities", "foods", "medicines", "workers"):
         assert_same_rows(state[table], model.table(table))
     weights = [(key, model.food_kg()[key]) for key in model.rows["warehouses"]]
     assert_same_rows(state["warehouses"].select("facility_id", "food_kg"), weights)
+    heads = [(number, model.children["residents"][number]) for number in model.numbers]
+    assert_same_rows(JOBS["residents_per_house"](db.spark, state_dir), heads)
 
 
 @pytest.mark.parametrize("name", [*ORDERED, *UNORDERED])
