@@ -16,6 +16,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The whole text, with any bytes that are not UTF-8 replaced, so that Python can read it."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other characters alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
