@@ -74,7 +74,7 @@ class AbuseReader:
         return self._automaton.nearest(word.translate(_LOOKALIKES))
 
     def read(self, text: str) -> Reading:
-        """Find all hits and sum up their strengths.
+        """Find all hits and sum up their strengths. A word repeated on the spot is one hit.
 
         The evidence is a constant, then the logarithms of the total strength, of the strength of
         the worst window, and of the text's length, which explains stray hits.
@@ -82,6 +82,7 @@ class AbuseReader:
         tokens = tokens_of(text)
         matches = {word: match for word in set(tokens) if (match := self.match(word))}
         places = [place for place, word in enumerate(tokens) if word in matches] if matches else []
+        places = [place for place in places if not place or tokens[place - 1] != tokens[place]]
         contexts = [_context(tokens, place) for place in places]
         found = (matches[tokens[place]] for place in places)
         strengths = (
