@@ -42,7 +42,7 @@ class MixerSettings:
     table_bits: int = 19
     step_bytes: int = 256
     mixer_rate: float = 0.002
-    refinement_rate: float = 0.002
+    refinement_rate: float = 0.02
 
     def __post_init__(self) -> None:
         if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(1, 8))):
@@ -137,7 +137,9 @@ class _Mixers:
         change = gradient * np.float32(self._settings.mixer_rate)
         self._weights[:, : lanes * self._gates] += change.clip(-_WEIGHT_STEP, _WEIGHT_STEP)
         missed = np.bincount(cell.ravel(), error.ravel(), len(self._refinements))
-        self._refinements += missed * self._settings.refinement_rate
+        visits = np.bincount(cell.ravel(), minlength=len(self._refinements))
+        rate = self._settings.refinement_rate
+        self._refinements += missed * rate / (1 + visits * rate)
         return np.maximum(1 - np.abs(error), np.float32(2.0**-24)).reshape(lanes, -1, 8)
 
 

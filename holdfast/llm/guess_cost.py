@@ -50,6 +50,7 @@ _DATES = [
     )
 ]
 _REPEATS = (re.compile(r"(.{1,24}?)\1+", re.DOTALL), re.compile(r"(.{1,24})\1+", re.DOTALL))
+_SEPARATORS = " -._"
 _LONGEST_WORD = 24
 _SEGMENT_COST = math.log10(4)
 
@@ -98,6 +99,9 @@ class GuessModel:
         yield from self._words(value)
         yield from _walks(value, "keyboard", _key_move, len(_KEYS) / 2, len(_KEY_MOVES))
         yield from _walks(value, "sequence", _alphabet_move, 36, 2)
+        for place, character in enumerate(value):
+            if character in _SEPARATORS:
+                yield Segment(place, place + 1, "separator", math.log10(len(_SEPARATORS)))
         for pattern, guesses in _DATES:
             for match in pattern.finditer(value):
                 yield Segment(*match.span(1), "date", math.log10(guesses))

@@ -70,7 +70,8 @@ class Codebook:
         blocks, skipped = self._blocks(counts)
         firsts = np.repeat(bounds[:-1], blocks)
         checkpoints = bits[firsts + skipped] - bits[firsts]
-        return words.astype(">u4").view(np.uint8), byte_bounds, checkpoints, offsets_of(blocks)
+        data = words.astype(">u4").view(np.uint8)[: byte_bounds[-1]]
+        return data, byte_bounds, checkpoints, offsets_of(blocks)
 
     def decode(
         self, data: np.ndarray, byte_bounds: np.ndarray, checkpoints: np.ndarray, counts: np.ndarray
