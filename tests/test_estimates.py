@@ -123,6 +123,19 @@ def test_forecast_covers_every_warehouse_and_beats_the_recent_mean(spark, data):
         assert error < 0.5 * sum((row.actual - usual[row.facility_id]) ** 2 for row in rows)
 
 
+@pytest.mark.parametrize("history", [3, 30, 200])
+def test_every_earlier_day_counts_in_the_forecast(spark, tmp_path, history):
+    def delivery(store, day):
+        issued_at = datetime(2026, 1, 1) + timedelta(day)
+        return request("foods", "insert", facility_id=store, issued_at=issued_at)
+
+    feed = log(delivery(2, 0), *(delivery(1, day) for day in range(history + 14) for _ in range(9)))
+    folder = write_tables(tmp_path, warehouses=[(1, 0), (2, 0), (3, 0)], change_requests=feed)
+    for row in stock.food_delivery_forecast(spark, folder).collect():
+        low, high = {1: (8.5, 9.5), 2: (0.001, 0.4), 3: (0, 0)}[row.facility_id]
+        assert low <= row.predicted <= high
+
+
 def test_forecast_without_history_predicts_nothing(spark, tmp_path):
     delivery = request("foods", "insert", facility_id=1, issued_at=datetime(2026, 3, 1))
     folder = write_tables(tmp_path, warehouses=[(1, 0)], change_requests=log(delivery))
