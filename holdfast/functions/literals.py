@@ -1,15 +1,15 @@
-"""SQL literals: bare numbers, a bare NULL, and texts and dates in single quotes."""
+"""SQL literals: bare numbers, a bare NULL, and texts and dates in quotes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted text. Possessive quantifiers keep the match iterative, so that any length is safe.
-TEXT = r"'(?:[^'\\]++|\\[\s\S]|'')*+'"
+# A text in single or double quotes. Possessive quantifiers make any length safe to match.
+TEXT = "|".join(rf"{q}(?:[^{q}\\]++|\\[\s\S]|{q}{q})*+{q}" for q in "'\"")
 
 # Backslash escapes that stand for another character. Any other stands for the character itself.
-_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "0": "\0"}
+_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "Z": "\x1a", "0": "\0"}
 
 
 def to_literal(value: Column, sql_type: str) -> Column:
@@ -20,17 +20,18 @@ def to_literal(value: Column, sql_type: str) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
-def _unescape(body: Column) -> Column:
+def _unescape(body: Column, quote: Column) -> Column:
     spelled = body
     for letter, character in _ESCAPES.items():
         spelled = F.regexp_replace(spelled, rf"(?<!\\)((?:\\\\)*+)\\{letter}", f"$1{character}")
-    unescaped = F.regexp_replace(spelled, r"\\([\s\S])|'(')", "$1$2")
-    undoubled = F.replace(body, F.lit("''"), F.lit("'"))
+    escaped = F.when(quote == "'", r"\\([\s\S])|'(')").otherwise(r'\\([\s\S])|"(")')
+    unescaped = F.regexp_replace(spelled, escaped, F.lit("$1$2"))
+    undoubled = F.replace(body, F.repeat(quote, 2), quote)
     return F.when(body.contains("\\"), unescaped).otherwise(undoubled)
 
 
 def from_literal(literal: Column, sql_type: str) -> Column:
     """The text that a literal stands for; null for a bare NULL."""
-    body = F.substring(literal, 2, F.char_length(literal) - 2)
-    quoted = F.when(literal.startswith("'"), _unescape(body) if sql_type == "string" else body)
+    quote, body = F.substring(literal, 1, 1), F.substring(literal, 2, F.char_length(literal) - 2)
+    quoted = F.when(quote.isin("'", '"'), _unescape(body, quote) if sql_type == "string" else body)
     return quoted.when(F.upper(literal) != "NULL", literal)

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.joins import stack
 from holdfast.plans.publishing import write_with_totals
 from holdfast.schema import TABLES, table_named
-from holdfast.sources.insert_script import inserted_rows, script_rows, write_insert_script
+from holdfast.sources.insert_script import (
+    inserted_rows,
+    read_dump,
+    script_rows,
+    write_insert_script,
+)
 from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.statements import read_statements
 from holdfast.sources.tables import read_table
@@ -25,7 +30,7 @@ def import_script(
     names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read one table from the statement files in `data_dir`, write it typed, and return it."""
-    rows = inserted_rows(read_statements(spark, data_dir), table_named(table), names)
+    rows = inserted_rows(read_dump(spark, data_dir), table_named(table), names)
     with Version(spark, output_dir) as version:
         return version.write({table: rows})[table]
 
@@ -38,7 +43,7 @@ def import_dump(
     names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Take over all ten tables from a database dump, recount their totals, and count their rows."""
-    statements = read_statements(spark, data_dir)
+    statements = read_dump(spark, data_dir)
     with Version(spark, output_dir) as version:
         tables = {table.name: inserted_rows(statements, table, names) for table in TABLES}
         written = write_with_totals(version, {}, tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +14,39 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches `path` alone, whatever characters it has."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 def subfolders_holding(spark: SparkSession, folder: str, entry: str) -> list[str]:
     """The names of the direct subfolders of `folder` that contain `entry`, in ascending order."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    file_system, pattern = hadoop_path(spark, f"{literal}/*/{entry}")
+    file_system, pattern = hadoop_path(spark, f"{literal_path(folder)}/*/{entry}")
     matches = file_system.globStatus(pattern) or []
     return sorted(match.getPath().getParent().getName() for match in matches)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def entries_of(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and subfolders in `folder`; none if it does not exist."""
+    file_system, location = hadoop_path(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in listed)
+
+
+def read_start(spark: SparkSession, path: str, limit: int) -> bytes:
+    """The first `limit` bytes of a file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(limit))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    return read_start(spark, path, 2**31 - 1).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, which must not exist yet."""
     file_system, location = hadoop_path(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))

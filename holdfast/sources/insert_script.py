@@ -10,19 +10,29 @@ import math
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.cells import EXPLICIT_NULL, parse
 from holdfast.functions.literals import from_literal, to_literal
 from holdfast.functions.verdicts import first_match
+from holdfast.operators.joins import stack
 from holdfast.schema import INTAKE_COLUMNS, TABLES, WORKERS, Field, Table
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
-from holdfast.sources.statements import GAP, explode_rows, inserts, unreadable
+from holdfast.sources.statements import (
+    GAP,
+    explode_rows,
+    inserts,
+    read_statements,
+    unread,
+    unreadable,
+)
 
 Names = Mapping[str, str]
 
+_STORED_DATE = r"\A[+-]?[0-9]{4,7}-[0-9]{2}-[0-9]{2}\z"
+
 
 def write_insert_script(
     rows: DataFrame, table: Table, path: str, rows_per_statement: int = 500
@@ -65,8 +75,19 @@ def _in_our_words(text: Column, names: Names, table: Table, field: Field) -> Col
 
 
 def _typed(text: Column, field: Field) -> Column:
-    value = F.coalesce(parse(text, field), unreadable(f"Unreadable {field.name}"))
-    return F.when(text.isNotNull(), value)
+    """A stored value as its type. Unlike a date typed by hand, a stored one may have any year."""
+    value = parse(text, field)
+    if field.type == "date":
+        value = F.when(text.rlike(_STORED_DATE), text.try_cast("date"))
+    return F.when(text.isNotNull(), F.coalesce(value, unreadable(f"Unreadable {field.name}")))
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The statements of a dump, in which any change to data other than an insert is an error."""
+    statements = read_statements(spark, path)
+    if stray := unread(statements).selectExpr("file", "left(text, 500) AS text").first():
+        raise ValueError(f"Unsupported statement in {stray.file}: {stray.text.strip()}")
+    return statements
 
 
 def inserted_rows(statements: DataFrame, table: Table, names: Names | None = None) -> DataFrame:
@@ -97,7 +118,7 @@ def _assignments_as_inserts(names: Names) -> Column:
     table, key, workplace = (_word(names, WORKERS, n) for n in (WORKERS.name, *WORKERS.columns))
 
     def equals(column: str) -> str:
-        return rf"`?{re.escape(column)}`?\s*+=\s*+(\S++)"
+        return rf"`?{re.escape(column)}`?\s*+=\s*+('?[+-]?\d++'?|NULL|DEFAULT)"
 
     target = rf"(?i)\A{GAP}UPDATE\s++`?{re.escape(table)}`?"
     update = rf"{target}\s++SET\s++{equals(workplace)}\s++WHERE\s++{equals(key)}{GAP}\z"
@@ -122,7 +143,9 @@ def _numbered(statements: DataFrame) -> DataFrame:
 def script_rows(statements: DataFrame, names: Names | None = None) -> DataFrame:
     """A hand-written script's inserts and workplace updates as `intake_rows`, still unchecked.
 
-    Other statements are skipped, and so are values given for totals, which a load recounts.
+    Any other statement that changes data becomes one row whose target is the statement's text, so a
+    load quarantines it. Definitions and queries are skipped, and so are values given for totals,
+    which a load recounts.
     """
     names = names or {}
     carriers = {
@@ -144,9 +167,14 @@ def script_rows(statements: DataFrame, names: Names | None = None) -> DataFrame:
         return _typed(F.when(text != EXPLICIT_NULL, text), field).alias(cell)
 
     def as_written(literal: Column) -> Column:
-        return F.coalesce(from_literal(literal, "string"), F.lit(EXPLICIT_NULL))
+        text = F.coalesce(from_literal(literal, "string"), F.lit(EXPLICIT_NULL))
+        return F.when(literal.isNotNull(), text)
 
-    writes = inserts(statements.withColumn("text", _assignments_as_inserts(names)))
+    statements = statements.withColumn("text", _assignments_as_inserts(names))
+    strays = unread(statements).withColumns(
+        {"table": F.concat(F.btrim("text", F.lit(" \t\r\n")), F.lit(";")), "rows": F.lit(["()"])}
+    )
+    writes = stack([inserts(statements), strays.drop("text")])
     target = first_match(*((is_table(t), t.name) for t in TABLES)).otherwise(F.col("table"))
     declared_width = first_match(*((is_table(t), len(t.fields)) for t in TABLES))
     width = F.coalesce(F.array_size("columns"), declared_width)

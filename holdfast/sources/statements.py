@@ -7,65 +7,122 @@ may fall inside a quoted text or a comment; that is told from the cuts before it
 
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import replace
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import TEXT
+from holdfast.operators.joins import stack
 from holdfast.operators.ordered import Timeline, before, so_far
+from holdfast.sources.files import literal_path, read_start
 from holdfast.sources.scratch import materialize
 
-_COMMENT = r"--[^\n]*+|/\*[\s\S]*?\*/"
-GAP = rf"(?:\s++|{_COMMENT})*+"
-_BRACKETS = rf"\((?:[^'()/-]++|{TEXT}|{_COMMENT}|[/-])*+\)"
+MAX_STATEMENT_BYTES = 64 << 20
+
+_LINE_COMMENT = r"(?:--|#)[^\n]*+"
+_BLOCK_COMMENT = r"/\*[\s\S]*?\*/"
+_COMMENT = f"{_LINE_COMMENT}|{_BLOCK_COMMENT}"
+# The characters that may open a text or a comment.
+_OPENERS = "'\"#/-"
+GAP = rf"(?:[\s\ufeff]++|{_COMMENT})*+"
+_BRACKETS = rf"\((?:[^(){_OPENERS}]++|{TEXT}|{_COMMENT}|[/-])*+\)"
 # Captures the first character of a text or comment that is still open at the end.
-_LEFT_OPEN = rf"\A(?:[^'/-]++|{TEXT}|--[^\n]*+\n|/\*[\s\S]*?\*/|-(?!-)|/(?!\*))*+(.?)"
-_STATEMENT = rf"(?:[^';/-]++|{TEXT}|{_COMMENT}|['/-])++"
-_HEADER = rf"(?i)\A{GAP}INSERT\s++INTO\s++([^\s(]++){GAP}({_BRACKETS})?{GAP}VALUES"
+_LEFT_OPEN = (
+    rf"\A(?:[^{_OPENERS}]++|{TEXT}|{_LINE_COMMENT}\n|{_BLOCK_COMMENT}|-(?!-)|/(?!\*))*+(.?)"
+)
+_STATEMENT = rf"(?:[^;{_OPENERS}]++|{TEXT}|{_COMMENT}|[{_OPENERS}])++"
+_VERB = r"(?:INSERT|REPLACE)(?:\s++(?:LOW_PRIORITY|HIGH_PRIORITY|DELAYED|IGNORE|INTO)\b)*+"
+_HEADER = rf"(?i)\A{GAP}{_VERB}{GAP}([^\s(]++){GAP}({_BRACKETS})?{GAP}VALUES?\b"
+# Statements that hold no data: empty ones, definitions, settings, locks and queries.
+_DATALESS = (
+    rf"(?i)\A{GAP}(?:\z|(?:CREATE|ALTER|DROP|USE|SET|LOCK|UNLOCK|START|BEGIN|COMMIT|GRANT|REVOKE"
+    r"|FLUSH|ANALYZE|SELECT|SHOW|DESCRIBE|EXPLAIN|DELIMITER)\b)"
+)
+# A client directive that opens a stretch of stored programs, or closes it if the group is empty.
+_DELIMITER = rf"(?i)(?:\A{GAP}DELIMITER[ \t]++(\S)(?![\s\S]*\sDELIMITER\s*+\z)|\sDELIMITER\s*+\z)"
 _ROW = rf"{_COMMENT}|({_BRACKETS}|[^\s,]++)"
-_CELL = rf"{_COMMENT}|({TEXT}|[^\s,()']++)"
+_CELL = rf"{_COMMENT}|({TEXT}|[^\s,()'\"#]++)"
 _PIECE = ["file", "split", "piece"]
+_PLACE = [*_PIECE, "part"]
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` between each `cut` and the next. A file's first line tells how its lines end."""
+    files = defaultdict(list, {";\n": []})
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        first_line = read_start(spark, file, 1 << 16).partition(b"\n")[0]
+        files[";\r\n" if first_line.endswith(b"\r") else ";\n"].append(literal_path(file))
+    texts = stack(
+        spark.read.text(paths or path, lineSep=cut)
+        .where(F.lit(bool(paths)))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("piece"),
+            F.col("value").alias("text"),
+            F.lit(cut).alias("cut"),
+        )
+        for cut, paths in files.items()
+    )
+    return texts.withColumns(
+        {
+            "bytes": F.octet_length("text") + F.length("cut"),
+            "open_from_code": F.regexp_extract("text", _LEFT_OPEN, 1),
+            "open_from_text": F.regexp_extract(F.concat(F.lit("'"), "text"), _LEFT_OPEN, 1),
+            "may_direct": F.upper("text").contains("DELIMITER"),
+        }
+    )
 
 
-def _torn(pieces: DataFrame) -> DataFrame:
+def _torn(pieces: DataFrame, in_file: Timeline) -> DataFrame:
     """The pieces next to a cut inside a text or comment, each with the `first` piece of its run."""
     # A piece keeps the state "inside a text", flips it, or ends in the same one from either start.
     outside, inside = (f"""int(open_from_{start} = "'")""" for start in ("code", "text"))
-    unsupported = "raise_error('A /* comment */ must not end a line with a semicolon: ' || file)"
-    states = Timeline.of(pieces, ["file"], ["split", "piece"]).scan(
+    unsupported, too_long = (
+        f"raise_error('{problem}: ' || file)"
+        for problem in (
+            'A /* comment */ or "text" must not end a line with a semicolon',
+            "A statement is too long, or a quote is never closed",
+        )
+    )
+    states = in_file.scan(
         pieces.drop("text"),
-        {"flips": before("sum", f"int({outside} > {inside})")},
+        {"flips": before("sum", f"int({outside} > {inside})"), "offset": before("sum", "bytes")},
         {"fixed": before("last", f"IF({outside} = {inside}, {inside} - flips, NULL)")},
         {"open": "IF(pmod(flips + coalesce(fixed, 0), 2) = 1, open_from_text, open_from_code)"},
-        {"continues": before("last", f"IF(open = '/', {unsupported}, open != '')")},
-        {"first": so_far("last", "IF(continues, NULL, struct(split, piece))")},
+        {"continues": before("last", f"""IF(open IN ('/', '"'), {unsupported}, open != '')""")},
+        {"first": so_far("last", "IF(continues, NULL, struct(split, piece, offset))")},
+        {"first": f"IF(offset - first.offset > {MAX_STATEMENT_BYTES}, {too_long}, first)"},
         cheap=True,
     )
     return states.where("continues OR open != ''").select(*_PIECE, "first")
 
 
-def read_statements(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The `text` of every statement under `path`, in the order of file, split, piece and `part`.
+def _outside_programs(statements: DataFrame, in_file: Timeline) -> DataFrame:
+    """Leave out the bodies of triggers and procedures, which a script defines but does not run."""
+    opens = F.when(F.col("text").rlike(_DELIMITER), F.regexp_extract("text", _DELIMITER, 1) != "")
+    marked = statements.select(*_PLACE, opens.alias("opens"))
+    states = in_file.scan(marked, {"opened": before("last", "opens")})
+    return statements.join(states.where("opened OR opens IS NOT NULL"), _PLACE, "left_anti")
 
-    Files whose lines end otherwise than with `line_end` are read too, but cannot be split.
-    """
-    cut = f";{line_end}"
-    pieces = materialize(
-        spark.read.text(path, lineSep=cut).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("piece"),
-            F.col("value").alias("text"),
-            F.regexp_extract("value", _LEFT_OPEN, 1).alias("open_from_code"),
-            F.regexp_extract(F.concat(F.lit("'"), "value"), _LEFT_OPEN, 1).alias("open_from_text"),
-        )
-    )
-    torn = _torn(pieces)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*_PIECE, "text")))["text"], cut)
-    mended = pieces.join(torn, _PIECE).groupBy("file", "first").agg(joined.alias("text"))
+
+def read_statements(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` of every statement under `path`, in the order of file, split, piece and `part`."""
+    pieces = materialize(_pieces(spark, path))
+    in_file = Timeline.of(pieces, ["file"], _PIECE[1:])
+    torn = _torn(pieces, in_file)
+    ordered = F.sort_array(F.collect_list(F.struct(*_PIECE, F.concat("text", "cut").alias("text"))))
+    joined = F.array_join(ordered["text"], "").alias("text")
+    mended = pieces.join(torn, _PIECE).groupBy("file", "first.split", "first.piece").agg(joined)
     whole = pieces.join(torn, _PIECE, "left_anti").select(*_PIECE, "text")
-    passages = whole.unionByName(mended.select("file", "first.*", "text"))
-    statements = F.regexp_extract_all("text", F.lit(_STATEMENT), 0)
-    return passages.select(*_PIECE, F.posexplode(statements).alias("part", "text"))
+    texts = F.posexplode(F.regexp_extract_all("text", F.lit(_STATEMENT), 0)).alias("part", "text")
+    statements = whole.unionByName(mended).select(*_PIECE, texts)
+    if pieces.where("may_direct").isEmpty():
+        return statements
+    return _outside_programs(statements, replace(in_file, order=tuple(_PLACE[1:])))
 
 
 def _matches(text: Column | str, pattern: str) -> Column:
@@ -74,19 +131,23 @@ def _matches(text: Column | str, pattern: str) -> Column:
 
 
 def inserts(statements: DataFrame) -> DataFrame:
-    """The INSERT statements, each as its `table`, `columns` (null if not listed) and `rows`."""
+    """The INSERT and REPLACE statements, as `table`, `columns` (null if not listed) and `rows`."""
     table, listed = (
         F.lower(F.translate(F.regexp_extract("text", _HEADER, group), '`"', "")) for group in (1, 2)
     )
     return statements.where(table != "").select(
-        *_PIECE,
-        "part",
+        *_PLACE,
         F.substring_index(table, ".", -1).alias("table"),
         F.when(listed != "", _matches(listed, _CELL)).alias("columns"),
         _matches(F.regexp_replace("text", _HEADER, ""), _ROW).alias("rows"),
     )
 
 
+def unread(statements: DataFrame) -> DataFrame:
+    """The statements that may change data but are not `inserts`, and so must not be passed over."""
+    return statements.where(~F.col("text").rlike(_HEADER) & ~F.col("text").rlike(_DATALESS))
+
+
 def unreadable(problem: str) -> Column:
     """Fail the job, quoting the `row` and its `file`."""
     return F.raise_error(F.format_string(f"{problem} in %s: %s", "file", "row"))
@@ -95,12 +156,15 @@ def unreadable(problem: str) -> Column:
 def explode_rows(statements: DataFrame) -> DataFrame:
     """Each `row` of the inserts, its place `nth` in the statement, and its `literals`.
 
-    A row must have as many literals as the statement's `width`, where that is known.
+    A row must have as many literals as the statement's `width`, where that is known. A bare DEFAULT
+    is a null literal, like a column that is left out.
     """
     is_malformed = (F.size("literals") != F.col("width")) | ~F.col("row").like("(%)")
-    checked = F.when(is_malformed, unreadable("Malformed row")).otherwise(F.col("literals"))
+    stated = F.transform("literals", lambda cell: F.when(~cell.rlike(r"(?i)\ADEFAULT\z"), cell))
+    checked = F.when(is_malformed, unreadable("Malformed row")).otherwise(stated)
     return (
         statements.select("*", F.posexplode("rows").alias("nth", "row"))
+        .drop("rows")
         .withColumn("literals", _matches("row", _CELL))
         .withColumn("literals", checked)
     )

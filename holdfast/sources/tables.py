@@ -42,7 +42,7 @@ class TableFolder(dict):
         if name in DECLARED_COLUMNS:
             rows = self.spark.read.schema(_checked_schema(name, path, rows.columns)).parquet(path)
         later = [changes for changes in self._paths(f"{name}_changes") if changes > path]
-        self[name] = _with_changes(rows, self.spark.read.parquet(*later)) if later else rows
+        self[name] = with_changes(rows, later)
         return self[name]
 
     def _paths(self, name: str) -> list[str]:
@@ -60,7 +60,11 @@ def as_changes(changed: DataFrame, keys: Sequence[str], version: int) -> DataFra
     return changed.select(*keys, F.lit(version).alias("version"), *values)
 
 
-def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+def with_changes(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """A table's full copy with the tables of changed rows at `paths` merged in."""
+    if not paths:
+        return rows
+    changes = rows.sparkSession.read.parquet(*paths)
     keys = changes.columns[: changes.columns.index("version")]
     return merge(rows, latest(changes, *keys, by="version"), *keys)
 

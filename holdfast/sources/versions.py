@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schema import Tables
 from holdfast.session import side_by_side
-from holdfast.sources.files import subfolders_holding, touch
+from holdfast.sources.files import hadoop_path, subfolders_holding, write_text
 from holdfast.sources.scratch import new_folder, write_parquet
 
 _MARKER = "_COMMITTED"
@@ -28,23 +28,33 @@ def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     return list(filter(_VERSION_NAME.fullmatch, subfolders_holding(spark, folder, _MARKER)))
 
 
-def committed_paths(
-    spark: SparkSession, folder: str, table: str, versions: list[str] | None = None
-) -> list[str]:
-    """The path of `table` in each of `versions` (by default all complete ones) that has it."""
-    versions = committed_versions(spark, folder) if versions is None else versions
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the version at `path` is complete."""
+    file_system, marker = hadoop_path(spark, f"{path}/{_MARKER}")
+    return file_system.exists(marker)
+
+
+def committed_paths(spark: SparkSession, folder: str, table: str, versions: list[str]) -> list[str]:
+    """The path of `table` in each of `versions` that has it."""
     holding = set(subfolders_holding(spark, folder, f"{table}.parquet")) if versions else ()
     return [f"{folder}/{name}/{table}.parquet" for name in versions if name in holding]
 
 
 class Version:
-    """The next version of an output folder. As a context manager it commits on success."""
+    """The next version of an output folder. As a context manager it commits on success.
+
+    A writer that keeps count itself gives the `number`, which saves listing the folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, number: int | None = None
+    ) -> None:
         folder = folder or new_folder(spark, "output")
-        earlier = committed_versions(spark, folder)
+        if number is None:
+            earlier = committed_versions(spark, folder)
+            number = int(_VERSION_NAME.fullmatch(earlier[-1])[1]) + 1 if earlier else 0
         self.spark = spark
-        self.number = int(_VERSION_NAME.fullmatch(earlier[-1])[1]) + 1 if earlier else 0
+        self.number = number
         self.name = f"v{self.number:010d}-{uuid.uuid4().hex[:8]}"
         self.path = f"{folder}/{self.name}"
 
@@ -58,7 +68,7 @@ class Version:
 
     def commit(self) -> None:
         """Make everything written so far visible at once."""
-        touch(self.spark, f"{self.path}/{_MARKER}")
+        write_text(self.spark, f"{self.path}/{_MARKER}")
 
     def __enter__(self) -> Version:
         return self

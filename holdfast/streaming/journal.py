@@ -1,0 +1,99 @@
+"""The record of a stream's committed micro-batches, read a few entries at a time.
+
+Each batch leaves a small entry under its number before its version is committed. Numbers have no
+gaps and the highest seq never falls, so the last batch, or the one that covers some seq, is found
+by bisection. Nothing here lists or holds the whole history.
+"""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass
+from functools import lru_cache
+
+from pyspark.sql import SparkSession
+
+from holdfast.sources.files import entries_of, read_text, write_text
+from holdfast.sources.versions import is_committed
+
+BEFORE_ALL_SEQS = -(2**63) - 1
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A committed micro-batch.
+
+    version   the folder with the requests that it took in, and whatever else it wrote
+    last_seq  the highest seq taken in up to and including this batch
+    base      the number of the batch whose tables it builds on; None for the opening tables
+    applied   whether the requests taken in since `base` have been applied, or are still waiting
+    tables    per table, the versions with its last full copy and then with any later changes
+    """
+
+    number: int
+    version: str
+    last_seq: int
+    base: int | None
+    applied: bool
+    tables: dict[str, list[str]]
+
+
+class Journal:
+    """The batches of one state folder, which has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self.batch = lru_cache(maxsize=256)(self._read)
+
+    def last(self) -> Batch | None:
+        """The newest committed batch."""
+        limit = 1
+        while self._read(limit - 1):
+            limit *= 2
+        count = bisect_left(range(limit), True, limit // 2, key=lambda n: not self._read(n))
+        return self.batch(count - 1) if count else None
+
+    def lineage(self, batch: Batch | None) -> Iterator[Batch]:
+        """The applied batches that lead up to `batch`, newest first."""
+        while batch:
+            if batch.applied:
+                yield batch
+            batch = None if batch.base is None else self.batch(batch.base)
+
+    def covering(self, spans: Iterable[tuple[int, int]], last: Batch) -> set[int]:
+        """The numbers of the batches that first reached the seqs in any of `spans`."""
+
+        def first_reaching(seq: int) -> int:
+            return bisect_left(range(last.number), seq, key=lambda n: self.batch(n).last_seq)
+
+        ranges = (range(first_reaching(low), first_reaching(high) + 1) for low, high in spans)
+        return set().union(*ranges)
+
+    def holding(self, numbers: Iterable[int]) -> list[str]:
+        """The versions that may hold seqs covered by these batches: their own, and latecomers'."""
+        own = {self.batch(number).version for number in numbers}
+        later = {name for n in numbers for name in entries_of(self._spark, self._path("late", n))}
+        return sorted(own | set(filter(self._is_committed, later - own)))
+
+    def prepare(self, batch: Batch, late_for: Iterable[int]) -> None:
+        """Enter a batch, which counts once its version is committed, and link it from those whose
+        seqs it may have added to."""
+        for number in late_for:
+            write_text(self._spark, f"{self._path('late', number)}/{batch.version}")
+        entry = f"{self._path('batches', batch.number)}/{batch.version}"
+        write_text(self._spark, entry, json.dumps(asdict(batch)))
+
+    def _path(self, kind: str, number: int) -> str:
+        return f"{self._folder}/_journal/{kind}/{number}"
+
+    def _is_committed(self, version: str) -> bool:
+        return is_committed(self._spark, f"{self._folder}/{version}")
+
+    def _read(self, number: int) -> Batch | None:
+        attempts = self._path("batches", number)
+        for version in filter(self._is_committed, entries_of(self._spark, attempts)):
+            return Batch(**json.loads(read_text(self._spark, f"{attempts}/{version}")))
+        return None

@@ -2,9 +2,13 @@
 
 A job's state spans several tables, so it lives in a versioned folder and not in a state store.
 Each micro-batch commits one version: the requests that it took in and everything they changed. A
-request whose seq is in a committed version is never applied again. That one rule covers
+request whose seq is in a committed version is never taken in again. That one rule covers
 redeliveries however late, a batch repeated after a crash, and even a lost stream checkpoint.
 
+A request may also come for the first time after a higher seq was applied. A job whose rules depend
+on order then goes back to the last version before that request and applies everything since again,
+so its result never depends on how the feed was cut or ordered.
+
 Keyed tables are written in full now and then, and in between only their changed rows are, so that
 what a small batch writes does not grow with the tables.
 """
@@ -12,19 +16,23 @@ what a small batch writes does not grow with the tables.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators.merge import merge
-from holdfast.schema import Tables
+from holdfast.schema import REQUEST_COLUMNS, Tables, as_ddl
 from holdfast.sources.feed import no_requests, stream_requests
 from holdfast.sources.scratch import new_folder, scratch_scope
-from holdfast.sources.tables import TableFolder, as_changes, read_table
-from holdfast.sources.versions import Version, committed_paths
+from holdfast.sources.tables import TableFolder, as_changes, with_changes
+from holdfast.sources.versions import Version
+from holdfast.streaming.journal import BEFORE_ALL_SEQS, Batch, Journal
+
+# The old seqs of a batch are summed up in at most so many spans to look them up in the journal.
+_SPANS = 1024
 
 
 @dataclass(frozen=True)
@@ -35,8 +43,7 @@ class StreamJob:
     apply    from the current tables and a batch of new, distinct requests to the tables to write
     opening  tables that the job derives from the stored ones before its first batch
     keys     the key of each table for which `apply` returns only the changed rows
-    ordered  whether requests must come in seq order; one that comes in a later batch than a
-             higher seq is not applied but set aside in `late_requests`
+    ordered  whether the result depends on applying requests in seq order
     """
 
     wanted: str = "true"
@@ -46,6 +53,22 @@ class StreamJob:
     ordered: bool = True
 
 
+class _Snapshot(dict):
+    """The tables as one batch left them, each opened when first asked for."""
+
+    def __init__(self, db: TableFolder, folder: str, versions: Mapping[str, list[str]]) -> None:
+        super().__init__()
+        self._db, self._folder, self._versions = db, folder, versions
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._versions:
+            return self._db[name]
+        full, *later = (f"{self._folder}/{version}/{name}" for version in self._versions[name])
+        rows = self._db.spark.read.parquet(f"{full}.parquet")
+        self[name] = with_changes(rows, [f"{path}_changes.parquet" for path in later])
+        return self[name]
+
+
 class StreamState:
     """A streaming job's tables, as of its last committed micro-batch."""
 
@@ -56,89 +79,127 @@ class StreamState:
         self.spark = db.spark
         self.folder = state_dir or new_folder(db.spark, "stream")
         self.full_every = full_every
-        self._opening = ChainMap(dict(job.opening(db)), db)
-        self._batches = self._committed_batches()
+        self._db = db
+        self._journal = Journal(db.spark, self.folder)
+        self._last = self._journal.last()
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as the job has last written it, or else as the job found it."""
-        if self._paths(name):
-            return read_table(self.spark, self.folder, name)
-        return self._opening[name]
+        return self._tables_after(self._last)[name]
 
     def log(self, name: str) -> DataFrame:
-        """Everything that the committed micro-batches wrote under `name`."""
-        return self.spark.read.parquet(*self._paths(name))
+        """Everything that the batches in force wrote under `name`; "requests" is all taken in."""
+        if name == "requests":
+            return self._requests(self._versions_since(None))
+        versions = (batch.version for batch in self._journal.lineage(self._last))
+        return self.spark.read.parquet(*(f"{self.folder}/{v}/{name}.parquet" for v in versions))
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start applying the streaming `feed`. `trigger` is passed to the stream writer."""
-        self._batches = self._committed_batches()
-        writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply_batch(batch))
-        writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        self._last = self._journal.last()
+        if self._last and not self._last.applied:
+            self.apply_batch(no_requests(self.spark))
+        return self._start(feed, trigger, defer_replay=False)
 
     def catch_up(self, feed: DataFrame) -> StreamState:
-        """Apply all that the streaming `feed` has delivered so far, then stop."""
-        self.start(feed, availableNow=True).awaitTermination()
-        if not self._batches:
+        """Apply all that the streaming `feed` has delivered so far, then stop.
+
+        However many of its batches are out of order, the job goes back only once, at the end.
+        """
+        self._last = self._journal.last()
+        self._start(feed, {"availableNow": True}, defer_replay=True).awaitTermination()
+        if not (self._last and self._last.applied):
             self.apply_batch(no_requests(self.spark))
         return self
 
-    def apply_batch(self, batch: DataFrame) -> None:
-        """Take in one micro-batch and commit all its effects together."""
-        fresh = self._unseen(batch.where(self.job.wanted))
-        if self._batches and fresh.isEmpty():
+    @scratch_scope()
+    def apply_batch(self, batch: DataFrame, defer_replay: bool = False) -> None:
+        """Take in one micro-batch and commit all its effects together.
+
+        With `defer_replay`, a batch that makes the job go back is only taken in, and a later call
+        applies it. A batch with nothing new commits nothing.
+        """
+        last = self._last
+        version = Version(self.spark, self.folder, number=last.number + 1 if last else 0)
+        fresh, consulted = self._unseen(batch.where(self.job.wanted))
+        taken = version.write({"requests": fresh})["requests"]
+        lowest, highest = taken.agg(F.min("seq"), F.max("seq")).first()
+        if lowest is None and last and last.applied:
             return
-        with scratch_scope(), Version(self.spark, self.folder) as version:
-            requests = version.write({"requests": fresh})["requests"]
-            extent = requests.selectExpr(
-                f"'{version.name}' AS version", "min(seq) AS first_seq", "max(seq) AS last_seq"
-            )
-            tables = {"extent": extent}
-            if self.job.ordered:
-                tables["late_requests"] = requests.where(self._is_late())
-                requests = requests.where(~self._is_late())
-            tables |= self._to_write(self.job.apply(self, requests), version)
-            written = version.write(tables)
-        self._batches.append(written["extent"].first())
-
-    def _paths(self, name: str) -> list[str]:
-        return committed_paths(self.spark, self.folder, name)
-
-    def _committed_batches(self) -> list[Row]:
-        """One row per committed batch: its version and the range of its seqs."""
-        return self.log("extent").collect() if self._paths("extent") else []
-
-    def _batches_with_rows(self) -> list[Row]:
-        return [batch for batch in self._batches if batch.last_seq is not None]
-
-    def _unseen(self, delivered: DataFrame) -> DataFrame:
-        """The distinct requests not yet taken in. Only batches with seqs in range are consulted."""
-        if not self._batches_with_rows():
-            return delivered.distinct()
-        ((first, last),) = delivered.selectExpr("min(seq)", "max(seq)").collect()
-        paths = [
-            f"{self.folder}/{batch.version}/requests.parquet"
-            for batch in self._batches_with_rows()
-            if first is not None and batch.first_seq <= last and first <= batch.last_seq
-        ]
-        seen = self.spark.read.schema("seq bigint").parquet(*paths)
-        return delivered.distinct().join(seen, "seq", "left_anti")
-
-    def _is_late(self) -> Column:
-        reached = [batch.last_seq for batch in self._batches_with_rows()]
-        return F.col("seq") < max(reached) if reached else F.lit(False)
-
-    def _to_write(self, outputs: Tables, version: Version) -> dict[str, DataFrame]:
-        """The job's outputs, with each keyed table either in full or as `<name>_changes`."""
-        tables = {}
-        for name, rows in outputs.items():
-            if name not in self.job.keys:
-                tables[name] = rows
-            elif len(self._batches) % self.full_every == 0:
-                tables[name] = merge(self[name], rows, *self.job.keys[name])
+        base = self._base_for(lowest)
+        applied = base == last or not defer_replay
+        tables = self._apply(base, version) if applied else last.tables
+        reached = last.last_seq if last else BEFORE_ALL_SEQS
+        last_seq = reached if highest is None else max(reached, highest)
+        entry = Batch(version.number, version.name, last_seq, base and base.number, applied, tables)
+        self._journal.prepare(entry, consulted if lowest is not None and lowest < reached else ())
+        version.commit()
+        self._last = entry
+
+    def _start(self, feed: DataFrame, trigger: Mapping, defer_replay: bool) -> StreamingQuery:
+        writer = feed.writeStream.foreachBatch(lambda rows, _: self.apply_batch(rows, defer_replay))
+        writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def _tables_after(self, batch: Batch | None) -> Tables:
+        if batch is None:
+            return ChainMap(dict(self.job.opening(self._db)), self._db)
+        return _Snapshot(self._db, self.folder, batch.tables)
+
+    def _versions_since(self, base: Batch | None) -> list[str]:
+        numbers = range(base.number + 1 if base else 0, self._last.number + 1 if self._last else 0)
+        return [self._journal.batch(number).version for number in numbers]
+
+    def _requests(self, versions: Iterable[str]) -> DataFrame:
+        paths = (f"{self.folder}/{version}/requests.parquet" for version in versions)
+        return self.spark.read.schema(as_ddl(REQUEST_COLUMNS)).parquet(*paths)
+
+    def _unseen(self, delivered: DataFrame) -> tuple[DataFrame, set[int]]:
+        """The distinct requests not yet taken in, and the batches that cover their old seqs.
+
+        Only those batches are consulted, and a seq above all earlier ones needs none.
+        """
+        if not self._last or self._last.last_seq == BEFORE_ALL_SEQS:
+            return delivered.distinct(), set()
+        spans = _spans(delivered.where(F.col("seq") <= self._last.last_seq))
+        covering = self._journal.covering(spans, self._last)
+        seen = self._requests(self._journal.holding(covering)).select("seq")
+        return delivered.distinct().join(seen, "seq", "left_anti"), covering
+
+    def _base_for(self, lowest_new: int | None) -> Batch | None:
+        """The last batch whose result still stands now that a request with this seq has come."""
+        undoes = self.job.ordered and lowest_new is not None
+        lineage = self._journal.lineage(self._last)
+        return next((batch for batch in lineage if not undoes or batch.last_seq < lowest_new), None)
+
+    def _apply(self, base: Batch | None, version: Version) -> dict[str, list[str]]:
+        """Apply all requests since `base`, write the outputs, and say where each table now is.
+
+        A keyed table is written as `<name>_changes`, unless it is due in full or the job went back.
+        """
+        opening = {} if base else dict(self.job.opening(self._db))
+        tables = self._tables_after(base) if base else ChainMap(opening, self._db)
+        requests = self._requests([*self._versions_since(base), version.name])
+        located, to_write = dict(base.tables) if base else {}, dict(opening)
+        for name, rows in self.job.apply(tables, requests).items():
+            keys = self.job.keys.get(name)
+            if keys and base and base == self._last and len(located[name]) < self.full_every:
+                to_write[f"{name}_changes"] = as_changes(rows, keys, version.number)
+                located[name] = [*located[name], version.name]
             else:
-                tables[f"{name}_changes"] = as_changes(rows, self.job.keys[name], version.number)
-        return tables
+                to_write[name] = merge(tables[name], rows, *keys) if keys else rows
+                located[name] = [version.name]
+        version.write(to_write)
+        return {name: [version.name] for name in opening} | located
+
+
+def _spans(requests: DataFrame) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold all the seqs of `requests` and skip their wide gaps."""
+    low, high = requests.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return []
+    cell = F.expr(f"seq DIV {(high - low) // _SPANS + 1}").alias("cell")
+    return requests.groupBy(cell).agg(F.min("seq"), F.max("seq")).drop("cell").collect()
 
 
 def run_stream(
