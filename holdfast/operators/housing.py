@@ -26,7 +26,7 @@ def vacancies(houses: DataFrame) -> DataFrame:
 
 def with_vacancy(requests: DataFrame, houses: DataFrame) -> DataFrame:
     """Add `house_found` and `free` for the house that each request names."""
-    return lookup(requests, vacancies(houses), "house_no")
+    return lookup(requests, vacancies(houses), "house_no", scatter="seq")
 
 
 def _refusals(has_room: Column) -> tuple[tuple[Column, str], ...]:
@@ -144,15 +144,17 @@ def offer_places(admissions: DataFrame, houses: DataFrame) -> DataFrame:
     )
 
 
-def _allot_beds(
-    requests: DataFrame, residents: DataFrame, likely_refused: DataFrame | None = None
-) -> DataFrame:
-    """The seq, `origin` and `room` of inserts, moves and deletes that have their vacancy."""
+def _claims(requests: DataFrame, residents: DataFrame) -> DataFrame:
     homes = residents.selectExpr("resident_id", "house_no AS start")
-    claims = lookup(requests, homes, "resident_id").selectExpr(
+    return lookup(requests, homes, "resident_id").selectExpr(
         "seq", "resident_id AS holder", "op", "house_no AS place", "free", "start", "false AS pins"
     )
-    return allot_places(claims, likely_refused).select("seq", "origin", "room")
+
+
+def bed_claims(requests: DataFrame, residents: DataFrame) -> DataFrame:
+    """The well-formed inserts, moves and deletes among `requests`, as claims on places."""
+    placing = requests.where("op IN ('insert', 'move', 'delete')").where(~is_malformed(RESIDENTS))
+    return _claims(placing, residents)
 
 
 def move(moves: DataFrame, residents: DataFrame, houses: DataFrame) -> DataFrame:
@@ -163,7 +165,8 @@ def move(moves: DataFrame, residents: DataFrame, houses: DataFrame) -> DataFrame
         (F.col("origin") == F.col("house_no"), Reason.OK),
         *_refusals(F.col("room")),
     )
-    return moves.join(_allot_beds(moves, residents), "seq").select(
+    beds = allot_places(_claims(moves, residents)).select("seq", "origin", "room")
+    return moves.join(beds, "seq").select(
         "seq",
         "resident_id",
         F.col("origin").alias("from_house_no"),
@@ -172,20 +175,16 @@ def move(moves: DataFrame, residents: DataFrame, houses: DataFrame) -> DataFrame
     )
 
 
-def resident_images(
-    residents: DataFrame, requests: DataFrame, earlier: DataFrame | None = None
-) -> DataFrame:
-    """The change images of any mix of resident requests, given `with_vacancy`.
-
-    `earlier` images of the same requests, made for slightly different houses, shorten the work.
-    """
-    turned_away = None
-    if earlier is not None:
-        turned_away = earlier.where(F.col("reason") == Reason.HOUSE_FULL).select("seq")
+def resident_images(residents: DataFrame, requests: DataFrame) -> DataFrame:
+    """The change images of any mix of resident requests, given `with_vacancy`."""
     requests = materialize(requests)
-    placing = requests.where("op IN ('insert', 'move', 'delete')").where(~is_malformed(RESIDENTS))
+    return housed_images(residents, requests, allot_places(bed_claims(requests, residents)))
+
+
+def housed_images(residents: DataFrame, requests: DataFrame, beds: DataFrame) -> DataFrame:
+    """As `resident_images`, where the `bed_claims` have been decided already."""
     enters = F.expr("op = 'insert' OR op = 'move' AND origin != house_no")
-    changes = requests.join(_allot_beds(placing, residents, turned_away), "seq", "left").select(
+    changes = requests.join(beds.select("seq", "origin", "room"), "seq", "left").select(
         "seq",
         "op",
         *RESIDENTS.columns,

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
-_FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls for the columns that a frame lacks."""
@@ -20,25 +18,34 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    scatter: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may be very common, to a `table` that has each key once.
 
     Spark broadcasts `table` if it finds it small. Beyond that, adaptive execution spreads a hot
-    key's rows over many tasks, but by default not when `table` is already partitioned on the key
-    (as any aggregate is) or when a later step could reuse the join's partitioning. Recomputing the
-    key rules out the first case, and the session setting, unless the user has chosen, the second.
+    key's rows over many tasks, but not when `table` is already partitioned on the key, as any
+    aggregate is. Recomputing the key rules that out.
+
+    Where the last key is often null, name a column of many values in `scatter`. Rows without a key
+    then go to the task of that value, where they match nothing, and never form a hot key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    conf = rows.sparkSession.conf
-    if conf.get(_FORCE_SKEW_JOIN, None) is None:
-        conf.set(_FORCE_SKEW_JOIN, "true")
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    if scatter is None:
+        return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    theirs = {f"_their_{key}": F.greatest(key, key) for key in keys}
+    ours = [*map(F.col, keys[:-1]), F.coalesce(keys[-1], scatter)]
+    equal = [own == F.col(name) for own, name in zip(ours, theirs)]
+    renamed = table.withColumns(theirs).drop(*keys)
+    return rows.join(renamed, [*equal, F.isnotnull(keys[-1])], how).drop(*theirs)
 
 
-def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+def flag(rows: DataFrame, keys: DataFrame, name: str, scatter: str | None = None) -> DataFrame:
     """Add the column `name`: whether the row matches one of the distinct rows of `keys`."""
-    marked = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)
+    marked = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns, scatter=scatter)
     return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
@@ -54,7 +61,7 @@ def flag_repeats(
     firsts = claims.groupBy(*keys).agg(F.min("seq").alias("_first"), F.count("*").alias("_rows"))
     repeats = materialize(firsts.where("_rows > 1").drop("_rows"))
     repeated = F.expr("coalesce(_first < seq, false)")
-    return lookup(rows, repeats, keys).select(*rows.columns, repeated.alias(name))
+    return lookup(rows, repeats, keys, scatter="seq").select(*rows.columns, repeated.alias(name))
 
 
 def ids(table: DataFrame, column: str, name: str | None = None) -> DataFrame:

@@ -49,7 +49,8 @@ def veto_orphans(
         if only not in (None, key.column):
             continue
         found = f"_has_{key.parent}"
-        checked = flag(checked, ids(db[key.parent], key.parent_column, key.column), found)
+        parents = ids(db[key.parent], key.parent_column, key.column)
+        checked = flag(checked, parents, found, scatter="seq")
         orphaned.append(needs_parent(table, key) & ~F.col(found))
     veto = F.when(any_of(orphaned), Reason.NO_PARENT)
     return checked.select(*requests.columns, veto.alias("veto"))

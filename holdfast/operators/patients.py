@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.verdicts import first_match
 from holdfast.operators.joins import lookup, stack
-from holdfast.operators.ordered import as_of, before, scan
+from holdfast.operators.ordered import Timeline, as_of, before, scan, so_far
 from holdfast.schema import HEALTHY, SICK
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import WorkingTable, materialize, scratch_scope
 
 ARRIVED_SICK, FELL_SICK, RECOVERED = "ARRIVED_SICK", "FELL_SICK", "RECOVERED"
 DEFAULT_SEED = 0
+_MOST_DRAWS_AT_ONCE = 64
 
 
 def patient_events(changes: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def draw_clinics(
     """
     slot = F.pmod(F.xxhash64(F.lit(seed), "seq"), F.lit(max(roster.count(), 1)))
     drawn = events.withColumn("slot", slot if wanted is None else F.when(wanted, slot))
-    return lookup(drawn, roster.select("slot", "clinic_id"), "slot").drop("slot")
+    return lookup(drawn, roster.select("slot", "clinic_id"), "slot", scatter="seq").drop("slot")
 
 
 def patient_ledger(
@@ -123,6 +124,78 @@ def queue_after(queue: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def queue_through_closings(
+    events: DataFrame, clinics: DataFrame, roster: DataFrame, queue: DataFrame
+) -> DataFrame:
+    """The patients who remain after `events` while some `clinics` close, each at its `closed_at`.
+
+    A clinic takes its patients with it, and later recoveries pass them over. `roster` may still
+    list clinics that closed earlier. As the draws and the queue do not depend on anything later, a
+    log gives the same patients however it is cut into batches.
+    """
+    clinics = materialize(clinics.selectExpr("facility_id AS clinic_id", "closed_at"))
+    closing = clinics.dropna().selectExpr("clinic_id", "closed_at AS seq")
+    counts = {
+        "recoveries": before("sum", f"int(cause = '{RECOVERED}')"),
+        "admissions": before("sum", f"int(cause != '{RECOVERED}')"),
+    }
+    timed = materialize(scan(stack([events.select("seq", "cause"), closing]), [], counts))
+    (tail,) = queue.selectExpr("coalesce(max(position + patients), 0)").first()
+    arrivals = timed.where(F.col("cause") != RECOVERED).drop("clinic_id")
+    admitted = _draw_open_clinics(arrivals, clinics, roster).selectExpr(
+        "clinic_id", f"{tail} + admissions AS position", "1L AS patients", "recoveries AS opens"
+    )
+    waiting = queue.where("patients > 0").select("clinic_id", "position", "patients")
+    deadlines = timed.where("cause IS NULL").selectExpr("clinic_id", "recoveries AS closes")
+    runs = lookup(stack([waiting, admitted]).fillna(0, "opens"), deadlines, "clinic_id")
+    served = _serve(runs, timed.where(F.col("cause") == RECOVERED).count())
+    remaining = served.where("closes IS NULL AND discharged < patients")
+    return remaining.selectExpr("clinic_id", "position", "patients - discharged AS patients")
+
+
+def _draw_open_clinics(events: DataFrame, clinics: DataFrame, roster: DataFrame) -> DataFrame:
+    """Give each event a clinic that is open at its seq, by drawing from the roster until one is."""
+    slots, offered = roster.count(), roster.select("slot", "clinic_id").join(clinics, "clinic_id")
+    (last_closing,) = clinics.agg(F.max(F.coalesce("closed_at", F.lit(2**63 - 1)))).first()
+    pending, placed, done = events.where(F.col("seq") <= F.lit(last_closing)), [], 0
+    while not placed or not pending.isEmpty():
+        tries = min(2 + 3 * done, _MOST_DRAWS_AT_ONCE)
+        attempt = F.explode(F.sequence(F.lit(done), F.lit(done + tries - 1))).alias("attempt")
+        slot = F.pmod(F.xxhash64(F.col("attempt") + DEFAULT_SEED, "seq"), F.lit(max(slots, 1)))
+        draws = lookup(pending.select("*", attempt).withColumn("slot", slot), offered, "slot")
+        is_open = F.expr("clinic_id IS NOT NULL AND (closed_at IS NULL OR seq < closed_at)")
+        first_open = F.min_by("clinic_id", F.when(is_open, F.col("attempt")))
+        drawn = materialize(draws.groupBy(*events.columns).agg(first_open.alias("clinic_id")))
+        placed.append(drawn.dropna(subset="clinic_id"))
+        pending, done = drawn.where("clinic_id IS NULL").drop("clinic_id"), done + tries
+    return stack(placed)
+
+
+def _serve(runs: DataFrame, recoveries: int) -> DataFrame:
+    """How many of each run of queued patients are `discharged`.
+
+    Recoveries are numbered from 0, and a run can use those from `opens` until `closes`. It gets its
+    turn when the runs before it are through. Only what closing runs use up has to be guessed, and
+    each pass corrects at least the first wrong guess.
+    """
+    state = WorkingTable()
+    rows = state.save(runs.withColumn("uses", F.expr("IF(closes IS NULL, patients, 0)")))
+    in_order = Timeline.of(rows.withColumn("queue", F.lit(0)), ["queue"], ["position"])
+    steps = (
+        {"_used": before("sum", "uses")},
+        {"_idle": so_far("max", "opens - _used")},
+        {"discharged": f"greatest(least(nvl(closes, {recoveries}) - _used - _idle, patients), 0)"},
+        {"changed": "closes IS NOT NULL AND uses != discharged"},
+        {"uses": "IF(changed, discharged, uses)"},
+    )
+    while True:
+        with scratch_scope():
+            guessed = rows.select(*runs.columns, "uses", F.lit(0).alias("queue"))
+            rows = state.save(in_order.scan(guessed, *steps, cheap=True))
+        if rows.where("changed").isEmpty():
+            return rows
+
+
 def patient_flows(clinics: DataFrame, ledger: DataFrame) -> DataFrame:
     """`clinics` with their `opening_count`, `admitted`, `discharged` and new `patient_count`."""
     flows = ledger.groupBy(F.col("clinic_id").alias("facility_id")).agg(

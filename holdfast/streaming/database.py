@@ -4,27 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.merge import upserts
+from holdfast.operators import patients
+from holdfast.operators.joins import stack
+from holdfast.operators.merge import merge
 from holdfast.operators.replay import replay
-from holdfast.operators.totals import with_totals
-from holdfast.schema import RESIDENTS, SUPPLIES, TABLES, Tables
+from holdfast.operators.totals import adjusted, net_change, with_total, with_totals
+from holdfast.schema import RESIDENT_COUNT, SUBTYPES, TABLES, TOTALS, Tables
+from holdfast.sources.scratch import materialize
 from holdfast.streaming.runner import StreamJob, run_stream
 
-_LARGE_TABLES = (*SUPPLIES, RESIDENTS)
+
+def _open_all(db: Tables) -> Tables:
+    roster = patients.clinic_roster(db["clinics"])
+    return {**with_totals(db), "clinic_roster": roster, "patient_queue": roster}
+
+
+def _with_moved_totals(
+    name: str, stored: DataFrame, changed: DataFrame, images: Tables
+) -> DataFrame:
+    """The `changed` rows of a subtype table, and those whose totals the child `images` move."""
+    totals = [total for total in TOTALS if total.parent == name]
+    amounts = (net_change(images[total.child], total) for total in totals)
+    current = merge(stored, changed, "facility_id")
+    moved = materialize(adjusted(current, totals[0].parent_column, *amounts))
+    unmoved = changed.join(moved, "facility_id", "left_anti")
+    return stack([moved, unmoved]).fillna(False, "is_deleted")
 
 
 def _apply_all(tables: Tables, batch: DataFrame) -> Tables:
-    outcome = replay({table.name: tables[table.name] for table in TABLES}, batch)
+    db = {table.name: tables[table.name] for table in TABLES}
+    outcome = replay(db, batch, tables["clinic_roster"], tables["patient_queue"])
+    changes = dict(outcome.changes)
+    # A house that takes a new number also takes over any residents who were left with that number.
+    lodgers = db["residents"].join(changes["houses"], "house_no", "left_semi")
+    changes["houses"] = with_total(changes["houses"], lodgers, RESIDENT_COUNT)
+    for name in (table.name for table in SUBTYPES):
+        changes[name] = _with_moved_totals(name, db[name], changes[name], outcome.images)
     return {
-        **outcome.tables,
-        **with_totals(outcome.tables),
-        **{table.name: upserts(outcome.images[table.name], table) for table in _LARGE_TABLES},
+        **changes,
+        "patient_queue": outcome.queue,
         "verdicts": outcome.verdicts,
         "quarantine": outcome.quarantine,
     }
 
 
-ALL_CHANGES = StreamJob(apply=_apply_all, keys={t.name: (t.key,) for t in _LARGE_TABLES})
+ALL_CHANGES = StreamJob(
+    opening=_open_all, apply=_apply_all, keys={table.name: (table.key,) for table in TABLES}
+)
 
 
 def stream_all_changes(
@@ -35,6 +61,6 @@ def stream_all_changes(
 ) -> DataFrame:
     """Apply requests to any table as they arrive and keep all totals; return each verdict.
 
-    Batch boundaries change no verdict and no row. They can change the random patient draws.
+    Batch boundaries change no verdict, row or total. A batch writes only the rows that it changes.
     """
     return run_stream(spark, ALL_CHANGES, data_dir, state_dir, files_per_batch).log("verdicts")

@@ -26,6 +26,19 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates(spark, how):
     assert "skew=true" in final_plan(regrouped)
 
 
+def test_rows_without_a_key_are_scattered_and_still_match_nothing(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": "false",
+    }
+    session = session_with(spark, settings)
+    rows = session.range(4000).selectExpr("id AS seq", "IF(id % 10 = 0, id, NULL) AS key")
+    marked = flag(rows, session.range(4000).toDF("key"), "found", scatter="seq")
+    assert marked.where("found").count() == 400
+    per_task = marked.groupBy(F.spark_partition_id()).agg(F.count_if(~F.col("found")))
+    assert max(size for _, size in per_task.collect()) < 600
+
+
 def test_a_null_key_matches_nothing(spark):
     rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key bigint")
     keys = spark.createDataFrame([(1,), (None,)], "key bigint")
