@@ -50,7 +50,7 @@ ODD_ROWS = [
     (-4, " \t\r\n\x0b\x0c "),
     (-3, "one"),
     (-2, "ONE"),
-    (-1, "no break \x00 nul \N{EAR OF MAIZE} İ ΟΔΟΣ end\x1f"),
+    (-1, "no\u00a0break \x00 nul \N{EAR OF MAIZE} İ ΟΔΟΣ\u2028end\x1f"),
     (2**63 - 1, LONG),
     (2**40, LONG + " tail"),
     *[(2**41, prose(30, "repeated row"))] * 3,

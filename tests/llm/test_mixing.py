@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, collected, documents, with_clashes, words
 from tests.support.data import assert_same_rows
 
 COLUMNS = ("doc_id", "text", "source")
-SOURCES = {"": 3, "Z": 150, "a": 600, "b": 20, "￿": 90, "\N{EAR OF MAIZE}": 60, None: 40}
+SOURCES = {"": 3, "Z": 150, "a": 600, "b": 20, "\uffff": 90, "\N{EAR OF MAIZE}": 60, None: 40}
 _sizes = random.Random(0)
 ROWS = [
     *(

@@ -20,8 +20,8 @@ from tests.support.data import assert_same_rows
 from tests.support.running import session_with
 
 BITS = [
-    *["a", "Zq", "7", "é", "ß", "中", "٣", "\N{EAR OF MAIZE}", "́", "\x00", "_", ".", "!?", "×"],
-    *[" ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", " "],
+    *["a", "Zq", "7", "é", "ß", "中", "٣", "\N{EAR OF MAIZE}", "\u0301", "\x00", "_", ".", "!?", "×"],
+    *[" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680"],
     *["'", "'s", "'re", "'ll", "t", "<|", "endoftext", "|>", "<|endoftext|>"],
 ]
 ROWS = [*ODD_ROWS, *((n * 7919 % 1000, prose(n, n)) for n in range(300))]
