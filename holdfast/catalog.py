@@ -5,8 +5,9 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,25 +15,33 @@ from holdfast import plans, streaming
 
 _PACKAGES = (plans, streaming)
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` that starts with (spark, data_dir)."""
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function defined in `module` that starts with (spark, data_dir)."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def jobs() -> dict[str, Job]:
+    """The jobs of all modules in `plans` and `streaming`."""
     found = {}
     for package in _PACKAGES:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if not name.startswith("_") and leading == ["spark", "data_dir"]:
-                    if function.__module__ == module.__name__:
-                        found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
-def sql_definitions() -> dict[str, str]:
+def sql_definitions(packages: Sequence[ModuleType] = _PACKAGES) -> dict[str, str]:
     """Per job, a DuckDB query that states its result plainly, where SQL can."""
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for package in _PACKAGES
+        for package in packages
         for file in sorted((resources.files(package) / "sql").iterdir(), key=lambda f: f.name)
     }

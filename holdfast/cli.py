@@ -8,10 +8,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from holdfast.catalog import jobs
+from holdfast.catalog import Job, jobs
 from holdfast.session import build_session
 
 # How to read an argument, by the annotation of its parameter.
@@ -24,13 +24,15 @@ _READERS = {
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
 }
+# In Python these default to a scratch folder, which would be lost when a command ends.
+_DESTINATIONS = ("output_dir", "state_dir")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default the settlement's jobs."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -41,14 +43,15 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **reader)
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, default=parameter.default, **reader)
+                needed = parameter.name in _DESTINATIONS
+                command.add_argument(option, default=parameter.default, required=needed, **reader)
         command.add_argument("--result-dir", help="write the result to this new Parquet folder")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run a job, and write its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:
