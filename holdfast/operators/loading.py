@@ -1,4 +1,4 @@
-"""Loading a script into empty tables, parents first, with a verdict for every row.
+"""Loading a script into empty or `stored` tables, parents first, with a verdict for every row.
 
 The rows of all targets stay in one frame, so typing, the key check and numbering each happen once
 and not once per table. Rows can only refer to keys that the script writes, so numbering comes last.
@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.verdicts import Reason, accepted, is_ok, refused, verdict
 from holdfast.operators.housing import admit
-from holdfast.operators.intake import assign_ids, by_target, targets, typed_rows
-from holdfast.operators.joins import flag, flag_repeats, lookup, stack
-from holdfast.operators.merge import patch_column
-from holdfast.operators.patients import clinic_roster, draw_clinics, with_patient_counts
+from holdfast.operators.intake import (
+    AUTO_KEYED,
+    assign_ids,
+    by_target,
+    stored_keys,
+    targets,
+    typed_rows,
+)
+from holdfast.operators.joins import flag, flag_repeats, ids, lookup, stack
+from holdfast.operators.merge import merge, patch_column
+from holdfast.operators.patients import clinic_roster, draw_clinics
+from holdfast.operators.totals import with_total
 from holdfast.operators.workforce import of_working_age
 from holdfast.schema import (
     CLINICS,
     FACILITIES,
     HOUSES,
     INTAKE_COLUMNS,
+    RESIDENT_COUNT,
     RESIDENTS,
     SICK,
     SUBTYPES,
@@ -31,6 +40,7 @@ from holdfast.schema import (
     WAREHOUSES,
     WORKERS,
     Table,
+    Tables,
     store_key,
 )
 from holdfast.sources.scratch import materialize
@@ -54,10 +64,19 @@ def _flag_store(supplies: DataFrame, stores: DataFrame) -> DataFrame:
     return flag(supplies.withColumn("_store", wanted), offered, "_has_store").drop("_store")
 
 
-def _screen(intake: DataFrame) -> DataFrame:
-    """Type the rows and make the checks that need no other table."""
+def _present(loaded: DataFrame, stored: Tables | None, *tables: Table) -> DataFrame:
+    """The `loaded` rows and the stored rows of `tables`, in the columns of `loaded`."""
+    earlier = [stored[t.name].withColumn("target", F.lit(t.name)) for t in tables if stored]
+    return stack([loaded, *(rows.select(*loaded.columns) for rows in earlier)])
+
+
+def _screen(intake: DataFrame, stored: Tables | None) -> DataFrame:
+    """Type the rows and check their keys."""
     typed = materialize(typed_rows(intake))
     rows = flag_repeats(typed, _KEY, "_repeated", among=~F.col("malformed"))
+    if stored:
+        rows = flag(rows, stored_keys(stored, TABLES), "_stored", scatter="seq")
+        rows = materialize(rows.withColumn("_repeated", F.expr("_repeated OR _stored")))
     reason = verdict(
         (~targets(*TABLES), Reason.UNKNOWN_TARGET),
         (F.col("malformed"), Reason.BAD_ROW),
@@ -66,24 +85,37 @@ def _screen(intake: DataFrame) -> DataFrame:
     return rows.select(*intake.columns, "row_id", reason)
 
 
-def _judge_subtypes(rows: DataFrame, facilities: DataFrame) -> DataFrame:
+def _judge_subtypes(rows: DataFrame, facilities: DataFrame, stored: Tables | None) -> DataFrame:
     linked = flag(rows.where(targets(*SUBTYPES)), facilities, "_has_facility")
     linked = _refuse(linked, (~F.col("_has_facility"), Reason.NO_PARENT))
     numbered = flag_repeats(linked, ["house_no"], "_taken", among=targets(HOUSES) & is_ok())
+    if stored:
+        numbers = ids(stored["houses"], "house_no").distinct()
+        numbered = flag(numbered, numbers, "_stored", scatter="seq")
+        numbered = numbered.withColumn("_taken", F.expr("_taken OR _stored"))
     judged = _refuse(numbered, (targets(HOUSES) & F.col("_taken"), Reason.DUPLICATE_HOUSE_NO))
     return judged.select(*rows.columns)
 
 
-def _judge_supplies(rows: DataFrame, subtypes: DataFrame) -> DataFrame:
-    linked = _flag_store(rows.where(targets(*SUPPLIES)), _loaded(subtypes, WAREHOUSES, CLINICS))
+def _judge_supplies(rows: DataFrame, subtypes: DataFrame, stored: Tables | None) -> DataFrame:
+    new_stores = _loaded(subtypes, WAREHOUSES, CLINICS).select("target", "facility_id")
+    stores = _present(new_stores, stored, WAREHOUSES, CLINICS)
+    linked = _flag_store(rows.where(targets(*SUPPLIES)), stores)
     return _refuse(linked, (~F.col("_has_store"), Reason.NO_PARENT)).select(*rows.columns)
 
 
-def _judge_people(rows: DataFrame, facilities: DataFrame, subtypes: DataFrame) -> DataFrame:
-    houses = _loaded(subtypes, HOUSES).selectExpr("house_no", "capacity", "0L AS resident_count")
+def _judge_people(
+    rows: DataFrame, facilities: DataFrame, subtypes: DataFrame, stored: Tables | None
+) -> DataFrame:
+    houses = _present(_loaded(subtypes, HOUSES).select("house_no", "capacity"), stored, HOUSES)
+    houses = houses.withColumn("resident_count", F.expr("0L"))
+    if stored:
+        houses = with_total(houses, stored["residents"], RESIDENT_COUNT)
     residents = materialize(admit(rows.where(targets(RESIDENTS)), houses))
     enrolled = accepted(residents).where(of_working_age()).select("resident_id").dropna()
-    linked = flag(rows.where(targets(WORKERS)), facilities, "_has_facility")
+    if stored:
+        enrolled = _present(enrolled, stored, WORKERS).distinct()
+    linked = flag(rows.where(targets(WORKERS)), facilities, "_has_facility", scatter="seq")
     workers = _refuse(
         flag(linked, enrolled, "_enrolled"),
         (F.col("facility_id").isNotNull() & ~F.col("_has_facility"), Reason.NO_PARENT),
@@ -92,49 +124,62 @@ def _judge_people(rows: DataFrame, facilities: DataFrame, subtypes: DataFrame) -
     return stack([residents, workers]).select(*rows.columns)
 
 
-def judge_script(intake: DataFrame, supplies: bool = True, people: bool = True) -> DataFrame:
+def judge_script(
+    intake: DataFrame, stored: Tables | None = None, supplies: bool = True, people: bool = True
+) -> DataFrame:
     """The script's rows, typed, each with its `reason` and its written or assigned `row_id`.
 
+    The keys, house numbers, parents, residents and workers of the ten `stored` tables all count.
     Facilities and their subtypes are always judged, as everything else depends on them. The rows
     of `supplies` and of `people` (residents and workers) can be left out.
     """
     left_out = [*(() if supplies else SUPPLIES), *(() if people else (RESIDENTS, WORKERS))]
-    rows = _screen(intake.where(~targets(*left_out)))
-    facilities = _loaded(rows, FACILITIES).select("facility_id").dropna()
-    subtypes = materialize(_judge_subtypes(rows, facilities))
+    rows = _screen(intake.where(~targets(*left_out)), stored)
+    new_facilities = _loaded(rows, FACILITIES).select("facility_id").dropna()
+    facilities = _present(new_facilities, stored, FACILITIES)
+    subtypes = materialize(_judge_subtypes(rows, facilities, stored))
     judged = [rows.where(targets(FACILITIES) | ~targets(*TABLES)), subtypes]
     if supplies:
-        judged.append(_judge_supplies(rows, subtypes))
+        judged.append(_judge_supplies(rows, subtypes, stored))
     if people:
-        judged.append(_judge_people(rows, facilities, subtypes))
-    return materialize(assign_ids(materialize(stack(judged)), among=is_ok()))
+        judged.append(_judge_people(rows, facilities, subtypes, stored))
+    taken = stored_keys(stored, AUTO_KEYED) if stored else None
+    return materialize(assign_ids(materialize(stack(judged)), taken, among=is_ok()))
 
 
-def loaded_table(judged: DataFrame, table: Table) -> DataFrame:
-    """The accepted rows of `table`, under its own column names."""
+def loaded_table(judged: DataFrame, table: Table, stored: Tables | None = None) -> DataFrame:
+    """The stored and the accepted rows of `table`, under its own column names."""
     if table is WORKERS:
         adults = loaded_table(judged, RESIDENTS).where(of_working_age())
         enrolled = adults.selectExpr("resident_id", "bigint(NULL) AS workplace_id")
+        if stored:
+            enrolled = merge(enrolled, stored["workers"], WORKERS.key)
         postings = _loaded(judged, WORKERS).withColumnRenamed("facility_id", "workplace_id")
         return patch_column(enrolled, postings, *WORKERS.columns).select(*WORKERS.columns)
     values = (
         (F.col(f.cell) if f.cell in INTAKE_COLUMNS else F.lit(f.default)).cast(f.type).alias(f.name)
         for f in table.fields[1:]
     )
-    return _loaded(judged, table).select(F.col("row_id").alias(table.key), *values)
+    loaded = _loaded(judged, table).select(F.col("row_id").alias(table.key), *values)
+    return _present(loaded, stored, table)
 
 
-def loaded_tables(judged: DataFrame, tables: Sequence[Table] = TABLES) -> dict[str, DataFrame]:
+def loaded_tables(
+    judged: DataFrame, tables: Sequence[Table] = TABLES, stored: Tables | None = None
+) -> dict[str, DataFrame]:
     """`loaded_table` for each of `tables`, by name."""
-    return {table.name: loaded_table(judged, table) for table in tables}
-
-
-def loaded_database(judged: DataFrame) -> dict[str, DataFrame]:
-    """All ten tables, with each sick resident counted as a patient of a random clinic."""
-    tables = loaded_tables(judged)
-    sick = _loaded(judged, RESIDENTS).where(F.col("health") == SICK).selectExpr("seq", "1 AS delta")
-    admissions = draw_clinics(sick, clinic_roster(tables["clinics"]))
-    return {**tables, "clinics": with_patient_counts(tables["clinics"], admissions)}
+    return {table.name: loaded_table(judged, table, stored) for table in tables}
+
+
+def loaded_database(judged: DataFrame, stored: Tables | None = None) -> dict[str, DataFrame]:
+    """All ten tables, with each loaded sick resident added to the patients of a random clinic."""
+    tables = loaded_tables(judged, stored=stored)
+    sick = _loaded(judged, RESIDENTS).where(F.col("health") == SICK).select("seq")
+    admitted = draw_clinics(sick, clinic_roster(tables["clinics"]))
+    counts = admitted.groupBy(F.col("clinic_id").alias("facility_id")).count()
+    clinics = tables["clinics"].join(counts, "facility_id", "left")
+    total = F.expr("int(patient_count + coalesce(count, 0)) AS patient_count")
+    return {**tables, "clinics": clinics.select("facility_id", total)}
 
 
 def quarantined_rows(intake: DataFrame, judged: DataFrame) -> DataFrame:

@@ -7,9 +7,22 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.verdicts import Reason, is_ok, verdict
 from holdfast.operators.joins import flag, ids, lookup, stack
-from holdfast.schema import FACILITIES, SUBTYPES, ForeignKey, Table, Tables, keys_to
+from holdfast.operators.merge import merge
+from holdfast.schema import (
+    FACILITIES,
+    FOREIGN_KEYS,
+    SUBTYPES,
+    ForeignKey,
+    Table,
+    Tables,
+    keys_from,
+    keys_to,
+    table_named,
+)
 from holdfast.sources.scratch import materialize
 
+REMOVED, UNASSIGNED = "REMOVED", "UNASSIGNED"
+
 
 def _child_rows(db: Tables, key: ForeignKey) -> DataFrame:
     parent = F.col(key.column).alias(key.parent_column)
@@ -135,3 +148,41 @@ def judge_key_changes(db: Tables, table: Table, column: str, requests: DataFrame
         (F.col("_taken"), Reason.KEY_TAKEN),
     )
     return rows.select("seq", F.lit(table.name).alias("target"), "old_key", "new_key", reason)
+
+
+def find_orphans(db: Tables) -> dict[str, DataFrame]:
+    """Per child table, the rows to repair so that all foreign keys hold, parents first.
+
+    Each has its own columns, the `action` (REMOVED or UNASSIGNED), the `missing_id` that it refers
+    to, and as `root_table` and `root_id` the removed row that began the chain, or else itself.
+    """
+    orphans: dict[str, DataFrame] = {}
+    for key in FOREIGN_KEYS:
+        child, parent = table_named(key.child), table_named(key.parent)
+        rows = without_orphans(db, child, orphans).dropna(subset=key.column)
+        present = ids(without_orphans(db, parent, orphans), key.parent_column, key.column)
+        lost = lookup(rows, present, key.column, "left_anti")
+        root = F.struct(F.lit(child.name).alias("root_table"), F.col(child.key).alias("root_id"))
+        if key.parent in orphans:
+            removed = orphans[key.parent].groupBy(F.col(key.parent_column).alias(key.column))
+            causes = removed.agg(F.min(F.struct("root_table", "root_id")).alias("_cause"))
+            lost, root = lookup(lost, causes, key.column), F.coalesce("_cause", root)
+        found = lost.select(
+            *child.columns,
+            F.lit(UNASSIGNED if key.on_delete == "set_null" else REMOVED).alias("action"),
+            F.col(key.column).alias("missing_id"),
+            *(root[part].alias(part) for part in ("root_table", "root_id")),
+        )
+        earlier = [orphans[key.child]] if key.child in orphans else []
+        orphans[key.child] = stack([*earlier, materialize(found)])
+    return orphans
+
+
+def without_orphans(db: Tables, table: Table, orphans: Tables) -> DataFrame:
+    """The table's declared columns after the repairs in `orphans`."""
+    rows = db[table.name].select(*table.columns)
+    if table.name not in orphans:
+        return rows
+    cleared = [key.column for key in keys_from(table) if key.on_delete == "set_null"]
+    repairs = orphans[table.name].withColumn("is_deleted", F.col("action") == REMOVED)
+    return merge(rows, repairs.drop(*cleared), table.key)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.verdicts import refused
+from holdfast.operators.details import judge_details, merge_details
 from holdfast.operators.joins import stack
 from holdfast.operators.loading import (
     judge_script,
@@ -15,6 +18,7 @@ from holdfast.operators.loading import (
     loaded_tables,
     quarantined_rows,
 )
+from holdfast.operators.reports import all_reports
 from holdfast.operators.totals import totals_by_facility
 from holdfast.operators.workforce import with_work
 from holdfast.plans.publishing import publish, write_with_totals
@@ -22,19 +26,25 @@ from holdfast.plans.reports import write_reports
 from holdfast.schema import (
     CLINICS,
     FACILITIES,
+    FARMS,
     HOUSES,
     RESIDENT_COUNT,
     RESIDENTS,
     STOCK_TOTALS,
     SUBTYPES,
     SUPPLIES,
+    TABLES,
+    TOTALS,
     WAREHOUSES,
     WORKERS,
     Table,
+    Tables,
     Total,
 )
-from holdfast.sources.scratch import scratch_scope
-from holdfast.sources.tables import TableFolder
+from holdfast.sources.insert_script import script_rows
+from holdfast.sources.scratch import materialize, scratch_scope
+from holdfast.sources.statements import read_statements
+from holdfast.sources.tables import TableFolder, read_table
 from holdfast.sources.versions import Version
 
 
@@ -51,11 +61,13 @@ def _publish_load(
 
 
 @scratch_scope()
-def _write_database(version: Version, db: TableFolder, strict: bool) -> dict[str, DataFrame]:
-    judged = judge_script(db["intake_rows"])
+def _write_database(
+    version: Version, intake: DataFrame, strict: bool, stored: Tables | None = None
+) -> dict[str, DataFrame]:
+    judged = judge_script(intake, stored)
     tables = {
-        **loaded_database(judged),
-        "quarantine": quarantined_rows(db["intake_rows"], judged),
+        **loaded_database(judged, stored),
+        "quarantine": quarantined_rows(intake, judged),
         "verdicts": judged.select("seq", "target", "row_id", "reason"),
     }
     return write_with_totals(version, {}, tables, strict=strict)
@@ -65,8 +77,59 @@ def build_database(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build all ten tables and their totals from the script; return each row's id and verdict."""
+    intake = read_table(spark, data_dir, "intake_rows")
+    with Version(spark, output_dir) as version:
+        return _write_database(version, intake, strict)["verdicts"]
+
+
+def extend_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the script on top of the stored tables; return each row's id and verdict.
+
+    New rows may refer to stored ones, must not repeat their keys or house numbers, and find houses
+    as full as they are. All ten tables are committed at once, so a stopped run has added nothing.
+    """
+    db = TableFolder(spark, data_dir)
+    stored = {table.name: db[table.name] for table in TABLES}
     with Version(spark, output_dir) as version:
-        return _write_database(version, TableFolder(spark, data_dir), strict)["verdicts"]
+        return _write_database(version, db["intake_rows"], strict, stored)["verdicts"]
+
+
+@scratch_scope()
+def script_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: Mapping[str, str] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Build the ten tables and eight reports from a folder of SQL text, and sum up each of them.
+
+    The summary has the rows written, the script rows refused for a table, and the characters in all
+    text columns. Statements that cannot be loaded are quarantined with their text as the target.
+    """
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        lengths = [f"nvl(length({c}), 0)" for c, kind in rows.dtypes if kind == "string"]
+        return rows.selectExpr(
+            f"'{name}' AS output_name",
+            "count(*) AS row_count",
+            f"nvl(sum({' + '.join(['0L', *lengths])}), 0) AS text_length",
+        )
+
+    intake = materialize(script_rows(read_statements(spark, data_dir), names))
+    with Version(spark, output_dir) as version:
+        built = _write_database(version, intake, strict)
+        tables = {table.name: built[table.name] for table in TABLES}
+        outputs = tables | version.write(all_reports(built))
+        refusals = refused(built["verdicts"]).groupBy(F.col("target").alias("output_name")).count()
+        measured = stack(starmap(figures, outputs.items())).join(refusals, "output_name", "left")
+        refused_rows = F.when(F.col("output_name").isin(*tables), F.zeroifnull("count"))
+        summary = measured.select(
+            "output_name", "row_count", refused_rows.alias("refused_rows"), "text_length"
+        )
+        return version.write({"summary": summary.repartition(1)})["summary"]
 
 
 def rebuild_and_report(
@@ -78,7 +141,7 @@ def rebuild_and_report(
     each loaded facility with its totals.
     """
     with Version(spark, output_dir) as version:
-        built = _write_database(version, TableFolder(spark, data_dir), strict)
+        built = _write_database(version, read_table(spark, data_dir, "intake_rows"), strict)
         write_reports(version, built)
     patients = built["clinics"].selectExpr("facility_id", "bigint(patient_count) AS patient_count")
     totalled = built["facilities"].join(totals_by_facility(built), "facility_id", "left")
@@ -150,3 +213,25 @@ def load_statements_strict(
     judged, statements = judge_supply_statements(db["intake_rows"])
     _publish_load(db, judged, SUPPLIES, (), output_dir)
     return statements
+
+
+def merge_facility_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Merge new and corrected kinds, animals, crops and water into the stored facilities.
+
+    A row changes only the columns that it states. Returns every row of the three tables, with
+    whether it is new and how often it was updated. Any totals stored with them are recounted.
+    """
+    db, merged, quarantine = TableFolder(spark, data_dir), {}, []
+    for table in (FACILITIES, FARMS, WAREHOUSES):
+        stored, parents = db[table.name], merged.get(FACILITIES)
+        judged = materialize(judge_details(stored, db["intake_rows"], table, parents))
+        merged[table] = materialize(merge_details(stored, judged, table))
+        quarantine.append(refused(judged).drop("is_update"))
+    tables = {table.name: rows.select(*table.columns) for table, rows in merged.items()}
+    totals = [t for t in TOTALS if t.parent in tables and t.name in db[t.parent].columns]
+    publish(db, {**tables, "quarantine": stack(quarantine)}, output_dir, totals, strict)
+    listed = stack(rows.withColumn("table_name", F.lit(t.name)) for t, rows in merged.items())
+    details = (column for table in merged for column in table.columns[1:])
+    return listed.select("table_name", "facility_id", *details, "is_new", "update_count")

@@ -1,10 +1,16 @@
-"""Checks of the load script, one constraint at a time, and an audit of the stored tables."""
+"""Checks of the load script, one constraint at a time, and audit and repair of stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.verdicts import Reason
 from holdfast.operators import constraints, intake
+from holdfast.operators.joins import stack
+from holdfast.operators.referential import REMOVED, find_orphans, without_orphans
+from holdfast.plans.publishing import publish
+from holdfast.schema import TABLES, table_named
 from holdfast.sources.tables import TableFolder, read_table
 
 
@@ -74,3 +80,24 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored tables for orphans, overfull houses and irregular enrolment or subtypes."""
     return constraints.audit(TableFolder(spark, data_dir))
+
+
+def repair_references(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Make all foreign keys hold by setting aside orphans and whatever depends on them.
+
+    A worker whose workplace is missing is only unassigned. The ten tables are written with fresh
+    totals, and removed rows go to `quarantine` whole. Returns each repair with its root cause.
+    """
+    db = TableFolder(spark, data_dir)
+    orphans = find_orphans(db)
+    repairs = stack(
+        rows.selectExpr(f"'{name}' AS table_name", f"{table_named(name).key} AS row_id", "*")
+        for name, rows in orphans.items()
+    )
+    tables = {table.name: without_orphans(db, table, orphans) for table in TABLES}
+    removed = repairs.where(F.col("action") == REMOVED).drop("action")
+    quarantine = removed.withColumn("reason", F.lit(Reason.NO_PARENT))
+    publish(db, {**tables, "quarantine": quarantine}, output_dir)
+    return repairs.select("table_name", "row_id", "action", "missing_id", "root_table", "root_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.schema import DECLARED_COLUMNS
 
-_ARROW_TYPES = {
+ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
@@ -21,13 +21,15 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,3)": pa.decimal128(10, 3),
     "decimal(12,3)": pa.decimal128(12, 3),
+    "decimal(20,3)": pa.decimal128(20, 3),
+    "boolean": pa.bool_(),
 }
 
 
 def write_rows(path: Path, name: str, rows: Iterable[dict | tuple]) -> None:
     """Write rows of the table `name`, given as tuples or as dicts whose missing cells are null."""
     columns = DECLARED_COLUMNS[name]
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)

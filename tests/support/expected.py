@@ -251,3 +251,44 @@ def load_statements_strict(tables):
         if typed(r) is None or repeated or (STORES[r["target"]], r["facility_id"]) not in offered:
             bad[r["statement_id"]].append(r["seq"])
     return [(s, n, len(bad[s]), min(bad[s], default=None), not bad[s]) for s, n in sizes.items()]
+
+
+@_model
+def extend_database(tables):
+    return Load(tables["intake_rows"], tables).verdicts
+
+
+@_model
+def merge_facility_details(tables):
+    script, merged = sorted(tables["intake_rows"], key=lambda r: r["seq"]), {}
+    for name in ("facilities", "farms", "warehouses"):
+        rows = merged[name] = {r["facility_id"]: {**r, "new": False, "n": 0} for r in tables[name]}
+        for r in (r for r in script if r["target"] == name and r["facility_id"] is not None):
+            key, cells = r["facility_id"], typed(r, only_stated=r["facility_id"] in rows)
+            if cells is not None and key in rows:
+                rows[key] |= {**cells, "n": rows[key]["n"] + 1}
+            elif cells is not None and (name == "facilities" or key in merged["facilities"]):
+                rows[key] = {**cells, "new": True, "n": 0}
+        columns = ("kind", "animal_count", "crop", "water_l", "new", "n")
+        yield from ((name, key, *map(row.get, columns)) for key, row in rows.items())
+
+
+@_model
+def repair_references(tables):
+    links = {name: ("facility_id", "facilities") for name in SUBTYPES}
+    links |= {name: (f"{store.removesuffix('s')}_id", store) for name, store in STORES.items()}
+    links |= {"residents": ("house_no", "houses"), "workers": ("resident_id", "residents")}
+    present, roots = defaultdict(set), {}
+    present["facilities"] = {row["facility_id"] for row in tables["facilities"]}
+    for name, (column, parent) in links.items():
+        for row in tables[name]:
+            key = next(iter(row.values()))
+            known_as = row["house_no"] if name == "houses" else key
+            if row[column] not in present[parent]:
+                roots[name, known_as] = roots.get((parent, row[column]), (name, key))
+                yield name, key, "REMOVED", row[column], *roots[name, known_as]
+                continue
+            present[name].add(known_as)
+            workplace = row.get("workplace_id")
+            if workplace is not None and workplace not in present["facilities"]:
+                yield name, key, "UNASSIGNED", workplace, name, key

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable
 from decimal import Decimal
+from itertools import count
+
+import xxhash
 
 HEALTH = ("healthy", "sick", "incapacitated")
 SUBTYPES = ("houses", "farms", "clinics", "warehouses")
@@ -31,6 +34,16 @@ def requests_in(tables: dict, targets: Iterable[str] | None = None, *ops: str) -
     ]
 
 
+def drawn_clinic(seq: int, roster: list[int], open_clinics: Iterable[int]) -> int:
+    """The first open clinic among the seeded draws for `seq`, by Spark's chained xxHash."""
+    for attempt in count():
+        seed = xxhash.xxh64_intdigest(attempt.to_bytes(4, "little"), 42)
+        digest = xxhash.xxh64_digest(seq.to_bytes(8, "little", signed=True), seed)
+        clinic = roster[int.from_bytes(digest, "big", signed=True) % len(roster)]
+        if clinic in open_clinics:
+            return clinic
+
+
 class Settlement:
     """Each table as a dict from key to the other columns, of which a child's parent is the last."""
 
@@ -46,11 +59,16 @@ class Settlement:
             for name in (*STORES, "residents", "workers")
         }
         self.numbers = {number: key for key, (number, _) in self.rows["houses"].items()}
-        self.patients = sum(max(count, 0) for (count,) in self.rows["clinics"].values())
+        self.roster = sorted(self.rows["clinics"])
+        self.patients = deque(c for c in self.roster for _ in range(*self.rows["clinics"][c]))
 
     def table(self, name: str) -> list[tuple]:
         return [(key, *row) for key, row in self.rows[name].items()]
 
+    def patient_counts(self) -> list[tuple]:
+        tally = Counter(self.patients)
+        return [(clinic, tally[clinic]) for clinic in self.rows["clinics"]]
+
     def food_kg(self) -> Counter:
         totals = Counter({key: Decimal(0) for key in self.rows["warehouses"]})
         for _, weight, _, warehouse in self.rows["foods"].values():
@@ -128,7 +146,10 @@ class Settlement:
         if old[0] < 15 <= new[0] and key not in self.rows["workers"]:
             self.put("workers", key, (None,))
         if {lower(old[1]), lower(new[1])} == {"healthy", "sick"}:
-            self.patients = max(self.patients + (1 if new[1] == "sick" else -1), 0)
+            if new[1] == "sick" and self.rows["clinics"]:
+                self.patients.append(drawn_clinic(r["seq"], self.roster, self.rows["clinics"]))
+            elif new[1] == "healthy" and self.patients:
+                self.patients.popleft()
         return self.put("residents", key, new)
 
     def _workers(self, r: dict) -> str:
@@ -189,6 +210,7 @@ class Settlement:
         if stocked or self.children["residents"][number]:
             return "RESTRICTED"
         self.numbers.pop(number, None)
+        self.patients = deque(clinic for clinic in self.patients if clinic != key)
         for name in ("facilities", *SUBTYPES):
             self.rows[name].pop(key, None)
         for worker in [w for w, row in self.rows["workers"].items() if row == (key,)]:

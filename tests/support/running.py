@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.catalog import jobs, sql_definitions
-from tests.support.data import assert_same_rows, read_tables, run_sql
+from tests.support.columns import COLUMNS
+from tests.support.data import ARROW_TYPES, assert_same_rows, read_tables, run_sql
 from tests.support.expected import MODELS
 
 JOBS, DEFINITIONS = jobs(), sql_definitions()
@@ -54,4 +55,7 @@ def check_exact(name: str, folder: str, actual: pa.Table) -> None:
         assert actual.schema.types == expected.schema.types
     else:
         expected = MODELS[name](_tables_in(folder))
+        declared = [column.split() for column in COLUMNS[name].split(", ")]
+        assert actual.schema.names == [column for column, _ in declared]
+        assert actual.schema.types == [ARROW_TYPES[kind] for _, kind in declared]
     assert_same_rows(actual, expected)

@@ -81,11 +81,13 @@ _CELLS = {
 }
 
 
-def typed(row: dict) -> dict | None:
+def typed(row: dict, only_stated: bool = False) -> dict | None:
     """The row's own cells after defaults and typing, or None if it is not well-formed."""
     values = {}
     try:
         for name, (convert, required, default) in _CELLS[row["target"]].items():
+            if only_stated and row[name] is None:
+                continue
             cell = default if row[name] is None else row[name]
             values[name] = None if cell in (None, "NULL") else convert(cell)
             _require(values[name] is not None or not required)
@@ -101,12 +103,14 @@ def _written_key(row: dict) -> int | None:
 
 
 class Load:
-    """The outcome of a load: `verdicts`, and `tables` from key to the row's typed cells."""
+    """The outcome of a load: `verdicts`, and `tables` from key to each new row's typed cells."""
 
-    def __init__(self, script: list[dict]) -> None:
+    def __init__(self, script: list[dict], stored: dict | None = None) -> None:
+        stored = defaultdict(list, stored or {})
+        self.stored = {name: {next(iter(r.values())) for r in stored[name]} for name in _CELLS}
         self.tables: dict[str, dict] = defaultdict(dict)
-        self.capacity: dict[int, int | None] = {}
-        self.occupancy: Counter = Counter()
+        self.capacity = {house["house_no"]: house["capacity"] for house in stored["houses"]}
+        self.occupancy = Counter(resident["house_no"] for resident in stored["residents"])
         self.verdicts = [
             (row["seq"], row["target"], None, "UNKNOWN_TARGET")
             for row in script
@@ -115,7 +119,8 @@ class Load:
         numbered = []
         for target in _CELLS:
             rows = sorted((r for r in script if r["target"] == target), key=lambda r: r["seq"])
-            highest, seen = max([0, *(_written_key(r) or 0 for r in rows)]), set()
+            seen = set(self.stored[target])
+            highest = max([0, *seen, *(_written_key(r) or 0 for r in rows)])
             for row in rows:
                 key, values = _written_key(row), typed(row)
                 reason = self._judge(target, key, values, seen)
@@ -136,7 +141,7 @@ class Load:
         seen.add(key)
         parent = "facilities" if target in (*SUBTYPES, "workers") else STORES.get(target)
         link = values.get("facility_id")
-        if link is not None and link not in self.tables[parent]:
+        if link is not None and link not in self.tables[parent] and link not in self.stored[parent]:
             return "NO_PARENT"
         number = values.get("house_no")
         if target == "houses":
@@ -151,6 +156,7 @@ class Load:
             if self.occupancy[number] >= self.capacity[number]:
                 return "HOUSE_FULL"
             self.occupancy[number] += 1
-        if target == "workers" and self.tables["residents"].get(key, {"age": 0})["age"] < 15:
-            return "NOT_A_WORKER"
+        if target == "workers" and key not in self.stored["workers"]:
+            if self.tables["residents"].get(key, {"age": 0})["age"] < 15:
+                return "NOT_A_WORKER"
         return "OK"

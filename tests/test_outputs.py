@@ -1,20 +1,20 @@
 """What the jobs write: tables, totals and quarantines, committed together or not at all."""
 
-from collections import Counter
+from collections import ChainMap, Counter
 from pathlib import Path
 
 import pytest
 
 from holdfast.functions.verdicts import refused
 from holdfast.operators.constraints import audit
-from holdfast.operators.totals import with_total
 from holdfast.plans.publishing import RowRefused
-from holdfast.schema import SUPPLIES, TABLES, TOTALS
+from holdfast.schema import SUPPLIES, TABLES, table_named
 from holdfast.sources import versions
 from holdfast.sources.tables import TableFolder, read_table
 from holdfast.sources.versions import committed_versions
+from tests.support.books import TOTALS, assert_books, assert_total
 from tests.support.data import assert_same_rows, read_tables, run_sql, tuples, write_tables
-from tests.support.feed_model import Settlement, lower, requests_in
+from tests.support.feed_model import Settlement, drawn_clinic, requests_in
 from tests.support.running import DEFINITIONS, JOBS, run_selected
 from tests.support.script_model import Load
 
@@ -43,6 +43,23 @@ WRITES = {
     "update_by_key": "workers farms clinics quarantine",
     "delete_rows": SUPPLY_TABLES,
     "purge_expired_supplies": "foods medicines warehouses clinics",
+    "extend_database": f"{ALL_TABLES} verdicts quarantine",
+    "repair_references": f"{ALL_TABLES} quarantine",
+    "merge_facility_details": "facilities farms warehouses quarantine",
+}
+# The child tables whose totals a job writes, where these are not simply the tables that it writes.
+RECOUNTED = {
+    "refresh_totals": ALL_TABLES,
+    "apply_house_changes": "residents",
+    "register_arrivals": "residents",
+    "decommission_facilities": "",
+}
+# The jobs that apply the feed one request at a time, and the target that they apply, if only one.
+APPLIED = {
+    "replay_all_changes": None,
+    "apply_resident_changes": "residents",
+    "apply_food_changes": "foods",
+    "apply_worker_changes": "workers",
 }
 
 
@@ -62,27 +79,112 @@ def test_tables_are_written_with_totals_that_match_a_recount(spark, written, cro
     _, output = written[name].result()
     tables = sorted(path.stem for path in Path(output.folder).glob("*/*.parquet"))
     assert tables == sorted(WRITES[name].split())
-    for total in (total for total in TOTALS if total.parent in tables):
-        parents = output[total.parent]
-        if total.name in parents.columns:
-            source = output if total.child in tables else TableFolder(spark, crowded)
-            recounted = with_total(parents, source[total.child], total)
-            assert_same_rows(parents, recounted.select(*parents.columns))
+    books = ChainMap({table: output[table] for table in tables}, TableFolder(spark, crowded))
+    changed = RECOUNTED.get(name, WRITES[name]).split()
+    for (parent, total), (_, child, _, _) in TOTALS.items():
+        if parent in tables and child in changed:
+            assert_total(books, parent, total)
+
+
+@pytest.mark.parametrize("name", APPLIED)
+def test_the_quarantine_holds_the_refused_requests_as_they_were_sent(written, crowded, name):
+    tables, quarantine = read_tables(crowded), written[name].result()[1]["quarantine"]
+    model, target = Settlement(tables), APPLIED[name]
+    cells = {field.name: field.cell for field in table_named(target).fields} if target else {}
+    judged = [{**r, "reason": model.apply(r)} for r in requests_in(tables, target and [target])]
+    columns = [cells.get(column, column) for column in quarantine.columns]
+    assert {"seq", "op", "reason", *cells.values()} <= set(columns)
+    assert_same_rows(quarantine, [map(r.get, columns) for r in judged if r["reason"] != "OK"])
+
+
+@pytest.mark.parametrize(
+    "name", ["register_arrivals", "insert_rows", "decommission_facilities", "extend_database"]
+)
+def test_the_quarantine_matches_the_verdicts(written, name):
+    verdicts, output = written[name].result()
+    refusals = tuples(refused(verdicts).select("seq", "reason"))
+    assert refusals
+    assert_same_rows(output["quarantine"].select("seq", "reason"), refusals)
+
+
+@pytest.mark.parametrize("name", ["load_facilities", "load_residents", "load_supplies"])
+def test_a_partial_load_quarantines_the_refused_rows_of_its_tables(written, crowded, name):
+    verdicts = Load(read_tables(crowded)["intake_rows"]).verdicts
+    own = WRITES[name].split()
+    quarantine = tuples(written[name].result()[1]["quarantine"].select("seq", "target", "reason"))
+    assert_same_rows(
+        [row for row in quarantine if row[1] in own],
+        [(seq, target, why) for seq, target, _, why in verdicts if target in own and why != "OK"],
+    )
 
 
 @pytest.mark.parametrize("name", ["replay_all_changes"])
 def test_the_replay_writes_the_tables_that_one_request_at_a_time_gives(written, crowded, name):
-    tables, (verdicts, output) = read_tables(crowded), written[name].result()
+    tables = read_tables(crowded)
     model = Settlement(tables).run(requests_in(tables))
+    assert len(model.rows["clinics"]) < len(model.roster)
+    assert_books(written[name].result()[1], model)
+
+
+@pytest.mark.parametrize("name", ["apply_resident_changes"])
+def test_resident_changes_write_each_clinics_patients(written, crowded, name):
+    tables, clinics = read_tables(crowded), written[name].result()[1]["clinics"]
+    model = Settlement(tables).run(requests_in(tables, ["residents"]))
+    assert model.patient_counts() != Settlement(tables).patient_counts()
+    assert_same_rows(clinics.select("facility_id", "patient_count"), model.patient_counts())
+
+
+@pytest.mark.parametrize("name", ["register_arrivals"])
+def test_sick_arrivals_are_added_to_the_written_patients(written, crowded, name):
+    model, (verdicts, output) = Settlement(read_tables(crowded)), written[name].result()
+    sick = [row.seq for row in verdicts.collect() if row.is_patient]
+    assert sick
+    model.patients.extend(drawn_clinic(seq, model.roster, model.roster) for seq in sick)
+    clinics = output["clinics"].select("facility_id", "patient_count")
+    assert_same_rows(clinics, model.patient_counts())
+
+
+@pytest.mark.parametrize("name", ["extend_database"])
+def test_an_extension_keeps_every_stored_row_and_adds_the_loaded_ones(written, crowded, name):
+    tables, output = read_tables(crowded), written[name].result()[1]
+    load, model = Load(tables["intake_rows"], tables), Settlement(tables)
+    for key, resident in load.tables["residents"].items():
+        if resident["age"] >= 15:
+            model.rows["workers"].setdefault(key, (None,))
+    for table in TABLES:
+        for key, cells in load.tables[table.name].items():
+            model.rows[table.name][key] = tuple(cells.get(f.cell, 0) for f in table.fields[1:])
+    clinics = model.rows["clinics"]
+    for seq, target, key, reason in load.verdicts:
+        if (target, reason) == ("residents", "OK") and load.tables[target][key]["health"] == "sick":
+            clinic = drawn_clinic(seq, sorted(clinics), clinics)
+            clinics[clinic] = (clinics[clinic][0] + 1,)
     for table in TABLES:
-        fields = [field for field in table.fields if field.name != "patient_count"]
-        expected = [
-            [lower(value) if field.labels else value for field, value in zip(fields, row)]
-            for row in model.table(table.name)
-        ]
-        assert_same_rows(output[table.name].select(*(field.name for field in fields)), expected)
-    assert output["clinics"].where("patient_count < 0").isEmpty()
-    assert_same_rows(output["quarantine"].select(*verdicts.columns), refused(verdicts))
+        assert_same_rows(output[table.name].select(*table.columns), model.table(table.name))
+
+
+@pytest.mark.parametrize("name", ["merge_facility_details"])
+def test_every_detail_row_is_merged_or_quarantined(written, crowded, name):
+    (result, output), script = written[name].result(), read_tables(crowded)["intake_rows"]
+    for table in map(table_named, ("facilities", "farms", "warehouses")):
+        rows = result.where(result.table_name == table.name)
+        assert_same_rows(output[table.name], rows.select(*table.columns))
+        merged = sum(row.is_new + row.update_count for row in rows.collect())
+        set_aside = output["quarantine"].where(f"target = '{table.name}'").count()
+        assert merged + set_aside == sum(row["target"] == table.name for row in script)
+
+
+@pytest.mark.parametrize("name", ["repair_references"])
+def test_repaired_tables_need_no_repair_and_lose_no_row_unseen(spark, written, crowded, name):
+    tables, (repairs, output) = read_tables(crowded), written[name].result()
+    assert JOBS[name](spark, output.folder).collect() == []
+    unassigned = {row.row_id for row in repairs.collect() if row.action == "UNASSIGNED"}
+    for worker in (w for w in tables["workers"] if w["resident_id"] in unassigned):
+        worker["workplace_id"] = None
+    for table in TABLES[1:]:
+        removed = output["quarantine"].where(f"table_name = '{table.name}'")
+        parts = (tuples(rows.select(*table.columns)) for rows in (output[table.name], removed))
+        assert_same_rows(sum(parts, []), tables[table.name])
 
 
 @pytest.mark.parametrize("name", ["rebuild_and_report"])

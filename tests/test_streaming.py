@@ -3,12 +3,15 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from holdfast.sources import versions
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version, committed_versions
-from holdfast.streaming import landing, people
+from holdfast.streaming import database, landing, people
 from holdfast.streaming.runner import StreamJob, StreamState, run_stream
+from tests.support.books import assert_books
 from tests.support.data import (
     assert_same_rows,
     log,
@@ -71,16 +74,62 @@ def restarted(request, spark, crowded, tmp_path_factory):
     return run_selected(request, run)
 
 
+@pytest.fixture(scope="module")
+def shuffled(request, spark, crowded, tmp_path_factory):
+    """Each stream over the feed in no order, cut into three files that are taken one at a time."""
+    tables, root = read_tables(crowded), tmp_path_factory.mktemp("shuffled")
+    folder = open_feed(root / "data", **tables)
+    for batch in in_three_batches(tables, ordered=False):
+        deliver(folder, batch)
+
+    def run(name):
+        return JOBS[name](spark, folder, str(root / name), files_per_batch=1), str(root / name)
+
+    return run_selected(request, run)
+
+
+@pytest.mark.parametrize("name", ["stream_all_changes", "stream_patient_ledger", *ORDERED])
+def test_the_order_of_delivery_changes_nothing(spark, shuffled, crowded, name):
+    (result, state_dir), tables = shuffled[name].result(), read_tables(crowded)
+    if name == "stream_all_changes":
+        check_exact("replay_all_changes", crowded, result.toArrow())
+        assert_books(TableFolder(spark, state_dir), Settlement(tables).run(requests_in(tables)))
+    elif name == "stream_patient_ledger":
+        check_ledger(tables, health_events(tables, arrivals=True), result.collect())
+    else:
+        check_exact(name, crowded, result.toArrow())
+
+
+def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    stored = {
+        "facilities": [(n, "hut") for n in range(1, 9)],
+        "houses": [(1, 1, 5), (2, 2, 5)],
+        "clinics": [(3, 5), (4, 3), (5, 1)],
+        "residents": [(n, 30, "sick", 1) for n in range(4)],
+        "workers": [(0, 3), (1, 4)],
+    }
+    folder, state_dir = open_feed(tmp_path / "data", **stored), f"{tmp_path}/state"
+    database.stream_all_changes(spark, folder, state_dir)
+    closing = request("facilities", "delete", facility_id=3)
+    recovery = request("residents", "set_health", resident_id=2, health="healthy")
+    deliver(folder, log(closing, recovery))
+    database.stream_all_changes(spark, folder, state_dir)
+    paths = tmp_path.glob("state/*/*_changes.parquet")
+    written = {path.stem: pq.read_table(path).num_rows for path in paths}
+    assert len(written) == 10
+    changed = {name.removesuffix("_changes"): rows for name, rows in written.items() if rows}
+    assert changed == {"facilities": 1, "clinics": 2, "residents": 1, "workers": 1}
+    clinics = TableFolder(spark, state_dir)["clinics"].select("facility_id", "patient_count")
+    assert_same_rows(clinics, [(4, 2), (5, 1)])
+
+
 @pytest.mark.parametrize("name", ["stream_all_changes"])
 def test_streaming_the_whole_feed_equals_replaying_it(restarted, crowded, name):
     verdicts, db, state_dir = restarted[name].result()
     check_exact("replay_all_changes", crowded, verdicts.toArrow())
-    state, tables = TableFolder(db.spark, state_dir), read_tables(crowded)
+    tables = read_tables(crowded)
     model = Settlement(tables).run(requests_in(tables))
-    for table in ("facilities", "foods", "medicines", "workers"):
-        assert_same_rows(state[table], model.table(table))
-    weights = [(key, model.food_kg()[key]) for key in model.rows["warehouses"]]
-    assert_same_rows(state["warehouses"].select("facility_id", "food_kg"), weights)
+    assert_books(TableFolder(db.spark, state_dir), model)
     heads = [(number, model.children["residents"][number]) for number in model.numbers]
     assert_same_rows(JOBS["residents_per_house"](db.spark, state_dir), heads)
 
@@ -114,7 +163,8 @@ def test_the_resident_stream_keeps_its_tables_and_totals_current(restarted, crow
         assert house.resident_count == model.children["residents"][house.house_no]
     for place in state["farms"].collect() + state["clinics"].collect():
         assert place.worker_count == model.children["workers"][place.facility_id]
-    assert sum(c.patient_count for c in state["clinics"].collect()) == model.patients
+    clinics = state["clinics"].select("facility_id", "patient_count")
+    assert_same_rows(clinics, model.patient_counts())
 
 
 @pytest.mark.parametrize("name", ["stream_land_requests"])
@@ -168,12 +218,33 @@ class TestOneHouse:
             run()
         assert run() == (1, 3, 1, 0, 3)
 
-    def test_a_request_that_comes_after_its_turn_is_set_aside(self, folder, run, state):
-        deliver(folder, self.ARRIVALS[1:3])
-        run()
-        deliver(folder, self.ARRIVALS[:2])
-        assert run() == (1, 2, 0, 0, 2)
-        assert [row.seq for row in state().log("late_requests").collect()] == [1]
+    def test_a_request_that_comes_after_its_turn_takes_its_place(self, spark, tmp_path):
+        stored = {"houses": [(1, 1, 2)], "residents": [(7, 30, "sick", 1)]}
+        folder, state_dir = open_feed(tmp_path / "full", **stored), f"{tmp_path}/state"
+        departure = {**self.ARRIVALS[1], "op": "delete", "resident_id": 7}
+        first, _, third, fourth = self.ARRIVALS
+        for batch, totals in [
+            ([first], (1, 0, 0, 2)),
+            ([third], (1, 1, 0, 2)),
+            ([departure, first], (2, 0, 1, 2)),
+            ([departure, fourth], (2, 1, 1, 2)),
+        ]:
+            deliver(folder, batch)
+            assert people.stream_admissions(spark, folder, state_dir).first() == (1, *totals)
+            assert TableFolder(spark, state_dir)["house_totals"].first().refused == totals[1]
+
+    def test_an_old_redelivery_consults_its_own_batch_alone(self, spark, folder, monkeypatch):
+        deliver(folder, log(*[request("foods", "delete")] * 12))
+        db = TableFolder(spark, folder)
+        feed, state = db["change_requests"], StreamState(landing.LANDING, db)
+        monkeypatch.setattr(versions, "subfolders_holding", pytest.fail)
+        for seqs in ["1", "2", "4", "5", "6", "7", "3, 8", "9", "10"]:
+            state.apply_batch(feed.where(f"seq IN ({seqs})"))
+        for seqs, batches in [("11", 0), ("2, 11", 1), ("1, 10", 2), ("3", 2)]:
+            restarted = StreamState(landing.LANDING, db, state.folder)
+            fresh, _ = restarted._unseen(feed.where(f"seq IN ({seqs})"))
+            assert [row.seq for row in fresh.collect()] == [11] * ("11" in seqs)
+            assert sum("/requests.parquet/" in file for file in fresh.inputFiles()) == batches
 
     def test_full_copies_and_changed_rows_alternate(self, spark, folder, state):
         deliver(folder, self.ARRIVALS)
