@@ -28,6 +28,7 @@ _BITS = (np.arange(ROW_CELLS)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.fl
 _UNITS_PER_LOGIT = 12
 _PRIOR_COUNT = 0.4
 _FAMILIAR_COUNT = 16
+_COUNTED_AT_ONCE = 2 << 20
 _LANES = 32
 _WEIGHT_STEP = 0.05
 _LOGIT_LIMIT = 12
@@ -55,12 +56,13 @@ def count_contexts(texts: pa.Array, counts: np.ndarray, settings: MixerSettings)
     """Add what follows each context in `texts` to `counts`, which has one entry per table cell."""
     windows, _, _ = _windows(texts)
     unused = np.uint64(8 * (7 - settings.orders[-1]))
-    events = np.sort(windows >> unused)
-    starts, repeats = runs(events)
-    events = events[starts] << unused
-    repeats[events >> np.uint64(56) == _LEAD_IN[0]] = 0
-    for cells in _cells(events, settings):
-        np.add.at(counts, cells, np.repeat(repeats, 2))
+    for first in range(0, len(windows), _COUNTED_AT_ONCE):
+        events = np.sort(windows[first : first + _COUNTED_AT_ONCE] >> unused)
+        starts, repeats = runs(events)
+        events = events[starts] << unused
+        repeats[events >> np.uint64(56) == _LEAD_IN[0]] = 0
+        for cells in _cells(events, settings):
+            np.add.at(counts, cells, np.repeat(repeats, 2))
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:

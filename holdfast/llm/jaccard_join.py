@@ -9,6 +9,10 @@
 4. A task stores one tile in a trie and walks it with another (`set_trie`). A pair counts only in
    the block of its first common token. Tasks return link counts and a forest, never the pairs.
 
+Counting the links within a family of different near copies takes every pair of its tiles. Where
+only components are wanted, a large block first meets one of its tiles, and after that only the
+profiles outside its largest component are joined with the rest.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.frames import broadcast_if_few, packed, record_key, unpacked, whole_text
 from holdfast.llm.set_trie import SetTrie
 from holdfast.llm.shingles import screen, shingles_of, sketch_of
-from holdfast.operators.components import connected_components
+from holdfast.operators.components import connected_components, relabel
 from holdfast.operators.joins import lookup
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import WorkingTable, materialize, scratch_scope
@@ -33,21 +37,27 @@ _TOKENS_PER_TILE_SET = 256
 
 
 def similar_documents(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_sets: int = 512
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    tile_sets: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     Words are runs of characters between ASCII white space, with A to Z lower-cased. Two documents
     link if the Jaccard similarity of their shingle sets is `threshold` or more. `component_id` is
-    the smallest id that links lead to, and `n_links` counts the rows linked with this one.
+    the smallest id that links lead to, and `n_links` counts the rows linked with this one. Leave
+    that out with `count_links` if one family of near copies makes up much of the corpus.
 
     A text shorter than a shingle is one shingle. A null or empty text has none and links with
     nothing. Repeated rows link with each other. Null ids never name a component, unless it has no
     others. No documents give no rows, and other columns are ignored. `tile_sets` bounds the work
     of one task and never changes the result.
     """
-    linked = _linked(docs, threshold, shingle_words, tile_sets)
-    return linked.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
+    linked = _linked(docs, threshold, shingle_words, tile_sets, count_links)
+    counted = ["n_links"] if count_links else []
+    return linked.select("doc_id", F.col("size").alias("n_shingles"), "component_id", *counted)
 
 
 def drop_near_copies(
@@ -57,8 +67,8 @@ def drop_near_copies(
 
     Of rows that repeat an id and a text, any one stays. Documents without words all stay.
     """
-    grouped = _linked(docs, threshold, shingle_words, tile_sets).where("n_links > 0")
-    fates = grouped.groupBy("key", (F.col("key") == F.col("first_key")).alias("stays")).count()
+    linked = _linked(docs, threshold, shingle_words, tile_sets, count_links=False)
+    fates = linked.where("size > 0").groupBy("key", F.expr("key = first_key AS stays")).count()
     exceptions = materialize(fates.where("NOT stays OR count > 1").drop("count"))
     keyed = packed(docs, key=record_key())
     untouched = keyed.join(broadcast_if_few(exceptions), "key", "left_anti")
@@ -66,8 +76,10 @@ def drop_near_copies(
     return unpacked(untouched.unionByName(repeated.dropDuplicates(["key"])))
 
 
-def _linked(docs: DataFrame, threshold: float, width: int, tile_sets: int) -> DataFrame:
-    """Every row's key, id, set size, links, and its component's smallest id and first key."""
+def _linked(
+    docs: DataFrame, threshold: float, width: int, tile_sets: int, count_links: bool
+) -> DataFrame:
+    """Every row's key, id, set size, links met, and its component's smallest id and first key."""
     least = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < least <= 1 or min(width, tile_sets) < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and sizes at least 1.")
@@ -83,7 +95,11 @@ def _linked(docs: DataFrame, threshold: float, width: int, tile_sets: int) -> Da
                 F.first("tokens").alias("tokens"),
             )
         )
-        met = materialize(_join_blocks(profiles, _seats(profiles, least), least, tile_sets))
+        seats = _seats(profiles, least)
+        if count_links:
+            met = _join_blocks(profiles, seats, F.lit(True), least, tile_sets)
+        else:
+            met = _connect_blocks(profiles, seats, least, tile_sets)
         rooted = materialize(_rooted(nodes, profiled, profiles, met, least))
         return result.save(_per_document(members, rooted))
 
@@ -149,24 +165,54 @@ def _seats(profiles: DataFrame, least: Fraction) -> DataFrame:
     return materialize(seats.agg(F.flatten(F.collect_list("firsts")).alias("firsts")))
 
 
-def _join_blocks(
+def _tiles(among: Column, tile_sets: int) -> Column:
+    """How many tiles the seats of a block that meet `among` fill, by number or by length."""
+    tokens = F.sum(F.when(among, F.col("length")))
+    return F.ceil(F.greatest(F.count_if(among), tokens / _TOKENS_PER_TILE_SET) / tile_sets)
+
+
+def _connect_blocks(
     profiles: DataFrame, seats: DataFrame, least: Fraction, tile_sets: int
 ) -> DataFrame:
-    """Join every tile with itself and with each other tile of its block."""
+    """Enough links for exact components: no pair is skipped unless it is already connected."""
+    sizes = seats.groupBy("block").agg(_tiles(F.lit(True), tile_sets).alias("tiles"))
+    sized = lookup(seats, sizes, "block")
+    met = _join_blocks(profiles, sized, F.expr("pmod(hash(node), tiles) = 0"), least, tile_sets)
+    large = sized.where("tiles > 1")
+    if large.isEmpty():
+        return met
+    roots = connected_components(met.selectExpr("node AS a", "root AS b"))
+    rooted = materialize(relabel(large.withColumn("root", F.col("node")), "root", roots))
+    members = rooted.groupBy("block", "root").count()
+    largest = members.groupBy("block").agg(F.max(F.struct("count", "root")).alias("largest"))
+    is_outside = F.col("root") != F.col("largest.root")
+    rest = _join_blocks(profiles, lookup(rooted, largest, "block"), is_outside, least, tile_sets)
+    return met.unionByName(rest)
+
+
+def _join_blocks(
+    profiles: DataFrame, seats: DataFrame, seeking: Column, least: Fraction, tile_sets: int
+) -> DataFrame:
+    """Join the `seeking` profiles with all of their block, one pair of tiles at a time.
+
+    They fill a block's first tiles, and the other profiles the rest.
+    """
 
     def join_tiles(members: pa.Table) -> pa.Table:
         return _join_tiles(members, least)
 
-    load = F.greatest(F.count("*"), F.sum("length") / _TOKENS_PER_TILE_SET)
-    tiles = seats.groupBy("block").agg(F.ceil(load / tile_sets).alias("tiles"))
-    seated = lookup(lookup(seats, tiles, "block"), profiles.drop("profile"), "node")
-    copied = seated.select(
+    seats, seeks = seats.withColumn("seeks", seeking), F.col("seeks")
+    counts = seats.groupBy("block").agg(
+        _tiles(seeks, tile_sets).alias("front"), _tiles(~seeks, tile_sets).alias("back")
+    )
+    needed = lookup(seats, counts.where("front > 0"), "block", "inner")
+    copied = lookup(needed, profiles.drop("profile"), "node").selectExpr(
         "*",
-        F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
+        "IF(seeks, pmod(xxhash64(node), front), front + pmod(xxhash64(node), back)) AS tile",
+        "explode(sequence(0, IF(seeks, front + back, front) - 1)) AS other",
     )
     meeting = ["block", "low", "high"]
-    return (
+    return materialize(
         copied.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .select(*meeting, "tile", "node", "size", "weight", "tokens", "firsts")
         .repartition(shuffle_partitions(seats.sparkSession), *meeting)

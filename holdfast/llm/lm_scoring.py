@@ -30,7 +30,6 @@ from holdfast.llm.vocabulary import common_words, word_counts
 from holdfast.sources.scratch import materialize
 
 _TABLE_SLICES = 256
-_COUNTED_AT_ONCE = 2 << 20
 _LOG_UNITS = float(1 << 32)
 
 
@@ -102,7 +101,7 @@ def _context_table(texts: DataFrame, settings: MixerSettings) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
-        for portion in arrays.portions((batch["text"] for batch in batches), _COUNTED_AT_ONCE):
+        for portion in arrays.portions(batch["text"] for batch in batches):
             count_contexts(pc.ascii_lower(portion), counts, settings)
         seen = np.flatnonzero(counts)
         starts, lengths = arrays.runs(seen // slice_cells)

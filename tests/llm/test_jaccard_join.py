@@ -22,7 +22,8 @@ TEXTS = [
     *(f"{prose(20, 'spokes')} own{n} words{n} here{n}" for n in range(5)),
     prose(20, "spokes"),
     *(f"{prose(30, 'footer')} {prose(25, -n)}" for n in range(1, 30)),
-    *[prose(8, "just enough"), prose(9, "just enough"), prose(7, "not quite"), prose(8, "not quite")],
+    *[prose(8, "just enough"), prose(9, "just enough")],
+    *[prose(7, "not quite"), prose(8, "not quite")],
     *["a b c", "A  b\nc", "a b c d", "a " * 5, "a " * 50, "a"],
     *[prose(50, "common")] * 100,
 ]
@@ -59,7 +60,7 @@ def joined(spark, spark_at_scale):
         spark,
         usual=lambda: similar_documents(docs),
         tiled=lambda: similar_documents(documents(spark_at_scale, ROWS), 0.5, 3, tile_sets=4),
-        kept=lambda: drop_near_copies(docs),
+        kept=lambda: drop_near_copies(docs, tile_sets=2),
         empty=lambda: drop_near_copies(documents(spark, [])),
     )
 
@@ -93,7 +94,7 @@ FAMILY = st.lists(
 
 
 @settings(deadline=None, max_examples=150, derandomize=True)
-@given(FAMILY, FAMILY, st.sets(st.integers(0, 9)), st.fractions(Fraction(1, 2), 1, max_denominator=9))
+@given(FAMILY, FAMILY, st.sets(st.integers(0, 9)), st.fractions("1/2", 1, max_denominator=9))
 def test_pruning_the_trie_loses_no_pair(stored, probing, barred, least):
     def build(family):
         sets = [np.array(sorted(set(range(length)) - gaps)) for gaps, length, _ in family]

@@ -60,7 +60,8 @@ def test_scores_equal_those_of_each_text_on_its_own(scores, model, table):
         assert row[:3] == (doc_id, len(seen), sum(map(bool, seen)))
         assert row.base_score == pytest.approx(base, rel=1e-9)
         assert row.score == pytest.approx(-bits * math.log10(2), rel=1e-5)
-        assert row.bits_per_byte == pytest.approx(bits / (len(lowered(text).encode()) + 1), rel=1e-5)
+        size = len(lowered(text).encode()) + 1
+        assert row.bits_per_byte == pytest.approx(bits / size, rel=1e-5)
 
 
 def test_unseen_prose_is_far_cheaper_than_its_own_letters_jumbled(scores):

@@ -44,7 +44,7 @@ def test_a_value_is_explained_by_its_patterns(value, patterns):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from(["pass", "word", "1999", "12", "asd", "aa", "Z", "#", "İ"]), max_size=7))
+@given(st.lists(st.sampled_from("pass word 1999 12 asd aa Z # İ".split()), max_size=7))
 def test_no_segmentation_is_cheaper_than_the_chosen_one(parts):
     model, value = GuessModel(), "".join(parts)
     proposals = list(model.proposals(value))

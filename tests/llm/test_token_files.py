@@ -20,7 +20,8 @@ from tests.support.data import assert_same_rows
 from tests.support.running import session_with
 
 BITS = [
-    *["a", "Zq", "7", "é", "ß", "中", "٣", "\N{EAR OF MAIZE}", "\u0301", "\x00", "_", ".", "!?", "×"],
+    *["a", "Zq", "7", "é", "ß", "中", "٣", "\N{EAR OF MAIZE}"],
+    *["\u0301", "\x00", "_", ".", "!?", "×"],
     *[" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680"],
     *["'", "'s", "'re", "'ll", "t", "<|", "endoftext", "|>", "<|endoftext|>"],
 ]
@@ -57,7 +58,8 @@ def test_code_lengths_are_the_cheapest_within_the_limit(counts, limit):
 
     lengths = code_lengths(np.array([0, *counts]), limit)
     others = filter(is_code, product(range(1, limit + 1), repeat=len(counts)))
-    assert lengths[0] == 0 and is_code(lengths[1:]) and 1 <= lengths[1:].min() <= max(lengths) <= limit
+    assert lengths[0] == 0 and is_code(lengths[1:])
+    assert 1 <= min(lengths[1:]) <= max(lengths) <= limit
     assert np.dot(lengths[1:], counts) == min(np.dot(other, counts) for other in others)
 
 

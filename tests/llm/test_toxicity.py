@@ -38,7 +38,8 @@ def distance(a, b):
     for i in range(1, len(a) + 1):
         rows.append([i])
         for j in range(1, len(b) + 1):
-            costs = [rows[i - 1][j] + 1, rows[i][-1] + 1, rows[i - 1][j - 1] + (a[i - 1] != b[j - 1])]
+            differs = a[i - 1] != b[j - 1]
+            costs = [rows[i - 1][j] + 1, rows[i][-1] + 1, rows[i - 1][j - 1] + differs]
             if min(i, j) > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
                 costs.append(rows[i - 2][j - 2] + 1)
             rows[i].append(min(costs))

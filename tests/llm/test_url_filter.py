@@ -31,8 +31,8 @@ def made_up_urls(count, seed):
     draw = random.Random(seed)
     for _ in range(count):
         blocked, parts = draw.random() < 0.4, ["".join(draw.choices("bdfgklmnpr", k=6))] * 2
-        topic = draw.choice(["casino", "pills", "betting"] if blocked else ["news", "garden", "wiki"])
-        parts[draw.randrange(2)] += topic
+        topics = ["casino", "pills", "betting"] if blocked else ["news", "garden", "wiki"]
+        parts[draw.randrange(2)] += draw.choice(topics)
         yield f"https://{parts[0]}.example.org/{parts[1]}/{draw.randrange(999)}", blocked
 
 
