@@ -141,7 +141,7 @@ def queue_through_closings(
     }
     timed = materialize(scan(stack([events.select("seq", "cause"), closing]), [], counts))
     (tail,) = queue.selectExpr("coalesce(max(position + patients), 0)").first()
-    arrivals = timed.where(F.col("cause") != RECOVERED).drop("clinic_id")
+    arrivals = admissions(timed, clinics).drop("clinic_id")
     admitted = _draw_open_clinics(arrivals, clinics, roster).selectExpr(
         "clinic_id", f"{tail} + admissions AS position", "1L AS patients", "recoveries AS opens"
     )
@@ -153,11 +153,16 @@ def queue_through_closings(
     return remaining.selectExpr("clinic_id", "position", "patients - discharged AS patients")
 
 
+def admissions(events: DataFrame, clinics: DataFrame) -> DataFrame:
+    """The events that add a patient, because not all `clinics` are past their `closed_at` yet."""
+    last_closing = clinics.agg(F.max(F.coalesce("closed_at", F.lit(2**63 - 1)))).scalar()
+    return events.where((F.col("cause") != RECOVERED) & (F.col("seq") <= last_closing))
+
+
 def _draw_open_clinics(events: DataFrame, clinics: DataFrame, roster: DataFrame) -> DataFrame:
     """Give each event a clinic that is open at its seq, by drawing from the roster until one is."""
     slots, offered = roster.count(), roster.select("slot", "clinic_id").join(clinics, "clinic_id")
-    (last_closing,) = clinics.agg(F.max(F.coalesce("closed_at", F.lit(2**63 - 1)))).first()
-    pending, placed, done = events.where(F.col("seq") <= F.lit(last_closing)), [], 0
+    pending, placed, done = events, [], 0
     while not placed or not pending.isEmpty():
         tries = min(2 + 3 * done, _MOST_DRAWS_AT_ONCE)
         attempt = F.explode(F.sequence(F.lit(done), F.lit(done + tries - 1))).alias("attempt")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable
+from copy import copy
 from decimal import Decimal
 from itertools import count
 
@@ -59,6 +60,7 @@ class Settlement:
             for name in (*STORES, "residents", "workers")
         }
         self.numbers = {number: key for key, (number, _) in self.rows["houses"].items()}
+        self.effects = Counter()
         self.roster = sorted(self.rows["clinics"])
         self.patients = deque(c for c in self.roster for _ in range(*self.rows["clinics"][c]))
 
@@ -104,6 +106,34 @@ class Settlement:
             self.apply(r)
         return self
 
+    def run_statements(self, requests: Iterable[dict]) -> list[tuple]:
+        """Run statements all or nothing, and report on each.
+
+        The committed rows are numbered anew, and it is by these numbers that clinics are drawn.
+        """
+        statements, report, committed = defaultdict(list), [], 0
+        for r in requests:
+            statements[r["statement_id"]].append(r)
+        for key, rows in statements.items():
+            self.effects = Counter()
+            earlier = self._snapshot() if len(rows) > 1 else {}
+            numbered = enumerate(rows, committed)
+            verdicts = ((self.apply({**r, "seq": number}), r["seq"]) for number, r in numbered)
+            verdict = next((v for v in verdicts if v[0] != "OK"), ("OK", None))
+            if verdict[0] == "OK":
+                committed += len(rows)
+            else:
+                vars(self).update(earlier)
+            effects = self.effects["enrolled"], self.effects["admitted"]
+            report.append((key, len(rows), *verdict, *effects))
+        return report
+
+    def _snapshot(self) -> dict:
+        state = {name: copy(value) for name, value in vars(self).items()}
+        for name in ("rows", "children"):
+            state[name] = {table: copy(value) for table, value in state[name].items()}
+        return state
+
     def _supplies(self, r: dict) -> str:
         name, op, key, store = r["target"], r["op"], r["item_id"], r["facility_id"]
         faults = {
@@ -145,9 +175,11 @@ class Settlement:
             return self.housing(new[2])
         if old[0] < 15 <= new[0] and key not in self.rows["workers"]:
             self.put("workers", key, (None,))
+            self.effects["enrolled"] += 1
         if {lower(old[1]), lower(new[1])} == {"healthy", "sick"}:
             if new[1] == "sick" and self.rows["clinics"]:
                 self.patients.append(drawn_clinic(r["seq"], self.roster, self.rows["clinics"]))
+                self.effects["admitted"] += 1
             elif new[1] == "healthy" and self.patients:
                 self.patients.popleft()
         return self.put("residents", key, new)
