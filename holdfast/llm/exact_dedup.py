@@ -32,7 +32,7 @@ def mark_copies(
     """One row per document: its `carry` columns, `keep_id`, `group_size` and `kept`.
 
     Documents are compared by `text`, an expression that defaults to the column of that name. Null
-    and empty texts form one group; a text of n blocks takes log2(n) rounds. In each group exactly
+    and empty texts form one group; a text of n blocks takes log2(n) levels. In each group exactly
     one row is kept, also among repeated rows: that with the smallest `doc_id`, null ids last. No
     documents give no rows, and a carried column with the name of a result column is replaced.
     """
