@@ -190,7 +190,7 @@ def housed_images(residents: DataFrame, requests: DataFrame, beds: DataFrame) ->
         *RESIDENTS.columns,
         F.when(enters, first_match(*_refusals(F.col("room")))).alias("veto"),
     )
-    return change_images(residents, changes, RESIDENTS, not_found=Reason.RESIDENT_NOT_FOUND)
+    return change_images(residents, changes, RESIDENTS, requests, Reason.RESIDENT_NOT_FOUND)
 
 
 def house_images(houses: DataFrame, residents: DataFrame, requests: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from holdfast.functions.verdicts import Reason, accepted, any_of, verdict
 from holdfast.operators.joins import flag, flag_repeats, ids, stack
 from holdfast.operators.ordered import Step, Timeline, before
 from holdfast.schema import ForeignKey, Table, Tables, keys_from
+from holdfast.sources.feed import requests_to
 from holdfast.sources.scratch import materialize
 
 
@@ -93,7 +94,11 @@ def _image_columns(table: Table) -> tuple[Step, list[str]]:
 
 
 def change_images(
-    stored: DataFrame, changes: DataFrame, table: Table, not_found: str = Reason.NOT_FOUND
+    stored: DataFrame,
+    changes: DataFrame,
+    table: Table,
+    sent: DataFrame | None = None,
+    not_found: str = Reason.NOT_FOUND,
 ) -> DataFrame:
     """Judge distinct `changes` as if applied to `stored` one at a time in seq order.
 
@@ -101,9 +106,13 @@ def change_images(
     refuses the request, or null. Each comes back with its `reason` and, for every column but the
     key, `old_` (the row just before, null if absent) and `new_` (null if deleted or refused).
     Only the stored rows that some request names are sorted, each as an insert before the log.
+
+    `sent` is cheap to read and has the seq and key of every change, perhaps more than once. Skew
+    is measured on it, so that `changes` need not be stored before the scan.
     """
-    changes = materialize(changes)
-    named = stored.join(changes.select(table.key).distinct(), table.key, "left_semi")
+    if sent is None:
+        sent = changes = materialize(changes)
+    named = stored.join(sent.select(table.key).distinct(), table.key, "left_semi")
     rows = stack(
         [
             changes.withColumn("_malformed", is_malformed(table)),
@@ -111,14 +120,20 @@ def change_images(
         ]
     )
     earlier, images = _image_columns(table)
-    judged = Timeline.of(changes, [table.key]).scan(rows, *_verdict_steps(not_found), earlier)
+    judged = Timeline.of(sent, [table.key]).scan(rows, *_verdict_steps(not_found), earlier)
     requested = [column for column in changes.columns if column != "veto"]
     return judged.where("seq IS NOT NULL").selectExpr(*requested, "reason", *images)
 
 
 def judge_changes(db: Tables, table: Table, requests: DataFrame) -> DataFrame:
-    """The `change_images` of distinct `requests` under the table's own rules and foreign keys."""
-    return change_images(db[table.name], veto_orphans(requests, table, db), table)
+    """The `change_images` of stored, distinct `requests` under the table's rules and references."""
+    return change_images(db[table.name], veto_orphans(requests, table, db), table, requests)
+
+
+def judge_feed(db: Tables, table: Table, feed: DataFrame, *ops: str) -> DataFrame:
+    """As `judge_changes`, for the requests to `table` in a feed that may repeat them."""
+    sent = requests_to(feed, table, *ops)
+    return change_images(db[table.name], veto_orphans(sent.distinct(), table, db), table, sent)
 
 
 def screen_inserts(stored: DataFrame, inserts: DataFrame, table: Table) -> DataFrame:

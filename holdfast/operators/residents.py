@@ -42,4 +42,5 @@ def judge_resident_changes(
 ) -> tuple[DataFrame, DataFrame]:
     """The change images of distinct resident `requests`, and of the worker changes they entail."""
     images = materialize(resident_images(db["residents"], with_vacancy(requests, houses)))
-    return images, materialize(change_images(db["workers"], implied_changes(images), WORKERS))
+    implied = implied_changes(images)
+    return images, materialize(change_images(db["workers"], implied, WORKERS, implied))

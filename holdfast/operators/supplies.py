@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.verdicts import Reason, accepted
 from holdfast.operators.joins import ids, lookup, stack
-from holdfast.operators.merge import is_malformed, judge_changes, veto_orphans
+from holdfast.operators.merge import is_malformed, judge_feed, veto_orphans
 from holdfast.operators.totals import running_total, with_total
 from holdfast.schema import (
     FOOD_KG,
@@ -24,7 +24,7 @@ from holdfast.schema import (
     table_named,
 )
 from holdfast.session import side_by_side
-from holdfast.sources.feed import distinct_requests, requests_to
+from holdfast.sources.feed import requests_to
 
 
 def counted_part(total: Total) -> Table:
@@ -63,7 +63,7 @@ def expiry_losses(db: Tables, table: Table, today: date) -> DataFrame:
 def food_ledger(db: Tables, feed: DataFrame) -> DataFrame:
     """Each change to a warehouse's food weight, with the warehouse's total just after it."""
     lots = counted_part(FOOD_KG)
-    images = judge_changes(db, lots, distinct_requests(feed, lots))
+    images = judge_feed(db, lots, feed)
     ledger = running_total(images, with_total(db["warehouses"], db["foods"], FOOD_KG), FOOD_KG)
     return ledger.withColumnsRenamed({"facility_id": "warehouse_id", "delta": "delta_kg"})
 
@@ -105,9 +105,8 @@ def transfer_flows(db: Tables, feed: DataFrame) -> DataFrame:
 
     def transfers(table: Table) -> DataFrame:
         store = store_key(table).column
-        located = table.only(store)
-        requests = distinct_requests(feed, located, "insert", "move", "delete")
-        moved = accepted(judge_changes(db, located, requests)).where(f"old_{store} != new_{store}")
+        images = judge_feed(db, table.only(store), feed, "insert", "move", "delete")
+        moved = accepted(images).where(f"old_{store} != new_{store}")
         return moved.selectExpr(
             f"'{table.name}' AS target",
             f"least(old_{store}, new_{store}) AS low",

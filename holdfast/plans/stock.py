@@ -10,10 +10,9 @@ from holdfast.functions.verdicts import accepted
 from holdfast.operators import analytics, supplies
 from holdfast.operators.forecasts import forecast_deliveries
 from holdfast.operators.joins import stack
-from holdfast.operators.merge import judge_changes
+from holdfast.operators.merge import judge_feed
 from holdfast.plans.publishing import publish
 from holdfast.schema import FOODS, MEDICINES, WEAPONS
-from holdfast.sources.feed import distinct_requests
 from holdfast.sources.tables import TableFolder
 
 # The day on which the stored tables open, and so the default day for judging expiry.
@@ -61,7 +60,7 @@ def weapon_change_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn weapon requests into an audit log of each row before and after, exactly as written."""
     db = TableFolder(spark, data_dir)
     as_written = WEAPONS.unchecked("weapon_type", "ammo", "availability")
-    images = judge_changes(db, as_written, distinct_requests(db["change_requests"], as_written))
+    images = judge_feed(db, as_written, db["change_requests"])
     sides = (f"{side}_{column}" for side in ("old", "new") for column in WEAPONS.columns[1:])
     return accepted(images).select("seq", "op", "weapon_id", *sides)
 
