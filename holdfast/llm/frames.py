@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.session import shuffle_partitions
+
 BROADCAST_ROWS = 500_000
 
 
@@ -69,6 +71,19 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Inner join of `rows` with a `table` that has each `key` once, whatever the key's share.
+
+    A key's rows are dealt over all tasks by their column `spread`, and its row of `table` is copied
+    to just the tasks that got any. Unlike adaptive skew handling, this also holds where the next
+    step groups by the same key. `rows` is read twice, and null keys match nothing.
+    """
+    salt = F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amount: Column, name: str
 ) -> DataFrame:

@@ -25,7 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import broadcast_if_few, packed, record_key, unpacked, whole_text
+from holdfast.llm.frames import (
+    broadcast_if_few,
+    packed,
+    record_key,
+    salted_join,
+    unpacked,
+    whole_text,
+)
 from holdfast.llm.set_trie import SetTrie
 from holdfast.llm.shingles import screen, shingles_of, sketch_of
 from holdfast.operators.components import connected_components, relabel
@@ -176,7 +183,7 @@ def _connect_blocks(
 ) -> DataFrame:
     """Enough links for exact components: no pair is skipped unless it is already connected."""
     sizes = seats.groupBy("block").agg(_tiles(F.lit(True), tile_sets).alias("tiles"))
-    sized = lookup(seats, sizes, "block")
+    sized = materialize(salted_join(seats, sizes, "block", "node"))
     met = _join_blocks(profiles, sized, F.expr("pmod(hash(node), tiles) = 0"), least, tile_sets)
     large = sized.where("tiles > 1")
     if large.isEmpty():
@@ -185,8 +192,8 @@ def _connect_blocks(
     rooted = materialize(relabel(large.withColumn("root", F.col("node")), "root", roots))
     members = rooted.groupBy("block", "root").count()
     largest = members.groupBy("block").agg(F.max(F.struct("count", "root")).alias("largest"))
-    is_outside = F.col("root") != F.col("largest.root")
-    rest = _join_blocks(profiles, lookup(rooted, largest, "block"), is_outside, least, tile_sets)
+    compared = materialize(salted_join(rooted, largest, "block", "node"))
+    rest = _join_blocks(profiles, compared, F.expr("root != largest.root"), least, tile_sets)
     return met.unionByName(rest)
 
 
@@ -205,7 +212,7 @@ def _join_blocks(
     counts = seats.groupBy("block").agg(
         _tiles(seeks, tile_sets).alias("front"), _tiles(~seeks, tile_sets).alias("back")
     )
-    needed = lookup(seats, counts.where("front > 0"), "block", "inner")
+    needed = salted_join(seats, counts.where("front > 0"), "block", "node")
     copied = lookup(needed, profiles.drop("profile"), "node").selectExpr(
         "*",
         "IF(seeks, pmod(xxhash64(node), front), front + pmod(xxhash64(node), back)) AS tile",
