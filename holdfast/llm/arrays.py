@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 PORTION_BYTES = 4 << 20
 
+# Integer keys, and a count for each.
+Tally = tuple[np.ndarray, np.ndarray]
+
 
 class Words(NamedTuple):
     """The words of some texts: the `distinct` ones, `codes` into them, and `counts` per text."""
@@ -82,6 +85,26 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
+def merged_tallies(tallies: Iterable[Tally], limit: int = 3 << 20) -> Iterator[Tally]:
+    """Fewer tallies with the same totals, keys distinct and ascending. About `limit` are held."""
+
+    def merged(parts: list[Tally]) -> Tally:
+        keys, counts = map(np.concatenate, zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        starts, _ = runs(keys[order])
+        return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+    held: list[Tally] = []
+    for tally in tallies:
+        held.append(tally)
+        if sum(len(keys) for keys, _ in held) > limit:
+            held = [merged(held)]
+            if len(held[0][0]) > limit // 2:
+                yield held.pop()
+    if held:
+        yield merged(held)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit numbers one to one, by the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -12,12 +12,13 @@ Every text starts from the same state, so that its cost depends on no other text
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.arrays import as_list, offsets_of, runs
+from holdfast.llm.arrays import Tally, as_list, offsets_of, runs
 
 ROW_CELLS = 16
 
@@ -28,6 +29,7 @@ _BITS = (np.arange(ROW_CELLS)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.fl
 _UNITS_PER_LOGIT = 12
 _PRIOR_COUNT = 0.4
 _FAMILIAR_COUNT = 16
+_FEWEST_TABLE_BITS = 8
 _COUNTED_AT_ONCE = 2 << 20
 _LANES = 32
 _WEIGHT_STEP = 0.05
@@ -40,7 +42,7 @@ class MixerSettings:
     """The context lengths in bytes, the table's 2**table_bits rows, and the pace of learning."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
-    table_bits: int = 19
+    table_bits: int = 20
     step_bytes: int = 256
     mixer_rate: float = 0.002
     refinement_rate: float = 0.02
@@ -48,21 +50,33 @@ class MixerSettings:
     def __post_init__(self) -> None:
         if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(1, 8))):
             raise ValueError("Orders must ascend from 1 to at most 7 bytes.")
-        if not 8 <= self.table_bits <= 24:
-            raise ValueError("table_bits must be from 8 to 24.")
+        if not _FEWEST_TABLE_BITS <= self.table_bits <= 24:
+            raise ValueError(f"table_bits must be from {_FEWEST_TABLE_BITS} to 24.")
 
+    def sized_for(self, grams: int) -> MixerSettings:
+        """These settings, with no larger a table than so many distinct `grams` call for.
 
-def count_contexts(texts: pa.Array, counts: np.ndarray, settings: MixerSettings) -> None:
-    """Add what follows each context in `texts` to `counts`, which has one entry per table cell."""
+        A gram opens at most two rows per predictor, one for each half of its byte.
+        """
+        wanted = max((2 * len(self.orders) * grams).bit_length(), _FEWEST_TABLE_BITS)
+        return replace(self, table_bits=min(wanted, self.table_bits))
+
+
+def gram_tallies(texts: pa.Array, settings: MixerSettings) -> Iterator[Tally]:
+    """Exact counts of the grams of `texts`: each byte with its longest context, as one number."""
     windows, _, _ = _windows(texts)
     unused = np.uint64(8 * (7 - settings.orders[-1]))
     for first in range(0, len(windows), _COUNTED_AT_ONCE):
-        events = np.sort(windows[first : first + _COUNTED_AT_ONCE] >> unused)
-        starts, repeats = runs(events)
-        events = events[starts] << unused
-        repeats[events >> np.uint64(56) == _LEAD_IN[0]] = 0
-        for cells in _cells(events, settings):
-            np.add.at(counts, cells, np.repeat(repeats, 2))
+        grams = windows[first : first + _COUNTED_AT_ONCE] >> unused << unused
+        grams = np.sort(grams[grams >> np.uint64(56) != _LEAD_IN[0]].view(np.int64))
+        starts, uses = runs(grams)
+        yield grams[starts], uses
+
+
+def cell_tallies(grams: np.ndarray, uses: np.ndarray, settings: MixerSettings) -> Iterator[Tally]:
+    """Per predictor, what counted `grams` add to the cells of the table."""
+    for cells in _cells(grams.view(np.uint64), settings):
+        yield cells, np.repeat(uses, 2)
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Scoring documents by a context-mixing language model, beside an exact unigram baseline.
 
-The counts of both models are gathered from every training document. The context table has a fixed
-size and is broadcast. The vocabulary grows with the corpus, so only its commonest words are
-broadcast, and all other words are looked up by a join.
+Both models rest on exact counts over every training document, of byte n-grams and of words. These
+are distributed tables that grow with the corpus. For scoring, all n-gram counts are hashed into a
+table that is sized by their number, up to a bound, and broadcast. Of the words only the commonest
+are broadcast, and all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from holdfast.llm import arrays
 from holdfast.llm.context_mixing import (
     ROW_CELLS,
     MixerSettings,
+    cell_tallies,
     coding_bits,
-    count_contexts,
+    gram_tallies,
     predictions,
 )
 from holdfast.llm.frames import valid_text
 from holdfast.llm.vocabulary import common_words, word_counts
+from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
 _TABLE_SLICES = 256
@@ -35,12 +38,13 @@ _LOG_UNITS = float(1 << 32)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned: the context `table`, the `vocabulary`, and the totals behind it.
+    """What was learned: the counted `grams`, their hashed `table`, the `vocabulary` and totals.
 
     `tokens` and `distinct` count words and the end of a document, which is a token too.
     """
 
     settings: MixerSettings
+    grams: DataFrame
     table: np.ndarray
     vocabulary: DataFrame
     documents: int
@@ -51,14 +55,18 @@ class LanguageModel:
 def train_model(docs: DataFrame, settings: MixerSettings = MixerSettings()) -> LanguageModel:
     """Count the byte contexts and the words of all `docs`, with A to Z lower-cased.
 
-    Repeated rows count again. Without documents, every bit is as likely as not at first.
+    `settings.table_bits` bounds the table, whose rows take 64 bytes each. Beyond it more contexts
+    share a row, and no count is left out. Repeated rows count again, and a null text is an empty
+    one. Without documents, every bit is as likely as not at first.
     """
     texts = docs.select(valid_text().alias("text"))
     vocabulary = materialize(word_counts(texts))
     words, distinct = vocabulary.agg(F.sum("uses"), F.count("*")).first()
     documents = docs.count()
     totals = documents, (words or 0) + documents, distinct + (documents > 0)
-    return LanguageModel(settings, _context_table(texts, settings), vocabulary, *totals)
+    grams = materialize(_gram_counts(texts, settings))
+    settings = settings.sized_for(grams.count())
+    return LanguageModel(settings, grams, _context_table(grams, settings), vocabulary, *totals)
 
 
 def score_documents(
@@ -94,25 +102,41 @@ def score_documents(
     )
 
 
-def _context_table(texts: DataFrame, settings: MixerSettings) -> np.ndarray:
-    """Count per task, add up per slice of the table, and collect the finished slices."""
-    cells = ROW_CELLS << settings.table_bits
-    slice_cells = cells // _TABLE_SLICES
+def _gram_counts(texts: DataFrame, settings: MixerSettings) -> DataFrame:
+    """The `uses` of every `gram`, summed within each task before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
-        for portion in arrays.portions(batch["text"] for batch in batches):
-            count_contexts(pc.ascii_lower(portion), counts, settings)
-        seen = np.flatnonzero(counts)
-        starts, lengths = arrays.runs(seen // slice_cells)
-        bounds = arrays.offsets_of(lengths).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "slice": seen[starts] // slice_cells,
-                "cells": pa.ListArray.from_arrays(bounds, (seen % slice_cells).astype(np.int32)),
-                "counts": pa.ListArray.from_arrays(bounds, counts[seen]),
-            }
+        portions = map(pc.ascii_lower, arrays.portions(batch["text"] for batch in batches))
+        tallies = (tally for portion in portions for tally in gram_tallies(portion, settings))
+        for grams, uses in arrays.merged_tallies(tallies):
+            yield pa.record_batch({"gram": grams, "uses": uses})
+
+    partial = texts.mapInArrow(count, "gram bigint, uses bigint")
+    dealt = partial.repartition(shuffle_partitions(texts.sparkSession), "gram")
+    return dealt.groupBy("gram").agg(F.sum("uses").alias("uses"))
+
+
+def _context_table(grams: DataFrame, settings: MixerSettings) -> np.ndarray:
+    """Hash the counts to cells, add up per slice of the table, and collect the finished slices."""
+    slice_cells = (ROW_CELLS << settings.table_bits) // _TABLE_SLICES
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = (
+            tally
+            for batch in batches
+            for tally in cell_tallies(batch["gram"].to_numpy(), batch["uses"].to_numpy(), settings)
         )
+        for seen, counts in arrays.merged_tallies(tallies):
+            starts, lengths = arrays.runs(seen // slice_cells)
+            bounds = arrays.offsets_of(lengths).astype(np.int32)
+            within = (seen % slice_cells).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "slice": seen[starts] // slice_cells,
+                    "cells": pa.ListArray.from_arrays(bounds, within),
+                    "counts": pa.ListArray.from_arrays(bounds, counts),
+                }
+            )
 
     def finish(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -123,7 +147,7 @@ def _context_table(texts: DataFrame, settings: MixerSettings) -> np.ndarray:
             np.add.at(counts, seen, more)
         yield pa.record_batch({"slice": [key[0].as_py()], "odds": [predictions(counts).tobytes()]})
 
-    partial = texts.mapInArrow(count, "slice bigint, cells array<int>, counts array<bigint>")
+    partial = grams.mapInArrow(spread, "slice bigint, cells array<int>, counts array<bigint>")
     finished = partial.groupBy("slice").applyInArrow(finish, "slice bigint, odds binary")
     table = np.zeros((_TABLE_SLICES, slice_cells), np.int32)
     for index, odds in finished.collect():

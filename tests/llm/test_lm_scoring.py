@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from holdfast.llm.arrays import merged_tallies
 from holdfast.llm.context_mixing import (
     ROW_CELLS,
     MixerSettings,
+    cell_tallies,
     coding_bits,
-    count_contexts,
+    gram_tallies,
     predictions,
 )
 from holdfast.llm.lm_scoring import score_documents, train_model
@@ -27,13 +29,19 @@ JUMBLED = "".join(random.Random(0).sample(UNSEEN, len(UNSEEN)))
 SCORED = [*ODD_ROWS, (100, UNSEEN), (101, JUMBLED)]
 
 
-@pytest.fixture(scope="module")
-def table():
+def table_of(texts):
     counts = np.zeros(ROW_CELLS << SMALL.table_bits, np.int64)
-    count_contexts(pa.array([lowered(text) for _, text in TRAINING]), counts, SMALL)
+    for grams, uses in gram_tallies(pa.array(texts), SMALL):
+        for cells, more in cell_tallies(grams, uses, SMALL):
+            np.add.at(counts, cells, more)
     return predictions(counts)
 
 
+@pytest.fixture(scope="module")
+def table():
+    return table_of([lowered(text) for _, text in TRAINING])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_model(with_clashes(documents(spark, TRAINING)), SMALL)
@@ -49,6 +57,34 @@ def test_counting_in_many_tasks_gives_the_table_of_counting_in_one(model, table)
     assert (model.table == table).all()
 
 
+def test_every_byte_is_counted_with_its_exact_context(model):
+    framed = [b"\xfe" * 4 + lowered(text).encode() + b"\xff" for _, text in TRAINING]
+    expected = Counter(text[at : at + 5] for text in framed for at in range(len(text) - 4))
+    counted = model.grams.collect()
+    assert {gram.to_bytes(8, "little", signed=True)[3:]: uses for gram, uses in counted} == expected
+
+
+def test_the_model_grows_with_the_corpus_and_predicts_better(spark, model, scores):
+    lesser = train_model(documents(spark, TRAINING[-3:]), SMALL)
+    (row,) = score_documents(documents(spark, [(100, UNSEEN)]), lesser).collect()
+    assert 4 * lesser.grams.count() < model.grams.count()
+    assert len(lesser.table) < len(model.table)
+    assert row.score < next(better.score for better in scores if better.doc_id == 100)
+
+
+@pytest.mark.parametrize("limit", [1, 60, 150, 10_000])
+def test_merging_tallies_in_little_room_loses_no_count(limit):
+    draw = np.random.default_rng(0)
+    tallies = [(draw.integers(-30, 30, size), draw.integers(1, 9, size)) for size in range(40)]
+
+    def totals(parts):
+        return Counter(np.concatenate([np.repeat(keys, counts) for keys, counts in parts]).tolist())
+
+    merged = list(merged_tallies(tallies, limit))
+    assert totals(merged) == totals(tallies)
+    assert all((np.diff(keys) > 0).all() for keys, _ in merged)
+
+
 def test_scores_equal_those_of_each_text_on_its_own(scores, model, table):
     counts = Counter(token for _, text in TRAINING for token in [*words_of(text), None])
     assert (model.tokens, model.distinct) == (counts.total(), len(counts))
@@ -73,9 +109,8 @@ def test_unseen_prose_is_far_cheaper_than_its_own_letters_jumbled(scores):
 
 def test_the_probabilities_of_all_texts_add_up_to_at_most_one():
     texts = [bytes([a, b]) for a in range(97, 123) for b in range(97, 123)] + [b"", b"a", b"b"]
-    counts = np.zeros(ROW_CELLS << SMALL.table_bits, np.int64)
-    count_contexts(pa.array([b"ab", b"a", b"ba", b""] * 500), counts, SMALL)
-    bits = coding_bits(pa.array(texts), predictions(counts), replace(SMALL, step_bytes=1))
+    table = table_of([b"ab", b"a", b"ba", b""] * 500)
+    bits = coding_bits(pa.array(texts), table, replace(SMALL, step_bytes=1))
     assert 0.9 < np.sum(0.5**bits) <= 1
 
 
