@@ -6,17 +6,21 @@ From a row follow the log odds of its four bits. A mixer adds up the predictors'
 of several sets of weights, gated by how many contexts are familiar, and a refinement stage corrects
 the sum by what has followed similar sums. Both learn by gradient steps while they read a text.
 
+Log odds are kept as those of the bit that came. Every stage treats a sum and its negative alike, so
+the other bit would get just the remaining probability. Sums are rounded to levels, which leaves one
+exponential and one logarithm per level to compute, and none per bit.
+
 Every text starts from the same state, so that its cost depends on no other text being scored.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from holdfast.llm.arrays import Tally, as_list, offsets_of, runs
 
@@ -25,16 +29,22 @@ ROW_CELLS = 16
 # Neither byte occurs in UTF-8.
 _LEAD_IN, _END = b"\xfe" * 7, b"\xff"
 _CONTEXT_HASH, _HALF_HASH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_BITS = (np.arange(ROW_CELLS)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.float32)
+_SIGNS = (np.arange(ROW_CELLS)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.int8) * 2 - 1
 _UNITS_PER_LOGIT = 12
 _PRIOR_COUNT = 0.4
 _FAMILIAR_COUNT = 16
 _FEWEST_TABLE_BITS = 8
 _COUNTED_AT_ONCE = 2 << 20
+_LOOKED_UP_AT_ONCE = 1 << 14
 _LANES = 32
 _WEIGHT_STEP = 0.05
 _LOGIT_LIMIT = 12
-_REFINEMENT_CELLS = 2 * _LOGIT_LIMIT + 1
+_LEVELS_PER_LOGIT = 8
+_TOP_LEVEL = _LOGIT_LIMIT * _LEVELS_PER_LOGIT
+_LEVEL_LOGITS = np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) / _LEVELS_PER_LOGIT
+# Sums of a similar size share a refinement, which applies to each with its own sign.
+_SIZES = np.abs(_LEVEL_LOGITS).astype(int) == np.arange(_LOGIT_LIMIT + 1)[:, None]
+_REFINED_LEVELS = _SIZES * np.sign(_LEVEL_LOGITS)
 
 
 @dataclass(frozen=True)
@@ -65,9 +75,8 @@ class MixerSettings:
 def gram_tallies(texts: pa.Array, settings: MixerSettings) -> Iterator[Tally]:
     """Exact counts of the grams of `texts`: each byte with its longest context, as one number."""
     windows, _, _ = _windows(texts)
-    unused = np.uint64(8 * (7 - settings.orders[-1]))
     for first in range(0, len(windows), _COUNTED_AT_ONCE):
-        grams = windows[first : first + _COUNTED_AT_ONCE] >> unused << unused
+        grams = _grams(windows[first : first + _COUNTED_AT_ONCE], settings)
         grams = np.sort(grams[grams >> np.uint64(56) != _LEAD_IN[0]].view(np.int64))
         starts, uses = runs(grams)
         yield grams[starts], uses
@@ -80,7 +89,7 @@ def cell_tallies(grams: np.ndarray, uses: np.ndarray, settings: MixerSettings) -
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:
-    """Per cell, the log odds of a one at each of the four bits on the way to it, as four bytes.
+    """Per cell, the log odds of each of the four bits that lead to it, as four bytes.
 
     A row seen too seldom is all zero, and in any other no cell is.
     """
@@ -92,71 +101,109 @@ def predictions(counts: np.ndarray) -> np.ndarray:
         odds[..., bit] = np.repeat(units.clip(-127, 127), ROW_CELLS >> bit, axis=1)
     odds[..., 0][odds[..., 0] == 0] = 1
     odds[rows.sum(axis=1) < _FAMILIAR_COUNT] = 0
-    return odds.view(np.int32).ravel()
+    return (odds * _SIGNS).view(np.int32).ravel()
 
 
 def coding_bits(texts: pa.Array, table: np.ndarray, settings: MixerSettings) -> np.ndarray:
     """The bits that each text costs, with its end, given a `table` of `predictions`."""
     windows, starts, lengths = _windows(texts)
-    bits = np.zeros(len(texts))
+    grams = pa.array(_grams(windows, settings)).dictionary_encode()
+    predicted = _predicted(grams.dictionary.to_numpy(), table, settings)
+    step, blank = settings.step_bytes, len(predicted) - 1
+    stretches = sliding_window_view(np.pad(grams.indices.to_numpy(), (0, step)), step)
+    # A last step is filled up with bytes of which nothing is predicted, at eight bits each.
+    bits = -8.0 * (-lengths % step)
     longest_first = np.argsort(-lengths)
     for first in range(0, len(texts), _LANES):
         lanes = longest_first[first : first + _LANES]
         mixers = _Mixers(len(lanes), settings)
-        for done in range(0, lengths[lanes[0]], settings.step_bytes):
+        for done in range(0, lengths[lanes[0]], step):
             lanes = lanes[lengths[lanes] > done]
-            ahead = done + np.arange(settings.step_bytes)
-            places = np.minimum(starts[lanes, None] + ahead, len(windows) - 1)
-            cells = _cells(windows[places], settings)
-            chances = mixers.read(table.take(cells), cells[0] & (ROW_CELLS - 1))
-            chances[ahead >= lengths[lanes, None]] = 1
-            bits[lanes] -= np.log(chances).reshape(len(lanes), -1).sum(axis=1) / math.log(2)
+            ahead = stretches[starts[lanes] + done]
+            if lengths[lanes[-1]] < done + step:
+                ahead[np.arange(done, done + step) >= lengths[lanes, None]] = blank
+            bits[lanes] += mixers.read(predicted.take(ahead, axis=0))
     return bits
 
 
+def _predicted(grams: np.ndarray, table: np.ndarray, settings: MixerSettings) -> np.ndarray:
+    """By gram and predictor, the log odds of a byte's bits as eight bytes; then a row of zeros."""
+    predicted = np.zeros((len(grams) + 1, len(settings.orders)), np.int64)
+    for first in range(0, len(grams), _LOOKED_UP_AT_ONCE):
+        some = grams[first : first + _LOOKED_UP_AT_ONCE]
+        predicted[first : first + len(some)] = table.take(_cells(some, settings)).view(np.int64).T
+    return predicted
+
+
 class _Mixers:
     """The adaptive state of several texts that are read side by side, the longest first."""
 
     def __init__(self, lanes: int, settings: MixerSettings) -> None:
         inputs = len(settings.orders)
         self._settings = settings
-        self._gates = 2 * (inputs + 1)
         trust = np.zeros((inputs, inputs + 1), np.float32)
         for familiar in range(1, inputs + 1):
             shares = 8.0 ** np.arange(familiar)
             trust[:familiar, familiar] = shares / shares.sum()
-        self._weights = np.tile(trust.repeat(2, axis=1)[:, :, None], (1, lanes, 4))
-        self._refinements = np.zeros(lanes * _REFINEMENT_CELLS, np.float32)
-
-    def read(self, predicted: np.ndarray, halves: np.ndarray) -> np.ndarray:
-        """Predict one step of half bytes, learn from it, and return each true bit's probability.
-
-        `predicted` is table entries by predictor, lane and half byte. The result is by lane, byte
-        and bit.
+        # By predictor, lane, gate and bit. The four bits of a half byte make up a set.
+        self._weights = np.tile(trust[:, None, :, None], (1, lanes, 1, 8))
+        self._places = np.arange(self._weights.size).reshape(inputs, -1, 4)
+        lane, half = np.arange(lanes)[:, None], np.arange(2 * settings.step_bytes) % 2
+        self._first_sets = lane * 2 * (inputs + 1) + half
+        self._refinements = np.zeros((lanes, len(_REFINED_LEVELS)))
+        self._middles = (lane * len(_LEVEL_LOGITS) + _TOP_LEVEL).astype(np.float32)
+
+    def read(self, predicted: np.ndarray) -> np.ndarray:
+        """Predict one step of bytes, learn from it, and return the bits that it costs each lane.
+
+        `predicted` is rows of `_predicted` by lane and byte.
+        """
+        lanes, _, inputs = predicted.shape
+        halves = predicted.transpose(2, 0, 1).copy().view(np.int32)
+        gate = (halves != 0).view(np.int8).sum(axis=0, dtype=np.int8)
+        sets = self._first_sets[:lanes] + 2 * gate
+        odds = halves.view(np.int8).astype(np.float32)
+        scaled = self._weights * np.float32(_LEVELS_PER_LOGIT / _UNITS_PER_LOGIT)
+        chosen = scaled.reshape(inputs, -1, 4).take(sets, axis=1).reshape(odds.shape)
+        chosen *= odds
+        mixed = np.rint(chosen.sum(axis=0).clip(-_TOP_LEVEL, _TOP_LEVEL))
+        levels = (mixed + self._middles[:lanes]).astype(np.intp)
+        bits, errors = self._refine(levels)
+        odds *= errors.take(levels)
+        self._learn(odds, sets, np.flatnonzero(gate < inputs))
+        return bits
+
+    def _refine(self, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each lane's bits and its error at every level, after which the refinements learn."""
+        lanes, rate = len(levels), self._settings.refinement_rate
+        visits = np.bincount(levels.ravel(), minlength=lanes * len(_LEVEL_LOGITS))
+        visits = visits.reshape(lanes, -1).astype(np.float64)
+        chances = 1 / (1 + np.exp(-_LEVEL_LOGITS - self._refinements[:lanes] @ _REFINED_LEVELS))
+        missed = (visits * (1 - chances)) @ _REFINED_LEVELS.T
+        self._refinements[:lanes] += missed * rate / (1 + visits @ _SIZES.T * rate)
+        return -(visits * np.log2(chances)).sum(axis=1), (1 - chances).astype(np.float32)
+
+    def _learn(self, pulls: np.ndarray, sets: np.ndarray, unusual: np.ndarray) -> None:
+        """Move the weights by the sum of the `pulls` on them.
+
+        Most half bytes have only familiar contexts. So just the `unusual` ones are sent to their
+        `sets` one by one, and all others are summed for the last gate.
         """
-        inputs, lanes, length = predicted.shape
-        lane = np.arange(lanes)[:, None]
-        odds = predicted.view(np.int8).reshape(inputs, lanes, length, 4).astype(np.float32)
-        odds *= np.float32(1 / _UNITS_PER_LOGIT)
-        gate = 2 * (predicted != 0).sum(axis=0, dtype=np.int8)
-        gate[:, 1::2] += 1
-        chosen = self._weights.take(lane * self._gates + gate, axis=1)
-        mixed = np.einsum("i...,i...->...", chosen, odds).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
-        cell = (mixed + np.float32(_LOGIT_LIMIT)).astype(np.intp).reshape(lanes, -1)
-        cell += lane * _REFINEMENT_CELLS
-        mixed += self._refinements.take(cell).reshape(mixed.shape)
-        error = _BITS.take(halves, axis=0) - 1 / (1 + np.exp(-mixed))
-
-        opened = gate[:, None, :] == np.arange(self._gates, dtype=np.int8)[:, None]
-        odds *= error
-        gradient = (opened.astype(np.float32) @ odds).reshape(inputs, -1, 4)
-        change = gradient * np.float32(self._settings.mixer_rate)
-        self._weights[:, : lanes * self._gates] += change.clip(-_WEIGHT_STEP, _WEIGHT_STEP)
-        missed = np.bincount(cell.ravel(), error.ravel(), len(self._refinements))
-        visits = np.bincount(cell.ravel(), minlength=len(self._refinements))
-        rate = self._settings.refinement_rate
-        self._refinements += missed * rate / (1 + visits * rate)
-        return np.maximum(1 - np.abs(error), np.float32(2.0**-24)).reshape(lanes, -1, 8)
+        inputs, lanes, _ = pulls.shape
+        by_half = pulls.reshape(inputs, -1, 4)
+        places = self._places.take(sets.take(unusual), axis=1).ravel()
+        gradient = np.zeros_like(self._weights)
+        np.add.at(gradient.ravel(), places, by_half.take(unusual, axis=1).ravel())
+        by_half[:, unusual] = 0
+        by_byte = pulls.reshape(inputs, lanes, -1, 8)
+        gradient[:, :lanes, -1] = np.ones(by_byte.shape[2], np.float32) @ by_byte
+        change = gradient * np.float32(self._settings.mixer_rate / _UNITS_PER_LOGIT)
+        self._weights += change.clip(-_WEIGHT_STEP, _WEIGHT_STEP)
+
+
+def _grams(windows: np.ndarray, settings: MixerSettings) -> np.ndarray:
+    """The windows without the bytes that no context reaches back to."""
+    return windows & ~np.uint64((1 << 8 * (7 - settings.orders[-1])) - 1)
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -114,6 +114,21 @@ def test_the_probabilities_of_all_texts_add_up_to_at_most_one():
     assert 0.9 < np.sum(0.5**bits) <= 1
 
 
+def test_a_bit_and_its_opposite_share_all_probability_after_learning():
+    # Only the half byte after "z" is predicted, and the texts differ in nothing else.
+    settings = replace(SMALL, orders=(1,), step_bytes=4)
+    counts = np.zeros(ROW_CELLS << settings.table_bits, np.int64)
+    ((grams, uses),) = gram_tallies(pa.array([b"z0z1z2z3zAzBza" * 3]), settings)
+    ((cells, more),) = cell_tallies(grams, uses, settings)
+    np.add.at(counts, cells, more)
+    start = b"zPz8" * 20
+    texts = [start + b"z" + bytes([half << 4 | 13]) for half in range(16)]
+    *bits, even = coding_bits(pa.array([*texts, start + b"yy"]), predictions(counts), settings)
+    shares = 0.5 ** (np.array(bits) - even) / 16
+    assert shares.sum() == pytest.approx(1, rel=1e-9)
+    assert shares.argmax() == ord("8") >> 4
+
+
 @pytest.mark.parametrize("stage", ["mixer_rate", "refinement_rate"])
 def test_each_adaptive_stage_learns_to_distrust_predictors_that_fail(table, stage):
     frozen, text = replace(SMALL, mixer_rate=0, refinement_rate=0), pa.array([lowered(JUMBLED)])
