@@ -85,7 +85,7 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
-def merged_tallies(tallies: Iterable[Tally], limit: int = 3 << 20) -> Iterator[Tally]:
+def merged_tallies(tallies: Iterable[Tally], limit: int = 1 << 20) -> Iterator[Tally]:
     """Fewer tallies with the same totals, keys distinct and ascending. About `limit` are held."""
 
     def merged(parts: list[Tally]) -> Tally:

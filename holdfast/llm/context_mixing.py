@@ -34,7 +34,7 @@ _UNITS_PER_LOGIT = 12
 _PRIOR_COUNT = 0.4
 _FAMILIAR_COUNT = 16
 _FEWEST_TABLE_BITS = 8
-_COUNTED_AT_ONCE = 2 << 20
+_COUNTED_AT_ONCE = 1 << 20
 _LOOKED_UP_AT_ONCE = 1 << 14
 _LANES = 32
 _WEIGHT_STEP = 0.05

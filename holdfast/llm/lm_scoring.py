@@ -33,6 +33,7 @@ from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
 _TABLE_SLICES = 256
+_SCORED_AT_ONCE = 3 << 20
 _LOG_UNITS = float(1 << 32)
 
 
@@ -167,7 +168,7 @@ def _measures(spark: SparkSession, text: Column, model: LanguageModel, shared_wo
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table, known = shared.value
         logs = np.append(np.log10(known["uses"].to_numpy() + 1), 0.0)
-        for texts in arrays.portions(batches):
+        for texts in arrays.portions(batches, _SCORED_AT_ONCE):
             words = arrays.split_words(texts)
             place = pc.index_in(words.distinct, known["word"]).fill_null(-1).to_numpy()[words.codes]
             common = arrays.piece_sums(place >= 0, words.counts).astype(np.int64)
@@ -182,5 +183,7 @@ def _measures(spark: SparkSession, text: Column, model: LanguageModel, shared_wo
                 "rare": pa.ListArray.from_arrays(rare_bounds, rare),
             }
             yield pa.record_batch(columns).to_struct_array()
+        # The worker outlives its task, and would sit idle on the memory that Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return measure(text)

@@ -36,3 +36,4 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grouped = pa.concat_tables(counted).group_by("word", use_threads=False)
         summed = grouped.aggregate([("uses", "sum")]).select(["word", "uses_sum"])
         yield from summed.rename_columns(["word", "uses"]).to_batches()
+        pa.default_memory_pool().release_unused()
