@@ -1,6 +1,6 @@
-"""Online logistic mixing of hashed-context bit predictors (Mahoney, 2005), on arrays.
+"""Online logistic mixing of context-based bit predictors (Mahoney, 2005), on arrays.
 
-A text is its bytes and an end marker. Each predictor hashes the last few bytes, and the first half
+A text is its bytes and an end marker. Each predictor maps the last few bytes, and the first half
 of the current byte once that is known, to a row of 16 counts: one per value of the next half byte.
 From a row follow the log odds of its four bits. A mixer adds up the predictors' log odds with one
 of several sets of weights, gated by how many contexts are familiar, and a refinement stage corrects
@@ -15,24 +15,24 @@ Every text starts from the same state, so that its cost depends on no other text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from holdfast.llm.arrays import Tally, as_list, offsets_of, runs
 
 ROW_CELLS = 16
+FAMILIAR_COUNT = 16
 
 # Neither byte occurs in UTF-8.
 _LEAD_IN, _END = b"\xfe" * 7, b"\xff"
-_CONTEXT_HASH, _HALF_HASH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _SIGNS = (np.arange(ROW_CELLS)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.int8) * 2 - 1
 _UNITS_PER_LOGIT = 12
 _PRIOR_COUNT = 0.4
-_FAMILIAR_COUNT = 16
 _FEWEST_TABLE_BITS = 8
 _COUNTED_AT_ONCE = 1 << 20
 _LOOKED_UP_AT_ONCE = 1 << 14
@@ -49,7 +49,7 @@ _REFINED_LEVELS = _SIZES * np.sign(_LEVEL_LOGITS)
 
 @dataclass(frozen=True)
 class MixerSettings:
-    """The context lengths in bytes, the table's 2**table_bits rows, and the pace of learning."""
+    """The context lengths in bytes, the 2**table_bits broadcast rows, and the pace of learning."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
     table_bits: int = 20
@@ -63,13 +63,22 @@ class MixerSettings:
         if not _FEWEST_TABLE_BITS <= self.table_bits <= 24:
             raise ValueError(f"table_bits must be from {_FEWEST_TABLE_BITS} to 24.")
 
-    def sized_for(self, grams: int) -> MixerSettings:
-        """These settings, with no larger a table than so many distinct `grams` call for.
 
-        A gram opens at most two rows per predictor, one for each half of its byte.
-        """
-        wanted = max((2 * len(self.orders) * grams).bit_length(), _FEWEST_TABLE_BITS)
-        return replace(self, table_bits=min(wanted, self.table_bits))
+class ContextTable:
+    """A row of `predictions` for each of some distinct `contexts`. No two share a row."""
+
+    def __init__(self, contexts: np.ndarray, odds: np.ndarray) -> None:
+        self.contexts = pd.Index(contexts)
+        # An absent context gets the place -1, and so this last row, which predicts nothing.
+        self.odds = np.append(odds, np.zeros(ROW_CELLS, np.int32))
+
+    def __len__(self) -> int:
+        return len(self.contexts)
+
+    def cells(self, contexts: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        """What is predicted of each half byte in its context; zero where that is absent."""
+        rows = self.contexts.get_indexer(contexts.ravel()).reshape(contexts.shape)
+        return self.odds.take(rows * ROW_CELLS + halves)
 
 
 def gram_tallies(texts: pa.Array, settings: MixerSettings) -> Iterator[Tally]:
@@ -82,10 +91,24 @@ def gram_tallies(texts: pa.Array, settings: MixerSettings) -> Iterator[Tally]:
         yield grams[starts], uses
 
 
-def cell_tallies(grams: np.ndarray, uses: np.ndarray, settings: MixerSettings) -> Iterator[Tally]:
-    """Per predictor, what counted `grams` add to the cells of the table."""
-    for cells in _cells(grams.view(np.uint64), settings):
-        yield cells, np.repeat(uses, 2)
+def cell_uses(
+    grams: np.ndarray, uses: np.ndarray, settings: MixerSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per predictor, the contexts within counted `grams`, the half bytes that follow, and uses."""
+    contexts, halves = _cells(grams.view(np.uint64), settings)
+    for own in contexts:
+        yield own, halves, np.repeat(uses, 2)
+
+
+def absent_contexts(texts: pa.Array, table: ContextTable, settings: MixerSettings) -> pa.Array:
+    """For each text, the distinct contexts that it is predicted from and that `table` lacks."""
+    windows, starts, lengths = _windows(texts)
+    absent = []
+    for start, length in zip(starts, lengths):
+        grams = pd.unique(_grams(windows[start : start + length], settings))
+        contexts = _cells(grams, settings)[0].ravel()
+        absent.append(pd.unique(contexts[table.contexts.get_indexer(contexts) < 0]))
+    return pa.array(absent, pa.list_(pa.int64()))
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:
@@ -100,15 +123,18 @@ def predictions(counts: np.ndarray) -> np.ndarray:
         units = np.rint(np.log(halves[..., 1] / halves[..., 0]) * _UNITS_PER_LOGIT)
         odds[..., bit] = np.repeat(units.clip(-127, 127), ROW_CELLS >> bit, axis=1)
     odds[..., 0][odds[..., 0] == 0] = 1
-    odds[rows.sum(axis=1) < _FAMILIAR_COUNT] = 0
+    odds[rows.sum(axis=1) < FAMILIAR_COUNT] = 0
     return (odds * _SIGNS).view(np.int32).ravel()
 
 
-def coding_bits(texts: pa.Array, table: np.ndarray, settings: MixerSettings) -> np.ndarray:
-    """The bits that each text costs, with its end, given a `table` of `predictions`."""
+def coding_bits(
+    texts: pa.Array, table: ContextTable, settings: MixerSettings, rarer: ContextTable | None = None
+) -> np.ndarray:
+    """The bits that each text costs, with its end. `rarer` has contexts that `table` lacks."""
     windows, starts, lengths = _windows(texts)
     grams = pa.array(_grams(windows, settings)).dictionary_encode()
-    predicted = _predicted(grams.dictionary.to_numpy(), table, settings)
+    tables = [table, rarer] if rarer else [table]
+    predicted = _predicted(grams.dictionary.to_numpy(), tables, settings)
     step, blank = settings.step_bytes, len(predicted) - 1
     stretches = sliding_window_view(np.pad(grams.indices.to_numpy(), (0, step)), step)
     # A last step is filled up with bytes of which nothing is predicted, at eight bits each.
@@ -126,12 +152,16 @@ def coding_bits(texts: pa.Array, table: np.ndarray, settings: MixerSettings) ->
     return bits
 
 
-def _predicted(grams: np.ndarray, table: np.ndarray, settings: MixerSettings) -> np.ndarray:
+def _predicted(
+    grams: np.ndarray, tables: Sequence[ContextTable], settings: MixerSettings
+) -> np.ndarray:
     """By gram and predictor, the log odds of a byte's bits as eight bytes; then a row of zeros."""
     predicted = np.zeros((len(grams) + 1, len(settings.orders)), np.int64)
     for first in range(0, len(grams), _LOOKED_UP_AT_ONCE):
         some = grams[first : first + _LOOKED_UP_AT_ONCE]
-        predicted[first : first + len(some)] = table.take(_cells(some, settings)).view(np.int64).T
+        contexts, halves = _cells(some, settings)
+        for table in tables:
+            predicted[first : first + len(some)] |= table.cells(contexts, halves).view(np.int64).T
     return predicted
 
 
@@ -215,14 +245,16 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return windows, offsets_of(lengths + len(_LEAD_IN))[:-1], lengths
 
 
-def _cells(windows: np.ndarray, settings: MixerSettings) -> np.ndarray:
-    """Per predictor, the table cells of both halves of each window's byte, along the last axis."""
+def _cells(windows: np.ndarray, settings: MixerSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Per predictor, the contexts of both halves of each window's byte; and those halves.
+
+    A context is its own bits after a leading one, which tells contexts of different lengths apart.
+    """
     high, low = windows >> np.uint64(60), windows >> np.uint64(56) & np.uint64(15)
-    after_high = (high + np.uint64(1)) * _HALF_HASH
-    history, drop, four = windows << np.uint64(8), np.uint64(64 - settings.table_bits), np.uint64(4)
-    cells = np.empty((len(settings.orders), *windows.shape, 2), np.uint64)
-    for own, order in zip(cells, settings.orders):
-        hashed = (history >> np.uint64(64 - 8 * order) | np.uint64(1 << 8 * order)) * _CONTEXT_HASH
-        own[..., 0] = hashed >> drop << four | high
-        own[..., 1] = (hashed + after_high) >> drop << four | low
-    return cells.view(np.int64).reshape(*cells.shape[:-2], -1)
+    history = windows << np.uint64(8)
+    contexts = np.empty((len(settings.orders), len(windows), 2), np.uint64)
+    for own, order in zip(contexts, settings.orders):
+        before = history >> np.uint64(64 - 8 * order) | np.uint64(1 << 8 * order)
+        own[:, 0], own[:, 1] = before, before << np.uint64(4) | high
+    halves = np.column_stack([high, low]).view(np.int64).ravel()
+    return contexts.view(np.int64).reshape(len(contexts), -1), halves

@@ -1,8 +1,7 @@
 """Scoring documents by a context-mixing language model, beside an exact unigram baseline.
 
 Both models rest on exact counts over every training document, of byte n-grams and of words. These
-are distributed tables that grow with the corpus. For scoring, all n-gram counts are hashed into a
-table that is sized by their number, up to a bound, and broadcast. Of the words only the commonest
+are distributed tables that grow with the corpus. For scoring, only the commonest contexts and words
 are broadcast, and all others are looked up by a join.
 """
 
@@ -15,14 +14,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.context_mixing import (
+    FAMILIAR_COUNT,
     ROW_CELLS,
+    ContextTable,
     MixerSettings,
-    cell_tallies,
+    absent_contexts,
+    cell_uses,
     coding_bits,
     gram_tallies,
     predictions,
@@ -32,21 +35,23 @@ from holdfast.llm.vocabulary import common_words, word_counts
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
-_TABLE_SLICES = 256
+_FETCHED = "array<struct<context bigint, odds binary>>"
 _SCORED_AT_ONCE = 3 << 20
 _LOG_UNITS = float(1 << 32)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned: the counted `grams`, their hashed `table`, the `vocabulary` and totals.
+    """What was learned: the counted `grams`, their contexts, the `vocabulary` and totals.
 
+    `table` holds the commonest contexts, and `rarer` all other familiar ones, if there are any.
     `tokens` and `distinct` count words and the end of a document, which is a token too.
     """
 
     settings: MixerSettings
     grams: DataFrame
-    table: np.ndarray
+    table: ContextTable
+    rarer: DataFrame | None
     vocabulary: DataFrame
     documents: int
     tokens: int
@@ -56,9 +61,9 @@ class LanguageModel:
 def train_model(docs: DataFrame, settings: MixerSettings = MixerSettings()) -> LanguageModel:
     """Count the byte contexts and the words of all `docs`, with A to Z lower-cased.
 
-    `settings.table_bits` bounds the table, whose rows take 64 bytes each. Beyond it more contexts
-    share a row, and no count is left out. Repeated rows count again, and a null text is an empty
-    one. Without documents, every bit is as likely as not at first.
+    `settings.table_bits` bounds the broadcast table, whose rows take 72 bytes each, and does not
+    change any score. Repeated rows count again, and a null text is an empty one. Without documents,
+    every bit is as likely as not at first.
     """
     texts = docs.select(valid_text().alias("text"))
     vocabulary = materialize(word_counts(texts))
@@ -66,8 +71,9 @@ def train_model(docs: DataFrame, settings: MixerSettings = MixerSettings()) -> L
     documents = docs.count()
     totals = documents, (words or 0) + documents, distinct + (documents > 0)
     grams = materialize(_gram_counts(texts, settings))
-    settings = settings.sized_for(grams.count())
-    return LanguageModel(settings, grams, _context_table(grams, settings), vocabulary, *totals)
+    contexts = materialize(_familiar_contexts(grams, settings))
+    table, rarer = _split_contexts(contexts, 1 << settings.table_bits)
+    return LanguageModel(settings, grams, table, rarer, vocabulary, *totals)
 
 
 def score_documents(
@@ -82,8 +88,9 @@ def score_documents(
     on their own, however long. Other columns are ignored, and `shared_words`, the number of words
     that are broadcast, does not change the result.
     """
-    measures = _measures(docs.sparkSession, valid_text(), model, shared_words)
-    measured = docs.select("doc_id", measures.alias("measures"))
+    table = docs.sparkSession.sparkContext.broadcast(model.table)
+    texts = _with_fetched(docs.select("doc_id", valid_text().alias("text")), model, table)
+    measured = texts.select("doc_id", _measures(model, table, shared_words).alias("measures"))
     row = F.monotonically_increasing_id().alias("row")
     scanned = materialize(measured.select(row, "doc_id", "measures.*"))
     rare = scanned.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
@@ -117,65 +124,83 @@ def _gram_counts(texts: DataFrame, settings: MixerSettings) -> DataFrame:
     return dealt.groupBy("gram").agg(F.sum("uses").alias("uses"))
 
 
-def _context_table(grams: DataFrame, settings: MixerSettings) -> np.ndarray:
-    """Hash the counts to cells, add up per slice of the table, and collect the finished slices."""
-    slice_cells = (ROW_CELLS << settings.table_bits) // _TABLE_SLICES
+def _familiar_contexts(grams: DataFrame, settings: MixerSettings) -> DataFrame:
+    """The `uses` and the `odds` of every `context` that was seen often enough to predict from."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = (
-            tally
-            for batch in batches
-            for tally in cell_tallies(batch["gram"].to_numpy(), batch["uses"].to_numpy(), settings)
-        )
-        for seen, counts in arrays.merged_tallies(tallies):
-            starts, lengths = arrays.runs(seen // slice_cells)
-            bounds = arrays.offsets_of(lengths).astype(np.int32)
-            within = (seen % slice_cells).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "slice": seen[starts] // slice_cells,
-                    "cells": pa.ListArray.from_arrays(bounds, within),
-                    "counts": pa.ListArray.from_arrays(bounds, counts),
-                }
-            )
-
-    def finish(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slice_cells, np.int64)
         for batch in batches:
-            seen, more = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-            np.add.at(counts, seen, more)
-        yield pa.record_batch({"slice": [key[0].as_py()], "odds": [predictions(counts).tobytes()]})
-
-    partial = grams.mapInArrow(spread, "slice bigint, cells array<int>, counts array<bigint>")
-    finished = partial.groupBy("slice").applyInArrow(finish, "slice bigint, odds binary")
-    table = np.zeros((_TABLE_SLICES, slice_cells), np.int32)
-    for index, odds in finished.collect():
-        table[index] = np.frombuffer(odds, np.int32)
-    return table.ravel()
-
-
-def _measures(spark: SparkSession, text: Column, model: LanguageModel, shared_words: int) -> Column:
-    """All that can be said of a text without a join, and the `rare` words that need one."""
+            for cells in cell_uses(batch["gram"].to_numpy(), batch["uses"].to_numpy(), settings):
+                yield pa.record_batch(list(cells), names=["context", "half", "uses"])
+
+    @F.arrow_udf("binary")
+    def odds(counts: pa.Array) -> pa.Array:
+        bounds = np.arange(len(counts) + 1) * ROW_CELLS
+        return arrays.binaries(predictions(counts.flatten().to_numpy()), bounds)
+
+    cells = grams.mapInArrow(spread, "context bigint, half bigint, uses bigint")
+    uses = F.col("uses")
+    counts = (F.sum(F.when(F.col("half") == half, uses).otherwise(0)) for half in range(ROW_CELLS))
+    rows = cells.groupBy("context").agg(F.sum(uses).alias("uses"), F.array(*counts).alias("counts"))
+    return rows.where(uses >= FAMILIAR_COUNT).select("context", uses, odds("counts").alias("odds"))
+
+
+def _split_contexts(contexts: DataFrame, limit: int) -> tuple[ContextTable, DataFrame | None]:
+    """A table of at most `limit` of the commonest `contexts`, and the others if any are left."""
+    if contexts.count() <= limit:
+        return _as_table(*contexts["context", "odds"].toArrow().columns), None
+    # Bands of about equal use are few at any scale, so the split needs no sort.
+    band = F.floor(F.log2("uses") * 16)
+    sizes = sorted(contexts.groupBy(band).count().collect(), reverse=True)
+    first_out, _ = sizes[np.searchsorted(np.cumsum([size for _, size in sizes]), limit, "right")]
+    common = contexts.where(band > first_out)["context", "odds"]
+    return _as_table(*common.toArrow().columns), contexts.where(band <= first_out)
+
+
+def _as_table(contexts: pa.ChunkedArray, odds: pa.ChunkedArray) -> ContextTable:
+    """The table of some rows, which may repeat."""
+    distinct, places = np.unique(contexts.to_numpy(), return_index=True)
+    cells, _ = arrays.raw_bytes(odds.combine_chunks().take(places))
+    return ContextTable(distinct, cells.view(np.int32))
+
+
+def _with_fetched(texts: DataFrame, model: LanguageModel, table: Broadcast) -> DataFrame:
+    """Add `fetched`: the rows of the model that a text needs beside the broadcast `table`."""
+    if model.rarer is None:
+        return texts.withColumn("fetched", F.lit(None).cast(_FETCHED))
+    settings = model.settings
+
+    @F.arrow_udf("array<bigint>")
+    def absent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portion in arrays.portions(batches, _SCORED_AT_ONCE):
+            yield absent_contexts(pc.ascii_lower(portion), table.value, settings)
+
+    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    wanted = numbered.select("row", F.explode(absent("text")).alias("context"))
+    fetched = F.collect_list(F.struct("context", "odds")).alias("fetched")
+    found = wanted.join(model.rarer, "context").groupBy("row").agg(fetched)
+    return numbered.join(found, "row", "left").drop("row")
+
+
+def _measures(model: LanguageModel, table: Broadcast, shared_words: int) -> Column:
+    """All that `text` and `fetched` tell, and the `rare` words that still need a join."""
     settings, commonest = model.settings, common_words(model.vocabulary, shared_words)
-    shared = spark.sparkContext.broadcast((model.table, commonest))
+    shared = model.vocabulary.sparkSession.sparkContext.broadcast(commonest)
 
     @F.arrow_udf(
         "bits double, bytes bigint, words bigint, common bigint, common_logs double, "
         "rare array<string>"
     )
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, known = shared.value
+    def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = shared.value
         logs = np.append(np.log10(known["uses"].to_numpy() + 1), 0.0)
-        for texts in arrays.portions(batches, _SCORED_AT_ONCE):
+        for texts, rarer in _portions(batches):
             words = arrays.split_words(texts)
             place = pc.index_in(words.distinct, known["word"]).fill_null(-1).to_numpy()[words.codes]
             common = arrays.piece_sums(place >= 0, words.counts).astype(np.int64)
             rare = words.distinct.take(words.codes[place < 0])
             rare_bounds = arrays.offsets_of(words.counts - common).astype(np.int32)
             columns = {
-                "bits": coding_bits(pc.ascii_lower(texts), table, settings),
+                "bits": coding_bits(pc.ascii_lower(texts), table.value, settings, rarer),
                 "bytes": pc.binary_length(texts).cast(pa.int64()),
                 "words": words.counts,
                 "common": common,
@@ -186,4 +211,13 @@ def _measures(spark: SparkSession, text: Column, model: LanguageModel, shared_wo
         # The worker outlives its task, and would sit idle on the memory that Arrow has freed.
         pa.default_memory_pool().release_unused()
 
-    return measure(text)
+    return measure("text", "fetched")
+
+
+def _portions(
+    batches: Iterator[tuple[pa.Array, pa.Array]],
+) -> Iterator[tuple[pa.Array, ContextTable]]:
+    """Texts in portions of bounded size, each with the table of the rows fetched for it."""
+    for texts, fetched in batches:
+        for part in arrays.slices(pc.binary_length(texts).to_numpy(), _SCORED_AT_ONCE):
+            yield texts[part], _as_table(*pa.chunked_array([fetched[part].flatten()]).flatten())

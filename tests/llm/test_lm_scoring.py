@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -12,8 +12,9 @@ import pytest
 from holdfast.llm.arrays import merged_tallies
 from holdfast.llm.context_mixing import (
     ROW_CELLS,
+    ContextTable,
     MixerSettings,
-    cell_tallies,
+    cell_uses,
     coding_bits,
     gram_tallies,
     predictions,
@@ -29,12 +30,15 @@ JUMBLED = "".join(random.Random(0).sample(UNSEEN, len(UNSEEN)))
 SCORED = [*ODD_ROWS, (100, UNSEEN), (101, JUMBLED)]
 
 
-def table_of(texts):
-    counts = np.zeros(ROW_CELLS << SMALL.table_bits, np.int64)
-    for grams, uses in gram_tallies(pa.array(texts), SMALL):
-        for cells, more in cell_tallies(grams, uses, SMALL):
-            np.add.at(counts, cells, more)
-    return predictions(counts)
+def table_of(texts, settings=SMALL):
+    counts = defaultdict(lambda: [0] * ROW_CELLS)
+    for grams, uses in gram_tallies(pa.array(texts), settings):
+        for cells in cell_uses(grams, uses, settings):
+            for context, half, more in zip(*cells):
+                counts[context][half] += more
+    contexts = np.array(sorted(counts))
+    odds = predictions(np.array([counts[context] for context in contexts])).reshape(-1, ROW_CELLS)
+    return ContextTable(contexts[odds.any(axis=1)], odds[odds.any(axis=1)])
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +58,23 @@ def scores(spark, model):
 
 
 def test_counting_in_many_tasks_gives_the_table_of_counting_in_one(model, table):
-    assert (model.table == table).all()
+    assert model.table.contexts.equals(table.contexts)
+    assert (model.table.odds == table.odds).all()
+
+
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark_at_scale, scores):
+    cramped = train_model(documents(spark_at_scale, TRAINING), replace(SMALL, table_bits=8))
+    rows = score_documents(with_clashes(documents(spark_at_scale, SCORED)), cramped).collect()
+    rows.sort(key=lambda row: (str(row.doc_id), row.n_tokens))
+    assert [row.score for row in rows] == pytest.approx([row.score for row in scores], rel=1e-9)
+    assert 0 < len(cramped.table) <= 256 < cramped.rarer.count()
+    assert score_documents(documents(spark_at_scale, []), cramped).collect() == []
+
+
+def test_unseen_contexts_borrow_no_counts_from_others(spark):
+    cramped = train_model(documents(spark, [(1, prose(5000, 1))]), replace(SMALL, table_bits=8))
+    (row,) = score_documents(documents(spark, [(2, "0123456789" * 5)]), cramped).collect()
+    assert row.bits_per_byte == pytest.approx(8)
 
 
 def test_every_byte_is_counted_with_its_exact_context(model):
@@ -117,13 +137,10 @@ def test_the_probabilities_of_all_texts_add_up_to_at_most_one():
 def test_a_bit_and_its_opposite_share_all_probability_after_learning():
     # Only the half byte after "z" is predicted, and the texts differ in nothing else.
     settings = replace(SMALL, orders=(1,), step_bytes=4)
-    counts = np.zeros(ROW_CELLS << settings.table_bits, np.int64)
-    ((grams, uses),) = gram_tallies(pa.array([b"z0z1z2z3zAzBza" * 3]), settings)
-    ((cells, more),) = cell_tallies(grams, uses, settings)
-    np.add.at(counts, cells, more)
+    table = table_of([b"z0z1z2z3zAzBza" * 3], settings)
     start = b"zPz8" * 20
     texts = [start + b"z" + bytes([half << 4 | 13]) for half in range(16)]
-    *bits, even = coding_bits(pa.array([*texts, start + b"yy"]), predictions(counts), settings)
+    *bits, even = coding_bits(pa.array([*texts, start + b"yy"]), table, settings)
     shares = 0.5 ** (np.array(bits) - even) / 16
     assert shares.sum() == pytest.approx(1, rel=1e-9)
     assert shares.argmax() == ord("8") >> 4
