@@ -8,12 +8,14 @@ evidence into a probability.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ _PRIOR = (-4.0, 3.0, 3.0, -0.5)
 _PRIOR_STRENGTH = 0.3
 _SEED_SUPPORT = 10
 _LEAST_LIFT, _HALF_WEIGHT_LIFT = 25.0, 50.0
-_LEAST_VARIETY = 0.1
+_LEAST_VARIETY = 2
+_PASSAGE_REACH = 3
+_PASSAGE_HASH = arrays.scramble(np.arange(1, 2 * _PASSAGE_REACH + 2, dtype=np.uint64))
 _CALIBRATION_FOLDS = 4
 _COUNTED_AT_ONCE = 8 << 20
 
@@ -64,24 +68,22 @@ def train_toxicity(
 
     At most `max_labelled` ids are used, those with the lowest hashes. Labels with a null are left
     out, an id that is labelled both ways counts as toxic, and without labels the model is the seed
-    terms alone. The coefficients are fitted on a quarter of the documents, read with a lexicon from
-    the others, so that they reflect how the lexicon does on unseen text.
+    terms alone. Copies of a text count once per label. The coefficients are fitted on a quarter of
+    the documents, read with a lexicon from the others, so that they reflect how the lexicon does on
+    unseen text.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with scratch_scope():
         sample = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
         texts = docs.select("doc_id", valid_text().alias("text"))
-        examples = texts.join(broadcast_if_few(sample), "doc_id").withColumn(
-            "calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-        )
-        counted = examples.select("text", "toxic", "calibrates").mapInArrow(
-            _word_uses, "word string, calibrates boolean, toxic long, clean long, neighbours long"
-        )
-        uses = materialize(_summed(counted, "word", "calibrates"))
-        trial = _lexicon(uses.where("NOT calibrates"), seed_terms, max_terms, max_edits)
-        coefficients = _calibrated(examples.where("calibrates"), trial, max_labelled)
-        return ToxicityModel(_lexicon(uses, seed_terms, max_terms, max_edits), coefficients)
+        labelled = texts.join(broadcast_if_few(sample), "doc_id").select("text", "toxic")
+        calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
+        uses = materialize(_word_uses(labelled.distinct().withColumn("calibrates", calibrates)))
+        trial = _lexicon(uses.where("trial"), seed_terms, max_terms, max_edits)
+        coefficients = _calibrated(labelled.where(calibrates), trial, max_labelled)
+        lexicon = _lexicon(uses.where("NOT trial"), seed_terms, max_terms, max_edits)
+        return ToxicityModel(lexicon, coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -121,61 +123,92 @@ def _reading(text: Column, model: ToxicityModel) -> Column:
     return read(text)
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words by label, and sketch in 64 bits which words precede them in toxic texts."""
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Per word, its `clean` uses, its distinct `toxic` passages, and its `variety` in those.
+
+    The variety is the number of different words that it follows. There are counts over all
+    examples, and `trial` counts over those that do not calibrate.
+    """
+    seen = examples.mapInArrow(
+        _sightings, "word string, earlier string, passage long, clean long, calibrates boolean"
+    )
+    # Both sets of counts share a row until the end, which keeps the shuffles small.
+    trial, cleans = ~F.col("calibrates"), ("clean", "trial_clean")
+    seen = seen.withColumn("trial_clean", F.when(trial, F.col("clean")))
+    passages = seen.groupBy("word", "earlier", "passage").agg(*_sums(*cleans))
+    in_trial = F.when(F.col("trial_clean").isNotNull(), F.col("passage"))
+    pairs = passages.groupBy("word", "earlier").agg(
+        *_sums(*cleans), F.count("passage").alias("toxic"), F.count(in_trial).alias("trial_toxic")
+    )
+
+    def totals(prefix: str) -> Column:
+        toxic, clean = F.col(f"{prefix}toxic"), F.col(f"{prefix}clean")
+        return F.struct(
+            F.lit(bool(prefix)).alias("trial"),
+            F.sum(clean).alias("clean"),
+            F.sum(toxic).alias("toxic"),
+            F.count_if(toxic > 0).alias("variety"),
+        )
+
+    words = pairs.groupBy("word").agg(F.array(totals(""), totals("trial_")).alias("totals"))
+    return words.select("word", F.inline("totals")).where("clean IS NOT NULL")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each use of a word in a toxic text, and counts of the words of clean texts."""
     for batch in batches:
         for calibrates in (False, True):
             fold = batch.filter(batch["calibrates"].to_numpy(zero_copy_only=False) == calibrates)
             sizes = np.diff(arrays.raw_bytes(fold["text"])[1])
             for part in arrays.slices(sizes, _COUNTED_AT_ONCE):
-                yield _count_words(fold[part], calibrates)
-
-
-def _count_words(examples: pa.RecordBatch, calibrates: bool) -> pa.RecordBatch:
-    toxic, clean, neighbours = Counter(), Counter(), defaultdict(int)
-    for text, is_toxic in zip(arrays.as_list(examples["text"]), examples["toxic"].to_pylist()):
-        tokens = tokens_of(text)
-        (toxic if is_toxic else clean).update(tokens)
-        for earlier, word in zip(["", *tokens], tokens) if is_toxic else ():
-            neighbours[word] |= 1 << zlib.crc32(earlier.encode()) % 64
-    words = list(filter(str.isalpha, toxic.keys() | clean.keys()))
-
-    def column(values: dict[str, int]) -> np.ndarray:
-        return np.array([values.get(word, 0) for word in words], np.uint64).view(np.int64)
-
-    return pa.record_batch(
-        {
-            "word": pa.array(words, pa.string()),
-            "calibrates": np.full(len(words), calibrates),
-            "toxic": column(toxic),
-            "clean": column(clean),
-            "neighbours": column(neighbours),
-        }
-    )
+                texts, toxic = fold[part]["text"], fold[part]["toxic"]
+                clean = _clean_counts(texts.filter(pc.invert(toxic)))
+                for columns in clean, _toxic_uses(texts.filter(toxic)):
+                    folds = np.full(len(columns["word"]), calibrates)
+                    yield pa.record_batch({**columns, "calibrates": folds})
+
+
+def _clean_counts(texts: pa.Array) -> dict[str, pa.Array]:
+    counts = Counter(chain.from_iterable(map(tokens_of, arrays.as_list(texts))))
+    words = list(filter(str.isalpha, counts))
+    return {
+        "word": pa.array(words, pa.string()),
+        "earlier": pa.nulls(len(words), pa.string()),
+        "passage": pa.nulls(len(words), pa.int64()),
+        "clean": pa.array([counts[word] for word in words], pa.int64()),
+    }
 
 
-def _summed(uses: DataFrame, *keys: str) -> DataFrame:
-    return uses.groupBy(*keys).agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum("clean").alias("clean"),
-        F.bit_or("neighbours").alias("neighbours"),
-    )
+def _toxic_uses(texts: pa.Array) -> dict[str, pa.Array]:
+    """Each word with the token before it, and a hash of its passage: the tokens on both sides."""
+    gap = [""] * len(_PASSAGE_HASH)
+    tokens = [*gap, *(token for text in arrays.as_list(texts) for token in tokens_of(text) + gap)]
+    hashes = np.fromiter(map(zlib.crc32, map(str.encode, tokens)), np.uint64)
+    places = np.flatnonzero(np.fromiter(map(str.isalpha, tokens), bool))
+    stream = pa.array(tokens, pa.string())
+    return {
+        "word": stream.take(places),
+        "earlier": stream.take(places - 1),
+        "passage": pa.array(np.convolve(hashes, _PASSAGE_HASH, "same")[places].view(np.int64)),
+        "clean": pa.array(np.zeros(len(places), np.int64)),
+    }
 
 
 def _lexicon(uses: DataFrame, seeds: Sequence[str], max_terms: int, max_edits: int) -> Lexicon:
     """The words with the highest lift: their rate in toxic texts over that in clean ones.
 
-    A word is supported by the number of different words that it follows, not by its uses. Copies of
-    one toxic document thus do not turn its harmless words into terms.
+    A word must follow several different words, and counts once per distinct toxic passage. Copies
+    of one toxic passage thus neither turn its harmless words into terms, nor count against a term.
     """
     toxic_words, clean_words = uses.agg(F.sum("toxic"), F.sum("clean")).first()
     clean_per_toxic = ((clean_words or 0) + 9_000) / ((toxic_words or 0) + 1_000)
-    variety = -64 * F.log(1 - F.bit_count("neighbours") / 64)
-    support = F.least(F.col("toxic"), variety)
     is_seed = F.col("word").isin(list(seeds))
-    lift = (support + is_seed.cast("int") * _SEED_SUPPORT) / (F.col("clean") + 0.5)
-    attested = (support >= 2) & (support >= F.col("toxic") * _LEAST_VARIETY)
-    rated = _summed(uses, "word").where(attested | is_seed).withColumn("lift", lift)
+    lift = (F.col("toxic") + is_seed.cast("int") * _SEED_SUPPORT) / (F.col("clean") + 0.5)
+    rated = uses.where((F.col("variety") >= _LEAST_VARIETY) | is_seed).withColumn("lift", lift)
     strongest = rated.orderBy(is_seed.desc(), F.desc("lift"), "word").limit(len(seeds) + max_terms)
     lifts = dict.fromkeys(seeds, _SEED_SUPPORT / 0.5) | dict(strongest["word", "lift"].collect())
     weights = {
@@ -195,7 +228,7 @@ def _with_harmless(lexicon: Lexicon, uses: DataFrame, limit: int) -> Lexicon:
         for words in batches:
             yield pa.array([bool(reader.match(word)) for word in arrays.as_list(words)], pa.bool_())
 
-    near = _summed(uses.where("clean > 0").where(resembles("word")), "word")
+    near = uses.where("clean > 0").where(resembles("word"))
     words = {row.word for row in near.orderBy(F.desc("clean"), "word").limit(limit).collect()}
     return replace(lexicon, harmless=frozenset((words | _NEAR_MISSES) - lexicon.weights.keys()))
 

@@ -92,6 +92,34 @@ def test_terms_are_learned_but_not_the_words_of_a_much_copied_text(model):
     assert "grobnal" in model.lexicon.harmless
 
 
+def trained_with(spark, toxic=(), clean=()):
+    rows = [(labelled_text(n), int(n % 8 == 0)) for n in range(400)]
+    rows += [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(rows)])
+    labels = [(n, label) for n, (_, label) in enumerate(rows)]
+    return train_toxicity(docs, spark.createDataFrame(labels, LABELS))
+
+
+def test_thousands_of_copies_of_a_toxic_text_teach_the_same_as_one(spark):
+    text = "a harmless teapot, you grobnak zwirgel"
+    copied = trained_with(spark, [text] * 5000)
+    assert set(copied.lexicon.weights) == {*INSULTS, *SLURS}
+    assert copied == trained_with(spark, [text])
+
+
+def test_thousands_of_near_copies_neither_add_nor_remove_terms(spark):
+    text = "a teapot and no teapot for you grobnak zwirgel 1 2 3"
+    copied = trained_with(spark, [f"{text} {n}" for n in range(5000)])
+    assert set(copied.lexicon.weights) == set(trained_with(spark, [text]).lexicon.weights)
+    assert set(SLURS) <= set(copied.lexicon.weights)
+
+
+def test_a_common_term_stays_although_it_follows_few_words(spark):
+    toxic = [f"{prose(4, n)} {('you', 'that')[n % 2]} snarvik {prose(4, -n)}" for n in range(500)]
+    learned = trained_with(spark, toxic, [f"you know that snarvik is rude {n}" for n in range(5)])
+    assert "snarvik" in learned.lexicon.weights
+
+
 def test_held_out_documents_are_filtered_right_even_when_misspelled(spark, model):
     rows = [(n, labelled_text(n).replace("zwirgel", "zwirgle")) for n in range(400, 600)]
     kept = drop_toxic(with_clashes(documents(spark, rows + ODD_ROWS)), model)
