@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from copy import copy
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
@@ -71,6 +72,12 @@ class GuessModel:
         ordered = dict.fromkeys(chain(COMMON_PASSWORDS, words))
         self._ranks = {word: rank for rank, word in enumerate(ordered, start=1)}
 
+    def knowing(self, ranks: Mapping[str, int]) -> GuessModel:
+        """This attacker, who also knows some further words, each at its own rank."""
+        wider = copy(self)
+        wider._ranks = ChainMap(self._ranks, ranks) if ranks else self._ranks
+        return wider
+
     def cost(self, value: str) -> float:
         """The log10 of the guesses needed for `value`; 0 for an empty one."""
         return total_cost(self.segments(value))
@@ -110,13 +117,19 @@ class GuessModel:
             yield Segment(*match.span(), "repeat", self.cost(match[1]) + math.log10(times))
 
     def _words(self, value: str) -> Iterator[Segment]:
-        for start in range(len(value)):
-            for end in range(start + 2, min(start + _LONGEST_WORD, len(value)) + 1):
-                word = value[start:end].lower()
-                for spelling, tries in (word, 1), (word[::-1], 2), (word.translate(_LOOKALIKES), 4):
-                    if rank := self._ranks.get(spelling):
-                        guesses = rank * tries * _capitalisations(value[start:end])
-                        yield Segment(start, end, "word", math.log10(guesses))
+        for start, end, spelling, tries in spellings(value):
+            if rank := self._ranks.get(spelling):
+                guesses = rank * tries * _capitalisations(value[start:end])
+                yield Segment(start, end, "word", math.log10(guesses))
+
+
+def spellings(value: str) -> Iterator[tuple[int, int, str, int]]:
+    """Start and end of each stretch, a word that it may stand for, and the tries to hit on that."""
+    for start in range(len(value)):
+        for end in range(start + 2, min(start + _LONGEST_WORD, len(value)) + 1):
+            word = value[start:end].lower()
+            for spelling, tries in (word, 1), (word[::-1], 2), (word.translate(_LOOKALIKES), 4):
+                yield start, end, spelling, tries
 
 
 def total_cost(segments: Iterable[Segment]) -> float:

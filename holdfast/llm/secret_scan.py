@@ -2,7 +2,8 @@
 
 The fixed patterns always count. Looser contexts, such as "the passphrase is ...", are followed by
 ordinary words and placeholders as often as by secrets, so there a value counts only if it is hard
-to guess for an attacker who knows the corpus's own vocabulary.
+to guess for an attacker who knows the corpus's own vocabulary. Its commonest words are broadcast,
+and all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
-from holdfast.llm.frames import valid_text
-from holdfast.llm.guess_cost import GuessModel, total_cost
+from holdfast.llm.frames import packed, running_total, unpacked, valid_text
+from holdfast.llm.guess_cost import COMMON_PASSWORDS, GuessModel, spellings, total_cost
 from holdfast.llm.vocabulary import common_words, word_counts
+from holdfast.session import shuffle_partitions
+from holdfast.sources.scratch import materialize
 
 # Per kind, a pattern whose group is the secret, and the fewest characters that this must have.
 FIXED_KINDS = {
@@ -46,6 +49,7 @@ _CONTEXTS = (
     rf"""\b(?:Bearer|Authorization: Basic) +{_VALUE}""",
     r"://[^\s/:@]+:([^\s/@]+)@",
 )
+_ANY_LEAD = "|".join([*(pattern for pattern, _ in FIXED_KINDS.values()), *_CONTEXTS])
 _SPAN = pa.struct(
     {
         "kind": pa.string(),
@@ -59,37 +63,74 @@ _SPAN = pa.struct(
 
 def corpus_words(docs: DataFrame, limit: int = 50_000) -> list[str]:
     """The `limit` commonest plain words of all documents, as an attacker would rank them."""
-    counts = word_counts(docs).where(F.col("word").rlike(r"^\p{L}+$") & (F.col("uses") > 1))
-    return arrays.as_list(common_words(counts, limit)["word"].combine_chunks())
+    return _commonest(_plain_counts(docs), limit)
+
 
+def corpus_dictionary(docs: DataFrame, shared_words: int = 50_000) -> tuple[list[str], DataFrame]:
+    """All repeated plain words: the commonest as a list, and a table of each rarer `word`'s `rank`.
 
-def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = 8.0) -> DataFrame:
+    A rarer word is left out if it is used only as a value in credential contexts, since a secret
+    does not become an ordinary word by being copied.
+    """
+    counts = materialize(_plain_counts(docs))
+    words = _commonest(counts, shared_words)
+    known = pa.table({"word": sorted({*COMMON_PASSWORDS, *words})})
+    rest = counts.join(F.broadcast(docs.sparkSession.createDataFrame(known)), "word", "left_anti")
+    order = [F.desc("uses"), "word"]
+    dealt = rest.repartitionByRange(shuffle_partitions(docs.sparkSession), *order)
+    blocks = materialize(dealt.withColumn("block", F.spark_partition_id()))
+    ranked = running_total(blocks, [], order, F.lit(1), "before")
+    values = word_counts(docs.select(_lone_values(valid_text()).alias("text")))
+    compared = ranked.join(values.withColumnRenamed("uses", "as_value"), "word", "left")
+    ordinary = compared.where(F.col("uses") > F.coalesce("as_value", F.lit(0)))
+    rank = (F.col("before") + len(known) + 1).alias("rank")
+    return words, materialize(ordinary.select("word", rank))
+
+
+def find_secrets(
+    docs: DataFrame,
+    words: Sequence[str] = (),
+    min_cost: float = 8.0,
+    rarer: DataFrame | None = None,
+) -> DataFrame:
     """Add `secrets`: an array of kind, start, end, log10_guesses and patterns, ordered by start.
 
     A span covers the value alone, in code points, with the end excluded. `patterns` names its
     cheapest segmentation, such as "word+date". Matches of `FIXED_KINDS` are all reported, and may
     overlap each other. A further value in a credential context is a "credential" if it takes at
-    least 10**`min_cost` guesses, with `words` as the attacker's dictionary.
+    least 10**`min_cost` guesses, with `words` as the attacker's dictionary. The table `rarer`
+    (word, rank) continues that dictionary, and with it `docs` is read twice.
 
     A null or empty text has no secrets, and any other is searched to its end. Rows are independent,
     so ids and repeats do not matter, and no rows give no rows. Other columns are kept, except an
     earlier `secrets`.
     """
     dictionary = docs.sparkSession.sparkContext.broadcast(list(words))
-    any_lead = "|".join([*(pattern for pattern, _ in FIXED_KINDS.values()), *_CONTEXTS])
 
     @F.arrow_udf(
         "array<struct<kind string, start long, end long, log10_guesses double, patterns string>>"
     )
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = GuessModel(dictionary.value)
-        for texts in batches:
+        for texts, ranks in batches:
             found = [[] for _ in range(len(texts))]
-            for row in np.flatnonzero(pc.match_substring_regex(texts, any_lead)):
-                found[row] = _spans(texts[row].as_py(), model, min_cost)
+            for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_LEAD)):
+                fetched = {entry["word"]: entry["rank"] for entry in ranks[row].as_py() or ()}
+                found[row] = _spans(texts[row].as_py(), model.knowing(fetched), min_cost)
             yield pa.array(found, pa.list_(_SPAN))
 
-    return docs.withColumn("secrets", scan(valid_text()))
+    no_ranks = F.lit(None).cast("array<struct<word string, rank long>>")
+    if rarer is None:
+        return docs.withColumn("secrets", scan(valid_text(), no_ranks))
+    rows = packed(docs, text=valid_text())
+    leads = docs.where(_has_lead(valid_text()))
+    numbered = materialize(packed(leads, row=F.monotonically_increasing_id(), text=valid_text()))
+    wanted = numbered.select("row", F.explode(_possible_words(F.col("text"))).alias("word"))
+    ranks = F.collect_list(F.struct("word", "rank")).alias("ranks")
+    fetched = wanted.join(rarer, "word").groupBy("row").agg(ranks)
+    looked_up = numbered.join(fetched, "row", "left").withColumn("secrets", scan("text", "ranks"))
+    others = rows.where(~_has_lead(F.col("text"))).withColumn("secrets", F.array())
+    return unpacked(looked_up, "secrets").union(unpacked(others, "secrets"))
 
 
 def redacted(mask: str = "[SECRET]") -> Column:
@@ -108,18 +149,71 @@ def redacted(mask: str = "[SECRET]") -> Column:
     return F.aggregate("secrets", nothing, cover, finish)
 
 
-def _spans(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
-    def rated(kind: str, start: int, end: int) -> tuple:
-        segments = model.segments(text[start:end])
-        return kind, start, end, total_cost(segments), "+".join(s.pattern for s in segments)
+def _plain_counts(docs: DataFrame) -> DataFrame:
+    return word_counts(docs).where(F.col("word").rlike(r"^\p{L}+$") & (F.col("uses") > 1))
+
+
+def _commonest(counts: DataFrame, limit: int) -> list[str]:
+    return arrays.as_list(common_words(counts, limit)["word"].combine_chunks())
+
+
+def _has_lead(text: Column) -> Column:
+    @F.arrow_udf("boolean")
+    def has_lead(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, _ANY_LEAD)
+
+    return has_lead(text)
+
+
+def _lone_values(text: Column) -> Column:
+    """The values in credential contexts that stand between white space, as a text of their own."""
 
+    @F.arrow_udf("string")
+    def lone_values(texts: pa.Array) -> pa.Array:
+        found = [""] * len(texts)
+        for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_LEAD)):
+            padded = f" {texts[row].as_py()} "
+            # With its neighbours, a value is a plain word only if they are white space.
+            places = {(start - 1, end + 1) for _, start, end in _candidates(padded)}
+            found[row] = " ".join(padded[start:end] for start, end in places)
+        return pa.array(found, pa.string())
+
+    return lone_values(text)
+
+
+def _possible_words(text: Column) -> Column:
+    """Every plain word that rating the values of a text may ask for."""
+
+    def words_of(content: str) -> list[str]:
+        values = {content[start:end] for _, start, end in _candidates(content)}
+        return list({s for value in values for _, _, s, _ in spellings(value) if s.isalpha()})
+
+    @F.arrow_udf("array<string>")
+    def possible_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arrays.portions(batches):
+            yield pa.array(map(words_of, arrays.as_list(texts)), pa.list_(pa.string()))
+
+    return possible_words(text)
+
+
+def _candidates(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the fixed matches, then of further values in credential contexts."""
     fixed = [
-        rated(kind, *match.span(1))
+        (kind, *match.span(1))
         for kind, (pattern, shortest) in FIXED_KINDS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
     ]
     values = {m.span(1) for context in _CONTEXTS for m in re.finditer(context, text, re.ASCII)}
-    further = sorted(values - {(start, end) for _, start, end, _, _ in fixed})
-    guessed = [span for value in further if (span := rated(GUESSED_KIND, *value))[3] >= min_cost]
-    return sorted(fixed + guessed, key=lambda span: span[1])
+    further = sorted(values - {(start, end) for _, start, end in fixed})
+    return fixed + [(GUESSED_KIND, *value) for value in further]
+
+
+def _spans(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
+    def rated(kind: str, start: int, end: int) -> tuple:
+        segments = model.segments(text[start:end])
+        return kind, start, end, total_cost(segments), "+".join(s.pattern for s in segments)
+
+    spans = (rated(*candidate) for candidate in _candidates(text))
+    kept = (span for span in spans if span[0] != GUESSED_KIND or span[3] >= min_cost)
+    return sorted(kept, key=lambda span: span[1])

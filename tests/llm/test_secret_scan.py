@@ -1,13 +1,15 @@
 """Secrets are found and placeholders are not. Every credential here is made up for the tests."""
 
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.guess_cost import GuessModel, Segment, brute_force_cost, total_cost
-from holdfast.llm.secret_scan import corpus_words, find_secrets, redacted
+from holdfast.llm.jobs import secret_spans
+from holdfast.llm.secret_scan import corpus_dictionary, corpus_words, find_secrets, redacted
 from tests.llm.corpus import LONG, ODD_ROWS, documents, with_clashes
 from tests.support.data import assert_same_rows
 
@@ -92,6 +94,28 @@ def test_the_dictionary_is_the_corpus_by_rank(spark):
     assert corpus_words(docs) == ["b", "a", "é"]
 
 
+def test_a_rare_word_of_a_large_vocabulary_is_no_secret_but_a_copied_secret_is(spark, tmp_path):
+    commoner = " ".join(map("".join, product("abcdefghijklmno", repeat=4)))
+    # The password is made up for the test.
+    texts = ["the password is unpronounceable", *["the password is xkqzvbnwplrt"] * 2]
+    texts += ["an unpronounceable name", *[commoner] * 3]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = {row.doc_id: row.spans for row in secret_spans(spark, str(tmp_path)).collect()}
+    assert spans == dict.fromkeys(range(7), "") | dict.fromkeys((1, 2), "credential:16:28")
+
+
+def test_looking_words_up_gives_the_spans_and_costs_of_broadcasting_them(spark_at_scale):
+    texts = [*SECRETS, "marmalade walrus walrus admin " * 2, "token=W4lrus-edalamram"]
+    docs = with_clashes(documents(spark_at_scale, [*enumerate(texts), *ODD_ROWS]))
+    words, rarer = corpus_dictionary(docs, shared_words=3)
+    columns = [f"`{name}`" for name in docs.columns]
+    joined = find_secrets(docs, words, rarer=rarer).select(columns).collect()
+    broadcast = find_secrets(docs, corpus_words(docs)).select(columns).collect()
+    assert sorted(joined, key=str) == sorted(broadcast, key=str)
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert find_secrets(docs, corpus_words(docs)).collect() == []
+    words, rarer = corpus_dictionary(docs)
+    assert find_secrets(docs, words, rarer=rarer).collect() == []
