@@ -19,6 +19,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def subfolders_holding(spark: SparkSession, folder: str, entry: str) -> list[str]:
     """The names of the direct subfolders of `folder` that contain `entry`, in ascending order."""
     file_system, pattern = hadoop_path(spark, f"{literal_path(folder)}/*/{entry}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.merge import latest, merge
 from holdfast.schema import DECLARED_COLUMNS, TOTALS, as_ddl
+from holdfast.sources.files import exists
 from holdfast.sources.versions import committed_paths, committed_versions
 
 
@@ -45,6 +46,10 @@ class TableFolder(dict):
         self[name] = with_changes(rows, later)
         return self[name]
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has such a table."""
+        return bool(self._paths(name)) or exists(self.spark, f"{self.folder}/{name}.parquet")
+
     def _paths(self, name: str) -> list[str]:
         return committed_paths(self.spark, self.folder, name, self._versions)
 
