@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -28,6 +28,7 @@ _MENTIONING = frozenset(
 _CUE_REACH = 4
 _QUOTE_REACH = 25
 _WINDOW_WORDS = 200
+_REMEMBERED_WORDS = 200_000
 _AIMED, _MENTIONED, _QUOTED, _PER_EDIT = 2.0, 0.3, 0.1, 0.7
 
 
@@ -39,6 +40,13 @@ class Lexicon:
     harmless: frozenset[str] = frozenset()
     max_edits: int = 1
 
+    @classmethod
+    def of(cls, entries: Iterable[tuple[str, float | None]], max_edits: int) -> Lexicon:
+        """The lexicon of some words and their weights, where a harmless word has none."""
+        weights = dict(entries)
+        terms = {word: weight for word, weight in weights.items() if weight is not None}
+        return cls(terms, frozenset(weights.keys() - terms.keys()), max_edits)
+
 
 class Reading(NamedTuple):
     """What a text holds: its `terms`, its direct and quoted hits, and the evidence to score."""
@@ -58,20 +66,25 @@ def tokens_of(text: str) -> list[str]:
     return _TOKEN.findall(text.lower())
 
 
+def undisguised(word: str) -> str:
+    """The word with letters for the digits and signs that stand in for them."""
+    return word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES)
+
+
 class AbuseReader:
     """Applies a lexicon to texts. It gets faster with use, so keep one for a whole task."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon = lexicon
         self._automaton = LexiconAutomaton(lexicon.weights, lexicon.max_edits)
+        self._met: set[str] = set()
+        self._matched: dict[str, Match] = {}
 
     def match(self, word: str) -> Match | None:
         """The term that a word is, or that it misspells or disguises."""
         if word in self._lexicon.harmless:
             return None
-        if word.isalpha() or word.isdigit() or word in self._lexicon.weights:
-            return self._automaton.nearest(word)
-        return self._automaton.nearest(word.translate(_LOOKALIKES))
+        return self._automaton.nearest(word if word in self._lexicon.weights else undisguised(word))
 
     def read(self, text: str) -> Reading:
         """Find all hits and sum up their strengths. A word repeated on the spot is one hit.
@@ -80,7 +93,7 @@ class AbuseReader:
         the worst window, and of the text's length, which explains stray hits.
         """
         tokens = tokens_of(text)
-        matches = {word: match for word in set(tokens) if (match := self.match(word))}
+        matches = self._matches(set(tokens))
         places = [place for place, word in enumerate(tokens) if word in matches] if matches else []
         places = [place for place in places if not place or tokens[place - 1] != tokens[place]]
         contexts = [_context(tokens, place) for place in places]
@@ -97,6 +110,15 @@ class AbuseReader:
         terms = sorted({match.term for match in matches.values()})
         return Reading(terms, direct, len(places) - direct, evidence)
 
+    def _matches(self, words: set[str]) -> dict[str, Match]:
+        """The hits among `words`. Only those not met lately go through the automaton."""
+        if len(self._met) > _REMEMBERED_WORDS:
+            self._met, self._matched = set(), {}
+        new = words - self._met
+        self._met |= new
+        self._matched |= {word: match for word in new if (match := self.match(word))}
+        return {word: self._matched[word] for word in self._matched.keys() & words}
+
 
 def _context(tokens: Sequence[str], place: int) -> float:
     """How much of a hit's weight counts, given the tokens on both sides of it."""

@@ -3,57 +3,57 @@
 The lexicon starts from common insults and grows by the words that mark toxic documents among the
 labelled ones, in whatever language. `abuse` reads a text with it, and four coefficients turn that
 evidence into a probability.
+
+A lexicon is never cut. One that is too large for a task stays a table, and a join brings each text
+the entries that can be near its words.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
-from holdfast.llm.abuse import AbuseReader, Lexicon, tokens_of
+from holdfast.llm.abuse import AbuseReader, Lexicon, tokens_of, undisguised
 from holdfast.llm.frames import broadcast_if_few, packed, unpacked, valid_text
 from holdfast.llm.logistic import Features, fit_logistic
-from holdfast.sources.scratch import materialize, scratch_scope
+from holdfast.llm.toxic_terms import lexicon_words, spelling_keys, word_support
+from holdfast.operators.joins import lookup
+from holdfast.sources.scratch import WorkingTable, materialize, scratch_scope
 
 # Common English insults, and everyday words that are one edit away from one of them.
 INSULTS = """
     asshole bastard bitch cretin dumbass idiot imbecile jackass loser moron scumbag stupid
 """.split()
-_NEAR_MISSES = frozenset(
-    """
+_NEAR_MISSES = """
     batch birch botch butch ditch hitch itch pitch witch bustard
     closer laser loner looser lose loses lover lower poser baron boron maroon mormon
-    """.split()
-)
+""".split()
 
 # Coefficients of `Reading.evidence` that hold until labels say otherwise.
 _PRIOR = (-4.0, 3.0, 3.0, -0.5)
 _PRIOR_STRENGTH = 0.3
-_SEED_SUPPORT = 10
-_LEAST_LIFT, _HALF_WEIGHT_LIFT = 25.0, 50.0
-_LEAST_VARIETY = 2
-_PASSAGE_REACH = 3
-_PASSAGE_HASH = arrays.scramble(np.arange(1, 2 * _PASSAGE_REACH + 2, dtype=np.uint64))
 _CALIBRATION_FOLDS = 4
-_COUNTED_AT_ONCE = 8 << 20
+# The memory that a task needs per letter of a term, which is a trie node, and of a harmless word.
+_TERM_LETTER_BYTES, _HARMLESS_LETTER_BYTES = 250, 12
+_ENTRIES = "array<struct<word string, weight double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and the coefficients of its evidence. The default needs no training."""
+    """A lexicon and the coefficients of its evidence. The default needs no training.
 
-    lexicon: Lexicon = Lexicon(dict.fromkeys(INSULTS, 0.8), _NEAR_MISSES)
+    The words of a lexicon too large to send to every task are in the table `stored` instead.
+    """
+
+    lexicon: Lexicon = Lexicon(dict.fromkeys(INSULTS, 0.8), frozenset(_NEAR_MISSES))
     coefficients: tuple[float, ...] = _PRIOR
+    stored: DataFrame | None = None
 
 
 def train_toxicity(
@@ -61,29 +61,41 @@ def train_toxicity(
     labels: DataFrame,
     seed_terms: Sequence[str] = tuple(INSULTS),
     max_labelled: int = 200_000,
-    max_terms: int = 5_000,
     max_edits: int = 1,
+    shared_bytes: int = 64 << 20,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` (doc_id, toxic) marks as 1 or 0.
 
-    At most `max_labelled` ids are used, those with the lowest hashes. Labels with a null are left
-    out, an id that is labelled both ways counts as toxic, and without labels the model is the seed
-    terms alone. Copies of a text count once per label. The coefficients are fitted on a quarter of
-    the documents, read with a lexicon from the others, so that they reflect how the lexicon does on
-    unseen text.
+    At most `max_labelled` ids are used: those with the lowest hashes, and of ties the lowest ids.
+    Every term and harmless word that they attest is kept. The lexicon is sent to every task if it
+    takes at most `shared_bytes` there, and is joined otherwise, with the same scores.
+
+    Labels with a null are left out, an id that is labelled both ways counts as toxic, and without
+    labels the model is the seed terms alone. A null text is an empty one, and copies of a text count
+    once per label. The coefficients are fitted on a quarter of the documents, read with a lexicon
+    from the others, so that they reflect how the lexicon does on unseen text.
     """
+
+    def model_from(support: DataFrame, table: WorkingTable) -> ToxicityModel:
+        words = table.save(lexicon_words(support, seed_terms, _NEAR_MISSES, max_edits))
+        per_letter = F.nvl2("weight", F.lit(_TERM_LETTER_BYTES), F.lit(_HARMLESS_LETTER_BYTES))
+        (size,) = words.agg(F.sum(F.length("word").cast("long") * per_letter)).first()
+        if (size or 0) > shared_bytes:
+            return ToxicityModel(Lexicon({}, max_edits=max_edits), stored=words)
+        return ToxicityModel(Lexicon.of(words.collect(), max_edits))
+
     marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marks, kept = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), WorkingTable()
     with scratch_scope():
         sample = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
         texts = docs.select("doc_id", valid_text().alias("text"))
         labelled = texts.join(broadcast_if_few(sample), "doc_id").select("text", "toxic")
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-        uses = materialize(_word_uses(labelled.distinct().withColumn("calibrates", calibrates)))
-        trial = _lexicon(uses.where("trial"), seed_terms, max_terms, max_edits)
+        examples = labelled.distinct().withColumn("calibrates", calibrates)
+        support = materialize(word_support(examples))
+        trial = model_from(support.where("trial"), WorkingTable())
         coefficients = _calibrated(labelled.where(calibrates), trial, max_labelled)
-        lexicon = _lexicon(uses.where("NOT trial"), seed_terms, max_terms, max_edits)
-        return ToxicityModel(lexicon, coefficients)
+        return replace(model_from(support.where("NOT trial"), kept), coefficients=coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -93,149 +105,73 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     that, and equal texts get equal scores, whatever their ids. No documents give no rows. Other
     columns are kept unless a result column replaces them.
     """
-    read = packed(docs, reading=_reading(valid_text(), model)).select("record", "reading.*")
+    read = _read(docs, model).select("record", "reading.*")
     return unpacked(read, "score", "terms", "n_direct", "n_quoted")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows whose `score_toxicity` is below `threshold`, with their own columns."""
-    return docs.where(_reading(valid_text(), model)["score"] < threshold)
+    return unpacked(_read(docs, model).where(F.col("reading.score") < threshold))
+
 
+def _read(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each row as a `record`, with the `reading` of its text."""
+    shared, coefficients = model.lexicon, np.array(model.coefficients)
 
-def _reading(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf(
         "score double, terms array<string>, n_direct long, n_quoted long, evidence array<double>"
     )
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = AbuseReader(model.lexicon)
-        for texts in arrays.portions(batches):
-            terms, direct, quoted, evidence = zip(*map(reader.read, arrays.as_list(texts)))
-            scores = Features.dense(np.array(evidence)).probabilities(np.array(model.coefficients))
-            columns = {
-                "score": scores,
-                "terms": pa.array(terms, pa.list_(pa.string())),
-                "n_direct": pa.array(direct),
-                "n_quoted": pa.array(quoted),
-                "evidence": pa.array(evidence),
-            }
-            yield pa.record_batch(columns).to_struct_array()
-
-    return read(text)
-
-
-def _word_uses(examples: DataFrame) -> DataFrame:
-    """Per word, its `clean` uses, its distinct `toxic` passages, and its `variety` in those.
-
-    The variety is the number of different words that it follows. There are counts over all
-    examples, and `trial` counts over those that do not calibrate.
-    """
-    seen = examples.mapInArrow(
-        _sightings, "word string, earlier string, passage long, clean long, calibrates boolean"
-    )
-    # Both sets of counts share a row until the end, which keeps the shuffles small.
-    trial, cleans = ~F.col("calibrates"), ("clean", "trial_clean")
-    seen = seen.withColumn("trial_clean", F.when(trial, F.col("clean")))
-    passages = seen.groupBy("word", "earlier", "passage").agg(*_sums(*cleans))
-    in_trial = F.when(F.col("trial_clean").isNotNull(), F.col("passage"))
-    pairs = passages.groupBy("word", "earlier").agg(
-        *_sums(*cleans), F.count("passage").alias("toxic"), F.count(in_trial).alias("trial_toxic")
-    )
-
-    def totals(prefix: str) -> Column:
-        toxic, clean = F.col(f"{prefix}toxic"), F.col(f"{prefix}clean")
-        return F.struct(
-            F.lit(bool(prefix)).alias("trial"),
-            F.sum(clean).alias("clean"),
-            F.sum(toxic).alias("toxic"),
-            F.count_if(toxic > 0).alias("variety"),
-        )
-
-    words = pairs.groupBy("word").agg(F.array(totals(""), totals("trial_")).alias("totals"))
-    return words.select("word", F.inline("totals")).where("clean IS NOT NULL")
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each use of a word in a toxic text, and counts of the words of clean texts."""
-    for batch in batches:
-        for calibrates in (False, True):
-            fold = batch.filter(batch["calibrates"].to_numpy(zero_copy_only=False) == calibrates)
-            sizes = np.diff(arrays.raw_bytes(fold["text"])[1])
-            for part in arrays.slices(sizes, _COUNTED_AT_ONCE):
-                texts, toxic = fold[part]["text"], fold[part]["toxic"]
-                clean = _clean_counts(texts.filter(pc.invert(toxic)))
-                for columns in clean, _toxic_uses(texts.filter(toxic)):
-                    folds = np.full(len(columns["word"]), calibrates)
-                    yield pa.record_batch({**columns, "calibrates": folds})
-
-
-def _clean_counts(texts: pa.Array) -> dict[str, pa.Array]:
-    counts = Counter(chain.from_iterable(map(tokens_of, arrays.as_list(texts))))
-    words = list(filter(str.isalpha, counts))
-    return {
-        "word": pa.array(words, pa.string()),
-        "earlier": pa.nulls(len(words), pa.string()),
-        "passage": pa.nulls(len(words), pa.int64()),
-        "clean": pa.array([counts[word] for word in words], pa.int64()),
-    }
-
-
-def _toxic_uses(texts: pa.Array) -> dict[str, pa.Array]:
-    """Each word with the token before it, and a hash of its passage: the tokens on both sides."""
-    gap = [""] * len(_PASSAGE_HASH)
-    tokens = [*gap, *(token for text in arrays.as_list(texts) for token in tokens_of(text) + gap)]
-    hashes = np.fromiter(map(zlib.crc32, map(str.encode, tokens)), np.uint64)
-    places = np.flatnonzero(np.fromiter(map(str.isalpha, tokens), bool))
-    stream = pa.array(tokens, pa.string())
-    return {
-        "word": stream.take(places),
-        "earlier": stream.take(places - 1),
-        "passage": pa.array(np.convolve(hashes, _PASSAGE_HASH, "same")[places].view(np.int64)),
-        "clean": pa.array(np.zeros(len(places), np.int64)),
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reader = AbuseReader(shared)
+        for texts, entries in batches:
+            for part in arrays.slices(np.diff(arrays.raw_bytes(texts)[1]), arrays.PORTION_BYTES):
+                if len(fetched := entries[part].flatten()):
+                    words, weights = (column.to_pylist() for column in fetched.flatten())
+                    reader = AbuseReader(Lexicon.of(zip(words, weights), shared.max_edits))
+                yield _readings(reader, texts[part], coefficients)
+
+    rows = packed(docs, text=valid_text(), entries=F.lit(None).cast(_ENTRIES))
+    if model.stored is not None:
+        rows = _with_entries(rows.drop("entries"), model.stored, shared.max_edits)
+    return rows.select("record", read("text", "entries").alias("reading"))
+
+
+def _readings(reader: AbuseReader, texts: pa.Array, coefficients: np.ndarray) -> pa.Array:
+    terms, direct, quoted, evidence = zip(*map(reader.read, arrays.as_list(texts)))
+    columns = {
+        "score": Features.dense(np.array(evidence)).probabilities(coefficients),
+        "terms": pa.array(terms, pa.list_(pa.string())),
+        "n_direct": pa.array(direct),
+        "n_quoted": pa.array(quoted),
+        "evidence": pa.array(evidence),
     }
+    return pa.record_batch(columns).to_struct_array()
 
 
-def _lexicon(uses: DataFrame, seeds: Sequence[str], max_terms: int, max_edits: int) -> Lexicon:
-    """The words with the highest lift: their rate in toxic texts over that in clean ones.
+def _with_entries(rows: DataFrame, stored: DataFrame, max_edits: int) -> DataFrame:
+    """Add the `entries` of a stored lexicon that share a spelling key with a word of the text."""
 
-    A word must follow several different words, and counts once per distinct toxic passage. Copies
-    of one toxic passage thus neither turn its harmless words into terms, nor count against a term.
-    """
-    toxic_words, clean_words = uses.agg(F.sum("toxic"), F.sum("clean")).first()
-    clean_per_toxic = ((clean_words or 0) + 9_000) / ((toxic_words or 0) + 1_000)
-    is_seed = F.col("word").isin(list(seeds))
-    lift = (F.col("toxic") + is_seed.cast("int") * _SEED_SUPPORT) / (F.col("clean") + 0.5)
-    rated = uses.where((F.col("variety") >= _LEAST_VARIETY) | is_seed).withColumn("lift", lift)
-    strongest = rated.orderBy(is_seed.desc(), F.desc("lift"), "word").limit(len(seeds) + max_terms)
-    lifts = dict.fromkeys(seeds, _SEED_SUPPORT / 0.5) | dict(strongest["word", "lift"].collect())
-    weights = {
-        word: lift / (lift + _HALF_WEIGHT_LIFT / clean_per_toxic)
-        for word, lift in lifts.items()
-        if lift * clean_per_toxic >= _LEAST_LIFT
-    }
-    return _with_harmless(Lexicon(weights, max_edits=max_edits), uses, 20 * max_terms)
-
-
-def _with_harmless(lexicon: Lexicon, uses: DataFrame, limit: int) -> Lexicon:
-    """Exempt the `limit` commonest words of clean texts that would pass for misspelled terms."""
+    @F.arrow_udf("array<string>")
+    def spellings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arrays.portions(batches):
+            words = (set(tokens_of(text)) for text in arrays.as_list(texts))
+            both = ([*some.union(map(undisguised, some))] for some in words)
+            yield pa.array(both, pa.list_(pa.string()))
 
-    @F.arrow_udf("boolean")
-    def resembles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = AbuseReader(lexicon)
-        for words in batches:
-            yield pa.array([bool(reader.match(word)) for word in arrays.as_list(words)], pa.bool_())
+    def key(word: str) -> Column:
+        return F.explode(spelling_keys(F.col(word), max_edits)).alias("key")
 
-    near = uses.where("clean > 0").where(resembles("word"))
-    words = {row.word for row in near.orderBy(F.desc("clean"), "word").limit(limit).collect()}
-    return replace(lexicon, harmless=frozenset((words | _NEAR_MISSES) - lexicon.weights.keys()))
+    numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    used = numbered.select("row", F.explode(spellings("text")).alias("used"))
+    near = lookup(used.select("row", key("used")), stored.select("*", key("word")), "key", "inner")
+    fetched = near.groupBy("row").agg(F.collect_set(F.struct("word", "weight")).alias("entries"))
+    return numbered.join(fetched, "row", "left")
 
 
-def _calibrated(examples: DataFrame, lexicon: Lexicon, limit: int) -> tuple[float, ...]:
-    reading = _reading(F.col("text"), ToxicityModel(lexicon))
-    rows = examples.select(F.xxhash64("text").alias("hash"), "toxic", reading["evidence"])
+def _calibrated(examples: DataFrame, model: ToxicityModel, limit: int) -> tuple[float, ...]:
+    rows = _read(examples, model).select(
+        F.xxhash64("record.text").alias("hash"), "record.toxic", "reading.evidence"
+    )
     _, toxic, evidence = rows.distinct().orderBy("hash", "toxic").limit(limit).toArrow().columns
     matrix = evidence.combine_chunks().flatten().to_numpy().reshape(-1, len(_PRIOR))
     labels, prior = toxic.to_numpy(), np.array(_PRIOR)

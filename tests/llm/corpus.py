@@ -20,6 +20,7 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 CLASHING = """
     record key row block draw tie shard slot size copies target priority name level keep_id kept
     position tokens words node first score terms reading secrets ids host rule fitting _offset
+    entries both decoded term counts documents value rank levels result code error
 """.split()
 
 

@@ -1,6 +1,9 @@
 """Misspelled insults are caught and quoted ones are not. The insults are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from itertools import islice, product
 
 import pytest
 from hypothesis import given, settings
@@ -132,3 +135,71 @@ def test_without_labels_the_seed_terms_still_work(spark):
     kept = drop_toxic(documents(spark, [(1, "you stupid idiot"), (2, "good day")]), blank)
     assert [row.doc_id for row in kept.collect()] == [2]
     assert score_toxicity(documents(spark, []), blank).collect() == []
+
+
+def made_up_words(count, length=6):
+    return list(map("".join, islice(product("bcdfghjpqvwx", repeat=length), count)))
+
+
+def trained_on(spark, toxic, clean, **options):
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    return train_toxicity(docs, spark.createDataFrame(labels, LABELS), **options)
+
+
+def test_rare_words_that_fall_into_toxic_texts_by_chance_are_no_terms(spark):
+    draw, rare = random.Random(0), made_up_words(20_000)
+    texts = [f"{labelled_text(n)} {' '.join(draw.sample(rare, 100))}" for n in range(400)]
+    clean = [text for n, text in enumerate(texts) if n % 8]
+    assert set(trained_on(spark, texts[::8], clean).lexicon.weights) == {*INSULTS, *SLURS}
+
+
+def test_no_term_and_no_harmless_word_is_cut(spark):
+    draw, terms = random.Random(0), made_up_words(6000)
+    lookalikes = [term + letter for term in terms for letter in "aeiouyäöüáéíóúàèìò"]
+    toxic = [" ".join(draw.sample(terms, len(terms))) for _ in range(14)]
+    learned = trained_on(spark, toxic, [" ".join(lookalikes[n::100]) for n in range(100)]).lexicon
+    assert learned.weights.keys() >= set(terms)
+    assert len(lookalikes) > 100_000 and learned.harmless >= set(lookalikes)
+
+
+def test_a_joined_lexicon_gives_the_scores_of_a_shared_one(spark_at_scale):
+    texts = [labelled_text(n) for n in range(400)]
+    examples = texts[::8], [text for n, text in enumerate(texts) if n % 8]
+    shared = trained_on(spark_at_scale, *examples)
+    joined = trained_on(spark_at_scale, *examples, shared_bytes=0)
+    assert joined.stored and not joined.lexicon.weights and not shared.stored
+    misspelled = ["robnak", "you zwirgle", "xplorfé gr0bnak", "grobnal", "imbeciles imbecilé"]
+    rows = [*enumerate(ABUSE + HARMLESS + misspelled), *ODD_ROWS]
+    docs = with_clashes(documents(spark_at_scale, rows))
+    expected, actual = (sorted(score_toxicity(docs, m).collect(), key=str) for m in (shared, joined))
+    assert actual == expected
+
+
+def test_lexicon_and_scores_equal_plain_counting_and_comparing(spark):
+    texts = [f"{labelled_text(n)} {'moron' * (n % 16 == 0)}" for n in range(400)]
+    toxic, clean = texts[::8], [text for n, text in enumerate(texts) if n % 8] + ["zwirgel"]
+    in_toxic, in_clean = (Counter(w for t in some for w in set(t.split())) for some in (toxic, clean))
+    odds, weights = (in_clean.total() + 9000) / (in_toxic.total() + 1000), {}
+    for word in {*in_toxic, *INSULTS}:
+        good, bad = in_clean[word], in_toxic[word]
+        shares = (bad, 1 / (1 + odds)), (good, odds / (1 + odds))
+        surprise = sum(n * math.log(n / (good + bad) / share) for n, share in shares if n)
+        lift = (bad + 10 * (word in INSULTS)) / (good + 0.5) * odds
+        if lift >= 25 and (word in INSULTS or surprise > math.log(len(in_toxic | in_clean))):
+            weights[word] = lift / (lift + 50)
+    learned = trained_on(spark, toxic, clean)
+    assert learned.lexicon.weights == pytest.approx(weights)
+
+    def strength(word):
+        edits, term = min((distance(term, word), term) for term in weights)
+        is_hit = word in weights or edits == 1 and word not in in_clean
+        return weights[term] * 0.7**edits * is_hit
+
+    unseen = [labelled_text(n).replace("zwirgel", "zwirgle") for n in range(400, 417)]
+    for row in score_toxicity(documents(spark, list(enumerate(unseen))), learned).collect():
+        words = row.text.lower().split()
+        total = sum(strength(word) for word, last in zip(words, ["", *words]) if word != last)
+        evidence = 1, math.log1p(total), math.log1p(total), math.log1p(len(words) / 200)
+        logit = sum(value * factor for value, factor in zip(evidence, learned.coefficients))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)))
