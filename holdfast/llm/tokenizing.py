@@ -63,7 +63,7 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        self._divisible = _is_plain_byte_level(settings)
+        self._divisible = is_plain_byte_level(settings)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -127,7 +127,8 @@ class PieceEncoder:
         return seams
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
+def is_plain_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer only splits by the usual pattern and merges bytes within the words."""
     splitter = settings["pre_tokenizer"] or {}
     reaching = ("lstrip", "rstrip", "single_word")
     return (
