@@ -2,19 +2,24 @@
 
 Matchers propose segments: ranked words, dates, repeats and walks along the keyboard or alphabet.
 Any other stretch is brute force. Dynamic programming finds the cheapest way to cover the value.
-Every pattern has a bounded length or is found in one scan, so the time is linear in the length.
+Words and repeated units may have any length. Proposals are used up as the value is read, so a long
+value takes little more than three numbers per character.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections import ChainMap, defaultdict
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from copy import copy
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
+import ahocorasick
+
 # Well-known weak passwords and placeholders, the likeliest first.
 COMMON_PASSWORDS = """
     password admin secret changeme example test default letmein welcome login root user guest pass
@@ -50,9 +55,10 @@ _DATES = [
         ([_MONTH, _DAY, rf"(?:{_YEAR}|\d\d)"], 120 * 365),
     )
 ]
-_REPEATS = (re.compile(r"(.{1,24}?)\1+", re.DOTALL), re.compile(r"(.{1,24})\1+", re.DOTALL))
-_SEPARATORS = " -._"
-_LONGEST_WORD = 24
+# Patterns find the repeats of units up to this length, and `_long_repeats` those of all others.
+_SHORT_UNIT = 24
+_SQUARES = [re.compile(rf"(.{{1,{_SHORT_UNIT}}}{lazy})\1", re.DOTALL) for lazy in ("?", "")]
+_SEPARATORS = " ._-"
 _SEGMENT_COST = math.log10(4)
 
 
@@ -65,71 +71,79 @@ class Segment(NamedTuple):
     cost: float
 
 
+# The start and end of several copies of a unit, and that unit.
+_Repeat = tuple[int, int, str]
+
+
 class GuessModel:
     """An attacker who tries the common passwords, then `words` in their order."""
 
     def __init__(self, words: Iterable[str] = ()) -> None:
         ordered = dict.fromkeys(chain(COMMON_PASSWORDS, words))
-        self._ranks = {word: rank for rank, word in enumerate(ordered, start=1)}
+        self._dictionaries = [_automaton({word: rank for rank, word in enumerate(ordered, 1)})]
 
     def knowing(self, ranks: Mapping[str, int]) -> GuessModel:
         """This attacker, who also knows some further words, each at its own rank."""
         wider = copy(self)
-        wider._ranks = ChainMap(self._ranks, ranks) if ranks else self._ranks
+        wider._dictionaries = list(filter(len, [*self._dictionaries, _automaton(ranks)]))
         return wider
 
-    def cost(self, value: str) -> float:
-        """The log10 of the guesses needed for `value`; 0 for an empty one."""
-        return total_cost(self.segments(value))
-
-    def segments(self, value: str) -> list[Segment]:
-        """The cheapest segmentation. Each segment also costs the choice of its pattern."""
-        ending = defaultdict(list)
-        for segment in self.proposals(value):
-            ending[segment.end].append(segment)
-        per_character = brute_force_cost(value)
-        best, last, cheapest_start = [0.0], {}, 0
+    def segments(self, value: str, unit_costs: dict[str, float] | None = None) -> list[Segment]:
+        """The cheapest segmentation. Each segment also costs the choice of its pattern.
+
+        `unit_costs` remembers the costs of repeated units, which are segmented in turn.
+        """
+        proposals, ending = self.proposals(value, unit_costs), defaultdict(list)
+        per_character, upcoming = brute_force_cost(value), next(proposals, None)
+        best, starts, patterns, cheapest_start = array("d", [0]), array("q", [0]), [""], 0
         for end in range(1, len(value) + 1):
+            while upcoming and _known_at(upcoming) <= end:
+                ending[upcoming.end].append(upcoming)
+                upcoming = next(proposals, None)
             if best[end - 1] < best[cheapest_start] + (end - 1 - cheapest_start) * per_character:
                 cheapest_start = end - 1
-            forced = Segment(cheapest_start, end, "brute", (end - cheapest_start) * per_character)
-            last[end] = min([forced, *ending[end]], key=lambda s: best[s.start] + s.cost)
-            best.append(best[last[end].start] + last[end].cost + _SEGMENT_COST)
+            last = Segment(cheapest_start, end, "brute", (end - cheapest_start) * per_character)
+            if end in ending:
+                last = min(last, *ending.pop(end), key=lambda s: best[s.start] + s.cost)
+            best.append(best[last.start] + last.cost + _SEGMENT_COST)
+            starts.append(last.start)
+            patterns.append(last.pattern)
         chosen, end = [], len(value)
         while end:
-            chosen.append(last[end])
-            end = last[end].start
+            start = starts[end]
+            cost = best[end] - best[start] - _SEGMENT_COST
+            chosen.append(Segment(start, end, patterns[end], cost))
+            end = start
         return chosen[::-1]
 
-    def proposals(self, value: str) -> Iterator[Segment]:
-        """Every stretch that some pattern explains."""
-        yield from self._words(value)
-        yield from _walks(value, "keyboard", _key_move, len(_KEYS) / 2, len(_KEY_MOVES))
-        yield from _walks(value, "sequence", _alphabet_move, 36, 2)
-        for place, character in enumerate(value):
-            if character in _SEPARATORS:
-                yield Segment(place, place + 1, "separator", math.log10(len(_SEPARATORS)))
-        for pattern, guesses in _DATES:
-            for match in pattern.finditer(value):
-                yield Segment(*match.span(1), "date", math.log10(guesses))
-        for match in chain.from_iterable(pattern.finditer(value) for pattern in _REPEATS):
-            times = len(match[0]) // len(match[1])
-            yield Segment(*match.span(), "repeat", self.cost(match[1]) + math.log10(times))
-
-    def _words(self, value: str) -> Iterator[Segment]:
-        for start, end, spelling, tries in spellings(value):
-            if rank := self._ranks.get(spelling):
-                guesses = rank * tries * _capitalisations(value[start:end])
-                yield Segment(start, end, "word", math.log10(guesses))
-
-
-def spellings(value: str) -> Iterator[tuple[int, int, str, int]]:
-    """Start and end of each stretch, a word that it may stand for, and the tries to hit on that."""
-    for start in range(len(value)):
-        for end in range(start + 2, min(start + _LONGEST_WORD, len(value)) + 1):
-            word = value[start:end].lower()
-            for spelling, tries in (word, 1), (word[::-1], 2), (word.translate(_LOOKALIKES), 4):
-                yield start, end, spelling, tries
+    def proposals(self, value: str, unit_costs: dict | None = None) -> Iterator[Segment]:
+        """Every stretch that some pattern explains, from left to right."""
+        unit_costs = {} if unit_costs is None else unit_costs
+        spellings = (_lowered(value), 1), (undisguised(value), 4)
+        levels = range((len(value) // _SHORT_UNIT).bit_length())
+        repeats = [_short_repeats(value, square) for square in _SQUARES]
+        repeats += [_long_repeats(value, _SHORT_UNIT // 2 << level) for level in levels]
+        return heapq.merge(
+            *(_words(value, *each, known) for each in spellings for known in self._dictionaries),
+            _walks(value, "keyboard", _key_move, len(_KEYS) / 2, len(_KEY_MOVES)),
+            _walks(value, "sequence", _alphabet_move, 36, 2),
+            _matches(value, "separator", re.compile(f"([{_SEPARATORS}])"), len(_SEPARATORS)),
+            *(_matches(value, "date", *date) for date in _DATES),
+            *(self._priced(found, unit_costs) for found in repeats),
+            key=_known_at,
+        )
+
+    def _priced(self, repeats: Iterable[_Repeat], unit_costs: dict) -> Iterator[Segment]:
+        for start, end, unit in repeats:
+            if unit not in unit_costs:
+                unit_costs[unit] = total_cost(self.segments(unit, unit_costs))
+            times = (end - start) // len(unit)
+            yield Segment(start, end, "repeat", unit_costs[unit] + math.log10(times))
+
+
+def undisguised(value: str) -> str:
+    """The value in lower case, with letters for the digits and signs that stand in for them."""
+    return _lowered(value).translate(_LOOKALIKES)
 
 
 def total_cost(segments: Iterable[Segment]) -> float:
@@ -145,6 +159,67 @@ def brute_force_cost(value: str) -> float:
     return math.log10(max(min(size, 16) if is_hex else size, 1))
 
 
+def _known_at(segment: Segment) -> int:
+    """Words are found in the order of their ends, and all else in that of the starts."""
+    return segment.end if segment.pattern == "word" else segment.start
+
+
+def _lowered(value: str) -> str:
+    """Every character keeps its place, as the only one that would become two is replaced."""
+    return value.replace("İ", "I").lower()
+
+
+def _automaton(ranks: Mapping[str, int]) -> ahocorasick.Automaton:
+    """Finds the words of two letters or more, also backwards, as their guesses and length."""
+    automaton = ahocorasick.Automaton()
+    for word, rank in ranks.items():
+        for spelling, guesses in ((word, rank), (word[::-1], 2 * rank)) if len(word) > 1 else ():
+            found = guesses, len(word)
+            automaton.add_word(spelling, min(found, automaton.get(spelling, found)))
+    automaton.make_automaton()
+    return automaton
+
+
+def _words(value: str, spelling: str, tries: int, known: ahocorasick.Automaton) -> Iterator[Segment]:
+    for last, (guesses, length) in known.iter(spelling):
+        start, end = last + 1 - length, last + 1
+        cost = math.log10(guesses * tries * _capitalisations(value[start:end]))
+        yield Segment(start, end, "word", cost)
+
+
+def _matches(value: str, name: str, pattern: re.Pattern, guesses: int) -> Iterator[Segment]:
+    return (Segment(*match.span(1), name, math.log10(guesses)) for match in pattern.finditer(value))
+
+
+def _end_of_copies(value: str, start: int, unit: str) -> int:
+    while value.startswith(unit, start):
+        start += len(unit)
+    return start
+
+
+def _short_repeats(value: str, square: re.Pattern) -> Iterator[_Repeat]:
+    end = 0
+    while match := square.search(value, end):
+        end = _end_of_copies(value, match.start(), match[1])
+        yield match.start(), end, match[1]
+
+
+def _long_repeats(value: str, block: int) -> Iterator[_Repeat]:
+    """Units of two to four times `block`. Each holds a whole block, which recurs one unit later."""
+    covered = 0
+    for start in range(0, len(value), block):
+        again = value.find(value[start : start + block], start + 2 * block + 1, start + 5 * block)
+        if again < 0 or start < covered:
+            continue
+        while start > covered and value[start - 1] == value[again - 1]:
+            start, again = start - 1, again - 1
+        unit = value[start:again]
+        if (end := _end_of_copies(value, again, unit)) > again:
+            covered = end
+            if unit not in (unit + unit)[1:-1]:
+                yield start, end, unit
+
+
 def _capitalisations(word: str) -> int:
     upper, lower = sum(map(str.isupper, word)), sum(map(str.islower, word))
     if upper == 0:

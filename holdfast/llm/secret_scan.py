@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.frames import packed, running_total, unpacked, valid_text
-from holdfast.llm.guess_cost import COMMON_PASSWORDS, GuessModel, spellings, total_cost
+from holdfast.llm.guess_cost import COMMON_PASSWORDS, GuessModel, total_cost, undisguised
 from holdfast.llm.vocabulary import common_words, word_counts
+from holdfast.operators.joins import lookup
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
@@ -50,6 +51,8 @@ _CONTEXTS = (
     r"://[^\s/:@]+:([^\s/@]+)@",
 )
 _ANY_LEAD = "|".join([*(pattern for pattern, _ in FIXED_KINDS.values()), *_CONTEXTS])
+# A word is fetched by its first letters, from stretches of a value that overlap by as many.
+_ANCHOR_LETTERS, _STRETCH_LETTERS = 8, 64
 _SPAN = pa.struct(
     {
         "kind": pa.string(),
@@ -101,9 +104,9 @@ def find_secrets(
     least 10**`min_cost` guesses, with `words` as the attacker's dictionary. The table `rarer`
     (word, rank) continues that dictionary, and with it `docs` is read twice.
 
-    A null or empty text has no secrets, and any other is searched to its end. Rows are independent,
-    so ids and repeats do not matter, and no rows give no rows. Other columns are kept, except an
-    earlier `secrets`.
+    A null or empty text has no secrets, and any other is searched to its end. Values, words and
+    repeated units of any length are rated whole. Rows are independent, so ids and repeats do not
+    matter, and no rows give no rows. Other columns are kept, except an earlier `secrets`.
     """
     dictionary = docs.sparkSession.sparkContext.broadcast(list(words))
 
@@ -125,9 +128,7 @@ def find_secrets(
     rows = packed(docs, text=valid_text())
     leads = docs.where(_has_lead(valid_text()))
     numbered = materialize(packed(leads, row=F.monotonically_increasing_id(), text=valid_text()))
-    wanted = numbered.select("row", F.explode(_possible_words(F.col("text"))).alias("word"))
-    ranks = F.collect_list(F.struct("word", "rank")).alias("ranks")
-    fetched = wanted.join(rarer, "word").groupBy("row").agg(ranks)
+    fetched = _fetched_ranks(numbered, rarer)
     looked_up = numbered.join(fetched, "row", "left").withColumn("secrets", scan("text", "ranks"))
     others = rows.where(~_has_lead(F.col("text"))).withColumn("secrets", F.array())
     return unpacked(looked_up, "secrets").union(unpacked(others, "secrets"))
@@ -181,19 +182,31 @@ def _lone_values(text: Column) -> Column:
     return lone_values(text)
 
 
-def _possible_words(text: Column) -> Column:
-    """Every plain word that rating the values of a text may ask for."""
+def _fetched_ranks(numbered: DataFrame, rarer: DataFrame) -> DataFrame:
+    """Per `row`, the `ranks` of the words whose start, or reversed end, is in one of its values."""
 
-    def words_of(content: str) -> list[str]:
-        values = {content[start:end] for _, start, end in _candidates(content)}
-        return list({s for value in values for _, _, s, _ in spellings(value) if s.isalpha()})
+    def stretches_of(content: str) -> list[str]:
+        values = {undisguised(content[start:end]) for _, start, end in _candidates(content)}
+        runs = (run[0] for value in values for run in re.finditer(r"[^\W\d_]{2,}", value))
+        step = _STRETCH_LETTERS - _ANCHOR_LETTERS
+        return list({r[at : at + _STRETCH_LETTERS] for r in runs for at in range(0, len(r), step)})
 
     @F.arrow_udf("array<string>")
-    def possible_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays.portions(batches):
-            yield pa.array(map(words_of, arrays.as_list(texts)), pa.list_(pa.string()))
-
-    return possible_words(text)
+            yield pa.array(map(stretches_of, arrays.as_list(texts)), pa.list_(pa.string()))
+
+    wanted = (
+        numbered.select("row", F.explode_outer(stretches("text")).alias("stretch"))
+        .where("length(stretch) > 1")
+        .selectExpr("*", "explode(sequence(1, length(stretch) - 1)) AS start")
+        .selectExpr("row", f"substring(stretch, start, {_ANCHOR_LETTERS}) AS letters")
+        .selectExpr("*", "explode(sequence(2, length(letters))) AS length")
+        .selectExpr("row", "left(letters, length) AS anchor")
+    )
+    ends = (F.substring(word, 1, _ANCHOR_LETTERS) for word in (F.col("word"), F.reverse("word")))
+    found = lookup(wanted, rarer.withColumn("anchor", F.explode(F.array(*ends))), "anchor", "inner")
+    return found.groupBy("row").agg(F.collect_set(F.struct("word", "rank")).alias("ranks"))
 
 
 def _candidates(text: str) -> list[tuple[str, int, int]]:

@@ -1,5 +1,8 @@
 """Secrets are found and placeholders are not. Every credential here is made up for the tests."""
 
+import base64
+import random
+import tracemalloc
 from functools import cache
 from itertools import product
 
@@ -119,3 +122,32 @@ def test_no_documents_give_no_rows(spark):
     assert find_secrets(docs, corpus_words(docs)).collect() == []
     words, rarer = corpus_dictionary(docs)
     assert find_secrets(docs, words, rarer=rarer).collect() == []
+
+
+def noise(length):
+    return base64.b64encode(random.Random(length).randbytes(length)).decode()[:length]
+
+
+@pytest.mark.parametrize("length", [23, 24, 25, 48, 49, 97, 1000, 5003])
+@pytest.mark.parametrize("times", [2, 5])
+def test_a_repeated_unit_of_any_length_costs_little_more_than_one(length, times):
+    once, repeated = (GuessModel().segments(f"#{noise(length) * n}%") for n in (1, times))
+    assert total_cost(repeated) < total_cost(once) + 3
+
+
+def test_a_long_value_takes_a_few_dozen_bytes_per_character():
+    model, value = GuessModel(map("".join, product("abcdefgh", repeat=2))), noise(100_000)
+    tracemalloc.start()
+    segments = model.segments(value)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert segments[-1].end == len(value) and peak < 50 * len(value)
+
+
+def test_long_words_are_words_and_values_of_megabytes_are_rated_whole(spark, tmp_path):
+    word = "grundstücksverkehrsgenehmigungsverordnung"
+    texts = [f"the password is {word}", f"pwd={word[::-1]}1", f"token={noise(2_000_000)}", word]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == ["", "", "assign:6:2000006", ""]
+    assert rows[2].max_log10_guesses > 3_500_000
