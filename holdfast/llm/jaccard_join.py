@@ -41,6 +41,7 @@ from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import WorkingTable, materialize, scratch_scope
 
 _TOKENS_PER_TILE_SET = 256
+_COMMON_SHINGLES = 10_000
 
 
 def similar_documents(
@@ -48,14 +49,14 @@ def similar_documents(
     threshold: float = 0.8,
     shingle_words: int = 5,
     tile_sets: int = 512,
-    count_links: bool = True,
+    count_links: bool = False,
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """One row per document: `doc_id`, `n_shingles` and `component_id`.
 
     Words are runs of characters between ASCII white space, with A to Z lower-cased. Two documents
     link if the Jaccard similarity of their shingle sets is `threshold` or more. `component_id` is
-    the smallest id that links lead to, and `n_links` counts the rows linked with this one. Leave
-    that out with `count_links` if one family of near copies makes up much of the corpus.
+    the smallest id that links lead to. `count_links` adds `n_links`, the number of rows linked with
+    this one, at a cost that grows with the square of a family of different near copies.
 
     A text shorter than a shingle is one shingle. A null or empty text has none and links with
     nothing. Repeated rows link with each other. Null ids never name a component, unless it has no
@@ -144,14 +145,21 @@ def _profiled(texts: DataFrame, suspects: DataFrame, width: int, least: Fraction
         # A token's top byte is its class of frequency, and the rest is a serial number.
         token = F.shiftleft(F.floor(F.log2("count") * 2), 56) + F.monotonically_increasing_id()
         shared = postings.groupBy("shingle").count().where("count > 1")
-        tokens = materialize(shared.select("shingle", token.alias("token")))
-        listed = postings.join(tokens, "shingle").groupBy("node")
+        tokens = materialize(shared.withColumn("token", token))
+        listed = _with_tokens(postings, tokens).groupBy("node")
         sets = listed.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         enough = sets.join(suspects, "node").where(F.size("tokens") >= _least_overlap(least))
         spelled = F.concat(F.col("size").cast("string"), F.col("tokens").cast("string"))
         return result.save(enough.withColumn("profile", F.unhex(F.md5(spelled))))
 
 
+def _with_tokens(postings: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Join the two. Only so many shingles can each have a large share, and those are broadcast."""
+    common = F.broadcast(tokens.where(F.col("count") > postings.count() // _COMMON_SHINGLES))
+    rare = postings.join(common, "shingle", "left_anti").join(tokens, "shingle")
+    return rare.union(postings.join(common, "shingle"))
+
+
 def _seats(profiles: DataFrame, least: Fraction) -> DataFrame:
     """The blocks to which each profile goes, with the tokens of its prefix that lead there.
 

@@ -28,19 +28,27 @@ class Features(NamedTuple):
 
 
 def fit_logistic(
-    features: Features, labels: np.ndarray, prior: np.ndarray, penalty: float, steps: int = 500
+    features: Features,
+    labels: np.ndarray,
+    prior: np.ndarray,
+    penalty: float,
+    steps: int = 500,
+    balanced: bool = False,
 ) -> np.ndarray:
     """The weights that minimise log loss plus `penalty` / 2 times their squared way from `prior`.
 
     This is accelerated gradient descent, scaled per weight by a bound on the curvature, so it needs
-    no learning rate. Without examples the result is `prior`.
+    no learning rate. Without examples the result is `prior`. If `balanced`, each label weighs as
+    much as the other, however few its examples.
     """
     _, rows, columns, values = features
-    row_mass = np.bincount(rows, np.abs(values), features.count)
+    kinds = labels.astype(np.intp)
+    importance = len(kinds) / (2 * np.bincount(kinds)[kinds]) if balanced else 1
+    row_mass = np.bincount(rows, np.abs(values), features.count) * importance
     curvature = np.bincount(columns, np.abs(values) * row_mass[rows], len(prior)) / 4 + penalty
     weights = ahead = prior.astype(np.float64)
     for step in range(steps):
-        errors = features.probabilities(ahead) - labels
+        errors = (features.probabilities(ahead) - labels) * importance
         slope = np.bincount(columns, values * errors[rows], len(prior)) + penalty * (ahead - prior)
         weights, earlier = ahead - slope / curvature, weights
         ahead = weights + step / (step + 3) * (weights - earlier)

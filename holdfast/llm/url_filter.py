@@ -46,7 +46,7 @@ class UrlModel:
 def train_url_model(
     labelled: DataFrame, max_examples: int = 20_000, hash_bits: int = 16, penalty: float = 0.02
 ) -> UrlModel:
-    """Fit a model on the distinct rows of `labelled` (url, blocked).
+    """Fit a model on the distinct rows of `labelled` (url, blocked), both labels weighing alike.
 
     Of more than `max_examples`, those with the lowest hashes are used. Rows with a null are left
     out, and with no rows at all every URL scores one half.
@@ -56,8 +56,8 @@ def train_url_model(
     table = sample.select(*_host_and_path(), "blocked").toArrow()
     hosts, paths, blocked = (column.combine_chunks() for column in table.columns)
     features = _features(hosts, paths, 1 << hash_bits)
-    labels = blocked.to_numpy(zero_copy_only=False)
-    return UrlModel(fit_logistic(features, labels, np.zeros((1 << hash_bits) + 1), penalty))
+    labels, prior = blocked.to_numpy(zero_copy_only=False), np.zeros((1 << hash_bits) + 1)
+    return UrlModel(fit_logistic(features, labels, prior, penalty, balanced=True))
 
 
 def judge_urls(

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import jaccard_join
 from holdfast.llm.jaccard_join import drop_near_copies, similar_documents
 from holdfast.llm.set_trie import SetTrie
 from tests.llm.corpus import ODD_ROWS, collected, documents, edited, prose, with_clashes, words_of
@@ -55,11 +56,12 @@ def expected_rows(least, width):
 
 @pytest.fixture(scope="module")
 def joined(spark, spark_at_scale):
-    docs = with_clashes(documents(spark, ROWS))
+    docs, spread = with_clashes(documents(spark, ROWS)), documents(spark_at_scale, ROWS)
     return collected(
         spark,
-        usual=lambda: similar_documents(docs),
-        tiled=lambda: similar_documents(documents(spark_at_scale, ROWS), 0.5, 3, tile_sets=4),
+        components=lambda: similar_documents(docs, tile_sets=3),
+        usual=lambda: similar_documents(docs, count_links=True),
+        tiled=lambda: similar_documents(spread, 0.5, 3, tile_sets=4, count_links=True),
         kept=lambda: drop_near_copies(docs, tile_sets=2),
         empty=lambda: drop_near_copies(documents(spark, [])),
     )
@@ -69,6 +71,28 @@ def test_components_and_link_counts_are_exact(joined):
     assert_same_rows(joined["usual"], expected_rows(Fraction(4, 5), 5))
 
 
+def test_components_are_exact_without_meeting_every_pair(joined):
+    assert_same_rows(joined["components"], [row[:3] for row in expected_rows(Fraction(4, 5), 5)])
+
+
+def test_twice_the_family_takes_about_twice_the_shuffle(spark, monkeypatch):
+    sent, join_tiles = spark.sparkContext.accumulator(0), jaccard_join._join_tiles
+
+    def counted(members, least):
+        sent.add(members.num_rows)
+        return join_tiles(members, least)
+
+    def rows_sent(size):
+        words, before = prose(300, "family").split(), sent.value
+        family = [(n, " ".join([*words[:n], f"own{n}", *words[n + 1 :]])) for n in range(size)]
+        found = similar_documents(documents(spark, family), tile_sets=8).collect()
+        assert {row.component_id for row in found} == {0}
+        return sent.value - before
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
+    assert 0 < rows_sent(280) < 2.3 * rows_sent(140)
+
+
 def test_small_tiles_and_other_settings_lose_no_link_and_count_none_twice(joined):
     assert_same_rows(joined["tiled"], expected_rows(Fraction(1, 2), 3))
 

@@ -1,10 +1,13 @@
 """Rules decide first, and the classifier judges the rest. All URLs here are made up."""
 
+import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 
+from holdfast.llm.jobs import url_verdicts
 from holdfast.llm.logistic import Features, fit_logistic
 from holdfast.llm.url_filter import judge_urls, train_url_model
 from tests.llm.corpus import documents, with_clashes
@@ -73,3 +76,53 @@ def test_the_fit_reaches_the_minimum_of_its_loss():
     weights = fit_logistic(features, labels, prior, penalty=0.5)
     slope = matrix.T @ (features.probabilities(weights) - labels) + 0.5 * (weights - prior)
     assert np.abs(slope).max() < 1e-6
+
+
+def test_of_equally_long_rules_that_with_the_longer_host_wins(spark, model):
+    pages = documents(spark, [(1, "http://a.test/b/c")], COLUMNS)
+    for rules in {"test/b/": "block", "a.test/": "allow"}, {"a.test/": "allow", "test/b/": "block"}:
+        assert judge_urls(pages, model, rules).first().rule == "a.test/"
+
+
+def test_scores_equal_adding_up_the_weights_of_the_grams(spark, model):
+    def column(gram):
+        value = int.from_bytes(gram, "big")
+        for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value % 2**16
+
+    urls = [*dict(made_up_urls(30, 2)), "http://É.TEST/É/Casino", "x", None]
+    for row in judge_urls(documents(spark, list(enumerate(urls)), COLUMNS), model).collect():
+        logit = model.weights[-1]
+        for mark, part in (b"^", row.host), (b"~", row.path):
+            text = mark + part.encode().lower() + b"$"
+            grams = [text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+            logit += sum(model.weights[column(mark + g)] for g in grams) / math.sqrt(3 * len(text))
+        assert row.block_score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_the_starter_table_tells_apart_hosts_that_it_has_not_seen(spark, tmp_path):
+    unwanted = """
+        royal-casino lucky7-poker megaslots jackpot-city betting-tips roulette-live lottery-now
+        best-viagra pills-direct steroids4u adult-zone hot-escorts xxx-movies warez-hub
+        keygen-world torrent-bay quick-payday-loans replica-watches cheap-backlinks clickbait-daily
+    """.split()
+    ordinary = """
+        county-archive riverside-bakery openphysics chess-club alpine-huts meyer-und-sohn
+        lapetitelibrairie ayuntamiento kernel-notes birdwatching local-history
+    """.split()
+    # These start like unwanted words, which short n-grams cannot always tell from the words.
+    lookalikes = """
+        adventure-guide castle-tours sparrow better-roads portal pillow-shop wareham escher-gallery
+        track-and-field
+    """.split()
+    shapes = "http://{}.example.org/", "https://www.{}.test/en/about", "https://a.{}.test/x/12.html"
+    pages = list(product(unwanted + ordinary + lookalikes, shapes))
+    urls = [(n, shape.format(site)) for n, (site, shape) in enumerate(pages)]
+    documents(spark, urls, COLUMNS).write.parquet(f"{tmp_path}/pages.parquet")
+    blocked = url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()
+
+    def share(sites):
+        return sum(pages[row.page_id][0] in sites for row in blocked) / len(sites) / len(shapes)
+
+    assert share(unwanted) >= 0.9 and share(ordinary) <= 0.05 and share(lookalikes) <= 1 / 3
