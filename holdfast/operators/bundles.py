@@ -9,10 +9,10 @@ bundles leave the work, so the passes shrink.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +23,18 @@ from holdfast.sources.scratch import WorkingTable, materialize, scratch_scope
 
 
 def _walk(open_demands: DataFrame) -> DataFrame:
-    """Decide the earliest open bundles in order."""
+    """Decide the earliest open bundles of each circle in order."""
 
-    def walk(stretch: pa.Table) -> pa.Table:
-        taken, verdicts = Counter(), {}
-        for turn, rows in groupby(stretch.to_pylist(), itemgetter("turn")):
+    def walk(stretch: Iterator[tuple]) -> Iterator[tuple]:
+        taken = Counter()
+        for turn, rows in groupby(stretch, attrgetter("turn")):
             bundle = list(rows)
-            verdicts[turn] = all(taken[d["place"]] + d["need"] <= d["free"] for d in bundle)
-            if verdicts[turn]:
-                taken.update({d["place"]: d["need"] for d in bundle})
-        return pa.table({"turn": list(verdicts), "fits": list(verdicts.values())})
+            if fits := all(taken[d.place] + d.need <= d.free for d in bundle):
+                taken.update({d.place: d.need for d in bundle})
+            yield turn, fits
 
-    return walk_earliest(open_demands.drop("contested"), "turn", walk, "turn bigint, fits boolean")
+    ties = open_demands.select("turn", "place")
+    return walk_earliest(open_demands.drop("contested"), ties, walk, "turn bigint, fits boolean")
 
 
 def grant_bundles(demands: DataFrame) -> DataFrame:

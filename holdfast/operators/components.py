@@ -22,7 +22,7 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
-def _join_remnant(edges: DataFrame) -> DataFrame:
+def join_remnant(edges: DataFrame) -> DataFrame:
     """The roots of a graph that is known to be small, by union-find in one task."""
 
     def union_find(remnant: pa.Table) -> pa.Table:
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(neighbours.groupBy("node").agg(lowest)))
         merged = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges = state.save(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    roots = _join_remnant(edges)
+    roots = join_remnant(edges)
     for earlier in reversed(merges):
         roots = relabel(earlier, "root", roots)
     return roots

@@ -65,7 +65,7 @@ def admit_between_departures(
             departures.selectExpr("seq", "house_no", "false AS asks", "true AS leaves"),
         ]
     )
-    ledger = with_vacancy(events, houses).where("house_found").withColumn("room", F.lit(True))
+    ledger = with_vacancy(events, houses).where("house_found")
     return (
         scan(ledger, ["house_no"], *room_steps())
         .groupBy("house_no")

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +69,17 @@ class WorkingTable:
             self._saved = None
 
 
+class Shelf:
+    """Any number of intermediate tables, kept as long as the scope in which the shelf was made."""
+
+    def __init__(self) -> None:
+        self._context = copy_context()
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to a new folder, and return them as read back from it."""
+        return self._context.run(WorkingTable).save(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them until the enclosing `scratch_scope` or application ends."""
     return WorkingTable().save(rows)
