@@ -5,12 +5,14 @@ from copy import deepcopy
 
 import pytest
 
+from holdfast.operators import transactions
+from holdfast.session import SERIAL_ROWS
 from holdfast.sources.tables import TableFolder
 from tests.support.books import assert_books
-from tests.support.data import assert_same_rows, read_tables, write_tables
+from tests.support.data import assert_same_rows, log, read_tables, request, write_tables
 from tests.support.feed_model import Settlement, requests_in
 from tests.support.generate import crowded_settlement
-from tests.support.running import JOBS, run_selected
+from tests.support.running import JOBS, run_selected, session_with
 
 CASES = ["sample", "mixed", "empty"]
 
@@ -57,3 +59,42 @@ def test_report_tables_and_quarantine_equal_the_model(applied, name):
     undone = [(r["seq"], reasons[r["statement_id"]]) for r in requests_in(tables)]
     quarantine = output["quarantine"].select("seq", "reason")
     assert_same_rows(quarantine, [row for row in undone if row[1] != "OK"])
+
+
+def links_of_chains(n):
+    """The n-th statement of several chains, in which each one's fate hangs on the one before."""
+
+    def resident(op, key, house):
+        return request("residents", op, resident_id=key, house_no=house, age=30, health="sick")
+
+    def pack(op, key):
+        return request("medicines", op, item_id=key, facility_id=-1)
+
+    return [
+        [resident("move", n + 1, n)],
+        [resident("move", 2001 + n, 2000 + n)],
+        [resident("insert", 10_000 + 2 * n + member, 4000 + n + member) for member in (0, 1)],
+        [resident("move", 6000 + n * n % 7 % 2, 6000 + n * n % 11 % 3)],
+        [pack("insert", n + 1), pack("delete", n)],
+        [request("workers", "insert", resident_id=n + member) for member in (1, 2)],
+        [request("houses", "renumber", facility_id=7001 + n, house_no=7000 + n)],
+        [request("facilities", "rekey", facility_id=9000 + n, new_facility_id=9001 + n)],
+    ]
+
+
+def test_chains_of_a_thousand_statements_take_a_few_passes(spark, tmp_path, monkeypatch):
+    statements = enumerate(rows for n in range(1000) for rows in links_of_chains(n))
+    lodgers = [*range(1, 1001), *range(2000, 3001), 6000, 6001]
+    folder = write_tables(
+        tmp_path,
+        houses=[(n, n, 1) for n in range(8001)],
+        clinics=[(-1, 0)],
+        residents=[(n, 30, "healthy", n) for n in lodgers],
+        change_requests=log(*({**r, "statement_id": key} for key, rows in statements for r in rows)),
+    )
+    passes, refusals = [], transactions._refusals
+    monkeypatch.setattr(transactions, "_refusals", lambda rows: passes.append(1) or refusals(rows))
+    report = JOBS["apply_statements_atomically"](session_with(spark, {SERIAL_ROWS: 9000}), folder)
+    tables = read_tables(folder)
+    assert_same_rows(report, Settlement(tables).run_statements(requests_in(tables)))
+    assert len(passes) <= 5
