@@ -104,7 +104,8 @@ class BytePairCodec:
         known = pa.chunked_array(map(self._encode_pieces, distinct), pa.list_(pa.int32()))
         known, start = known.combine_chunks(), 0
         for texts in portions:
-            yield _joined(known.take(coded.indices.slice(start, len(texts.values))), _offsets(texts))
+            ids = known.take(coded.indices.slice(start, len(texts.values)))
+            yield _joined(ids, _offsets(texts))
             start += len(texts.values)
         pa.default_memory_pool().release_unused()
 

@@ -4,7 +4,8 @@ A text is its bytes and an end marker. Each predictor maps the last few bytes, a
 of the current byte once that is known, to a row of 16 counts: one per value of the next half byte.
 From a row follow the log odds of its four bits. A mixer adds up the predictors' log odds with one
 of several sets of weights, gated by how many contexts are familiar, and a refinement stage corrects
-the sum by what has followed similar sums. Both learn by gradient steps while they read a text.
+the sum by what has followed similar sums. Both learn by gradient steps while they read a text,
+at first after a few words, so that short texts adapt too.
 
 Log odds are kept as those of the bit that came. Every stage treats a sum and its negative alike, so
 the other bit would get just the remaining probability. Sums are rounded to levels, which leaves one
@@ -37,6 +38,7 @@ _FEWEST_TABLE_BITS = 8
 _COUNTED_AT_ONCE = 1 << 20
 _LOOKED_UP_AT_ONCE = 1 << 14
 _LANES = 32
+_FIRST_STEP_BYTES = 32
 _WEIGHT_STEP = 0.05
 _LOGIT_LIMIT = 12
 _LEVELS_PER_LOGIT = 8
@@ -100,15 +102,13 @@ def cell_uses(
         yield own, halves, np.repeat(uses, 2)
 
 
-def absent_contexts(texts: pa.Array, table: ContextTable, settings: MixerSettings) -> pa.Array:
-    """For each text, the distinct contexts that it is predicted from and that `table` lacks."""
-    windows, starts, lengths = _windows(texts)
-    absent = []
-    for start, length in zip(starts, lengths):
-        grams = pd.unique(_grams(windows[start : start + length], settings))
-        contexts = _cells(grams, settings)[0].ravel()
-        absent.append(pd.unique(contexts[table.contexts.get_indexer(contexts) < 0]))
-    return pa.array(absent, pa.list_(pa.int64()))
+def absent_contexts(texts: pa.Array, table: ContextTable, settings: MixerSettings) -> np.ndarray:
+    """The distinct contexts that `texts` are predicted from and that `table` lacks."""
+    grams, absent = pd.unique(_grams(_windows(texts)[0], settings)), []
+    for first in range(0, len(grams), _LOOKED_UP_AT_ONCE):
+        contexts = pd.unique(_cells(grams[first : first + _LOOKED_UP_AT_ONCE], settings)[0].ravel())
+        absent.append(contexts[table.contexts.get_indexer(contexts) < 0])
+    return pd.unique(np.concatenate(absent))
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:
@@ -135,20 +135,22 @@ def coding_bits(
     grams = pa.array(_grams(windows, settings)).dictionary_encode()
     tables = [table, rarer] if rarer else [table]
     predicted = _predicted(grams.dictionary.to_numpy(), tables, settings)
-    step, blank = settings.step_bytes, len(predicted) - 1
-    stretches = sliding_window_view(np.pad(grams.indices.to_numpy(), (0, step)), step)
-    # A last step is filled up with bytes of which nothing is predicted, at eight bits each.
-    bits = -8.0 * (-lengths % step)
-    longest_first = np.argsort(-lengths)
+    most, blank = settings.step_bytes, len(predicted) - 1
+    stretches = sliding_window_view(np.pad(grams.indices.to_numpy(), (0, most)), most)
+    bits, longest_first = np.zeros(len(texts)), np.argsort(-lengths)
     for first in range(0, len(texts), _LANES):
-        lanes = longest_first[first : first + _LANES]
+        lanes, done = longest_first[first : first + _LANES], 0
         mixers = _Mixers(len(lanes), settings)
-        for done in range(0, lengths[lanes[0]], step):
-            lanes = lanes[lengths[lanes] > done]
-            ahead = stretches[starts[lanes] + done]
+        while len(lanes := lanes[lengths[lanes] > done]):
+            step = min(_FIRST_STEP_BYTES + 2 * done, most)
+            ahead = stretches[starts[lanes] + done, :step]
             if lengths[lanes[-1]] < done + step:
-                ahead[np.arange(done, done + step) >= lengths[lanes, None]] = blank
+                # A last step is filled up with bytes of which nothing is predicted, at 8 bits each.
+                is_filler = np.arange(done, done + step) >= lengths[lanes, None]
+                ahead[is_filler] = blank
+                bits[lanes] -= 8 * is_filler.sum(axis=1)
             bits[lanes] += mixers.read(predicted.take(ahead, axis=0))
+            done += step
     return bits
 
 
@@ -188,10 +190,10 @@ class _Mixers:
 
         `predicted` is rows of `_predicted` by lane and byte.
         """
-        lanes, _, inputs = predicted.shape
+        lanes, step, inputs = predicted.shape
         halves = predicted.transpose(2, 0, 1).copy().view(np.int32)
         gate = (halves != 0).view(np.int8).sum(axis=0, dtype=np.int8)
-        sets = self._first_sets[:lanes] + 2 * gate
+        sets = self._first_sets[:lanes, : 2 * step] + 2 * gate
         odds = halves.view(np.int8).astype(np.float32)
         scaled = self._weights * np.float32(_LEVELS_PER_LOGIT / _UNITS_PER_LOGIT)
         chosen = scaled.reshape(inputs, -1, 4).take(sets, axis=1).reshape(odds.shape)

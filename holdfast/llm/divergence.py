@@ -26,7 +26,7 @@ def audit_sources(
 ) -> DataFrame:
     """Per lang and source, its divergence from each other source, and its most overused terms.
 
-    A language keeps the terms that occur in `min_documents` of its rows. A term's share of a source,
+    A language keeps the terms that are in `min_documents` of its rows. A term's share of a source,
     or of the language, is its add-one smoothed frequency in billionths, rounded down, plus one. The
     excess of share p over q is (p - q)² / q, rounded down. The rows have a `part`:
 
@@ -38,11 +38,12 @@ def audit_sources(
 
     A null text, lang or source is an empty one, and texts count whole. A repeated row counts each
     time. A source without terms is still compared, and where a language keeps no term all its
-    divergences are 0. No documents give no rows, and other columns are ignored. `spill_bytes` bounds
+    divergences are 0. No documents give no rows; other columns are ignored. `spill_bytes` bounds
     a task's stripes and never changes the result.
     """
     is_kept = (F.col("documents") >= min_documents) | (F.col("term") == ROLL_CALL)
-    return stripe_divergences(materialize(term_stripes(docs, spill_bytes).where(is_kept)), top_terms)
+    kept = materialize(term_stripes(docs, spill_bytes).where(is_kept))
+    return stripe_divergences(kept, top_terms)
 
 
 def stripe_divergences(stripes: DataFrame, top_terms: int = 200) -> DataFrame:
@@ -69,7 +70,8 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
 def _share(count: Column, total: Column) -> Column:
     """Only counts of many billions need the slower decimals to be scaled without overflow."""
     smoothed, whole = count + 1, total + F.col("terms")
-    narrow, wide = (_quotient(n * _SCALE, whole) for n in (smoothed, smoothed.cast("decimal(20,0)")))
+    narrow = _quotient(smoothed * _SCALE, whole)
+    wide = _quotient(smoothed.cast("decimal(20,0)") * _SCALE, whole)
     return F.when(smoothed < 2**63 // _SCALE, narrow).otherwise(wide) + 1
 
 

@@ -180,7 +180,9 @@ def _automaton(ranks: Mapping[str, int]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _words(value: str, spelling: str, tries: int, known: ahocorasick.Automaton) -> Iterator[Segment]:
+def _words(
+    value: str, spelling: str, tries: int, known: ahocorasick.Automaton
+) -> Iterator[Segment]:
     for last, (guesses, length) in known.iter(spelling):
         start, end = last + 1 - length, last + 1
         cost = math.log10(guesses * tries * _capitalisations(value[start:end]))

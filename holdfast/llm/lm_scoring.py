@@ -2,20 +2,20 @@
 
 Both models rest on exact counts over every training document, of byte n-grams and of words. These
 are distributed tables that grow with the corpus. For scoring, only the commonest contexts and words
-are broadcast, and all others are looked up by a join.
+are broadcast, and all others are looked up by a join: a context once per block of documents.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
@@ -32,10 +32,13 @@ from holdfast.llm.context_mixing import (
 )
 from holdfast.llm.frames import valid_text
 from holdfast.llm.vocabulary import common_words, word_counts
+from holdfast.operators.joins import lookup
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
-_FETCHED = "array<struct<context bigint, odds binary>>"
+_MEASURES = (
+    "bits double, bytes long, words long, common long, common_logs double, rare array<string>"
+)
 _SCORED_AT_ONCE = 3 << 20
 _LOG_UNITS = float(1 << 32)
 
@@ -88,11 +91,8 @@ def score_documents(
     on their own, however long. Other columns are ignored, and `shared_words`, the number of words
     that are broadcast, does not change the result.
     """
-    table = docs.sparkSession.sparkContext.broadcast(model.table)
-    texts = _with_fetched(docs.select("doc_id", valid_text().alias("text")), model, table)
-    measured = texts.select("doc_id", _measures(model, table, shared_words).alias("measures"))
-    row = F.monotonically_increasing_id().alias("row")
-    scanned = materialize(measured.select(row, "doc_id", "measures.*"))
+    measured = _measured(docs.select("doc_id", valid_text().alias("text")), model, shared_words)
+    scanned = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     rare = scanned.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
     # Whole numbers add up to the same sum in any order, so reruns agree to the last bit.
     logs = F.sum(F.rint(F.log10(F.col("uses") + 1) * _LOG_UNITS).cast("long")) / _LOG_UNITS
@@ -163,61 +163,79 @@ def _as_table(contexts: pa.ChunkedArray, odds: pa.ChunkedArray) -> ContextTable:
     return ContextTable(distinct, cells.view(np.int32))
 
 
-def _with_fetched(texts: DataFrame, model: LanguageModel, table: Broadcast) -> DataFrame:
-    """Add `fetched`: the rows of the model that a text needs beside the broadcast `table`."""
+def _measured(texts: DataFrame, model: LanguageModel, shared_words: int) -> DataFrame:
+    """Each row's doc_id and `_MEASURES`."""
+    table = texts.sparkSession.sparkContext.broadcast(model.table)
+    measure = _measurer(model, table, shared_words)
+    schema = f"{texts.select('doc_id').schema.toNullable().toDDL()}, {_MEASURES}"
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (measure(block, None) for block in _blocks(batches))
+        # The worker outlives its task, and would sit idle on the memory that Arrow has freed.
+        pa.default_memory_pool().release_unused()
+
+    def measure_with(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        rarer = _as_table(fetched["context"], fetched["odds"])
+        return pa.table(measure(pa.concat_batches(block.to_batches()), rarer))
+
     if model.rarer is None:
-        return texts.withColumn("fetched", F.lit(None).cast(_FETCHED))
-    settings = model.settings
+        return texts.mapInArrow(measure_all, schema)
+    blocks, wanted = _in_blocks(texts, table, model.settings)
+    fetched = lookup(wanted, model.rarer, "context", "inner").select("needed_by", "context", "odds")
+    together = blocks.groupBy("block").cogroup(fetched.groupBy("needed_by"))
+    return together.applyInArrow(measure_with, schema)
 
-    @F.arrow_udf("array<bigint>")
-    def absent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for portion in arrays.portions(batches, _SCORED_AT_ONCE):
-            yield absent_contexts(pc.ascii_lower(portion), table.value, settings)
 
-    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-    wanted = numbered.select("row", F.explode(absent("text")).alias("context"))
-    fetched = F.collect_list(F.struct("context", "odds")).alias("fetched")
-    found = wanted.join(model.rarer, "context").groupBy("row").agg(fetched)
-    return numbered.join(found, "row", "left").drop("row")
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in arrays.slices(pc.binary_length(batch["text"]).to_numpy(), _SCORED_AT_ONCE):
+            yield batch[part]
 
 
-def _measures(model: LanguageModel, table: Broadcast, shared_words: int) -> Column:
-    """All that `text` and `fetched` tell, and the `rare` words that still need a join."""
-    settings, commonest = model.settings, common_words(model.vocabulary, shared_words)
-    shared = model.vocabulary.sparkSession.sparkContext.broadcast(commonest)
+def _in_blocks(
+    texts: DataFrame, table: Broadcast, settings: MixerSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The texts in numbered blocks, and each `context` beyond `table` `needed_by` a block."""
 
-    @F.arrow_udf(
-        "bits double, bytes bigint, words bigint, common bigint, common_logs double, "
-        "rare array<string>"
-    )
-    def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = shared.value
-        logs = np.append(np.log10(known["uses"].to_numpy() + 1), 0.0)
-        for texts, rarer in _portions(batches):
-            words = arrays.split_words(texts)
-            place = pc.index_in(words.distinct, known["word"]).fill_null(-1).to_numpy()[words.codes]
-            common = arrays.piece_sums(place >= 0, words.counts).astype(np.int64)
-            rare = words.distinct.take(words.codes[place < 0])
-            rare_bounds = arrays.offsets_of(words.counts - common).astype(np.int32)
-            columns = {
-                "bits": coding_bits(pc.ascii_lower(texts), table.value, settings, rarer),
-                "bytes": pc.binary_length(texts).cast(pa.int64()),
-                "words": words.counts,
-                "common": common,
-                "common_logs": arrays.piece_sums(logs[place], words.counts).astype(np.float64),
-                "rare": pa.ListArray.from_arrays(rare_bounds, rare),
-            }
-            yield pa.record_batch(columns).to_struct_array()
-        # The worker outlives its task, and would sit idle on the memory that Arrow has freed.
-        pa.default_memory_pool().release_unused()
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nth, block in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
+            yield block.append_column("block", pa.repeat(nth, len(block)))
+
+    def absent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, length in zip(*arrays.runs(batch["block"].to_numpy())):
+                lowered = pc.ascii_lower(batch["text"].slice(start, length))
+                contexts = absent_contexts(lowered, table.value, settings)
+                blocks = pa.repeat(batch["block"][start], len(contexts))
+                yield pa.record_batch({"needed_by": blocks, "context": contexts})
 
-    return measure("text", "fetched")
+    schema = f"{texts.schema.toNullable().toDDL()}, block long"
+    blocks = materialize(texts.mapInArrow(number, schema))
+    return blocks, blocks.mapInArrow(absent, "needed_by long, context long")
 
 
-def _portions(
-    batches: Iterator[tuple[pa.Array, pa.Array]],
-) -> Iterator[tuple[pa.Array, ContextTable]]:
-    """Texts in portions of bounded size, each with the table of the rows fetched for it."""
-    for texts, fetched in batches:
-        for part in arrays.slices(pc.binary_length(texts).to_numpy(), _SCORED_AT_ONCE):
-            yield texts[part], _as_table(*pa.chunked_array([fetched[part].flatten()]).flatten())
+def _measurer(model: LanguageModel, table: Broadcast, shared_words: int) -> Callable:
+    """A function that tells all it can of a block, and the `rare` words that still need a join."""
+    settings, commonest = model.settings, common_words(model.vocabulary, shared_words)
+    shared = model.vocabulary.sparkSession.sparkContext.broadcast(commonest)
+
+    def measure(block: pa.RecordBatch, rarer: ContextTable | None) -> pa.RecordBatch:
+        known, texts = shared.value, block["text"]
+        logs = np.append(np.log10(known["uses"].to_numpy() + 1), 0.0)
+        words = arrays.split_words(texts)
+        place = pc.index_in(words.distinct, known["word"]).fill_null(-1).to_numpy()[words.codes]
+        common = arrays.piece_sums(place >= 0, words.counts).astype(np.int64)
+        rare = words.distinct.take(words.codes[place < 0])
+        rare_bounds = arrays.offsets_of(words.counts - common).astype(np.int32)
+        columns = {
+            "doc_id": block["doc_id"],
+            "bits": coding_bits(pc.ascii_lower(texts), table.value, settings, rarer),
+            "bytes": pc.binary_length(texts).cast(pa.int64()),
+            "words": words.counts,
+            "common": common,
+            "common_logs": arrays.piece_sums(logs[place], words.counts).astype(np.float64),
+            "rare": pa.ListArray.from_arrays(rare_bounds, rare),
+        }
+        return pa.record_batch(columns)
+
+    return measure

@@ -99,7 +99,8 @@ def term_stripes(docs: DataFrame, spill_bytes: int = 128 << 20) -> DataFrame:
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[str, str, pa.Array]]:
     """The texts of each language and source, in portions of bounded size."""
     rows = defaultdict(list)
-    for row, group in enumerate(zip(arrays.as_list(batch["lang"]), arrays.as_list(batch["source"]))):
+    langs, sources = (arrays.as_list(batch[name]) for name in ("lang", "source"))
+    for row, group in enumerate(zip(langs, sources)):
         rows[group].append(row)
     for (lang, source), chosen in sorted(rows.items()):
         for texts in arrays.portions([batch["text"].take(chosen)]):

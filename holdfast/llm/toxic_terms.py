@@ -104,7 +104,8 @@ def _terms(support: DataFrame, seeds: DataFrame) -> DataFrame:
     word's lean must be so unlikely, by Chernoff's bound, that chance would not be expected to
     give it to a single word of the vocabulary.
     """
-    toxic_uses, clean_uses, words = support.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    totals = support.agg(F.sum("toxic"), F.sum("clean"), F.count("*"))
+    toxic_uses, clean_uses, words = totals.first()
     clean_per_toxic = ((clean_uses or 0) + 9_000) / ((toxic_uses or 0) + 1_000)
     toxic, clean, share = F.col("toxic"), F.col("clean"), 1 / (1 + clean_per_toxic)
 

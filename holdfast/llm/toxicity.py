@@ -71,7 +71,7 @@ def train_toxicity(
     takes at most `shared_bytes` there, and is joined otherwise, with the same scores.
 
     Labels with a null are left out, an id that is labelled both ways counts as toxic, and without
-    labels the model is the seed terms alone. A null text is an empty one, and copies of a text count
+    labels the model is the seed terms alone. A null text is empty, and copies of a text count
     once per label. The coefficients are fitted on a quarter of the documents, read with a lexicon
     from the others, so that they reflect how the lexicon does on unseen text.
     """

@@ -52,12 +52,12 @@ def train_codebooks(
 ) -> Codebooks:
     """Learn a codebook for each of the equal `parts` of the `embedding` column, by k-means.
 
-    The codebooks start as the parts of the `entries` smallest `vec_id`s; null ids come last, ties go
+    Codebooks start as the parts of the `entries` smallest `vec_id`s; null ids come last, ties go
     by the vector, and fewer vectors give fewer entries. Each round moves an entry to the mean,
     rounded down, of the parts nearest to it, and leaves it where it is if there are none.
 
     A vector that is null, or has a null or non-finite component, is left out. The others are filled
-    up with zeros to the length of the longest, and to a multiple of `parts`. Scaled components count
+    up with zeros to the longest one's length, and to a multiple of `parts`. Scaled components count
     as at most 2**62 in size. A repeated row counts each time, and other columns are ignored.
     """
     if not 1 <= entries <= 256 or parts < 1:

@@ -18,7 +18,7 @@ def corpus():
     draw, sources = random.Random(0), ["hot"] * 6 + ["a", "B", "\uffee", "\U0001f33d", "", None]
     texts = [text for _, text in ODD_ROWS] + [prose(draw.randrange(60), n) for n in range(200)]
     texts += ["It's_A1b-C;d[e]@f`g{h\x7fi\xa0j ÉÉ éé"] * 9
-    rows = [(text, draw.choice(["en", "en", "de", "", None]), draw.choice(sources)) for text in texts]
+    rows = [(t, draw.choice(["en", "en", "de", "", None]), draw.choice(sources)) for t in texts]
     rows += [("1 2 3", "en", "digits"), (None, "mute", "x"), ("rare words", "mute", "y")]
     return [(n % 50, *row) for n, row in enumerate([*rows, *[("alone alone", "solo", "x")] * 3])]
 

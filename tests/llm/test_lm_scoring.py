@@ -21,6 +21,7 @@ from holdfast.llm.context_mixing import (
 )
 from holdfast.llm.lm_scoring import score_documents, train_model
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, with_clashes, words_of
+from tests.llm.plain import half_byte_counts, mixed_bits
 
 SMALL = MixerSettings(table_bits=15)
 TRAINING = [*ODD_ROWS, *((n, prose(150, n)) for n in range(60))]
@@ -120,6 +121,14 @@ def test_scores_equal_those_of_each_text_on_its_own(scores, model, table):
         assert row.bits_per_byte == pytest.approx(bits / size, rel=1e-5)
 
 
+def test_scores_equal_mixing_one_bit_at_a_time(scores):
+    counts = half_byte_counts(lowered(text) for _, text in TRAINING)
+    texts = {key: lowered(text) for key, text in SCORED if key and key <= 101}
+    for row in (row for row in scores if row.doc_id in texts):
+        bits = mixed_bits(texts[row.doc_id], counts)
+        assert row.score == pytest.approx(-bits * math.log10(2), rel=1e-3)
+
+
 def test_unseen_prose_is_far_cheaper_than_its_own_letters_jumbled(scores):
     cost = {row.doc_id: row.bits_per_byte for row in scores}
     entropy = math.log2(156) * 600 / len(UNSEEN.encode())

@@ -1,5 +1,6 @@
 """The mix meets its targets with certain copies and a Pareto sample."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from statistics import mean
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.mixing import mix_sources, take_mix
 from tests.llm.corpus import ODD_ROWS, collected, documents, with_clashes, words_of
+from tests.llm.plain import hashed_uniform
 from tests.support.data import assert_same_rows
 
 COLUMNS = ("doc_id", "text", "source")
@@ -94,3 +96,29 @@ def test_a_sample_has_its_fixed_size_and_its_unequal_probabilities(mixes):
 
 def test_no_documents_give_no_rows(mixes):
     assert mixes["empty"] == []
+
+
+def test_copies_equal_plain_ranking_and_selection(spark):
+    expected = []
+    for source, target in TARGETS["pattern"].items():
+        docs = [(key, len(words_of(text))) for key, text, own in ROWS if own == source]
+        whole, remainder = divmod(target, sum(size for _, size in docs) or 1)
+        priority = {size: 2 ** (round(8 * math.log2(size)) / 16) for _, size in docs if size}
+        scale = 0
+        for step in (0.5**power for power in range(60) if remainder):
+            hoped = sum(size * min((scale + step) * priority[size], 1) for _, size in docs if size)
+            scale += step * (hoped <= remainder)
+
+        def rank(doc):
+            longs = (n.to_bytes(8, "little", signed=True) for n in doc if n is not None)
+            draw, chance = hashed_uniform(bytes(4), *longs), min(scale * priority[doc[1]], 1)
+            return draw / (1 - draw) * (1 - chance) / chance
+
+        drawn, taken = set(), 0
+        for doc in sorted({doc for doc in docs if doc[1] and scale}, key=rank):
+            words = doc[1] * docs.count(doc)
+            drawn |= {doc} if taken + words / 2 <= remainder else set()
+            taken += words
+        expected += [(*doc, whole + (doc in drawn)) for doc in docs]
+    mixed = mix_sources(documents(spark, ROWS, COLUMNS), (5, 2, 1))
+    assert_same_rows(mixed.select("doc_id", "size", "copies"), expected)

@@ -1,5 +1,6 @@
 """Shards follow their weights, and a change to the tree moves as little as it promises."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.sharding import Shard, assign_shards, even_tree, shard_of, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
+from tests.llm.plain import hashed_uniform
 from tests.support.data import assert_same_rows
 
 KEYS = 24_000
@@ -74,3 +76,20 @@ def test_no_rows_give_no_rows(spark):
 def test_a_tree_that_cannot_work_is_refused(spark, tree):
     with pytest.raises(ValueError):
         shard_of(F.col("id"), tree)
+
+
+def test_every_key_lands_where_a_plain_descent_takes_it(spark):
+    tree = [replace(shard, weight=1 + shard.number % 5) for shard in even_tree(24)]
+
+    def descend(key):
+        shards, path = tree, ""
+        for level in ("region", "rack", "number"):
+            weights = Counter()
+            for shard in shards:
+                weights[f"{path}/{getattr(shard, level)}"] += shard.weight
+            draws = {node: hashed_uniform(str(key).encode(), node.encode()) for node in weights}
+            path = min(weights, key=lambda node: -math.log(draws[node]) / weights[node])
+            shards = [shard for shard in shards if path.endswith(f"/{getattr(shard, level)}")]
+        return (shards[0].number,)
+
+    assert placements(spark, tree) == list(map(descend, range(KEYS)))

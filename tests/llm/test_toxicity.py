@@ -172,14 +172,15 @@ def test_a_joined_lexicon_gives_the_scores_of_a_shared_one(spark_at_scale):
     misspelled = ["robnak", "you zwirgle", "xplorfé gr0bnak", "grobnal", "imbeciles imbecilé"]
     rows = [*enumerate(ABUSE + HARMLESS + misspelled), *ODD_ROWS]
     docs = with_clashes(documents(spark_at_scale, rows))
-    expected, actual = (sorted(score_toxicity(docs, m).collect(), key=str) for m in (shared, joined))
+    scored = (score_toxicity(docs, model).collect() for model in (shared, joined))
+    expected, actual = (sorted(found, key=str) for found in scored)
     assert actual == expected
 
 
 def test_lexicon_and_scores_equal_plain_counting_and_comparing(spark):
     texts = [f"{labelled_text(n)} {'moron' * (n % 16 == 0)}" for n in range(400)]
     toxic, clean = texts[::8], [text for n, text in enumerate(texts) if n % 8] + ["zwirgel"]
-    in_toxic, in_clean = (Counter(w for t in some for w in set(t.split())) for some in (toxic, clean))
+    in_toxic, in_clean = (Counter(w for t in ts for w in set(t.split())) for ts in (toxic, clean))
     odds, weights = (in_clean.total() + 9000) / (in_toxic.total() + 1000), {}
     for word in {*in_toxic, *INSULTS}:
         good, bad = in_clean[word], in_toxic[word]

@@ -87,7 +87,7 @@ def test_the_job_equals_plain_k_means(spark_at_scale, tmp_path, count):
     digest, totals = hashlib.sha256(listed.encode()).hexdigest(), Counter()
     for _, _, error, label in coded:
         totals[label] += error
-    expected = [(key, code.hex(), error, totals[label], digest) for key, code, error, label in coded]
+    expected = [(k, code.hex(), error, totals[label], digest) for k, code, error, label in coded]
     assert_same_rows(embedding_codes(spark_at_scale, str(tmp_path)), expected)
 
 
