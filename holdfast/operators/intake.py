@@ -48,6 +48,25 @@ def stored_keys(db: Tables, tables: Iterable[Table]) -> DataFrame:
     )
 
 
+def requested_new_keys(feed: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """The keys that the feed asks to bring into `tables`, as target and row_id."""
+    key = F.when(F.col("op") == "rekey", F.col("new_facility_id")).otherwise(written_key())
+    requests = feed.where(targets(*tables) & F.col("op").isin("insert", "rekey"))
+    return requests.select("target", key.alias("row_id"))
+
+
+def highest_keys(keys: DataFrame) -> DataFrame:
+    """The highest row_id of each target."""
+    return keys.groupBy("target").agg(F.max("row_id").alias("row_id"))
+
+
+def fingerprint(intake: DataFrame) -> str:
+    """A digest of a script's rows, the same in whatever order and files they lie."""
+    text = F.to_json(F.struct(*INTAKE_COLUMNS))
+    sums = (F.sum(F.xxhash64(F.lit(seed), text).cast("decimal(38,0)")) for seed in range(2))
+    return "".join(f"{int(total or 0) % 2**64:016x}" for total in intake.agg(*sums).first())
+
+
 def parse_cells(intake: DataFrame) -> DataFrame:
     """Convert every number and date cell, whatever the target; what does not convert is null."""
     return intake.withColumns(

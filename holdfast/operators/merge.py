@@ -165,11 +165,25 @@ def latest(rows: DataFrame, *keys: str, by: str = "seq") -> DataFrame:
     return rows.groupBy(*keys).agg(F.max_by(values, by).alias("_last")).select(*keys, "_last.*")
 
 
+def row_states(images: DataFrame, table: Table) -> DataFrame:
+    """The state of a row after each accepted change: seq, the table's columns and `is_deleted`."""
+    new = (f"new_{column} AS {column}" for column in table.columns[1:])
+    return accepted(images).selectExpr("seq", table.key, *new, "op = 'delete' AS is_deleted")
+
+
 def upserts(images: DataFrame, table: Table) -> DataFrame:
     """The final state of each row that `images` change: the table's columns and `is_deleted`."""
-    new = (f"new_{column} AS {column}" for column in table.columns[1:])
-    states = accepted(images).selectExpr("seq", table.key, *new, "op = 'delete' AS is_deleted")
-    return latest(states, table.key)
+    return latest(row_states(images, table), table.key)
+
+
+def revision_images(revised: DataFrame, table: Table) -> DataFrame:
+    """Change images of stored rows that are `revised` once each.
+
+    Such a row has the table's columns as they become, `is_deleted`, and `old_` for any that differ.
+    """
+    old = {f"old_{c}": F.col(c) for c in table.columns if f"old_{c}" not in revised.columns}
+    new = {f"new_{c}": F.when(~F.col("is_deleted"), F.col(c)) for c in table.columns}
+    return revised.withColumns({**old, **new, "seq": F.lit(0), "reason": F.lit(Reason.OK)})
 
 
 def merge(stored: DataFrame, changed: DataFrame, *keys: str) -> DataFrame:

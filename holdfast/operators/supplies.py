@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.verdicts import Reason, accepted
+from holdfast.functions.verdicts import accepted
 from holdfast.operators.joins import ids, lookup, stack
 from holdfast.operators.merge import is_malformed, judge_feed, veto_orphans
 from holdfast.operators.totals import running_total, with_total
@@ -68,8 +68,8 @@ def food_ledger(db: Tables, feed: DataFrame) -> DataFrame:
     return ledger.withColumnsRenamed({"facility_id": "warehouse_id", "delta": "delta_kg"})
 
 
-def net_food_images(db: Tables, feed: DataFrame) -> DataFrame:
-    """One change image for each stored lot that a batch of moves, amends and deletes alters.
+def revised_lots(db: Tables, feed: DataFrame) -> DataFrame:
+    """The stored lots that a batch deletes, moves or gives another weight, for `revision_images`.
 
     Only the outcome counts: any delete removes the lot, and otherwise the last valid move and the
     last valid amend hold. That is a plain aggregate, on which copies of a request have no effect.
@@ -81,23 +81,21 @@ def net_food_images(db: Tables, feed: DataFrame) -> DataFrame:
         .where("veto IS NULL")
         .groupBy("food_id")
         .agg(
-            F.max("seq").alias("seq"),
-            F.expr("bool_or(op = 'delete') AS gone"),
+            F.expr("bool_or(op = 'delete') AS is_deleted"),
             F.expr("max_by(warehouse_id, IF(op = 'move', seq, NULL)) AS moved_to"),
             F.expr("max_by(weight_kg, IF(op = 'amend', seq, NULL)) AS amended_kg"),
         )
     )
-    images = outcomes.join(db[FOODS.name], "food_id").selectExpr(
-        "seq",
-        f"'{Reason.OK}' AS reason",
-        "warehouse_id AS old_warehouse_id",
-        "weight_kg AS old_weight_kg",
-        "IF(gone, NULL, coalesce(moved_to, warehouse_id)) AS new_warehouse_id",
-        "IF(gone, NULL, coalesce(amended_kg, weight_kg)) AS new_weight_kg",
-    )
-    return images.where(
-        "NOT (old_warehouse_id <=> new_warehouse_id AND old_weight_kg <=> new_weight_kg)"
+    revised = outcomes.join(db[FOODS.name], "food_id").withColumns(
+        {
+            "old_warehouse_id": F.col("warehouse_id"),
+            "old_weight_kg": F.col("weight_kg"),
+            "warehouse_id": F.coalesce("moved_to", "warehouse_id"),
+            "weight_kg": F.coalesce("amended_kg", "weight_kg"),
+        }
     )
+    is_same = "old_warehouse_id <=> warehouse_id AND old_weight_kg <=> weight_kg"
+    return revised.where(f"is_deleted OR NOT ({is_same})").drop("moved_to", "amended_kg")
 
 
 def transfer_flows(db: Tables, feed: DataFrame) -> DataFrame:

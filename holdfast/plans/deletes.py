@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.verdicts import accepted, refused
 from holdfast.operators import referential
 from holdfast.operators.joins import stack
-from holdfast.plans.publishing import publish
+from holdfast.operators.revisions import having
+from holdfast.plans.publishing import publish, publish_revised
 from holdfast.schema import FACILITIES, HOUSES, RESIDENTS, SUPPLIES, Table, Tables, store_key
 from holdfast.sources.feed import distinct_requests, requested_keys
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, scratch_scope
 from holdfast.sources.tables import TableFolder
 
 
@@ -19,11 +20,20 @@ def _to_delete(db: Tables, table: Table) -> DataFrame:
     return requested_keys(db["change_requests"], table.only(), "delete")
 
 
+@scratch_scope()
 def delete_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove the supplies that the feed deletes and refresh their stores; return what is left."""
+    """Remove the supplies that the feed deletes and refresh their stores; return what is left.
+
+    Run in place on tables that are partitioned by key, as this job leaves them, it reads and writes
+    only the partitions of the items and stores concerned.
+    """
     db = TableFolder(spark, data_dir)
-    kept = {t.name: db[t.name].join(_to_delete(db, t), t.key, "left_anti") for t in SUPPLIES}
-    written = publish(db, kept, output_dir)
+
+    def deleted(table: Table) -> DataFrame:
+        keys = _to_delete(db, table)
+        return having(db.around(table.name, keys), keys).withColumn("is_deleted", F.lit(True))
+
+    written = publish_revised(db, {table.name: deleted(table) for table in SUPPLIES}, output_dir)
     return stack(
         written[table.name].selectExpr(
             f"'{table.name}' AS table_name",

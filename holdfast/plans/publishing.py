@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.totals import with_totals
-from holdfast.schema import TOTALS, Tables, Total
+from holdfast.operators.intake import AUTO_KEYED, highest_keys, requested_new_keys, stored_keys
+from holdfast.operators.joins import stack
+from holdfast.operators.merge import merge, revision_images
+from holdfast.operators.totals import adjusted, net_change, with_totals
+from holdfast.schema import TOTALS, Tables, Total, table_named
+from holdfast.session import side_by_side
+from holdfast.sources.partitions import Partitions
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version
 
+KEY_MARKS, LOADED_SCRIPTS = "key_marks", "loaded_scripts"
+
 
 class RowRefused(ValueError):
     """A strict run met a row that breaks a rule, and so committed nothing."""
@@ -34,8 +43,8 @@ def write_with_totals(
     By default the totals are those whose child table is among `tables`. If `strict`, the first row
     of the `quarantine` table raises `RowRefused` instead.
     """
-    if strict and (first := tables["quarantine"].orderBy("seq").first()):
-        raise RowRefused(first.seq, first.reason)
+    if strict:
+        _raise_first_refusal(tables["quarantine"])
     if totals is None:
         totals = [total for total in TOTALS if total.child in tables]
     parents = {total.parent for total in totals}
@@ -52,4 +61,79 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Commit `tables` and their totals as one new version of `output_dir`."""
     with Version(db.spark, output_dir) as version:
-        return write_with_totals(version, db, tables, totals, strict)
+        written = write_with_totals(version, db, tables, totals, strict)
+        version.write(raised_marks(db, written))
+    return written
+
+
+def raised_marks(db: TableFolder, written: Tables) -> dict[str, DataFrame]:
+    """The folder's `key_marks`, if it keeps any, raised by the `written` tables and by the feed."""
+    numbered = [table for table in AUTO_KEYED if table.name in written]
+    if not numbered or not db.holds(KEY_MARKS):
+        return {}
+    used = [db[KEY_MARKS], stored_keys(written, numbered)]
+    if db.holds("change_requests"):
+        used.append(requested_new_keys(db["change_requests"], numbered))
+    return {KEY_MARKS: highest_keys(stack(used))}
+
+
+def forgotten_scripts(spark: SparkSession, output_dir: str | None) -> dict[str, DataFrame]:
+    """For a job that builds tables anew: no `loaded_scripts`, where the folder lists some."""
+    earlier = output_dir and TableFolder(spark, output_dir)
+    if earlier is None or not earlier.holds(LOADED_SCRIPTS):
+        return {}
+    return {LOADED_SCRIPTS: earlier[LOADED_SCRIPTS].limit(0)}
+
+
+def rewritten(db: TableFolder, name: str, changed: DataFrame, output_dir: str | None) -> Partitions:
+    """What to write so that `output_dir` has a table with the `changed` rows merged in.
+
+    That is the partitions that they touch if the others are there already, and else all.
+    """
+    if output_dir == db.folder and (partitions := db.partitions(name)):
+        return partitions.merged(changed)
+    key = table_named(name).key
+    return Partitions.of(merge(db[name], changed, key), key, db[name].count())
+
+
+def publish_revised(
+    db: TableFolder,
+    revised: Tables,
+    output_dir: str | None,
+    quarantine: DataFrame | None = None,
+    strict: bool = False,
+) -> TableFolder:
+    """Commit child tables with their `revised` rows, and their totals, in partitions by key.
+
+    `revised` is as for `revision_images`. Totals that were last written together with their
+    children in this layout are moved by those rows, and others are recounted.
+    """
+    if strict:
+        _raise_first_refusal(quarantine)
+    totals, changed = [total for total in TOTALS if total.child in revised], dict(revised)
+    unsure = {total.parent for total in totals if not _is_kept(db, total)}
+    for parent in {total.parent for total in totals} - unsure:
+        own = [total for total in totals if total.parent == parent]
+        images = (revision_images(revised[t.child], table_named(t.child)) for t in own)
+        moves = map(net_change, images, own)
+        amounts = materialize(stack(moves))
+        changed[parent] = materialize(adjusted(db.around(parent, amounts), "facility_id", amounts))
+    plans = {name: partial(rewritten, db, name, rows, output_dir) for name, rows in changed.items()}
+    tables = side_by_side(db.spark, plans)
+    children = {n: merge(db[n], rows, table_named(n).key) for n, rows in revised.items()}
+    recounted = with_totals(ChainMap(children, db), [t for t in totals if t.parent in unsure])
+    for parent, rows in recounted.items():
+        tables[parent] = Partitions.of(rows, "facility_id", db[parent].count())
+    with Version(db.spark, output_dir) as version:
+        version.write(tables if quarantine is None else {**tables, "quarantine": quarantine})
+    return TableFolder(db.spark, version.folder)
+
+
+def _is_kept(db: TableFolder, total: Total) -> bool:
+    layouts = map(db.partitions, (total.parent, total.child))
+    return all(layouts) and total.name in db[total.parent].columns
+
+
+def _raise_first_refusal(quarantine: DataFrame) -> None:
+    if first := quarantine.orderBy("seq").first():
+        raise RowRefused(first.seq, first.reason)

@@ -17,37 +17,44 @@ from holdfast.sources.versions import Version
 
 def house_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every house with all its columns and its number of residents."""
-    return reports.house_scan(TableFolder(spark, data_dir))
+    db = TableFolder(spark, data_dir)
+    return db.by_parent("residents", "houses", reports.house_scan)
 
 
 def house_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each house's capacity beside its occupancy."""
-    return reports.house_occupancy(TableFolder(spark, data_dir))
+    db = TableFolder(spark, data_dir)
+    return db.by_parent("residents", "houses", reports.house_occupancy)
 
 
 def residents_with_house(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each resident with the house they live in."""
-    return reports.residents_with_house(TableFolder(spark, data_dir))
+    db = TableFolder(spark, data_dir)
+    return db.by_parent("residents", "houses", reports.residents_with_house)
 
 
 def workers_with_workplace(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each assigned worker with the kind of facility where they work."""
-    return reports.workers_with_workplace(TableFolder(spark, data_dir))
+    db = TableFolder(spark, data_dir)
+    return db.by_parent("workers", "facilities", reports.workers_with_workplace)
 
 
 def weapons_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each weapon with the warehouse that keeps it."""
-    return reports.weapons_by_warehouse(TableFolder(spark, data_dir))
+    db = TableFolder(spark, data_dir)
+    return db.by_parent("weapons", "warehouses", reports.weapons_by_warehouse)
 
 
 def medicines_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each medicine with its clinic and that clinic's number of medicines."""
-    return reports.medicines_by_clinic(TableFolder(spark, data_dir))
+    db = TableFolder(spark, data_dir)
+    return db.by_parent("medicines", "clinics", reports.medicines_by_clinic)
 
 
 def residents_per_house(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people in each house."""
-    return reports.residents_per_house(TableFolder(spark, data_dir))
+    db = TableFolder(spark, data_dir)
+    return db.by_parent("residents", "houses", reports.residents_per_house)
 
 
 def facility_inventory(

@@ -5,31 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.merge import merge
-from holdfast.operators.supplies import net_food_images
+from holdfast.operators.joins import ids
+from holdfast.operators.merge import merge, revision_images
+from holdfast.operators.supplies import revised_lots
 from holdfast.operators.totals import adjusted, net_change, totals_by_facility, with_total
-from holdfast.plans.publishing import publish
+from holdfast.plans.publishing import publish, rewritten
 from holdfast.schema import (
     CLINIC_WORKERS,
     FARM_WORKERS,
     FOOD_KG,
+    FOODS,
     MEDICINE_COUNT,
     RESIDENT_COUNT,
     RESIDENTS,
     TOTALS,
     WEAPON_COUNT,
+    Tables,
     Total,
 )
-from holdfast.sources.feed import requested_keys
+from holdfast.sources.feed import requested_keys, requests_to
+from holdfast.sources.partitions import Partitions
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import TableFolder
 from holdfast.sources.versions import Version
 
 
 def _recounted(spark: SparkSession, data_dir: str, total: Total, *columns: str) -> DataFrame:
-    db = TableFolder(spark, data_dir)
-    parents = db[total.parent].select("facility_id", *columns)
-    return with_total(parents, db[total.child], total)
+    def counted(db: Tables) -> DataFrame:
+        return with_total(db[total.parent].select("facility_id", *columns), db[total.child], total)
+
+    return TableFolder(spark, data_dir).by_parent(total.child, total.parent, counted)
 
 
 def farm_worker_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,21 +87,33 @@ def refresh_affected(
     """Move the food totals of just the warehouses whose lots a batch changes; return old and new.
 
     The opening totals are the stored ones, or a recount where none are stored yet. They are moved
-    by the changed lots alone, so no warehouse is counted again.
+    by the changed lots alone, so no warehouse is counted again. The lots' new warehouses and
+    weights are written with them. Run in place on tables that are partitioned by key, as this job
+    leaves them, it reads and writes only the partitions of the lots and warehouses concerned.
     """
     db = TableFolder(spark, data_dir)
-    opening = db["warehouses"]
-    if FOOD_KG.name not in opening.columns:
-        opening = with_total(opening, db["foods"], FOOD_KG)
-    images = materialize(net_food_images(db, db["change_requests"]))
-    touched = images.select(
-        F.explode(F.array("old_warehouse_id", "new_warehouse_id")).alias("facility_id")
-    )
+    requests = requests_to(db["change_requests"], FOODS, "move", "amend", "delete")
+    named = {
+        "foods": db.around("foods", requests),
+        "warehouses": db.around("warehouses", ids(requests, "warehouse_id", "facility_id")),
+    }
+    lots = materialize(revised_lots(named, db["change_requests"]))
+    images = revision_images(lots, FOODS)
+    touched = images.selectExpr("explode(array(old_warehouse_id, new_warehouse_id)) AS facility_id")
     with Version(spark, output_dir) as version:
-        (opening,) = version.write({"opening_warehouses": opening}).values()
+        if is_stored := FOOD_KG.name in db["warehouses"].columns:
+            opening = db.around("warehouses", touched)
+        else:
+            counted = with_total(db["warehouses"], db["foods"], FOOD_KG)
+            (opening,) = version.write({"opening_warehouses": counted}).values()
         remembered = opening.withColumn("old_food_kg", F.col("food_kg"))
         affected = materialize(
             adjusted(remembered, "facility_id", net_change(images, FOOD_KG), touched)
         )
-        version.write({"warehouses": merge(opening, affected, "facility_id")})
+        if is_stored:
+            warehouses = rewritten(db, "warehouses", affected, output_dir)
+        else:
+            merged = merge(opening, affected, "facility_id")
+            warehouses = Partitions.of(merged, "facility_id", opening.count())
+        version.write({"warehouses": warehouses, "foods": rewritten(db, "foods", lots, output_dir)})
     return affected.select("facility_id", "old_food_kg", "food_kg")

@@ -207,6 +207,8 @@ FOREIGN_KEYS = (
     ForeignKey("workers", "resident_id", "residents", "resident_id", "cascade"),
     ForeignKey("workers", "workplace_id", "facilities", "facility_id", "set_null"),
 )
+# The foreign key through which supplies, residents and workers each depend on a site.
+SITE_KEYS = {key.child: key for key in FOREIGN_KEYS if key.on_delete != "cascade"}
 
 
 @dataclass(frozen=True)

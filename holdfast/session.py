@@ -14,7 +14,8 @@ T = TypeVar("T")
 
 HOT_KEY_ROWS = "spark.holdfast.hotKeyRows"
 SERIAL_ROWS = "spark.holdfast.serialRows"
-_DEFAULT_LIMITS = {HOT_KEY_ROWS: 50_000, SERIAL_ROWS: 250_000}
+PARTITION_ROWS = "spark.holdfast.partitionRows"
+_DEFAULT_LIMITS = {HOT_KEY_ROWS: 50_000, SERIAL_ROWS: 250_000, PARTITION_ROWS: 10_000_000}
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,7 +37,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def row_limit(spark: SparkSession, setting: str) -> int:
-    """The value of `HOT_KEY_ROWS` or `SERIAL_ROWS`. Both shape the work, never the result."""
+    """One of the settings above. They shape the work and its files, never a verdict."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 

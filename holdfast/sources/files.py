@@ -14,6 +14,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its scheme."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal_path(path: str) -> str:
     """A pattern that matches `path` alone, whatever characters it has."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
@@ -32,11 +38,10 @@ def subfolders_holding(spark: SparkSession, folder: str, entry: str) -> list[str
     return sorted(match.getPath().getParent().getName() for match in matches)
 
 
-def entries_of(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and subfolders in `folder`; none if it does not exist."""
-    file_system, location = hadoop_path(spark, folder)
-    listed = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in listed)
+def entries_of(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in `folder` that match `pattern`; none if it does not exist."""
+    file_system, wanted = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in file_system.globStatus(wanted) or [])
 
 
 def read_start(spark: SparkSession, path: str, limit: int) -> bytes:

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import singledispatch
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/holdfast-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@singledispatch
 def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    """Write `rows` to a path that does not exist yet, and return what was written."""
+    """Write `rows` to a path that does not exist yet, and return what was written.
+
+    The modules that lay tables out in other ways register their own kinds of `rows`.
+    """
     rows.write.mode("errorifexists").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,20 +2,26 @@
 
 A table comes from the newest committed version that has it, else from `<name>.parquet`. Streams
 write most versions of a table as `<name>_changes`, which are merged in here, so a stream's state
-folder can be read like any other.
+folder can be read like any other. So can tables that are stored in `partitions` or `sections`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import stack
 from holdfast.operators.merge import latest, merge
-from holdfast.schema import DECLARED_COLUMNS, TOTALS, as_ddl
+from holdfast.schema import DECLARED_COLUMNS, SITE_KEYS, TOTALS, Tables, as_ddl, table_named
 from holdfast.sources.files import exists
-from holdfast.sources.versions import committed_paths, committed_versions
+from holdfast.sources.partitions import Partitions, across_versions, newest_partitions
+from holdfast.sources.scratch import materialize
+from holdfast.sources.sections import Sections
+from holdfast.sources.versions import committed_versions
 
 
 class SchemaError(ValueError):
@@ -28,30 +34,79 @@ class TableFolder(dict):
     They are all as they stood when the folder was opened, whatever is committed meanwhile.
     Declared tables have their declared columns and types, plus any totals stored with them. A
     missing column is an error, since Parquet would otherwise read it as all null.
+
+    A caller who keeps track may name the `versions` to read, and a `fallback` for other tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        versions: Sequence[str] | None = None,
+        fallback: Tables | None = None,
+    ) -> None:
         super().__init__()
         self.spark = spark
         self.folder = folder
-        self._versions = committed_versions(spark, folder)
+        self._versions = committed_versions(spark, folder) if versions is None else versions
+        self._fallback = fallback
+        self._partitions: dict[str, Partitions | None] = {}
 
     def __missing__(self, name: str) -> DataFrame:
-        full_copies = self._paths(name)
-        path = full_copies[-1] if full_copies else f"{self.folder}/{name}.parquet"
-        rows = self.spark.read.parquet(path)
-        if name in DECLARED_COLUMNS:
-            rows = self.spark.read.schema(_checked_schema(name, path, rows.columns)).parquet(path)
-        later = [changes for changes in self._paths(f"{name}_changes") if changes > path]
-        self[name] = with_changes(rows, later)
+        path = next(self._copies(name), None)
+        if path is None and self._fallback is not None:
+            return self._fallback[name]
+        if partitions := self.partitions(name):
+            rows = partitions.rows.drop(partitions.column)
+        elif sections := self.sections(name):
+            rows = stack(sections.shares())
+        else:
+            rows = _declared(self.spark.read, name, [path or f"{self.folder}/{name}.parquet"])
+        later = takewhile(lambda v: f"{self.folder}/{v}" > (path or ""), reversed(self._versions))
+        self[name] = with_changes(rows, list(self._copies(f"{name}_changes", later)))
         return self[name]
 
     def holds(self, name: str) -> bool:
         """Whether the folder has such a table."""
-        return bool(self._paths(name)) or exists(self.spark, f"{self.folder}/{name}.parquet")
-
-    def _paths(self, name: str) -> list[str]:
-        return committed_paths(self.spark, self.folder, name, self._versions)
+        return any(self._copies(name)) or exists(self.spark, f"{self.folder}/{name}.parquet")
+
+    def partitions(self, name: str) -> Partitions | None:
+        """A table's partitions by key, if it is stored in such."""
+        if name not in self._partitions:
+            found = None
+            if folders := newest_partitions(self.spark, self._copies(name)):
+                rows = _declared(across_versions(self.spark, self.folder), name, folders)
+                found = Partitions(rows, table_named(name).key, len(folders), range(len(folders)))
+            self._partitions[name] = found
+        return self._partitions[name]
+
+    def around(self, name: str, keys: DataFrame) -> DataFrame:
+        """Rows of a table that include all with these `keys`: as few as its layout allows."""
+        partitions = self.partitions(name)
+        return partitions.around(keys) if partitions else self[name]
+
+    def sections(self, name: str) -> Sections | None:
+        """A table's sections by parent, if it is stored in such."""
+        path = next(self._copies(name), None)
+        return path and Sections.at(self.spark, path)
+
+    def by_parent(self, child: str, parent: str, query: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Run a `query` that treats each row of `parent` with its rows of `child` separately.
+
+        On sections it runs once for the parents of the bucketed rows, and once for crowded ones.
+        """
+        sections, key = self.sections(child), SITE_KEYS[child]
+        if not (sections and sections.layout.crowded):
+            return query(self)
+        is_crowded = sections.layout.section(F.col(key.parent_column)) >= sections.layout.buckets
+        usual, crowded = (self[parent].where(side) for side in (~is_crowded, is_crowded))
+        shares = zip(sections.shares(), [usual, materialize(crowded)])
+        return stack(query(ChainMap({child: rows, parent: own}, self)) for rows, own in shares)
+
+    def _copies(self, name: str, versions: Iterator[str] | None = None) -> Iterator[str]:
+        """The table's path in each version that has it, newest first, looked for only as needed."""
+        paths = (f"{self.folder}/{v}/{name}.parquet" for v in versions or reversed(self._versions))
+        return (path for path in paths if exists(self.spark, path))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,6 +129,13 @@ def with_changes(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     return merge(rows, latest(changes, *keys, by="version"), *keys)
 
 
+def _declared(reader: DataFrameReader, name: str, paths: Sequence[str]) -> DataFrame:
+    rows = reader.parquet(*paths)
+    if name not in DECLARED_COLUMNS:
+        return rows
+    return reader.schema(_checked_schema(name, paths[0], rows.columns)).parquet(*paths)
+
+
 def _checked_schema(name: str, path: str, present: list[str]) -> str:
     missing = [column for column in DECLARED_COLUMNS[name] if column not in present]
     if missing:

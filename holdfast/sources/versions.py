@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schema import Tables
 from holdfast.session import side_by_side
-from holdfast.sources.files import hadoop_path, subfolders_holding, write_text
+from holdfast.sources.files import subfolders_holding, write_text
 from holdfast.sources.scratch import new_folder, write_parquet
 
 _MARKER = "_COMMITTED"
@@ -28,10 +28,9 @@ def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     return list(filter(_VERSION_NAME.fullmatch, subfolders_holding(spark, folder, _MARKER)))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether the version at `path` is complete."""
-    file_system, marker = hadoop_path(spark, f"{path}/{_MARKER}")
-    return file_system.exists(marker)
+def version_number(name: str) -> int:
+    """The number in a version's name."""
+    return int(_VERSION_NAME.fullmatch(name)[1])
 
 
 def committed_paths(spark: SparkSession, folder: str, table: str, versions: list[str]) -> list[str]:
@@ -52,8 +51,9 @@ class Version:
         folder = folder or new_folder(spark, "output")
         if number is None:
             earlier = committed_versions(spark, folder)
-            number = int(_VERSION_NAME.fullmatch(earlier[-1])[1]) + 1 if earlier else 0
+            number = version_number(earlier[-1]) + 1 if earlier else 0
         self.spark = spark
+        self.folder = folder
         self.number = number
         self.name = f"v{self.number:010d}-{uuid.uuid4().hex[:8]}"
         self.path = f"{folder}/{self.name}"

@@ -47,6 +47,15 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def partitions_read(rows: DataFrame, path_end: str) -> int:
+    """How many partitions of a table are left to read after Spark has pruned them."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    rooted = ((str(scan.relation().location().rootPaths().head()), scan) for scan in scans)
+    (scan,) = (scan for root, scan in rooted if root.endswith(path_end))
+    return scan.selectedPartitions().partitionCount()
+
+
 def check_exact(name: str, folder: str, actual: pa.Table) -> None:
     """Assert that `actual` is the job's result on the tables in `folder`."""
     if name in DEFINITIONS:

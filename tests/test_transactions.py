@@ -90,7 +90,7 @@ def test_chains_of_a_thousand_statements_take_a_few_passes(spark, tmp_path, monk
         houses=[(n, n, 1) for n in range(8001)],
         clinics=[(-1, 0)],
         residents=[(n, 30, "healthy", n) for n in lodgers],
-        change_requests=log(*({**r, "statement_id": key} for key, rows in statements for r in rows)),
+        change_requests=log(*({**r, "statement_id": n} for n, rows in statements for r in rows)),
     )
     passes, refusals = [], transactions._refusals
     monkeypatch.setattr(transactions, "_refusals", lambda rows: passes.append(1) or refusals(rows))
