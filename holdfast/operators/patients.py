@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.verdicts import first_match
+from holdfast.functions.verdicts import accepted, first_match
 from holdfast.operators.joins import lookup, stack
 from holdfast.operators.ordered import Timeline, as_of, before, scan, so_far
 from holdfast.schema import HEALTHY, SICK
@@ -124,10 +124,34 @@ def queue_after(queue: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def queue_through_closings(
+def queue_before(queue: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The opposite of `queue_after`: the discharged are back in front, the admitted gone."""
+    gone = ledger.where("delta = -1").selectExpr("seq", "clinic_id", "1L AS patients")
+    front = scan(gone, [], {"position": before("sum", "1")}).drop("seq")
+    sizes = stack([queue.select("patients"), ledger.selectExpr("-delta AS patients")])
+    (opening,) = sizes.selectExpr("coalesce(sum(patients), 0)").first()
+    lined_up = stack([front, queue.withColumn("position", F.col("position") + gone.count())])
+    waited = lined_up.withColumn("patients", F.expr(f"least(patients, {opening} - position)"))
+    return materialize(waited.where("patients > 0"))
+
+
+def changed_tail(ledger: DataFrame, images: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `ledger` that new `images` of some requests void, and the events to book instead.
+
+    Patients share one queue, so both start at the first event that differs, if any does.
+    """
+    booked = ledger.select("seq", "resident_id", "cause")
+    events = stack([booked.join(images, "seq", "left_anti"), patient_events(accepted(images))])
+    differing = stack([booked, events]).groupBy("seq", "cause").count().where("count = 1")
+    (first,) = differing.agg(F.min("seq")).first()
+    is_later = F.col("seq") >= F.lit(first)
+    return materialize(ledger.where(is_later)), events.where(is_later)
+
+
+def serve_through_closings(
     events: DataFrame, clinics: DataFrame, roster: DataFrame, queue: DataFrame
 ) -> DataFrame:
-    """The patients who remain after `events` while some `clinics` close, each at its `closed_at`.
+    """What becomes of each run of patients while some `clinics` close, each at its `closed_at`.
 
     A clinic takes its patients with it, and later recoveries pass them over. `roster` may still
     list clinics that closed earlier. As the draws and the queue do not depend on anything later, a
@@ -143,16 +167,32 @@ def queue_through_closings(
     (tail,) = queue.selectExpr("coalesce(max(position + patients), 0)").first()
     arrivals = admissions(timed, clinics).drop("clinic_id")
     admitted = _draw_open_clinics(arrivals, clinics, roster).selectExpr(
-        "clinic_id", f"{tail} + admissions AS position", "1L AS patients", "recoveries AS opens"
+        "seq", "clinic_id", f"{tail} + admissions position", "1L patients", "recoveries opens"
     )
     waiting = queue.where("patients > 0").select("clinic_id", "position", "patients")
     deadlines = timed.where("cause IS NULL").selectExpr("clinic_id", "recoveries AS closes")
     runs = lookup(stack([waiting, admitted]).fillna(0, "opens"), deadlines, "clinic_id")
-    served = _serve(runs, timed.where(F.col("cause") == RECOVERED).count())
+    return _serve(runs, timed.where(F.col("cause") == RECOVERED).count())
+
+
+def remaining_queue(served: DataFrame) -> DataFrame:
+    """The patients who are left after `serve_through_closings`."""
     remaining = served.where("closes IS NULL AND discharged < patients")
     return remaining.selectExpr("clinic_id", "position", "patients - discharged AS patients")
 
 
+def patient_moves(served: DataFrame, events: DataFrame) -> DataFrame:
+    """The seq, clinic_id and `delta` of every admission and discharge of the `served` runs."""
+    recoveries = events.where(F.col("cause") == RECOVERED).select("seq")
+    turns = served.where("discharged > 0").selectExpr(
+        "turn", "struct(clinic_id, turn + discharged AS stop) AS run"
+    )
+    numbered = scan(recoveries, [], {"turn": before("sum", "1")})
+    matched = as_of(numbered, turns, [], {"run": "last"}, order="turn").where("turn < run.stop")
+    admitted = served.dropna(subset="seq").selectExpr("seq", "clinic_id", "1 AS delta")
+    return stack([admitted, matched.selectExpr("seq", "run.clinic_id", "-1 AS delta")])
+
+
 def admissions(events: DataFrame, clinics: DataFrame) -> DataFrame:
     """The events that add a patient, because not all `clinics` are past their `closed_at` yet."""
     last_closing = clinics.agg(F.max(F.coalesce("closed_at", F.lit(2**63 - 1)))).scalar()
@@ -189,7 +229,8 @@ def _serve(runs: DataFrame, recoveries: int) -> DataFrame:
     steps = (
         {"_used": before("sum", "uses")},
         {"_idle": so_far("max", "opens - _used")},
-        {"discharged": f"greatest(least(nvl(closes, {recoveries}) - _used - _idle, patients), 0)"},
+        {"turn": "_used + _idle"},
+        {"discharged": f"greatest(least(nvl(closes, {recoveries}) - turn, patients), 0)"},
         {"changed": "closes IS NOT NULL AND uses != discharged"},
         {"uses": "IF(changed, discharged, uses)"},
     )

@@ -49,7 +49,10 @@ def _apply_all(tables: Tables, batch: DataFrame) -> Tables:
 
 
 ALL_CHANGES = StreamJob(
-    opening=_open_all, apply=_apply_all, keys={table.name: (table.key,) for table in TABLES}
+    opening=_open_all,
+    apply=_apply_all,
+    keys={table.name: (table.key,) for table in TABLES},
+    logs=("verdicts", "quarantine"),
 )
 
 

@@ -17,5 +17,5 @@ def stream_land_requests(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each request to the `requests` table exactly once; return what has been landed."""
-    landed = run_stream(spark, LANDING, data_dir, state_dir, files_per_batch).log("requests")
+    landed = run_stream(spark, LANDING, data_dir, state_dir, files_per_batch).inbox.requests()
     return landed.selectExpr("seq", "statement_id", "target", "op", "date(issued_at) AS issued_on")

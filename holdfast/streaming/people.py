@@ -13,9 +13,11 @@ from holdfast.functions.verdicts import accepted, refused
 from holdfast.operators import patients
 from holdfast.operators.history import health_changes
 from holdfast.operators.housing import admit_between_departures
-from holdfast.operators.joins import flag, ids
-from holdfast.operators.merge import latest, upserts
+from holdfast.operators.joins import flag, ids, stack
+from holdfast.operators.merge import change_images, latest, upserts
 from holdfast.operators.residents import departures, judge_resident_changes
+from holdfast.operators.retraction import corrected_rows, rejudge_residents, rolled_back, undoing
+from holdfast.operators.revisions import having
 from holdfast.operators.totals import (
     adjusted,
     net_change,
@@ -23,7 +25,7 @@ from holdfast.operators.totals import (
     totals_by_facility,
     with_totals,
 )
-from holdfast.operators.workforce import worker_images
+from holdfast.operators.workforce import implied_changes, worker_images
 from holdfast.schema import (
     CLINIC_WORKERS,
     FARM_WORKERS,
@@ -34,7 +36,7 @@ from holdfast.schema import (
 )
 from holdfast.sources.feed import requests_to
 from holdfast.sources.scratch import materialize
-from holdfast.streaming.runner import StreamJob, run_stream
+from holdfast.streaming.runner import Backlog, Correction, StreamJob, run_stream
 
 _STAFFING = (FARM_WORKERS, CLINIC_WORKERS)
 _BY_FACILITY, _BY_RESIDENT = ("facility_id",), ("resident_id",)
@@ -46,8 +48,8 @@ def _opening_patients(clinics: DataFrame) -> Tables:
     return {"clinics": opened, "clinic_roster": roster, "patient_queue": roster}
 
 
-def _book_patients(tables: Tables, events: DataFrame) -> Tables:
-    queue = tables["patient_queue"]
+def _book_patients(tables: Tables, events: DataFrame, queue: DataFrame | None = None) -> Tables:
+    queue = tables["patient_queue"] if queue is None else queue
     ledger = materialize(patients.patient_ledger(events, tables["clinic_roster"], queue))
     return {
         "patient_ledger": ledger.drop("position"),
@@ -65,21 +67,61 @@ def _open_residents(db: Tables) -> Tables:
 
 
 def _apply_residents(tables: Tables, batch: DataFrame) -> Tables:
-    requests, houses = requests_to(batch, RESIDENTS), tables["houses"]
-    images, workers = judge_resident_changes(tables, houses, requests)
+    requests = requests_to(batch, RESIDENTS)
+    images, workers = judge_resident_changes(tables, tables["houses"], requests)
     booked = _book_patients(tables, patients.patient_events(accepted(images)))
-    staffing = net_change(workers, FARM_WORKERS)
     return {
         **booked,
-        "verdicts": images.select("seq", "op", "resident_id", "reason"),
-        "quarantine": refused(images).select(*requests.columns, "reason"),
+        **_resident_logs(images, workers),
+        **_moved_totals(tables, images, workers, booked["patient_ledger"]),
         "residents": upserts(images, RESIDENTS),
         "workers": upserts(workers, WORKERS),
-        "houses": adjusted(houses, "house_no", net_change(images, RESIDENT_COUNT)),
+    }
+
+
+def _correct_residents(tables: Tables, backlog: Backlog) -> Correction:
+    """Redo the residents whom late requests reach, with their work and their effect on patients."""
+    requests, fresh = (requests_to(rows, RESIDENTS) for rows in (backlog.requests, backlog.fresh))
+    logged = backlog.log("verdicts")
+    images = rejudge_residents(tables["residents"], tables["houses"], logged, requests, fresh)
+    old_images, old_workers = (
+        materialize(having(rows, images.select("seq")))
+        for rows in (logged, backlog.log("enrolments"))
+    )
+    implied, staff = implied_changes(images), rolled_back(tables["workers"], old_workers, WORKERS)
+    workers = materialize(change_images(staff, implied, WORKERS, implied))
+    void, events = patients.changed_tail(backlog.log("patient_ledger"), images)
+    booked = _book_patients(tables, events, patients.queue_before(tables["patient_queue"], void))
+    totals = _moved_totals(
+        tables,
+        stack([undoing(old_images, RESIDENTS), images]),
+        stack([undoing(old_workers, WORKERS), workers]),
+        stack([void.withColumn("delta", -F.col("delta")), booked["patient_ledger"]]),
+    )
+    rows = {
+        "residents": corrected_rows(old_images, images, RESIDENTS),
+        "workers": corrected_rows(old_workers, workers, WORKERS),
+    }
+    return Correction(
+        {**booked, **_resident_logs(images, workers), **totals, **rows},
+        retracted={**_resident_logs(old_images, old_workers), "patient_ledger": void},
+    )
+
+
+def _resident_logs(images: DataFrame, workers: DataFrame) -> Tables:
+    """Verdicts and enrolments keep their change images, so that they can be undone."""
+    quarantine = refused(images).select("seq", "op", *RESIDENTS.columns, "reason")
+    return {"verdicts": images, "quarantine": quarantine, "enrolments": accepted(workers)}
+
+
+def _moved_totals(
+    tables: Tables, images: DataFrame, workers: DataFrame, ledger: DataFrame
+) -> Tables:
+    staffing = net_change(workers, FARM_WORKERS)
+    return {
+        "houses": adjusted(tables["houses"], "house_no", net_change(images, RESIDENT_COUNT)),
         "farms": adjusted(tables["farms"], "facility_id", staffing),
-        "clinics": adjusted(
-            tables["clinics"], "facility_id", staffing, _patient_change(booked["patient_ledger"])
-        ),
+        "clinics": adjusted(tables["clinics"], "facility_id", staffing, _patient_change(ledger)),
     }
 
 
@@ -87,6 +129,8 @@ RESIDENT_CHANGES = StreamJob(
     wanted="target = 'residents'",
     opening=_open_residents,
     apply=_apply_residents,
+    correct=_correct_residents,
+    logs=("verdicts", "quarantine", "enrolments", "patient_ledger"),
     keys={
         "residents": _BY_RESIDENT,
         "workers": _BY_RESIDENT,
@@ -105,9 +149,11 @@ def apply_change_stream(
 ) -> DataFrame:
     """Apply resident changes as they arrive, under all rules; return each request's verdict.
 
-    Residents, workers and the resident, worker and patient totals are written after each batch.
+    Residents, workers and the resident, worker and patient totals are written after each batch. A
+    late request redoes its own resident, and those who win or lose a bed through it, but no others.
     """
-    return run_stream(spark, RESIDENT_CHANGES, data_dir, state_dir, files_per_batch).log("verdicts")
+    state = run_stream(spark, RESIDENT_CHANGES, data_dir, state_dir, files_per_batch)
+    return state.log("verdicts").select("seq", "op", "resident_id", "reason")
 
 
 def _open_admissions(db: Tables) -> Tables:
@@ -211,6 +257,7 @@ PATIENT_LEDGER = StreamJob(
     wanted="target = 'residents' AND op IN ('insert', 'set_health')",
     opening=_open_ledger,
     apply=_apply_ledger,
+    logs=("patient_ledger",),
     keys={"resident_health": _BY_RESIDENT, "clinics": _BY_FACILITY},
 )
 

@@ -1,38 +1,59 @@
 """Running a job over the change feed one micro-batch at a time, exactly once.
 
-A job's state spans several tables, so it lives in a versioned folder and not in a state store.
-Each micro-batch commits one version: the requests that it took in and everything they changed. A
-request whose seq is in a committed version is never taken in again. That one rule covers
-redeliveries however late, a batch repeated after a crash, and even a lost stream checkpoint.
+A micro-batch is first landed in the job's `Inbox`, which takes no seq twice. That one rule covers
+redeliveries however late, a batch repeated after a crash, and even a lost stream checkpoint. Then
+whatever is landed but not yet applied is applied. A job's state spans several tables, so it lives
+in a versioned folder and not in a state store, and each batch commits one version.
 
 A request may also come for the first time after a higher seq was applied. A job whose rules depend
-on order then goes back to the last version before that request and applies everything since again,
-so its result never depends on how the feed was cut or ordered.
+on order then retracts what the latecomer changes and applies it again, so its result never depends
+on how the feed was cut or ordered. A job that cannot tell what changes applies everything since.
 
 Keyed tables are written in full now and then, and in between only their changed rows are, so that
-what a small batch writes does not grow with the tables.
+what a small batch writes does not grow with the tables. Logs are only added to; a correction lists
+the seqs whose earlier rows no longer count as `retracted`.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.operators.joins import stack
 from holdfast.operators.merge import merge
-from holdfast.schema import REQUEST_COLUMNS, Tables, as_ddl
-from holdfast.sources.feed import no_requests, stream_requests
+from holdfast.schema import Tables
+from holdfast.sources.feed import stream_requests
 from holdfast.sources.scratch import new_folder, scratch_scope
-from holdfast.sources.tables import TableFolder, as_changes, with_changes
-from holdfast.sources.versions import Version
-from holdfast.streaming.journal import BEFORE_ALL_SEQS, Batch, Journal
+from holdfast.sources.tables import TableFolder, as_changes
+from holdfast.sources.versions import Version, committed_paths, committed_versions, version_number
+from holdfast.streaming.inbox import Inbox
 
-# The old seqs of a batch are summed up in at most so many spans to look them up in the journal.
-_SPANS = 1024
+
+class Backlog(NamedTuple):
+    """The log from its earliest late request on.
+
+    requests  all of them, applied or not
+    fresh     those not applied yet
+    log       gives the job's log of some name, for these seqs
+    """
+
+    requests: DataFrame
+    fresh: DataFrame
+    log: Callable[[str], DataFrame]
+
+
+class Correction(NamedTuple):
+    """The `tables` to write, as from `apply`, and per log the rows that are `retracted`."""
+
+    tables: Tables
+    retracted: Tables
 
 
 @dataclass(frozen=True)
@@ -43,30 +64,18 @@ class StreamJob:
     apply    from the current tables and a batch of new, distinct requests to the tables to write
     opening  tables that the job derives from the stored ones before its first batch
     keys     the key of each table for which `apply` returns only the changed rows
+    logs     the tables to which each batch adds rows, at most one per seq
     ordered  whether the result depends on applying requests in seq order
+    correct  from the current tables and a backlog to what its latecomers change, and no more
     """
 
     wanted: str = "true"
     apply: Callable[[Tables, DataFrame], Tables] = lambda tables, requests: {}
     opening: Callable[[TableFolder], Tables] = lambda db: {}
     keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    logs: tuple[str, ...] = ()
     ordered: bool = True
-
-
-class _Snapshot(dict):
-    """The tables as one batch left them, each opened when first asked for."""
-
-    def __init__(self, db: TableFolder, folder: str, versions: Mapping[str, list[str]]) -> None:
-        super().__init__()
-        self._db, self._folder, self._versions = db, folder, versions
-
-    def __missing__(self, name: str) -> DataFrame:
-        if name not in self._versions:
-            return self._db[name]
-        full, *later = (f"{self._folder}/{version}/{name}" for version in self._versions[name])
-        rows = self._db.spark.read.parquet(f"{full}.parquet")
-        self[name] = with_changes(rows, [f"{path}_changes.parquet" for path in later])
-        return self[name]
+    correct: Callable[[Tables, Backlog], Correction] | None = None
 
 
 class StreamState:
@@ -79,127 +88,144 @@ class StreamState:
         self.spark = db.spark
         self.folder = state_dir or new_folder(db.spark, "stream")
         self.full_every = full_every
+        self.inbox = Inbox(db.spark, f"{self.folder}/requests.parquet")
         self._db = db
-        self._journal = Journal(db.spark, self.folder)
-        self._last = self._journal.last()
+        self._resume()
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as the job has last written it, or else as the job found it."""
-        return self._tables_after(self._last)[name]
-
-    def log(self, name: str) -> DataFrame:
-        """Everything that the batches in force wrote under `name`; "requests" is all taken in."""
-        if name == "requests":
-            return self._requests(self._versions_since(None))
-        versions = (batch.version for batch in self._journal.lineage(self._last))
-        return self.spark.read.parquet(*(f"{self.folder}/{v}/{name}.parquet" for v in versions))
+        return self._tables_in(self._in_use)[name]
+
+    def log(self, name: str, since: int | None = None) -> DataFrame:
+        """The rows in force of one of the job's logs: all, or those from the seq `since` on."""
+        first = 0 if since is None else self._first_batch_from(since)
+        versions = committed_versions(self.spark, self.folder)
+        versions = [version for version in versions if version_number(version) >= first]
+        rows = self.spark.read.parquet(*(f"{self.folder}/{v}/{name}.parquet" for v in versions))
+        if paths := committed_paths(self.spark, self.folder, "retracted", versions):
+            retracted = self.spark.read.parquet(*paths).where(F.col("log") == name)
+            voids = retracted.selectExpr("seq AS void_seq", "version AS void_before")
+            rows = rows.join(voids, F.expr("seq = void_seq AND version < void_before"), "left_anti")
+        return (rows if since is None else rows.where(F.col("seq") >= since)).drop("version")
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start applying the streaming `feed`. `trigger` is passed to the stream writer."""
-        self._last = self._journal.last()
-        if self._last and not self._last.applied:
-            self.apply_batch(no_requests(self.spark))
-        return self._start(feed, trigger, defer_replay=False)
+        self._resume()
+        self._apply_landed()
+        return self._start(feed, trigger, defer_late=False)
 
     def catch_up(self, feed: DataFrame) -> StreamState:
         """Apply all that the streaming `feed` has delivered so far, then stop.
 
         However many of its batches are out of order, the job goes back only once, at the end.
         """
-        self._last = self._journal.last()
-        self._start(feed, {"availableNow": True}, defer_replay=True).awaitTermination()
-        if not (self._last and self._last.applied):
-            self.apply_batch(no_requests(self.spark))
+        self._resume()
+        self._start(feed, {"availableNow": True}, defer_late=True).awaitTermination()
+        self._apply_landed()
         return self
 
-    @scratch_scope()
-    def apply_batch(self, batch: DataFrame, defer_replay: bool = False) -> None:
+    def apply_batch(self, batch: DataFrame, defer_late: bool = False) -> None:
         """Take in one micro-batch and commit all its effects together.
 
-        With `defer_replay`, a batch that makes the job go back is only taken in, and a later call
+        With `defer_late`, a batch that makes the job go back is only landed, and a later call
         applies it. A batch with nothing new commits nothing.
         """
-        last = self._last
-        version = Version(self.spark, self.folder, number=last.number + 1 if last else 0)
-        fresh, consulted = self._unseen(batch.where(self.job.wanted))
-        taken = version.write({"requests": fresh})["requests"]
-        lowest, highest = taken.agg(F.min("seq"), F.max("seq")).first()
-        if lowest is None and last and last.applied:
-            return
-        base = self._base_for(lowest)
-        applied = base == last or not defer_replay
-        tables = self._apply(base, version) if applied else last.tables
-        reached = last.last_seq if last else BEFORE_ALL_SEQS
-        last_seq = reached if highest is None else max(reached, highest)
-        entry = Batch(version.number, version.name, last_seq, base and base.number, applied, tables)
-        self._journal.prepare(entry, consulted if lowest is not None and lowest < reached else ())
-        version.commit()
-        self._last = entry
-
-    def _start(self, feed: DataFrame, trigger: Mapping, defer_replay: bool) -> StreamingQuery:
-        writer = feed.writeStream.foreachBatch(lambda rows, _: self.apply_batch(rows, defer_replay))
+        self.inbox.land(batch.where(self.job.wanted), self._number, self._last_seq)
+        self._apply_landed(defer_late)
+
+    def _start(self, feed: DataFrame, trigger: Mapping, defer_late: bool) -> StreamingQuery:
+        writer = feed.writeStream.foreachBatch(lambda rows, _: self.apply_batch(rows, defer_late))
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def _tables_after(self, batch: Batch | None) -> Tables:
-        if batch is None:
-            return ChainMap(dict(self.job.opening(self._db)), self._db)
-        return _Snapshot(self._db, self.folder, batch.tables)
+    def _resume(self) -> None:
+        """In use are the opening version, the last with full copies, and those after it."""
+        self._number, self._last_seq, self._full_copy, self._in_use = 0, None, 0, []
+        if versions := committed_versions(self.spark, self.folder):
+            self._last_seq, self._full_copy = self._tables_in(versions)["progress"].first()
+            self._advance(versions)
 
-    def _versions_since(self, base: Batch | None) -> list[str]:
-        numbers = range(base.number + 1 if base else 0, self._last.number + 1 if self._last else 0)
-        return [self._journal.batch(number).version for number in numbers]
+    def _advance(self, versions: list[str]) -> None:
+        self._in_use = [v for v in versions if not 0 < version_number(v) < self._full_copy]
+        self._number = version_number(versions[-1]) + 1
 
-    def _requests(self, versions: Iterable[str]) -> DataFrame:
-        paths = (f"{self.folder}/{version}/requests.parquet" for version in versions)
-        return self.spark.read.schema(as_ddl(REQUEST_COLUMNS)).parquet(*paths)
+    def _tables_in(self, versions: list[str]) -> Tables:
+        return TableFolder(self.spark, self.folder, versions, fallback=self._db)
 
-    def _unseen(self, delivered: DataFrame) -> tuple[DataFrame, set[int]]:
-        """The distinct requests not yet taken in, and the batches that cover their old seqs.
+    def _first_batch_from(self, seq: int) -> int:
+        return self.inbox.requests(seq).agg(F.min("batch")).first()[0]
 
-        Only those batches are consulted, and a seq above all earlier ones needs none.
-        """
-        if not self._last or self._last.last_seq == BEFORE_ALL_SEQS:
-            return delivered.distinct(), set()
-        spans = _spans(delivered.where(F.col("seq") <= self._last.last_seq))
-        covering = self._journal.covering(spans, self._last)
-        seen = self._requests(self._journal.holding(covering)).select("seq")
-        return delivered.distinct().join(seen, "seq", "left_anti"), covering
-
-    def _base_for(self, lowest_new: int | None) -> Batch | None:
-        """The last batch whose result still stands now that a request with this seq has come."""
-        undoes = self.job.ordered and lowest_new is not None
-        lineage = self._journal.lineage(self._last)
-        return next((batch for batch in lineage if not undoes or batch.last_seq < lowest_new), None)
-
-    def _apply(self, base: Batch | None, version: Version) -> dict[str, list[str]]:
-        """Apply all requests since `base`, write the outputs, and say where each table now is.
-
-        A keyed table is written as `<name>_changes`, unless it is due in full or the job went back.
-        """
-        opening = {} if base else dict(self.job.opening(self._db))
-        tables = self._tables_after(base) if base else ChainMap(opening, self._db)
-        requests = self._requests([*self._versions_since(base), version.name])
-        located, to_write = dict(base.tables) if base else {}, dict(opening)
-        for name, rows in self.job.apply(tables, requests).items():
-            keys = self.job.keys.get(name)
-            if keys and base and base == self._last and len(located[name]) < self.full_every:
-                to_write[f"{name}_changes"] = as_changes(rows, keys, version.number)
-                located[name] = [*located[name], version.name]
-            else:
-                to_write[name] = merge(tables[name], rows, *keys) if keys else rows
-                located[name] = [version.name]
-        version.write(to_write)
-        return {name: [version.name] for name in opening} | located
-
-
-def _spans(requests: DataFrame) -> list[tuple[int, int]]:
-    """A bounded number of ranges that hold all the seqs of `requests` and skip their wide gaps."""
-    low, high = requests.agg(F.min("seq"), F.max("seq")).first()
-    if low is None:
-        return []
-    cell = F.expr(f"seq DIV {(high - low) // _SPANS + 1}").alias("cell")
-    return requests.groupBy(cell).agg(F.min("seq"), F.max("seq")).drop("cell").collect()
+    @scratch_scope()
+    def _apply_landed(self, defer_late: bool = False) -> None:
+        fresh = self.inbox.batch(self._number)
+        lowest, highest = fresh.agg(F.min("seq"), F.max("seq")).first()
+        reached = [seq for seq in (self._last_seq, highest) if seq is not None]
+        is_late = self.job.ordered and len(reached) == 2 and lowest < self._last_seq
+        if lowest is None and self._number or is_late and defer_late:
+            return
+        tables, last_seq = self._tables_in(self._in_use), max(reached, default=None)
+        is_due = self._number >= self._full_copy + self.full_every
+        if not self._number:
+            self._commit(self._from_scratch([], fresh), last_seq, in_full=True)
+        elif is_late and self.job.correct is None:
+            self._commit(self._going_back(lowest), last_seq, in_full=True)
+        else:
+            change = self._corrected(tables, fresh, lowest if is_late else None)
+            if is_due:
+                change = change._replace(tables=self._in_full(tables, change.tables))
+            self._commit(change, last_seq, in_full=is_due)
+
+    def _corrected(self, tables: Tables, fresh: DataFrame, late_from: int | None) -> Correction:
+        if late_from is None:
+            return Correction(self.job.apply(tables, fresh), {})
+        requests = self.inbox.requests(late_from).drop("batch")
+        backlog = Backlog(requests, fresh, partial(self.log, since=late_from))
+        return self.job.correct(tables, backlog)
+
+    def _going_back(self, since: int) -> Correction:
+        """Apply everything again from the last version that lacks no request before its end."""
+        while True:
+            first = self._first_batch_from(since)
+            requests = self.inbox.requests().where(F.col("batch") >= first).drop("batch")
+            (earliest,) = requests.agg(F.min("seq")).first()
+            if earliest == since:
+                break
+            since = earliest
+        versions = committed_versions(self.spark, self.folder)
+        sound = [version for version in versions if version_number(version) < first]
+        retracted = {name: self.log(name, since) for name in self.job.logs}
+        return self._from_scratch(sound, requests)._replace(retracted=retracted)
+
+    def _from_scratch(self, versions: list[str], requests: DataFrame) -> Correction:
+        """Whole tables from applying `requests` to those of `versions`, or to the opening ones."""
+        opening = {} if versions else dict(self.job.opening(self._db))
+        tables = ChainMap(opening, self._tables_in(versions))
+        return Correction(opening | self._in_full(tables, self.job.apply(tables, requests)), {})
+
+    def _in_full(self, tables: Tables, outputs: Tables) -> dict[str, DataFrame]:
+        keyed = self.job.keys.items()
+        whole = {name: merge(tables[name], outputs[name], *key) for name, key in keyed}
+        return {**outputs, **whole}
+
+    def _commit(self, change: Correction, last_seq: int | None, in_full: bool) -> None:
+        to_write, number = dict(change.tables), F.lit(self._number).alias("version")
+        full_copy = self._number if in_full else self._full_copy
+        for name, key in () if in_full else self.job.keys.items():
+            to_write[f"{name}_changes"] = as_changes(to_write.pop(name), key, self._number)
+        for name in self.job.logs:
+            to_write[name] = to_write[name].select("*", number)
+        if change.retracted:
+            to_write["retracted"] = stack(
+                rows.select(F.lit(name).alias("log"), "seq", number)
+                for name, rows in change.retracted.items()
+            )
+        to_write["progress"] = self.spark.range(1, numPartitions=1).select(
+            F.lit(last_seq).cast("bigint").alias("last_seq"), F.lit(full_copy).alias("full_copy")
+        )
+        with Version(self.spark, self.folder, self._number) as version:
+            version.write(to_write)
+        self._last_seq, self._full_copy = last_seq, full_copy
+        self._advance([*self._in_use, version.name])
 
 
 def run_stream(

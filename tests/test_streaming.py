@@ -1,6 +1,7 @@
 """Streams give one result whatever the batch boundaries, redeliveries, crashes and restarts."""
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from tests.support.data import (
     write_tables,
 )
 from tests.support.feed_model import Settlement, check_ledger, health_events, lower, requests_in
-from tests.support.running import JOBS, check_exact, final_plan, run_selected
+from tests.support.running import JOBS, check_exact, final_plan, partitions_read, run_selected
 
 UNORDERED = ["stream_land_requests", "stream_daily_deliveries"]
 ORDERED = [
@@ -152,7 +153,10 @@ def test_not_even_the_clinics_depend_on_the_batches(spark, restarted, crowded, n
 @pytest.mark.parametrize("name", ["apply_change_stream"])
 def test_the_resident_stream_keeps_its_tables_and_totals_current(restarted, crowded, name):
     state = StreamState(people.RESIDENT_CHANGES, *restarted[name].result()[1:])
-    tables = read_tables(crowded)
+    assert_people(state, read_tables(crowded))
+
+
+def assert_people(state, tables):
     model = Settlement(tables).run(requests_in(tables, ["residents"]))
     assert_same_rows(
         state["residents"].selectExpr("resident_id", "age", "lower(health)", "house_no"),
@@ -167,10 +171,79 @@ def test_the_resident_stream_keeps_its_tables_and_totals_current(restarted, crow
     assert_same_rows(clinics, model.patient_counts())
 
 
+def resident(op, key, **cells):
+    return request("residents", op, resident_id=key, **cells)
+
+
+def late_cases(crowded):
+    """Per case the tables, whose feed is cut so that the seqs given come last, each on its own."""
+    rooms = [(n, n, 1) for n in range(60)]
+    town = {
+        "houses": [*rooms, (99, 99, 500)],
+        "farms": [(70, 0, None)],
+        "clinics": [(80, 1), (81, 0)],
+        "residents": [(n, 14, "healthy", n if n < 60 else 99) for n in range(200)],
+        "workers": [(0, 70)],
+    }
+    birthdays = [resident("set_age", n, age=15) for n in range(100, 200)]
+    arrivals = [resident("insert", n, age=30, health="sick", house_no=0) for n in (300, 301)]
+    departure, recovery = resident("delete", 0), resident("set_health", 301, health="healthy")
+    queue = [resident("move", n + 1, house_no=n) for n in range(59)]
+    tables = read_tables(crowded)
+    model = Settlement(tables)
+    effective = [
+        r["seq"]
+        for r in requests_in(tables, ["residents"])
+        if model.apply(r) == "OK" and r["op"] != "set_age"
+    ]
+    return {
+        "bed": (
+            {**town, "change_requests": log(departure, *arrivals, recovery, *birthdays)},
+            [{1}, {2}],
+        ),
+        "chain": ({**town, "change_requests": log(departure, *queue, *birthdays)}, [{1}]),
+        "crowded": (tables, [set(effective[::12])]),
+    }
+
+
+@pytest.fixture(scope="module")
+def corrected(request, spark, crowded, tmp_path_factory):
+    root, cases = tmp_path_factory.mktemp("late"), late_cases(crowded)
+
+    def run(name):
+        tables, latecomers = cases[name]
+        db = TableFolder(spark, write_tables(root / name, **tables))
+        state = StreamState(people.RESIDENT_CHANGES, db, f"{root}/{name}-state")
+        feed = db["change_requests"]
+        state.apply_batch(feed.where(~feed.seq.isin(*set.union(*latecomers))))
+        for seqs in latecomers:
+            state.apply_batch(feed.where(feed.seq.isin(*seqs)))
+        return state, db.folder
+
+    return run_selected(request, run)
+
+
+@pytest.mark.parametrize("name", ["bed", "chain", "crowded"])
+def test_late_requests_give_the_result_of_the_whole_log_in_order(corrected, name):
+    state, folder = corrected[name].result()
+    verdicts = state.log("verdicts").select("seq", "op", "resident_id", "reason")
+    check_exact("apply_change_stream", folder, verdicts.toArrow())
+    assert_same_rows(state.log("quarantine")[verdicts.columns], verdicts.where("reason != 'OK'"))
+    assert_people(state, read_tables(folder))
+
+
+@pytest.mark.parametrize("name, reached", [("bed", {300, 301}), ("chain", set(range(60)))])
+def test_a_late_request_redoes_only_the_residents_that_it_reaches(corrected, name, reached):
+    state, _ = corrected[name].result()
+    last = max(Path(state.folder).glob("v*"))
+    for table in ("verdicts", "residents_changes"):
+        assert set(pq.read_table(last / f"{table}.parquet")["resident_id"].to_pylist()) == reached
+
+
 @pytest.mark.parametrize("name", ["stream_land_requests"])
 def test_requests_are_landed_with_all_their_columns(restarted, crowded, name):
     state = StreamState(landing.LANDING, *restarted[name].result()[1:])
-    assert_same_rows(state.log("requests"), requests_in(read_tables(crowded)))
+    assert_same_rows(state.inbox.requests().drop("batch"), requests_in(read_tables(crowded)))
 
 
 def test_micro_batches_are_planned_adaptively_so_that_hot_keys_get_split(spark, crowded):
@@ -233,18 +306,18 @@ class TestOneHouse:
             assert people.stream_admissions(spark, folder, state_dir).first() == (1, *totals)
             assert TableFolder(spark, state_dir)["house_totals"].first().refused == totals[1]
 
-    def test_an_old_redelivery_consults_its_own_batch_alone(self, spark, folder, monkeypatch):
+    def test_a_redelivery_reads_its_own_bucket_alone(self, spark, folder, monkeypatch):
         deliver(folder, log(*[request("foods", "delete")] * 12))
         db = TableFolder(spark, folder)
         feed, state = db["change_requests"], StreamState(landing.LANDING, db)
         monkeypatch.setattr(versions, "subfolders_holding", pytest.fail)
         for seqs in ["1", "2", "4", "5", "6", "7", "3, 8", "9", "10"]:
             state.apply_batch(feed.where(f"seq IN ({seqs})"))
-        for seqs, batches in [("11", 0), ("2, 11", 1), ("1, 10", 2), ("3", 2)]:
-            restarted = StreamState(landing.LANDING, db, state.folder)
-            fresh, _ = restarted._unseen(feed.where(f"seq IN ({seqs})"))
+        for seqs, buckets in [("11", 0), ("2, 11", 1), ("1, 10", 2), ("3", 1), ("5", 1)]:
+            fresh = state.inbox.unseen(feed.where(f"seq IN ({seqs})"))
             assert [row.seq for row in fresh.collect()] == [11] * ("11" in seqs)
-            assert sum("/requests.parquet/" in file for file in fresh.inputFiles()) == batches
+            assert re.search(r"PartitionFilters: \[exists\(", final_plan(fresh))
+            assert partitions_read(fresh, "/requests.parquet") == buckets
 
     def test_full_copies_and_changed_rows_alternate(self, spark, folder, state):
         deliver(folder, self.ARRIVALS)
