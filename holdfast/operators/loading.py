@@ -125,13 +125,18 @@ def _judge_people(
 
 
 def judge_script(
-    intake: DataFrame, stored: Tables | None = None, supplies: bool = True, people: bool = True
+    intake: DataFrame,
+    stored: Tables | None = None,
+    supplies: bool = True,
+    people: bool = True,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """The script's rows, typed, each with its `reason` and its written or assigned `row_id`.
 
     The keys, house numbers, parents, residents and workers of the ten `stored` tables all count.
     Facilities and their subtypes are always judged, as everything else depends on them. The rows
-    of `supplies` and of `people` (residents and workers) can be left out.
+    of `supplies` and of `people` (residents and workers) can be left out. No id is assigned at or
+    below the `marks` (target, row_id).
     """
     left_out = [*(() if supplies else SUPPLIES), *(() if people else (RESIDENTS, WORKERS))]
     rows = _screen(intake.where(~targets(*left_out)), stored)
@@ -144,6 +149,7 @@ def judge_script(
     if people:
         judged.append(_judge_people(rows, facilities, subtypes, stored))
     taken = stored_keys(stored, AUTO_KEYED) if stored else None
+    taken = taken if marks is None else stack(rows for rows in (taken, marks) if rows is not None)
     return materialize(assign_ids(materialize(stack(judged)), taken, among=is_ok()))
 
 

@@ -12,6 +12,7 @@ from holdfast.schema import (
     FACILITIES,
     FOREIGN_KEYS,
     SUBTYPES,
+    TABLES,
     ForeignKey,
     Table,
     Tables,
@@ -186,3 +187,15 @@ def without_orphans(db: Tables, table: Table, orphans: Tables) -> DataFrame:
     cleared = [key.column for key in keys_from(table) if key.on_delete == "set_null"]
     repairs = orphans[table.name].withColumn("is_deleted", F.col("action") == REMOVED)
     return merge(rows, repairs.drop(*cleared), table.key)
+
+
+def repaired(db: Tables) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The ten tables without orphans, the removed rows with a `reason`, and all the repairs."""
+    orphans = find_orphans(db)
+    repairs = stack(
+        rows.selectExpr(f"'{name}' AS table_name", f"{table_named(name).key} AS row_id", "*")
+        for name, rows in orphans.items()
+    )
+    tables = {table.name: without_orphans(db, table, orphans) for table in TABLES}
+    removed = repairs.where(F.col("action") == REMOVED).drop("action")
+    return tables, removed.withColumn("reason", F.lit(Reason.NO_PARENT)), repairs

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.verdicts import refused
 from holdfast.operators.details import judge_details, merge_details
+from holdfast.operators.intake import fingerprint
 from holdfast.operators.joins import stack
 from holdfast.operators.loading import (
     judge_script,
@@ -21,7 +22,14 @@ from holdfast.operators.loading import (
 from holdfast.operators.reports import all_reports
 from holdfast.operators.totals import totals_by_facility
 from holdfast.operators.workforce import with_work
-from holdfast.plans.publishing import publish, write_with_totals
+from holdfast.plans.publishing import (
+    KEY_MARKS,
+    LOADED_SCRIPTS,
+    forgotten_scripts,
+    publish,
+    raised_marks,
+    write_with_totals,
+)
 from holdfast.plans.reports import write_reports
 from holdfast.schema import (
     CLINICS,
@@ -41,6 +49,7 @@ from holdfast.schema import (
     Tables,
     Total,
 )
+from holdfast.sources.files import qualified
 from holdfast.sources.insert_script import script_rows
 from holdfast.sources.scratch import materialize, scratch_scope
 from holdfast.sources.statements import read_statements
@@ -56,16 +65,22 @@ def _publish_load(
     output_dir: str | None,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
-    quarantine = {"quarantine": quarantined_rows(db["intake_rows"], judged)}
-    return publish(db, loaded_tables(judged, tables) | quarantine, output_dir, totals, strict)
+    outputs = loaded_tables(judged, tables) | forgotten_scripts(db.spark, output_dir)
+    outputs["quarantine"] = quarantined_rows(db["intake_rows"], judged)
+    return publish(db, outputs, output_dir, totals, strict)
 
 
 @scratch_scope()
 def _write_database(
-    version: Version, intake: DataFrame, strict: bool, stored: Tables | None = None
+    version: Version,
+    intake: DataFrame,
+    strict: bool,
+    stored: Tables | None = None,
+    marks: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    judged = judge_script(intake, stored)
+    judged = judge_script(intake, stored, marks=marks)
     tables = {
+        **({} if stored else forgotten_scripts(version.spark, version.folder)),
         **loaded_database(judged, stored),
         "quarantine": quarantined_rows(intake, judged),
         "verdicts": judged.select("seq", "target", "row_id", "reason"),
@@ -89,11 +104,27 @@ def extend_database(
 
     New rows may refer to stored ones, must not repeat their keys or house numbers, and find houses
     as full as they are. All ten tables are committed at once, so a stopped run has added nothing.
+    The script's fingerprint is committed with them, and a script that they have taken in before
+    adds nothing either: its verdicts of that time are returned. So any run is safe to repeat.
     """
     db = TableFolder(spark, data_dir)
     stored = {table.name: db[table.name] for table in TABLES}
+    script = fingerprint(db["intake_rows"])
+    loaded = [db[LOADED_SCRIPTS]] if db.holds(LOADED_SCRIPTS) else []
+    if loaded and (earlier := loaded[0].where(F.col("fingerprint") == script).first()):
+        verdicts = spark.read.parquet(earlier.verdicts)
+        if output_dir != data_dir:
+            publish(db, {**stored, LOADED_SCRIPTS: loaded[0], "verdicts": verdicts}, output_dir)
+        return verdicts
+    marks = db[KEY_MARKS] if db.holds(KEY_MARKS) else None
     with Version(spark, output_dir) as version:
-        return _write_database(version, db["intake_rows"], strict, stored)["verdicts"]
+        written = _write_database(version, db["intake_rows"], strict, stored, marks)
+        entry = spark.range(1, numPartitions=1).select(
+            F.lit(script).alias("fingerprint"),
+            F.lit(qualified(spark, f"{version.path}/verdicts.parquet")).alias("verdicts"),
+        )
+        version.write({LOADED_SCRIPTS: stack([*loaded, entry]), **raised_marks(db, written)})
+    return written["verdicts"]
 
 
 @scratch_scope()

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.functions.verdicts import Reason
 from holdfast.operators import constraints, intake
 from holdfast.operators.joins import stack
-from holdfast.operators.referential import REMOVED, find_orphans, without_orphans
-from holdfast.plans.publishing import publish
-from holdfast.schema import TABLES, table_named
+from holdfast.operators.referential import repaired
+from holdfast.plans.publishing import KEY_MARKS, publish
 from holdfast.sources.tables import TableFolder, read_table
+from holdfast.sources.versions import Version
 
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +33,26 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the script's keyless rows in order, above every stored or written key."""
+    """Number the script's keyless rows in order, above every stored, marked or written key."""
     db = TableFolder(spark, data_dir)
     rows = db["intake_rows"].where(intake.targets(*intake.AUTO_KEYED))
-    return intake.assign_ids(
-        rows.select("seq", "target", intake.written_key()),
-        taken=intake.stored_keys(db, intake.AUTO_KEYED),
-    )
+    return intake.assign_ids(rows.select("seq", "target", intake.written_key()), _used_keys(db))
+
+
+def mark_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Start keeping the highest key ever used in each numbered table, so that none is issued again.
+
+    Run it once in place. From then on every batch job raises the `key_marks` together with the
+    tables, also for keys that come and go within one feed, and new rows are numbered above them.
+    """
+    marks = intake.highest_keys(_used_keys(TableFolder(spark, data_dir)))
+    with Version(spark, output_dir) as version:
+        return version.write({KEY_MARKS: marks})[KEY_MARKS]
+
+
+def _used_keys(db: TableFolder) -> DataFrame:
+    stored = intake.stored_keys(db, intake.AUTO_KEYED)
+    return stack([stored, db[KEY_MARKS]]) if db.holds(KEY_MARKS) else stored
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +102,6 @@ def repair_references(
     totals, and removed rows go to `quarantine` whole. Returns each repair with its root cause.
     """
     db = TableFolder(spark, data_dir)
-    orphans = find_orphans(db)
-    repairs = stack(
-        rows.selectExpr(f"'{name}' AS table_name", f"{table_named(name).key} AS row_id", "*")
-        for name, rows in orphans.items()
-    )
-    tables = {table.name: without_orphans(db, table, orphans) for table in TABLES}
-    removed = repairs.where(F.col("action") == REMOVED).drop("action")
-    quarantine = removed.withColumn("reason", F.lit(Reason.NO_PARENT))
+    tables, quarantine, repairs = repaired(db)
     publish(db, {**tables, "quarantine": quarantine}, output_dir)
     return repairs.select("table_name", "row_id", "action", "missing_id", "root_table", "root_id")

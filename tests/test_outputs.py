@@ -43,7 +43,7 @@ WRITES = {
     "update_by_key": "workers farms clinics quarantine",
     "delete_rows": SUPPLY_TABLES,
     "purge_expired_supplies": "foods medicines warehouses clinics",
-    "extend_database": f"{ALL_TABLES} verdicts quarantine",
+    "extend_database": f"{ALL_TABLES} verdicts quarantine loaded_scripts",
     "repair_references": f"{ALL_TABLES} quarantine",
     "merge_facility_details": "facilities farms warehouses quarantine",
 }
