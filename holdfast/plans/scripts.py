@@ -1,4 +1,4 @@
-"""Moving tables to and from text files of SQL INSERT statements."""
+"""Moving tables to and from text files of SQL statements."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.joins import stack
-from holdfast.plans.publishing import write_with_totals
+from holdfast.operators.referential import repaired
+from holdfast.operators.restoring import restoring_steps
+from holdfast.plans.publishing import forgotten_scripts, write_with_totals
 from holdfast.schema import TABLES, table_named
 from holdfast.sources.insert_script import (
     inserted_rows,
@@ -15,9 +17,10 @@ from holdfast.sources.insert_script import (
     script_rows,
     write_insert_script,
 )
+from holdfast.sources.restore_script import read_steps, write_steps
 from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.statements import read_statements
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import TableFolder, read_table
 from holdfast.sources.versions import Version
 
 
@@ -47,6 +50,7 @@ def import_dump(
     with Version(spark, output_dir) as version:
         tables = {table.name: inserted_rows(statements, table, names) for table in TABLES}
         written = write_with_totals(version, {}, tables)
+        version.write(forgotten_scripts(spark, output_dir))
     return stack(
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name, rows in written.items()
@@ -70,3 +74,20 @@ def export_script(spark: SparkSession, data_dir: str, table: str, script_dir: st
     """Write a stored table as statement files to the new folder `script_dir`; return the lines."""
     write_insert_script(read_table(spark, data_dir, table), table_named(table), script_dir)
     return spark.read.text(script_dir)
+
+
+def export_restore_script(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a SQL script that restores the ten tables exactly, in a database that has the rules.
+
+    The numbered files go to `script` in a new version of `output_dir`. Orphans, which no such
+    database would take, go to `quarantine`, and totals are left to the rules. Returns each row of
+    each statement as read back from the files, with its position in the script.
+    """
+    with Version(spark, output_dir) as version:
+        with scratch_scope():
+            tables, quarantine, _ = repaired(TableFolder(spark, data_dir))
+            version.write({"quarantine": quarantine})
+            write_steps(restoring_steps(tables), f"{version.path}/script")
+        return read_steps(spark, f"{version.path}/script")

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from holdfast.functions.cells import EXPLICIT_NULL, parse
 from holdfast.functions.literals import from_literal, to_literal
 from holdfast.functions.verdicts import first_match
-from holdfast.operators.joins import stack
+from holdfast.operators.joins import lookup, stack
 from holdfast.schema import INTAKE_COLUMNS, TABLES, WORKERS, Field, Table
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 from holdfast.sources.statements import (
     GAP,
+    PLACE,
     explode_rows,
     inserts,
+    is_replace,
     read_statements,
     unread,
     unreadable,
@@ -40,8 +42,9 @@ def write_insert_script(
     """Write `rows` to the new folder `path` as statements of about `rows_per_statement` rows.
 
     A row's statement is a hash of its key, so statements are of even size and the same on a retry.
+    Even a small table is cut into a few statements, each in a file of its own.
     """
-    statements = max(math.ceil(rows.count() / rows_per_statement), 1)
+    statements = max(math.ceil(rows.count() / rows_per_statement), 4)
     cells = F.concat_ws(", ", *(to_literal(F.col(f.name), f.type) for f in table.fields))
     text = F.concat(
         F.format_string(f"-- {table.name}, statement %d\n", F.col("statement") + 1),
@@ -51,7 +54,7 @@ def write_insert_script(
     )
     script = (
         rows.withColumn("statement", F.pmod(F.xxhash64(table.key), F.lit(statements)))
-        .repartition(min(statements, shuffle_partitions(rows.sparkSession)), "statement")
+        .repartitionByRange(max(shuffle_partitions(rows.sparkSession), 4), "statement")
         .select("statement", cells.alias("cells"))
         .groupBy("statement")
         .agg(text.alias("value"))
@@ -94,6 +97,7 @@ def inserted_rows(statements: DataFrame, table: Table, names: Names | None = Non
     """The rows that `statements` insert into `table`, typed, with defaults for omitted columns.
 
     This is for dumps, whose rows have met the rules before; a row that cannot be read is an error.
+    A REPLACE takes the place of all earlier rows with its key.
     """
     names = names or {}
 
@@ -102,15 +106,19 @@ def inserted_rows(statements: DataFrame, table: Table, names: Names | None = Non
         written = _in_our_words(from_literal(literal, field.type), names, table, field)
         return F.when(literal.isNull(), F.lit(field.default)).otherwise(written)
 
-    return (
+    rows = (
         inserts(statements)
         .where(F.col("table") == _word(names, table, table.name))
         .withColumns({field.name: _position(names, table, field) for field in table.fields})
         .withColumn("width", F.coalesce(F.array_size("columns"), F.lit(len(table.fields))))
         .transform(explode_rows)
         .withColumns({field.name: text(field) for field in table.fields})
-        .select(*(_typed(F.col(field.name), field).alias(field.name) for field in table.fields))
+        .withColumns({field.name: _typed(F.col(field.name), field) for field in table.fields})
+        .withColumn("place", F.struct(*PLACE, "nth"))
     )
+    last = rows.where("replaces").groupBy(table.key).agg(F.max("place").alias("replaced_at"))
+    compared = lookup(rows, materialize(last), table.key)
+    return compared.where("(place < replaced_at) IS NOT TRUE").select(*table.columns)
 
 
 def _assignments_as_inserts(names: Names) -> Column:
@@ -126,7 +134,7 @@ def _assignments_as_inserts(names: Names) -> Column:
     return F.regexp_replace("text", update, insert)
 
 
-def _numbered(statements: DataFrame) -> DataFrame:
+def numbered(statements: DataFrame) -> DataFrame:
     """Add `statement_id`: the number, counted through all files, of the statement's first row.
 
     One window runs within a split of a file and the other over one row per split.
@@ -143,9 +151,9 @@ def _numbered(statements: DataFrame) -> DataFrame:
 def script_rows(statements: DataFrame, names: Names | None = None) -> DataFrame:
     """A hand-written script's inserts and workplace updates as `intake_rows`, still unchecked.
 
-    Any other statement that changes data becomes one row whose target is the statement's text, so a
-    load quarantines it. Definitions and queries are skipped, and so are values given for totals,
-    which a load recounts.
+    Any other statement that changes data, REPLACE included, becomes one row whose target is the
+    statement's text, so a load quarantines it. Other definitions and queries are skipped, and so
+    are values given for totals, which a load recounts.
     """
     names = names or {}
     carriers = {
@@ -171,15 +179,16 @@ def script_rows(statements: DataFrame, names: Names | None = None) -> DataFrame:
         return F.when(literal.isNotNull(), text)
 
     statements = statements.withColumn("text", _assignments_as_inserts(names))
-    strays = unread(statements).withColumns(
+    others = statements.where(~is_replace())
+    strays = stack([unread(others), statements.where(is_replace())]).withColumns(
         {"table": F.concat(F.btrim("text", F.lit(" \t\r\n")), F.lit(";")), "rows": F.lit(["()"])}
     )
-    writes = stack([inserts(statements), strays.drop("text")])
+    writes = stack([inserts(others), strays.drop("text")])
     target = first_match(*((is_table(t), t.name) for t in TABLES)).otherwise(F.col("table"))
     declared_width = first_match(*((is_table(t), len(t.fields)) for t in TABLES))
     width = F.coalesce(F.array_size("columns"), declared_width)
     return (
-        _numbered(materialize(writes))
+        numbered(materialize(writes))
         .withColumns({"target": target, "width": width, **{c: position(c) for c in carriers}})
         .transform(explode_rows)
         .withColumn("texts", F.transform("literals", as_written))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import TEXT
-from holdfast.operators.joins import stack
+from holdfast.operators.joins import lookup, stack
 from holdfast.operators.ordered import Timeline, before, so_far
 from holdfast.sources.files import literal_path, read_start
 from holdfast.sources.scratch import materialize
@@ -41,12 +41,21 @@ _DATALESS = (
     rf"(?i)\A{GAP}(?:\z|(?:CREATE|ALTER|DROP|USE|SET|LOCK|UNLOCK|START|BEGIN|COMMIT|GRANT|REVOKE"
     r"|FLUSH|ANALYZE|SELECT|SHOW|DESCRIBE|EXPLAIN|DELIMITER)\b)"
 )
+_REPLACES = rf"(?i)\A{GAP}REPLACE\b"
+_NOT_CODE = rf"{TEXT}|{_COMMENT}|`[^`]*+`"
+_FILLS_TABLE = rf"(?i)\A{GAP}CREATE\s++(?:OR\s++REPLACE\s++|TEMPORARY\s++)*+TABLE\b"
+# Definitions that destroy or rearrange rows, if there are any. The group has the tables concerned.
+_UNDOES = (
+    rf"(?i)\A{GAP}(?:DROP\s++(?:DATABASE|SCHEMA)\b|(?:DROP\s++TABLES?(?:\s++IF\s++EXISTS)?"
+    r"|ALTER\s++TABLE(?=[\s\S]*\s(?:DROP|RENAME|CHANGE|TRUNCATE)\s))"
+    r"\s*+([^\s,]++(?:\s*+,\s*+[^\s,]++)*+))"
+)
 # A client directive that opens a stretch of stored programs, or closes it if the group is empty.
 _DELIMITER = rf"(?i)(?:\A{GAP}DELIMITER[ \t]++(\S)(?![\s\S]*\sDELIMITER\s*+\z)|\sDELIMITER\s*+\z)"
 _ROW = rf"{_COMMENT}|({_BRACKETS}|[^\s,]++)"
 _CELL = rf"{_COMMENT}|({TEXT}|[^\s,()'\"#]++)"
 _PIECE = ["file", "split", "piece"]
-_PLACE = [*_PIECE, "part"]
+PLACE = [*_PIECE, "part"]
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -104,9 +113,9 @@ def _torn(pieces: DataFrame, in_file: Timeline) -> DataFrame:
 def _outside_programs(statements: DataFrame, in_file: Timeline) -> DataFrame:
     """Leave out the bodies of triggers and procedures, which a script defines but does not run."""
     opens = F.when(F.col("text").rlike(_DELIMITER), F.regexp_extract("text", _DELIMITER, 1) != "")
-    marked = statements.select(*_PLACE, opens.alias("opens"))
+    marked = statements.select(*PLACE, opens.alias("opens"))
     states = in_file.scan(marked, {"opened": before("last", "opens")})
-    return statements.join(states.where("opened OR opens IS NOT NULL"), _PLACE, "left_anti")
+    return statements.join(states.where("opened OR opens IS NOT NULL"), PLACE, "left_anti")
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
@@ -122,7 +131,7 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     statements = whole.unionByName(mended).select(*_PIECE, texts)
     if pieces.where("may_direct").isEmpty():
         return statements
-    return _outside_programs(statements, replace(in_file, order=tuple(_PLACE[1:])))
+    return _outside_programs(statements, replace(in_file, order=tuple(PLACE[1:])))
 
 
 def _matches(text: Column | str, pattern: str) -> Column:
@@ -131,21 +140,51 @@ def _matches(text: Column | str, pattern: str) -> Column:
 
 
 def inserts(statements: DataFrame) -> DataFrame:
-    """The INSERT and REPLACE statements, as `table`, `columns` (null if not listed) and `rows`."""
+    """The INSERT and REPLACE statements, as `table`, `columns` (null if not listed) and `rows`.
+
+    One that `replaces` removes any earlier row with the same key.
+    """
     table, listed = (
         F.lower(F.translate(F.regexp_extract("text", _HEADER, group), '`"', "")) for group in (1, 2)
     )
     return statements.where(table != "").select(
-        *_PLACE,
+        *PLACE,
         F.substring_index(table, ".", -1).alias("table"),
         F.when(listed != "", _matches(listed, _CELL)).alias("columns"),
         _matches(F.regexp_replace("text", _HEADER, ""), _ROW).alias("rows"),
+        is_replace().alias("replaces"),
     )
 
 
+def is_replace() -> Column:
+    """Whether a statement's `text` is a REPLACE."""
+    return F.col("text").rlike(_REPLACES)
+
+
 def unread(statements: DataFrame) -> DataFrame:
-    """The statements that may change data but are not `inserts`, and so must not be passed over."""
-    return statements.where(~F.col("text").rlike(_HEADER) & ~F.col("text").rlike(_DATALESS))
+    """The statements that may change data but are not `inserts`, and so must not be passed over.
+
+    Among them are definitions that fill a table from a query, or undo an earlier insert.
+    """
+    text = F.col("text")
+    selects = F.regexp_replace(text, _NOT_CODE, " ").rlike(r"(?i)\b(?:SELECT|AS\s+TABLE)\b")
+    is_other = ~text.rlike(_HEADER) & ~text.rlike(_DATALESS) | text.rlike(_FILLS_TABLE) & selects
+    return statements.where(is_other).unionByName(_undoing_inserts(statements))
+
+
+def _undoing_inserts(statements: DataFrame) -> DataFrame:
+    """The empty name stands for the whole database, into which every insert goes too."""
+    place, tables = F.struct(*PLACE), F.explode(F.array("table", F.lit("")))
+    filled = inserts(statements).withColumn("table", tables)
+    firsts = filled.groupBy("table").agg(F.min(place).alias("first"))
+    listed = F.lower(F.regexp_replace(F.regexp_extract("text", _UNDOES, 1), r'[\s`"]', ""))
+    named = (
+        statements.where(F.col("text").rlike(_UNDOES))
+        .withColumn("table", F.explode(F.split(listed, ",")))
+        .withColumn("table", F.substring_index("table", ".", -1))
+    )
+    undoing = lookup(named, firsts, "table", "inner").where(F.col("first") < place)
+    return undoing.select(*statements.columns).distinct()
 
 
 def unreadable(problem: str) -> Column:
