@@ -81,7 +81,8 @@ def unreadable(files):
 def test_a_small_batch_reads_and_writes_only_its_partitions(spark, tmp_path, name):
     requests, changed = BATCHES[name]
     folder = write_tables(tmp_path, **TOWN, change_requests=log(*requests))
-    JOBS["partition_by_key"](spark, folder, folder)
+    sizes = JOBS["partition_by_key"](spark, folder, folder).groupBy("table_name").sum("row_count")
+    assert_same_rows(sizes, [(table, len(rows)) for table, rows in TOWN.items()])
     files = set(tmp_path.glob("v*/*/*/*.parquet"))
     workers = tmp_path.glob("v*/workers.parquet/*/*.parquet")
     parts = {key: f.parent.name for f in workers for key in pq.read_table(f)[0].to_pylist()}

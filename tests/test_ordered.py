@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from holdfast.operators.convergence import earliest
+from holdfast.operators.convergence import in_stretches
 from holdfast.operators.ordered import Timeline, as_of, before, scan, so_far
+from holdfast.session import SERIAL_ROWS
 from tests.support.data import assert_same_rows, by_seq
 from tests.support.running import session_with
 
@@ -94,8 +95,9 @@ def test_as_of_reads_the_latest_entry_up_to_each_row(spark_at_scale):
 
 
 @pytest.mark.parametrize("first", [0, 2**62])
-def test_earliest_is_a_prefix_within_the_limit(spark, first):
-    rows = spark.range(first, first + 100_000)
-    taken = sorted(row.id for row in earliest(rows, "id", 5000).collect())
-    assert 2500 < len(taken) <= 5000
-    assert taken == list(range(first, first + len(taken)))
+def test_stretches_cut_each_circle_in_order_within_the_limit(spark, first):
+    session = session_with(spark, {SERIAL_ROWS: 5000})
+    rows = session.range(first, first + 100_000).selectExpr("id", "id % 2 AS circle")
+    huge_turn = session.range(5001).selectExpr("0L AS id", "2L AS circle")
+    expected = [(n % 2, first + n, n // 10_000) for n in range(100_000)] + [(2, 0, None)] * 5001
+    assert_same_rows(in_stretches(rows.union(huge_turn), "id", few=False), expected)
