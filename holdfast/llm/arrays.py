@@ -59,6 +59,12 @@ def portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iterato
             yield texts[part]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a series of pieces starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

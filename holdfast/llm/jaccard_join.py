@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.arrays import release_memory
 from holdfast.llm.frames import (
     broadcast_if_few,
     packed,
@@ -214,7 +215,10 @@ def _join_blocks(
     """
 
     def join_tiles(members: pa.Table) -> pa.Table:
-        return _join_tiles(members, least)
+        linked = _join_tiles(members, least)
+        if 2 * members.num_rows > tile_sets:
+            release_memory()
+        return linked
 
     seats, seeks = seats.withColumn("seeks", seeking), F.col("seeks")
     counts = seats.groupBy("block").agg(

@@ -54,6 +54,7 @@ def shingles_of(text: Column, width: int) -> Column:
     def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays.portions(batches):
             yield pa.array(shingle_sets(texts, width), pa.list_(pa.int64()))
+        arrays.release_memory()
 
     return shingled(text)
 
@@ -65,6 +66,7 @@ def sketch_of(text: Column, width: int, least: Fraction) -> Column:
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays.portions(batches):
             yield pa.array([_sketch(members, least) for members in shingle_sets(texts, width)])
+        arrays.release_memory()
 
     return sketched(text)
 
@@ -132,6 +134,7 @@ def _parcels(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
                 "known": arrays.binaries(known.ravel(), known_bounds),
             }
         )
+    arrays.release_memory()
 
 
 def _credits(bucket: pa.Table) -> pa.Table:
@@ -141,4 +144,5 @@ def _credits(bucket: pa.Table) -> pa.Table:
     _, _, found = _meet(unpack("keys", np.uint32), unpack("owners", np.int64))
     credits = np.concatenate([found, unpack("known", np.int64).reshape(-1, 2)])
     owners, shared = credits[credits[:, 0] != _NOBODY].T
+    arrays.release_memory()
     return pa.table({"owner": owners, "shared": shared})
