@@ -55,7 +55,7 @@ def admit(arrivals: DataFrame, houses: DataFrame) -> DataFrame:
 def admit_between_departures(
     arrivals: DataFrame, departures: DataFrame, houses: DataFrame
 ) -> DataFrame:
-    """Count, per house, who is `admitted`, `refused` and `departed` as people come and go.
+    """Each coming and going at a known house, with a 1 in `admitted`, `refused` or `departed`.
 
     Both inputs have seq and house_no. The departures are certain, so one scan decides.
     """
@@ -66,14 +66,12 @@ def admit_between_departures(
         ]
     )
     ledger = with_vacancy(events, houses).where("house_found")
-    return (
-        scan(ledger, ["house_no"], *room_steps())
-        .groupBy("house_no")
-        .agg(
-            F.expr("count_if(asks AND has_room) AS admitted"),
-            F.expr("count_if(asks AND NOT has_room) AS refused"),
-            F.expr("count_if(leaves) AS departed"),
-        )
+    return scan(ledger, ["house_no"], *room_steps()).selectExpr(
+        "seq",
+        "house_no",
+        "int((asks AND has_room) IS TRUE) AS admitted",
+        "int((asks AND NOT has_room) IS TRUE) AS refused",
+        "int(leaves) AS departed",
     )
 
 

@@ -6,15 +6,17 @@ the same `state_dir`, it resumes where it stopped.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.verdicts import accepted, refused
+from holdfast.functions.verdicts import Reason, accepted, refused
 from holdfast.operators import patients
 from holdfast.operators.history import health_changes
 from holdfast.operators.housing import admit_between_departures
 from holdfast.operators.joins import flag, ids, stack
-from holdfast.operators.merge import change_images, latest, upserts
+from holdfast.operators.merge import change_images, latest, merge, upserts
 from holdfast.operators.residents import departures, judge_resident_changes
 from holdfast.operators.retraction import corrected_rows, rejudge_residents, rolled_back, undoing
 from holdfast.operators.revisions import having
@@ -36,10 +38,12 @@ from holdfast.schema import (
 )
 from holdfast.sources.feed import requests_to
 from holdfast.sources.scratch import materialize
+from holdfast.streaming.redo import redoing, sharing
 from holdfast.streaming.runner import Backlog, Correction, StreamJob, run_stream
 
 _STAFFING = (FARM_WORKERS, CLINIC_WORKERS)
 _BY_FACILITY, _BY_RESIDENT = ("facility_id",), ("resident_id",)
+_DOOR_COUNTS = ("admitted", "refused", "departed")
 
 
 def _opening_patients(clinics: DataFrame) -> Tables:
@@ -57,6 +61,16 @@ def _book_patients(tables: Tables, events: DataFrame, queue: DataFrame | None =
     }
 
 
+def _rebook_patients(
+    tables: Tables, backlog: Backlog, images: DataFrame
+) -> tuple[DataFrame, Tables, DataFrame]:
+    """The ledger rows that new `images` void, what is booked instead, and the deltas of both."""
+    void, events = patients.changed_tail(backlog.log("patient_ledger"), images)
+    booked = _book_patients(tables, events, patients.queue_before(tables["patient_queue"], void))
+    taken_back = void.withColumn("delta", -F.col("delta"))
+    return void, booked, stack([taken_back, booked["patient_ledger"]])
+
+
 def _patient_change(ledger: DataFrame) -> DataFrame:
     return ledger.selectExpr("clinic_id AS facility_id", "delta AS patient_count")
 
@@ -90,13 +104,12 @@ def _correct_residents(tables: Tables, backlog: Backlog) -> Correction:
     )
     implied, staff = implied_changes(images), rolled_back(tables["workers"], old_workers, WORKERS)
     workers = materialize(change_images(staff, implied, WORKERS, implied))
-    void, events = patients.changed_tail(backlog.log("patient_ledger"), images)
-    booked = _book_patients(tables, events, patients.queue_before(tables["patient_queue"], void))
+    void, booked, ledger = _rebook_patients(tables, backlog, images)
     totals = _moved_totals(
         tables,
         stack([undoing(old_images, RESIDENTS), images]),
         stack([undoing(old_workers, WORKERS), workers]),
-        stack([void.withColumn("delta", -F.col("delta")), booked["patient_ledger"]]),
+        ledger,
     )
     rows = {
         "residents": corrected_rows(old_images, images, RESIDENTS),
@@ -157,7 +170,7 @@ def apply_change_stream(
 
 
 def _open_admissions(db: Tables) -> Tables:
-    counters = dict.fromkeys(("admitted", "refused", "departed"), F.expr("0L"))
+    counters = dict.fromkeys(_DOOR_COUNTS, F.expr("0L"))
     return {
         "house_totals": occupied_houses(db).withColumns(counters),
         "homes": db["residents"].select("resident_id", "house_no"),
@@ -165,21 +178,45 @@ def _open_admissions(db: Tables) -> Tables:
 
 
 def _apply_admissions(tables: Tables, batch: DataFrame) -> Tables:
-    houses = tables["house_totals"]
+    arrivals = batch.where("op = 'insert'")
     leaving = materialize(departures(tables["homes"], batch))
-    counts = admit_between_departures(batch.where("op = 'insert'"), leaving, houses)
+    doors = materialize(admit_between_departures(arrivals, leaving, tables["house_totals"]))
+    logs = {"doors": doors, "departures": leaving}
+    return logs | _moved_occupancy(tables, logs, sign=1)
+
+
+def _moved_occupancy(tables: Tables, logs: Tables, sign: int) -> dict[str, DataFrame]:
+    """The houses and homes that rows of the logs change, or with a `sign` of -1 change back."""
+    counts = logs["doors"].selectExpr("house_no", *(f"{sign} * {c} AS {c}" for c in _DOOR_COUNTS))
     change = counts.withColumn("resident_count", F.expr("admitted - departed"))
+    is_deleted = F.lit(sign > 0).alias("is_deleted")
     return {
-        "house_totals": materialize(adjusted(houses, "house_no", change)),
-        "homes": leaving.selectExpr("resident_id", "true AS is_deleted"),
+        "house_totals": adjusted(tables["house_totals"], "house_no", change),
+        "homes": logs["departures"].select("resident_id", "house_no", is_deleted),
     }
 
 
-ADMISSIONS = StreamJob(
-    wanted="target = 'residents' AND op IN ('insert', 'delete')",
-    opening=_open_admissions,
-    apply=_apply_admissions,
-    keys={"house_totals": _BY_FACILITY, "homes": _BY_RESIDENT},
+def _at_the_same_houses(tables: Tables, backlog: Backlog) -> DataFrame:
+    """A departure names no house, so its own is looked up among the homes before the backlog."""
+    homes = stack([tables["homes"], backlog.log("departures").select("resident_id", "house_no")])
+    arrives = F.col("op") == "insert"
+    left = having(homes, backlog.fresh.where(~arrives).select("resident_id"))
+    houses = materialize(stack([backlog.fresh.where(arrives), left]).select("house_no").distinct())
+    lodgers = having(homes, houses).select("resident_id")
+    arrivals, deletes = backlog.requests.where(arrives), backlog.requests.where(~arrives)
+    return stack([having(arrivals, houses), having(deletes, lodgers)])
+
+
+ADMISSIONS = redoing(
+    StreamJob(
+        wanted="target = 'residents' AND op IN ('insert', 'delete')",
+        opening=_open_admissions,
+        apply=_apply_admissions,
+        logs=("doors", "departures"),
+        keys={"house_totals": _BY_FACILITY, "homes": _BY_RESIDENT},
+    ),
+    reach=_at_the_same_houses,
+    undo=partial(_moved_occupancy, sign=-1),
 )
 
 
@@ -189,7 +226,10 @@ def stream_admissions(
     state_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each house's occupancy current as people arrive and stored residents leave."""
+    """Keep each house's occupancy current as people arrive and stored residents leave.
+
+    A late request redoes the later comings and goings at its own house, and no others.
+    """
     state = run_stream(spark, ADMISSIONS, data_dir, state_dir, files_per_batch)
     return state["house_totals"].select(
         "house_no", "admitted", "refused", "departed", "resident_count"
@@ -209,18 +249,33 @@ def _apply_staffing(tables: Tables, batch: DataFrame) -> Tables:
     workplaces = ids(tables["facilities"], "facility_id", "workplace_id")
     requests = flag(requests_to(batch, WORKERS), workplaces, "workplace_found")
     images = materialize(worker_images(tables["workers"], requests, residents, leaving))
+    logs = {"postings": accepted(images), "departures": leaving}
+    return logs | _moved_staff(tables, images, leaving.withColumn("is_deleted", F.lit(True)))
+
+
+def _undo_staffing(tables: Tables, void: Tables) -> Tables:
+    back = void["departures"].withColumn("is_deleted", F.lit(False))
+    return _moved_staff(tables, undoing(void["postings"], WORKERS), back)
+
+
+def _moved_staff(tables: Tables, images: DataFrame, residents: DataFrame) -> dict[str, DataFrame]:
     return {
         "workers": upserts(images, WORKERS),
-        "resident_ids": leaving.selectExpr("resident_id", "true AS is_deleted"),
+        "resident_ids": residents.select("resident_id", "is_deleted"),
         "staffing": adjusted(tables["staffing"], "facility_id", net_change(images, FARM_WORKERS)),
     }
 
 
-STAFFING = StreamJob(
-    wanted="target = 'workers' OR target = 'residents' AND op = 'delete'",
-    opening=_open_staffing,
-    apply=_apply_staffing,
-    keys={"workers": _BY_RESIDENT, "resident_ids": _BY_RESIDENT, "staffing": _BY_FACILITY},
+STAFFING = redoing(
+    StreamJob(
+        wanted="target = 'workers' OR target = 'residents' AND op = 'delete'",
+        opening=_open_staffing,
+        apply=_apply_staffing,
+        logs=("postings", "departures"),
+        keys={"workers": _BY_RESIDENT, "resident_ids": _BY_RESIDENT, "staffing": _BY_FACILITY},
+    ),
+    reach=sharing("resident_id"),
+    undo=_undo_staffing,
 )
 
 
@@ -230,7 +285,10 @@ def stream_worker_counts(
     state_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep farm and clinic staffing current as workers are hired, reassigned, removed or leave."""
+    """Keep farm and clinic staffing current as workers are hired, reassigned, removed or leave.
+
+    A late request redoes the later requests for its own resident, and no others.
+    """
     return run_stream(spark, STAFFING, data_dir, state_dir, files_per_batch)["staffing"]
 
 
@@ -244,12 +302,32 @@ def _apply_ledger(tables: Tables, batch: DataFrame) -> Tables:
     changes = materialize(health_changes(tables["resident_health"], requests))
     events = patients.sick_arrivals(requests).unionByName(patients.patient_events(changes))
     booked = _book_patients(tables, events)
+    return {**booked, **_moved_health(tables, changes, booked["patient_ledger"])}
+
+
+def _correct_ledger(tables: Tables, backlog: Backlog) -> Correction:
+    """Redo the health of those whom late requests name, and the queue from where it differs."""
+    reached = stack([sharing("resident_id")(tables, backlog), backlog.fresh])
+    requests = materialize(requests_to(reached, RESIDENTS.only("health")).distinct())
+    old_changes = materialize(having(backlog.log("health_images"), requests.select("seq")))
+    undone = old_changes.selectExpr("~seq AS seq", "resident_id", "old_health AS health")
+    earlier = merge(tables["resident_health"], latest(undone, "resident_id"), "resident_id")
+    changes = materialize(health_changes(earlier, requests))
+    arrivals = requests.where("op = 'insert'").withColumn("new_health", F.lower("health"))
+    images = stack([changes, arrivals]).withColumn("reason", F.lit(Reason.OK))
+    void, booked, ledger = _rebook_patients(tables, backlog, images)
+    return Correction(
+        {**booked, **_moved_health(tables, changes, ledger)},
+        retracted={"health_images": old_changes, "patient_ledger": void},
+    )
+
+
+def _moved_health(tables: Tables, changes: DataFrame, ledger: DataFrame) -> Tables:
     states = changes.selectExpr("seq", "resident_id", "new_health AS health")
-    change = _patient_change(booked["patient_ledger"])
     return {
-        **booked,
+        "health_images": changes,
         "resident_health": latest(states, "resident_id"),
-        "clinics": adjusted(tables["clinics"], "facility_id", change),
+        "clinics": adjusted(tables["clinics"], "facility_id", _patient_change(ledger)),
     }
 
 
@@ -257,7 +335,8 @@ PATIENT_LEDGER = StreamJob(
     wanted="target = 'residents' AND op IN ('insert', 'set_health')",
     opening=_open_ledger,
     apply=_apply_ledger,
-    logs=("patient_ledger",),
+    correct=_correct_ledger,
+    logs=("patient_ledger", "health_images"),
     keys={"resident_health": _BY_RESIDENT, "clinics": _BY_FACILITY},
 )
 
@@ -271,6 +350,7 @@ def stream_patient_ledger(
     """Admit and discharge patients as health changes stream in; return the whole ledger.
 
     The queue of patients is carried between batches, so the ledger does not depend on their cuts.
+    A late request redoes its own resident's health, and rebooks the queue only if an event changes.
     """
     state = run_stream(spark, PATIENT_LEDGER, data_dir, state_dir, files_per_batch)
     ledger = state.log("patient_ledger")

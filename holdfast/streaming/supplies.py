@@ -11,7 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.verdicts import accepted
 from holdfast.operators.merge import judge_changes, upserts
+from holdfast.operators.retraction import undoing
 from holdfast.operators.supplies import counted_part
 from holdfast.operators.totals import adjusted, net_change, totals_by_facility, with_totals
 from holdfast.schema import KILOGRAMS, STOCK_TOTALS, Tables, Total
@@ -19,6 +21,7 @@ from holdfast.session import side_by_side
 from holdfast.sources.feed import no_requests, requests_to
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import TableFolder
+from holdfast.streaming.redo import redoing, sharing
 from holdfast.streaming.runner import StreamJob, run_stream
 
 _IS_SUPPLY = "target IN ('weapons', 'foods', 'medicines')"
@@ -36,6 +39,11 @@ def _items(total: Total) -> str:
     return f"counted_{total.child}"
 
 
+def _images(total: Total) -> str:
+    """The log of the accepted changes to those parts."""
+    return f"{total.child}_images"
+
+
 def _open_stock(db: Tables) -> Tables:
     items = {_items(t): db[t.child].select(*counted_part(t).columns) for t in STOCK_TOTALS}
     totals = totals_by_facility(with_totals(db, STOCK_TOTALS), STOCK_TOTALS)
@@ -48,22 +56,37 @@ def _apply_stock(tables: Tables, batch: DataFrame) -> Tables:
         current = {total.child: tables[_items(total)], total.parent: tables[total.parent]}
         return materialize(judge_changes(current, part, requests_to(batch, part)))
 
-    images = side_by_side(batch.sparkSession, {t.name: partial(judge, t) for t in STOCK_TOTALS})
-    changes = [net_change(images[total.name], total) for total in STOCK_TOTALS]
+    judges = {_images(total): partial(judge, total) for total in STOCK_TOTALS}
+    images = side_by_side(batch.sparkSession, judges)
+    return {name: accepted(rows) for name, rows in images.items()} | _moved_stock(tables, images)
+
+
+def _undo_stock(tables: Tables, void: Tables) -> Tables:
+    images = {_images(t): undoing(void[_images(t)], counted_part(t)) for t in STOCK_TOTALS}
+    return _moved_stock(tables, images)
+
+
+def _moved_stock(tables: Tables, images: Tables) -> dict[str, DataFrame]:
+    changes = [net_change(images[_images(total)], total) for total in STOCK_TOTALS]
     return {
-        **{_items(t): upserts(images[t.name], counted_part(t)) for t in STOCK_TOTALS},
+        **{_items(t): upserts(images[_images(t)], counted_part(t)) for t in STOCK_TOTALS},
         "stock_totals": adjusted(tables["stock_totals"], "facility_id", *changes),
     }
 
 
-STOCK = StreamJob(
-    wanted=_IS_SUPPLY,
-    opening=_open_stock,
-    apply=_apply_stock,
-    keys={
-        "stock_totals": ("facility_id",),
-        **{_items(total): (counted_part(total).key,) for total in STOCK_TOTALS},
-    },
+STOCK = redoing(
+    StreamJob(
+        wanted=_IS_SUPPLY,
+        opening=_open_stock,
+        apply=_apply_stock,
+        logs=tuple(map(_images, STOCK_TOTALS)),
+        keys={
+            "stock_totals": ("facility_id",),
+            **{_items(total): (counted_part(total).key,) for total in STOCK_TOTALS},
+        },
+    ),
+    reach=sharing("target", "item_id"),
+    undo=_undo_stock,
 )
 
 
@@ -73,7 +96,10 @@ def stream_supply_totals(
     state_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each store's totals current as supplies are delivered, moved, corrected and used up."""
+    """Keep each store's totals current as supplies are delivered, moved, corrected and used up.
+
+    A late request redoes the later requests for its own item, and no others.
+    """
     return run_stream(spark, STOCK, data_dir, state_dir, files_per_batch)["stock_totals"]
 
 
