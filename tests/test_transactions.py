@@ -2,6 +2,7 @@
 
 import random
 from copy import deepcopy
+from itertools import count
 
 import pytest
 
@@ -98,3 +99,35 @@ def test_chains_of_a_thousand_statements_take_a_few_passes(spark, tmp_path, monk
     tables = read_tables(folder)
     assert_same_rows(report, Settlement(tables).run_statements(requests_in(tables)))
     assert len(passes) <= 5
+
+
+def test_a_store_that_is_asked_to_close_has_no_limit_on_its_stock(spark, tmp_path, monkeypatch):
+    def swap(n):
+        packs = ("insert", n + 1), ("delete", n)
+        return [request("medicines", op, item_id=key, facility_id=1) for op, key in packs]
+
+    closing = [request("facilities", "delete", facility_id=1)]
+    queue = [[request("residents", "move", resident_id=n + 1, house_no=n)] for n in range(200)]
+    statements = enumerate([*queue[:100], *map(swap, range(200)), closing, *queue[100:]])
+    folder = write_tables(
+        tmp_path,
+        facilities=[(1, "clinic")],
+        clinics=[(1, 0)],
+        medicines=[(0, "pain", None, 1)],
+        houses=[(10 + n, n, 1) for n in range(201)],
+        residents=[(n, 30, "healthy", n) for n in range(201)],
+        change_requests=log(
+            *({**r, "statement_id": n} for n, rows in statements for r in rows),
+            *({**r, "statement_id": 1000 + n} for n in range(300, 400) for r in swap(n)),
+            *({**r, "statement_id": 2000 + n} for n in range(200, 290) for r in swap(n)),
+        ),
+    )
+    passes, refusals = count(1), transactions._refusals
+
+    def counted(rows):
+        assert next(passes) <= 5
+        return refusals(rows)
+
+    monkeypatch.setattr(transactions, "_refusals", counted)
+    report, tables = JOBS["apply_statements_atomically"](spark, folder), read_tables(folder)
+    assert_same_rows(report, Settlement(tables).run_statements(requests_in(tables)))
