@@ -72,16 +72,28 @@ class BytePairCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids. Unknown ids spell nothing, and broken UTF-8 gives U+FFFD."""
-        unknown = len(self._spellings) - 1
-        numbers = ids.flatten().fill_null(unknown).to_numpy()
-        known = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
-        data, ends = arrays.raw_bytes(self._spellings.take(known))
+        data, ends = self._spelled(ids)
         spelled = arrays.binaries(data, ends[_offsets(ids)])
         try:
             return spelled.cast(pa.string())
         except pa.ArrowInvalid:
             return pa.array(text.decode(errors="replace") for text in arrays.as_list(spelled))
 
+    def locate(self, ids: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+        """Where each token starts and ends in the text that its list spells, in code points."""
+        (data, cuts), bounds = self._spelled(ids), _offsets(ids)
+        begun = arrays.offsets_of(((data & 0xC0) != 0x80).astype(np.int64))
+        origins = np.repeat(begun[cuts[bounds[:-1]]], np.diff(bounds))
+        has_bytes = np.diff(cuts) > 0
+        starts = np.maximum(begun[cuts[:-1] + has_bytes] - has_bytes, origins)
+        return _lists(starts - origins, bounds), _lists(begun[cuts[1:]] - origins, bounds)
+
+    def _spelled(self, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        unknown = len(self._spellings) - 1
+        numbers = ids.flatten().fill_null(unknown).to_numpy()
+        known = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
+        return arrays.raw_bytes(self._spellings.take(known))
+
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         """Each text cut where a word surely ends: after ASCII letters, and before a last space."""
         data, offsets = arrays.raw_bytes(texts)
@@ -167,6 +179,24 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return unpacked(packed(rows, decoded=decoded("ids")), "decoded")
 
 
+def locate_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add the `starts` and `ends` of each row's `ids` in their text, so spans can mask tokens.
+
+    They count code points, with the end excluded. Tokens that share a character all cover it, and
+    null and unknown ids cover nothing. A null list gives empty ones, and no rows give no rows.
+    Other columns are kept, except earlier `starts` and `ends`.
+    """
+
+    @F.arrow_udf("starts array<long>, ends array<long>")
+    def located(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for part in arrays.slices(np.diff(_offsets(ids)), _PORTION_BYTES):
+                yield pa.StructArray.from_arrays(codec.locate(ids[part]), ["starts", "ends"])
+
+    placed = packed(rows, places=located("ids")).select("record", "places.*")
+    return unpacked(placed, "starts", "ends")
+
+
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """`decode_ids` after `encode_texts`, in one pass, so that the ids leave Python only once."""
 
