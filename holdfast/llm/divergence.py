@@ -41,9 +41,13 @@ def audit_sources(
     divergences are 0. No documents give no rows; other columns are ignored. `spill_bytes` bounds
     a task's stripes and never changes the result.
     """
+    return audit_stripes(term_stripes(docs, spill_bytes), min_documents, top_terms)
+
+
+def audit_stripes(stripes: DataFrame, min_documents: int = 3, top_terms: int = 200) -> DataFrame:
+    """The result of `audit_sources` from all of a corpus's `term_stripes` or `merge_stripes`."""
     is_kept = (F.col("documents") >= min_documents) | (F.col("term") == ROLL_CALL)
-    kept = materialize(term_stripes(docs, spill_bytes).where(is_kept))
-    return stripe_divergences(kept, top_terms)
+    return stripe_divergences(materialize(stripes.where(is_kept)), top_terms)
 
 
 def stripe_divergences(stripes: DataFrame, top_terms: int = 200) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.frames import whole_text
+from holdfast.operators.joins import stack
 
 # No term is empty, so this stripe is free to list every source of a language, with a count of 0.
 ROLL_CALL = ""
@@ -87,6 +88,15 @@ def term_stripes(docs: DataFrame, spill_bytes: int = 128 << 20) -> DataFrame:
     spilled = docs.select(*cells).mapInArrow(
         fold, "lang string, term string, documents long, counts map<string, long>"
     )
+    return merge_stripes(spilled)
+
+
+def merge_stripes(*tables: DataFrame) -> DataFrame:
+    """Add up the stripes of one or more tables, which gives those of all their documents together.
+
+    So the stored stripes of a corpus take in new documents without the old ones being read again.
+    """
+    spilled = stack(table.select("lang", "term", "documents", "counts") for table in tables)
     # Stripes cross the network whole, and are taken apart only to be added up where they arrive.
     arrived = spilled.repartition("lang", "term").select("*", F.posexplode("counts"))
     added = arrived.groupBy("lang", "term", "key").agg(

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from holdfast.llm.divergence import audit_sources, stripe_divergences
+from holdfast.llm.divergence import audit_sources, audit_stripes, stripe_divergences
+from holdfast.llm.stripes import merge_stripes, term_stripes
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, with_clashes
 from tests.support.data import assert_same_rows
 from tests.support.running import final_plan
@@ -75,3 +76,11 @@ def test_the_top_terms_are_picked_in_every_task_first(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert audit_sources(documents(spark, [], COLUMNS)).collect() == []
+
+
+def test_stored_stripes_and_new_documents_give_the_audit_of_the_whole(spark, tmp_path):
+    rows, path = corpus(), f"{tmp_path}/stripes"
+    old, new = (term_stripes(documents(spark, rows[half::2], COLUMNS)) for half in (0, 1))
+    old.write.parquet(path)
+    merged = merge_stripes(spark.read.parquet(path), new)
+    assert_same_rows(audit_stripes(merged), plain_audit(rows, 200))
