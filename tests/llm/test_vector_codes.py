@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast import llm
+from holdfast.catalog import sql_definitions
+from holdfast.llm.code_files import read_codes, read_vectors
 from holdfast.llm.gnat import Gnat
 from holdfast.llm.jobs import embedding_codes
 from holdfast.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
@@ -111,3 +115,21 @@ def test_vectors_with_entries_of_their_own_are_restored_to_within_half_a_level(s
     assert len(restored) == 210
     for row in restored:
         assert row.error == 0 and row.restored == pytest.approx(row.embedding, abs=0.5 / 256)
+
+
+@pytest.mark.parametrize("count", [0, 90])
+def test_stored_codes_match_the_sql_and_can_be_restored_and_added_to(spark, tmp_path, count):
+    embeddings, folder = table_of(random_rows(count, 32) if count else []), f"{tmp_path}/codes"
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    with duckdb.connect() as connection:
+        connection.register("embeddings", embeddings)
+        stated = connection.sql(sql_definitions([llm])["embedding_codes"]).fetchall()
+    assert_same_rows(embedding_codes(spark, str(tmp_path), folder), stated)
+
+    (codes, books), vectors = read_codes(spark, folder), spark.createDataFrame(embeddings)
+    assert_same_rows(encode_vectors(vectors, books).select(*codes.columns), codes)
+    restored = read_vectors(spark, folder).collect()
+    assert len(restored) == count + count // 2
+    for row in restored:
+        levels = books.entries[range(16), list(row.code)].ravel()
+        assert row.restored == pytest.approx(((levels + 0.5) / 256).tolist())
