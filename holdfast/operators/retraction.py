@@ -26,6 +26,11 @@ from holdfast.sources.scratch import WorkingTable, materialize, scratch_scope
 _BULK_SHARE = 0.25
 
 
+def is_mostly_new(fresh: DataFrame, requests: DataFrame) -> bool:
+    """Whether so many of the `requests` are `fresh` that all of them are best judged again."""
+    return fresh.count() >= _BULK_SHARE * requests.count()
+
+
 def undoing(images: DataFrame, table: Table) -> DataFrame:
     """The change images that take back the accepted `images`, last one first."""
     swapped = (
@@ -66,7 +71,7 @@ def rejudge_residents(
     earlier = F.col("resident_count") - F.zeroifnull("since")
     opening = materialize(named.withColumn("resident_count", earlier))
     keys, judged, progress = WorkingTable(), WorkingTable(), Progress()
-    is_bulk = fresh.count() >= _BULK_SHARE * requests.count()
+    is_bulk = is_mostly_new(fresh, requests)
     reached = keys.save((requests if is_bulk else fresh).select("resident_id").distinct())
     while True:
         with scratch_scope():

@@ -1,17 +1,33 @@
-"""The stream that keeps all ten tables current under every rule at once."""
+"""The stream that keeps all ten tables current under every rule at once.
+
+Each batch logs the before image of every row that it changes. A late request is fitted in by taking
+back just the requests that depend on it, and judging those again together with it.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.verdicts import accepted
 from holdfast.operators import patients
-from holdfast.operators.joins import stack
-from holdfast.operators.merge import merge
-from holdfast.operators.replay import replay
+from holdfast.operators.dependencies import dependants
+from holdfast.operators.footprints import footprints
+from holdfast.operators.joins import ids, stack
+from holdfast.operators.merge import merge, revision_images
+from holdfast.operators.replay import Rulings, clinic_changes, replay, rule_on
+from holdfast.operators.retraction import is_mostly_new
+from holdfast.operators.revisions import having
+from holdfast.operators.rewinding import before_images, differences, overlaid, restored_rows
 from holdfast.operators.totals import adjusted, net_change, with_total, with_totals
-from holdfast.schema import RESIDENT_COUNT, SUBTYPES, TABLES, TOTALS, Tables
+from holdfast.schema import RESIDENT_COUNT, SUBTYPES, TABLES, TOTALS, Table, Tables, Total
+from holdfast.session import side_by_side
 from holdfast.sources.scratch import materialize
-from holdfast.streaming.runner import StreamJob, run_stream
+from holdfast.streaming.runner import Backlog, Correction, StreamJob, run_stream
+
+_LOGS = ("verdicts", "quarantine", "before_images", "clinic_events")
 
 
 def _open_all(db: Tables) -> Tables:
@@ -19,6 +35,11 @@ def _open_all(db: Tables) -> Tables:
     return {**with_totals(db), "clinic_roster": roster, "patient_queue": roster}
 
 
+def _recounted(changed: DataFrame, db: Tables, total: Total) -> DataFrame:
+    parents = ids(changed, total.parent_column, total.child_column)
+    return with_total(changed, having(db[total.child], parents), total)
+
+
 def _with_moved_totals(
     name: str, stored: DataFrame, changed: DataFrame, images: Tables
 ) -> DataFrame:
@@ -31,28 +52,98 @@ def _with_moved_totals(
     return stack([moved, unmoved]).fillna(False, "is_deleted")
 
 
+def _logs(db: Tables, rulings: Rulings) -> dict[str, DataFrame]:
+    """A clinic event is a health event with its `cause`, or a closing with its facility_id."""
+    health = patients.patient_events(accepted(rulings.images["residents"])).select("seq", "cause")
+    closed = having(rulings.closed, db["clinics"].select("facility_id"))
+    return {
+        "verdicts": rulings.verdicts,
+        "quarantine": rulings.quarantine,
+        "before_images": before_images(db, rulings),
+        "clinic_events": stack([health, closed.withColumnRenamed("closed_at", "seq")]),
+    }
+
+
 def _apply_all(tables: Tables, batch: DataFrame) -> Tables:
     db = {table.name: tables[table.name] for table in TABLES}
     outcome = replay(db, batch, tables["clinic_roster"], tables["patient_queue"])
     changes = dict(outcome.changes)
     # A house that takes a new number also takes over any residents who were left with that number.
-    lodgers = db["residents"].join(changes["houses"], "house_no", "left_semi")
-    changes["houses"] = with_total(changes["houses"], lodgers, RESIDENT_COUNT)
-    for name in (table.name for table in SUBTYPES):
-        changes[name] = _with_moved_totals(name, db[name], changes[name], outcome.images)
+    changes["houses"] = _recounted(changes["houses"], db, RESIDENT_COUNT)
+    steps = {"logs": partial(_logs, db, outcome), **_total_steps(db, changes, outcome.images)}
+    done = side_by_side(batch.sparkSession, steps)
+    return {**changes, **done.pop("logs"), **done, "patient_queue": outcome.queue}
+
+
+def _total_steps(db: Tables, changes: Tables, images: Tables) -> dict[str, partial]:
     return {
-        **changes,
-        "patient_queue": outcome.queue,
-        "verdicts": outcome.verdicts,
-        "quarantine": outcome.quarantine,
+        name: partial(_with_moved_totals, name, db[name], changes[name], images)
+        for name in (table.name for table in SUBTYPES)
     }
 
 
+def _correct_all(tables: Tables, backlog: Backlog) -> Correction:
+    """Undo and redo the requests that depend on a latecomer, and keep the rows that then differ."""
+    db, spark = {table.name: tables[table.name] for table in TABLES}, backlog.fresh.sparkSession
+    logged, requests = backlog.log("before_images"), backlog.requests
+    if not is_mostly_new(backlog.fresh, requests):
+        holds = materialize(footprints(db, requests, logged))
+        requests = materialize(having(requests, dependants(holds, backlog.fresh)))
+    seqs = requests.select("seq")
+    restored = restored_rows(having(logged, seqs))
+    earlier = {t.name: merge(db[t.name][list(t.columns)], restored[t.name], t.key) for t in TABLES}
+    rulings = rule_on(earlier, requests)
+
+    def revise(table: Table) -> DataFrame:
+        redone = overlaid(restored[table.name], rulings.changes[table.name], table.key)
+        return materialize(differences(db[table.name], materialize(redone), table))
+
+    steps = {table.name: partial(revise, table) for table in TABLES}
+    revised = side_by_side(spark, {"logs": partial(_logs, earlier, rulings), **steps})
+    logs, changes = revised.pop("logs"), _with_revised_totals(db, revised)
+    queue = _rebooked(tables, backlog, seqs, logs["clinic_events"])
+    changes["clinics"] = _with_patients(db["clinics"], changes["clinics"], queue)
+    return Correction({**changes, **logs, "patient_queue": queue}, dict.fromkeys(_LOGS, seqs))
+
+
+def _with_revised_totals(db: Tables, revised: Tables) -> dict[str, DataFrame]:
+    """The `differences` of each table as its changed rows. A site that is back is counted anew."""
+    images = {table.name: revision_images(revised[table.name], table) for table in TABLES}
+    changes = {t.name: revised[t.name].select(*t.columns, "is_deleted") for t in TABLES}
+    for total in TOTALS:
+        changes[total.parent] = _recounted(changes[total.parent], db, total)
+    return changes | side_by_side(db["houses"].sparkSession, _total_steps(db, changes, images))
+
+
+def _rebooked(tables: Tables, backlog: Backlog, seqs: DataFrame, redone: DataFrame) -> DataFrame:
+    """The queue once the events of `seqs` are `redone`. It is served anew only if any differs."""
+    void = having(backlog.log("clinic_events"), seqs)
+    if stack([void, redone]).groupBy(*redone.columns).count().where("count = 1").isEmpty():
+        return tables["patient_queue"]
+    settled = backlog.settled()
+    events = materialize(stack([settled.log("clinic_events").join(seqs, "seq", "anti"), redone]))
+    closed = events.dropna(subset="facility_id").selectExpr("facility_id", "seq AS closed_at")
+    served = patients.serve_through_closings(
+        events.dropna(subset="cause"),
+        settled.tables["clinics"].join(closed, "facility_id", "left"),
+        tables["clinic_roster"],
+        settled.tables["patient_queue"],
+    )
+    return patients.remaining_queue(served)
+
+
+def _with_patients(stored: DataFrame, changed: DataFrame, queue: DataFrame) -> DataFrame:
+    """The `changed` clinics, and those that have another number of patients in `queue`."""
+    remaining = merge(stored, changed, "facility_id").withColumn("closed_at", F.lit(None))
+    return overlaid(changed, materialize(clinic_changes(remaining, queue)), "facility_id")
+
+
 ALL_CHANGES = StreamJob(
     opening=_open_all,
     apply=_apply_all,
+    correct=_correct_all,
     keys={table.name: (table.key,) for table in TABLES},
-    logs=("verdicts", "quarantine"),
+    logs=_LOGS,
 )
 
 
@@ -64,6 +155,7 @@ def stream_all_changes(
 ) -> DataFrame:
     """Apply requests to any table as they arrive and keep all totals; return each verdict.
 
-    Batch boundaries change no verdict, row or total. A batch writes only the rows that it changes.
+    Batch boundaries change no verdict, row or total. A batch writes only the rows that it changes,
+    and a late request redoes only the later ones that depend on it.
     """
     return run_stream(spark, ALL_CHANGES, data_dir, state_dir, files_per_batch).log("verdicts")

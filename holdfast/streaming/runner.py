@@ -36,17 +36,26 @@ from holdfast.sources.versions import Version, committed_paths, committed_versio
 from holdfast.streaming.inbox import Inbox
 
 
+class Settled(NamedTuple):
+    """The last `tables` that lack no request before their end, and the job's `log`s since then."""
+
+    tables: Tables
+    log: Callable[[str], DataFrame]
+
+
 class Backlog(NamedTuple):
     """The log from its earliest late request on.
 
     requests  all of them, applied or not
     fresh     those not applied yet
     log       gives the job's log of some name, for these seqs
+    settled   finds a state from before all latecomers, for tables that cannot be undone
     """
 
     requests: DataFrame
     fresh: DataFrame
     log: Callable[[str], DataFrame]
+    settled: Callable[[], Settled]
 
 
 class Correction(NamedTuple):
@@ -64,7 +73,7 @@ class StreamJob:
     apply    from the current tables and a batch of new, distinct requests to the tables to write
     opening  tables that the job derives from the stored ones before its first batch
     keys     the key of each table for which `apply` returns only the changed rows
-    logs     the tables to which each batch adds rows, at most one per seq
+    logs     the tables to which each batch adds rows, each with the seq that caused it
     ordered  whether the result depends on applying requests in seq order
     correct  from the current tables and a backlog to what its latecomers change, and no more
     """
@@ -179,20 +188,30 @@ class StreamState:
         if late_from is None:
             return Correction(self.job.apply(tables, fresh), {})
         requests = self.inbox.requests(late_from).drop("batch")
-        backlog = Backlog(requests, fresh, partial(self.log, since=late_from))
-        return self.job.correct(tables, backlog)
+        log, settled = partial(self.log, since=late_from), partial(self._settled, late_from)
+        return self.job.correct(tables, Backlog(requests, fresh, log, settled))
 
-    def _going_back(self, since: int) -> Correction:
-        """Apply everything again from the last version that lacks no request before its end."""
+    def _sound_before(self, since: int) -> tuple[list[str], int]:
+        """The versions up to the last that lacks no request before its end, and the next seq."""
         while True:
             first = self._first_batch_from(since)
-            requests = self.inbox.requests().where(F.col("batch") >= first).drop("batch")
-            (earliest,) = requests.agg(F.min("seq")).first()
+            later = self.inbox.requests().where(F.col("batch") >= first)
+            (earliest,) = later.agg(F.min("seq")).first()
             if earliest == since:
                 break
             since = earliest
         versions = committed_versions(self.spark, self.folder)
-        sound = [version for version in versions if version_number(version) < first]
+        return [version for version in versions if version_number(version) < first], since
+
+    def _settled(self, before: int) -> Settled:
+        sound, since = self._sound_before(before)
+        opening = {} if sound else dict(self.job.opening(self._db))
+        return Settled(ChainMap(opening, self._tables_in(sound)), partial(self.log, since=since))
+
+    def _going_back(self, before: int) -> Correction:
+        """Apply everything again from the last sound version."""
+        sound, since = self._sound_before(before)
+        requests = self.inbox.requests(since).drop("batch")
         retracted = {name: self.log(name, since) for name in self.job.logs}
         return self._from_scratch(sound, requests)._replace(retracted=retracted)
 
