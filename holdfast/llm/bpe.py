@@ -7,11 +7,9 @@ Of the library only the word splitter is used, so that both take the same charac
 
 from __future__ import annotations
 
-import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -22,40 +20,33 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from holdfast.llm import arrays
+from holdfast.llm.bpe_files import read_vocabulary
 from holdfast.llm.frames import packed, unpacked, valid_text
 from holdfast.llm.pair_index import Merges, PairIndex
-from holdfast.llm.tokenizing import is_plain_byte_level
 
 _GATHERED_BYTES = 16 << 20
 _PORTION_BYTES = 1 << 20
-# The bytes that stand for themselves in a vocabulary file. The others are U+0100 on, in order.
-_PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 _IS_LETTER = np.array([code < 0x80 and chr(code).isalpha() for code in range(256)])
 # White space starts with a byte up to 0x20, or beyond ASCII with one of these four.
 _MAY_START_SPACE = np.array([code <= 0x20 or code in b"\xc2\xe1\xe2\xe3" for code in range(256)])
 
 
 class BytePairCodec:
-    """The tokenizer in a JSON file, by default `byte_bpe_50k.json` in `TOKENIZER_DIR`.
+    """The tokenizer in a JSON or rank file, by default `byte_bpe_50k.json` in `TOKENIZER_DIR`.
 
-    Any truncation or padding that the file asks for is ignored.
+    Any truncation or padding that the file asks for is ignored. A `.tiktoken` rank file names no
+    special tokens, so give their ids in `added`. Its words are split as those of a JSON file are.
     """
 
-    def __init__(self, path: str | None = None) -> None:
+    def __init__(self, path: str | None = None, added: Mapping[str, int] | None = None) -> None:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        settings = json.loads(file.read_text(encoding="utf-8"))
-        model, spare = settings["model"], count(0x100)
-        if not is_plain_byte_level(settings) or model.get("dropout") or model.get("ignore_merges"):
-            raise ValueError(f"{file} is no plain byte-level BPE tokenizer.")
-        ids = model["vocab"]
-        byte_of = {chr(code if code in _PRINTABLE else next(spare)): code for code in range(256)}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        ids, pairs, listed = read_vocabulary(file)
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
-        self._byte_ids = np.array([ids[letter] for letter in byte_of], np.int32)
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._byte_ids = np.array([ids[bytes([code])] for code in range(256)], np.int32)
+        self._added = {**listed, **(added or {})}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._any_added = f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"
-        spelled = {ids[t]: bytes(map(byte_of.get, t)) for t in ids.keys() - self._added.keys()}
+        spelled = {number: token for token, number in ids.items()}
         spelled |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)])
 
