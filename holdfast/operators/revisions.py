@@ -31,6 +31,11 @@ class Revisable:
             return self._original
         return self._revised.where("is_newest").select(*self._original.columns)
 
+    @property
+    def revisions(self) -> DataFrame | None:
+        """The rows of all keys worked out again, if any was, and each such key as `is_deleted`."""
+        return self._revised
+
     def put(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Store all `rows` or, given `keys`, put them in place of whatever those keys had."""
         if keys is None:

@@ -2,6 +2,7 @@
 
 import os
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -306,6 +307,15 @@ class TestOneHouse:
             assert people.stream_admissions(spark, folder, state_dir).first() == (1, *totals)
             assert TableFolder(spark, state_dir)["house_totals"].first().refused == totals[1]
 
+    def test_a_job_that_cannot_correct_goes_back_to_a_sound_version(self, spark, folder):
+        deliver(folder, self.ARRIVALS)
+        db = TableFolder(spark, folder)
+        state = StreamState(replace(people.ADMISSIONS, correct=None), db)
+        for seqs in ["1", "3, 4", "2"]:
+            state.apply_batch(db["change_requests"].where(f"seq IN ({seqs})"))
+        assert_same_rows(state.log("doors")["seq", "admitted"], [(1, 1), (2, 1), (3, 1), (4, 0)])
+        assert_same_rows(state["house_totals"]["admitted", "refused"], [(3, 1)])
+
     def test_a_redelivery_reads_its_own_bucket_alone(self, spark, folder, monkeypatch):
         deliver(folder, log(*[request("foods", "delete")] * 12))
         db = TableFolder(spark, folder)
