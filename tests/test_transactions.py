@@ -101,6 +101,16 @@ def test_chains_of_a_thousand_statements_take_a_few_passes(spark, tmp_path, monk
     assert len(passes) <= 5
 
 
+def allow_passes(monkeypatch, most):
+    passes, refusals = count(1), transactions._refusals
+
+    def counted(rows):
+        assert next(passes) <= most
+        return refusals(rows)
+
+    monkeypatch.setattr(transactions, "_refusals", counted)
+
+
 def test_a_store_that_is_asked_to_close_has_no_limit_on_its_stock(spark, tmp_path, monkeypatch):
     def swap(n):
         packs = ("insert", n + 1), ("delete", n)
@@ -122,12 +132,35 @@ def test_a_store_that_is_asked_to_close_has_no_limit_on_its_stock(spark, tmp_pat
             *({**r, "statement_id": 2000 + n} for n in range(200, 290) for r in swap(n)),
         ),
     )
-    passes, refusals = count(1), transactions._refusals
+    allow_passes(monkeypatch, 5)
+    report, tables = JOBS["apply_statements_atomically"](spark, folder), read_tables(folder)
+    assert_same_rows(report, Settlement(tables).run_statements(requests_in(tables)))
 
-    def counted(rows):
-        assert next(passes) <= 5
-        return refusals(rows)
 
-    monkeypatch.setattr(transactions, "_refusals", counted)
+def links_through_sites(n):
+    """The n-th statement of chains in which each one opens or shuts the place of the next."""
+
+    def arrival(key):
+        return request("residents", "insert", resident_id=key, house_no=key, age=9, health="sick")
+
+    delivery = request("medicines", "insert", item_id=n, facility_id=6000 + n)
+    return [
+        [arrival(n), request("houses", "set_capacity", facility_id=1 + n, capacity=0)],
+        [arrival(2000 + n), request("houses", "set_capacity", facility_id=2001 + n, capacity=1)],
+        [arrival(4000 + n), request("facilities", "delete", facility_id=4001 + n)],
+        [delivery, request("facilities", "delete", facility_id=6001 + n)],
+    ]
+
+
+def test_chains_through_capacities_and_closings_take_a_few_passes(spark, tmp_path, monkeypatch):
+    statements = enumerate(rows for n in range(1000) for rows in links_through_sites(n))
+    folder = write_tables(
+        tmp_path,
+        facilities=[(n, "site") for n in range(7001)],
+        houses=[(n, n, None if 2000 <= n < 4000 else 1) for n in range(6000)],
+        clinics=[(n, 0) for n in range(6000, 7001)],
+        change_requests=log(*({**r, "statement_id": n} for n, rows in statements for r in rows)),
+    )
+    allow_passes(monkeypatch, 5)
     report, tables = JOBS["apply_statements_atomically"](spark, folder), read_tables(folder)
     assert_same_rows(report, Settlement(tables).run_statements(requests_in(tables)))
