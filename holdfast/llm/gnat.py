@@ -28,30 +28,39 @@ class Gnat:
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the lowest index of a nearest entry, and its squared Euclidean distance."""
-        search = _Search(exact(queries), exact(self._entries))
+        search = _Search(queries, self._entries)
         self._root.visit(search, np.arange(len(queries)))
         self.comparisons += search.comparisons
-        return search.codes, search.best
+        return search.winners()
 
 
 class _Search:
-    """Queries on their way through a tree, each with the best entry that it has met."""
+    """Queries on their way through a tree, each with the best entry that it has met.
+
+    That entry's squared distance and index share one integer, so a minimum also settles ties.
+    """
 
     def __init__(self, queries: np.ndarray, entries: np.ndarray) -> None:
-        self._queries, self._entries = queries, entries
-        self.codes = np.full(len(queries), -1)
-        self.best = np.zeros(len(queries), np.result_type(queries, entries))
+        self._index_bits = len(entries).bit_length()
+        beyond = (_widest(queries, entries) + 1) << self._index_bits
+        kind = np.int32 if beyond < 2**31 else np.int64 if beyond < 2**63 else object
+        self._columns, self._entries = queries.T.astype(kind, order="C"), entries.astype(kind)
+        self._best = np.full(len(queries), beyond, kind)
         self.comparisons = 0
 
     def offer(self, entry: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Compare some queries with an entry; return how near and far from it a rival may lie."""
-        squared = _squared(self._queries[rows] - self._entries[entry])
-        best, codes = self.best[rows], self.codes[rows]
-        wins = (codes < 0) | (squared < best) | (squared == best) & (entry < codes)
-        self.codes[rows[wins]], self.best[rows[wins]] = entry, squared[wins]
+        """Compare some queries with an entry; return their squared distances, and their best."""
+        gaps = self._columns.take(rows, axis=1) - self._entries[entry, :, None]
+        squared = (gaps * gaps).sum(axis=0, dtype=gaps.dtype)
+        best = np.minimum(self._best.take(rows), squared << self._index_bits | entry)
+        self._best[rows] = best
         self.comparisons += len(rows)
-        (least, most), (_, reach) = _roots(squared), _roots(self.best[rows])
-        return least - reach, most + reach
+        return squared, best >> self._index_bits
+
+    def winners(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's best entry, and its squared distance."""
+        best = self._best.astype(np.result_type(self._best, np.int64))
+        return (best % (1 << self._index_bits)).astype(np.int64), best >> self._index_bits
 
 
 class _Node:
@@ -72,20 +81,37 @@ class _Node:
         self._children = {i: _Node(entries, own, degree) for i, own in enumerate(rest) if len(own)}
 
     def visit(self, search: _Search, rows: np.ndarray) -> None:
-        is_open = np.ones((len(rows), len(self._splits)), bool)
+        is_open = np.ones((len(self._splits), len(rows)), bool)
         for cell, split in enumerate(self._splits):
-            asking = np.flatnonzero(is_open[:, cell])
-            near, far = (bound[:, None] for bound in search.offer(split, rows[asking]))
-            is_open[asking] &= (near <= self._highs[cell]) & (far >= self._lows[cell])
+            (asking,) = is_open[cell].nonzero()
+            squared, best = search.offer(split, rows.take(asking))
+            # A cell is done with once its split point has been met, unless it has a subtree.
+            first = min([cell + 1, *self._children])
+            if len(asking) and first < len(self._splits):
+                near, far = np.zeros(len(rows)), np.full(len(rows), np.inf)
+                near[asking], far[asking] = _rival_range(squared, best)
+                is_open[first:] &= near <= self._highs[cell, first:, None]
+                is_open[first:] &= far >= self._lows[cell, first:, None]
         for cell, child in self._children.items():
-            if is_open[:, cell].any():
-                child.visit(search, rows[is_open[:, cell]])
+            if len(entering := rows.compress(is_open[cell])):
+                child.visit(search, entering)
 
 
 def exact(vectors: np.ndarray) -> np.ndarray:
     """The vectors, as Python integers if squared distances among such could overflow 64 bits."""
-    largest = max(int(vectors.max(initial=0)), -int(vectors.min(initial=0)))
-    return vectors.astype(object) if (2 * largest) ** 2 * vectors.shape[-1] >= 2**63 else vectors
+    return vectors.astype(object) if _widest(vectors, vectors) >= 2**63 else vectors
+
+
+def _widest(some: np.ndarray, others: np.ndarray) -> int:
+    """A bound on the squared distances between two sets of vectors."""
+    sizes = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (some, others))
+    return sum(sizes) ** 2 * some.shape[-1]
+
+
+def _rival_range(squared: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How near to an entry, and how far from it, one as good as a query's `best` may lie."""
+    (least, most), reach = _roots(squared), np.sqrt(best.astype(np.float64)) * (1 + _SLACK)
+    return least - reach, most + reach
 
 
 def _squared(differences: np.ndarray) -> np.ndarray:
