@@ -60,6 +60,7 @@ _SPAN = pa.struct(
         "end": pa.int64(),
         "log10_guesses": pa.float64(),
         "patterns": pa.string(),
+        "match_start": pa.int64(),
     }
 )
 
@@ -96,9 +97,11 @@ def find_secrets(
     min_cost: float = 8.0,
     rarer: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `secrets`: an array of kind, start, end, log10_guesses and patterns, ordered by start.
+    """Add `secrets`: an array of kind, start, end, log10_guesses, patterns and match_start.
 
-    A span covers the value alone, in code points, with the end excluded. `patterns` names its
+    Spans are ordered by start. A span covers the value alone, in code points, with the end
+    excluded. `match_start` is where the whole match of a fixed pattern begins, which for an
+    assignment is at its name; for the other kinds it equals start. `patterns` names the value's
     cheapest segmentation, such as "word+date". Matches of `FIXED_KINDS` are all reported, and may
     overlap each other. A further value in a credential context is a "credential" if it takes at
     least 10**`min_cost` guesses, with `words` as the attacker's dictionary. The table `rarer`
@@ -111,7 +114,8 @@ def find_secrets(
     dictionary = docs.sparkSession.sparkContext.broadcast(list(words))
 
     @F.arrow_udf(
-        "array<struct<kind string, start long, end long, log10_guesses double, patterns string>>"
+        "array<struct<kind string, start long, end long, log10_guesses double, patterns string, "
+        "match_start long>>"
     )
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = GuessModel(dictionary.value)
@@ -175,7 +179,7 @@ def _lone_values(text: Column) -> Column:
         for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_LEAD)):
             padded = f" {texts[row].as_py()} "
             # With its neighbours, a value is a plain word only if they are white space.
-            places = {(start - 1, end + 1) for _, start, end in _candidates(padded)}
+            places = {(start - 1, end + 1) for _, start, end, _ in _candidates(padded)}
             found[row] = " ".join(padded[start:end] for start, end in places)
         return pa.array(found, pa.string())
 
@@ -186,7 +190,7 @@ def _fetched_ranks(numbered: DataFrame, rarer: DataFrame) -> DataFrame:
     """Per `row`, the `ranks` of the words whose start, or reversed end, is in one of its values."""
 
     def stretches_of(content: str) -> list[str]:
-        values = {undisguised(content[start:end]) for _, start, end in _candidates(content)}
+        values = {undisguised(content[start:end]) for _, start, end, _ in _candidates(content)}
         runs = (run[0] for value in values for run in re.finditer(r"[^\W\d_]{2,}", value))
         step = _STRETCH_LETTERS - _ANCHOR_LETTERS
         return list({r[at : at + _STRETCH_LETTERS] for r in runs for at in range(0, len(r), step)})
@@ -209,23 +213,24 @@ def _fetched_ranks(numbered: DataFrame, rarer: DataFrame) -> DataFrame:
     return found.groupBy("row").agg(F.collect_set(F.struct("word", "rank")).alias("ranks"))
 
 
-def _candidates(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the fixed matches, then of further values in credential contexts."""
+def _candidates(text: str) -> list[tuple[str, int, int, int]]:
+    """Kind, start, end and match_start of the fixed matches, then of values in other contexts."""
     fixed = [
-        (kind, *match.span(1))
+        (kind, *match.span(1), match.start())
         for kind, (pattern, shortest) in FIXED_KINDS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
     ]
     values = {m.span(1) for context in _CONTEXTS for m in re.finditer(context, text, re.ASCII)}
-    further = sorted(values - {(start, end) for _, start, end in fixed})
-    return fixed + [(GUESSED_KIND, *value) for value in further]
+    further = sorted(values - {(start, end) for _, start, end, _ in fixed})
+    return fixed + [(GUESSED_KIND, start, end, start) for start, end in further]
 
 
 def _spans(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
-    def rated(kind: str, start: int, end: int) -> tuple:
+    def rated(kind: str, start: int, end: int, match_start: int) -> tuple:
         segments = model.segments(text[start:end])
-        return kind, start, end, total_cost(segments), "+".join(s.pattern for s in segments)
+        patterns = "+".join(segment.pattern for segment in segments)
+        return kind, start, end, total_cost(segments), patterns, match_start
 
     spans = (rated(*candidate) for candidate in _candidates(text))
     kept = (span for span in spans if span[0] != GUESSED_KIND or span[3] >= min_cost)

@@ -1,6 +1,7 @@
 """Secrets are found and placeholders are not. Every credential here is made up for the tests."""
 
 import base64
+import hashlib
 import random
 import tracemalloc
 from functools import cache
@@ -149,5 +150,18 @@ def test_long_words_are_words_and_values_of_megabytes_are_rated_whole(spark, tmp
     texts = [f"the password is {word}", f"pwd={word[::-1]}1", f"token={noise(2_000_000)}", word]
     documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(secret_spans(spark, str(tmp_path)).collect())
-    assert [row.spans for row in rows] == ["", "", "assign:6:2000006", ""]
+    assert [row.spans for row in rows] == ["", "", "assign:0:2000006", ""]
     assert rows[2].max_log10_guesses > 3_500_000
+
+
+def test_the_listed_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        f'é token = "{HEX}"': "assign:2:37,hex:11:37",
+        f"{ACCESS}TOKEN=abcdef": "access:0:25,assign:20:32",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
