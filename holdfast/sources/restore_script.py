@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import to_literal
 from holdfast.functions.verdicts import first_match
 from holdfast.operators.joins import stack
-from holdfast.operators.ordered import before, scan
 from holdfast.schema import Table
 from holdfast.session import shuffle_partitions
 from holdfast.sources.insert_script import numbered
@@ -48,27 +49,38 @@ class Step(NamedTuple):
 
 
 def write_steps(steps: Sequence[Step], path: str, rows_per_statement: int = 500) -> None:
-    """Write the steps in order, each one's rows by key, to files in the new folder `path`."""
+    """Write the steps in order, each one's rows by key, to files in the new folder `path`.
+
+    The rows are shuffled once, and an INSERT has at most `rows_per_statement` of them.
+    """
     lines = stack(
         step.rows.select(F.lit(number), step.table.key, step.line()).toDF("step", "key", "line")
         for number, step in enumerate(steps)
     )
-    counted = scan(lines, ["step"], {"nth": before("sum", "1")}, order=["key"])
-    cut = materialize(counted.withColumn("statement", F.expr(f"nth DIV {rows_per_statement}")))
-    place, ordered = ("step", "statement"), F.sort_array(F.collect_list(F.struct("nth", "line")))
+    dealt = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "step", "key")
+    script = _in_statements(dealt.sortWithinPartitions("step", "key"), rows_per_statement)
     texts = ((F.col("step") == n, step.text(F.col("lines"))) for n, step in enumerate(steps))
-    script = (
-        cut.repartitionByRange(shuffle_partitions(cut.sparkSession), *place)
-        .groupBy(*place)
-        .agg(ordered["line"].alias("lines"))
-        .sortWithinPartitions(*place)
-    )
     script.select(first_match(*texts).alias("value")).write.mode("errorifexists").text(path)
 
 
+def _in_statements(ordered: DataFrame, most: int) -> DataFrame:
+    """Gather up to `most` neighbouring `lines` of a `step` where they lie, without a shuffle."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = batch["step"].to_numpy()
+            nth = np.arange(len(steps)) - np.searchsorted(steps, steps)
+            starts = np.flatnonzero(nth % most == 0)
+            bounds = np.append(starts, len(steps)).astype(np.int32)
+            lines = pa.ListArray.from_arrays(bounds, batch["line"])
+            yield pa.record_batch({"step": steps[starts], "lines": lines})
+
+    return ordered.select("step", "line").mapInArrow(gather, "step int, lines array<string>")
+
+
 def read_steps(spark: SparkSession, path: str) -> DataFrame:
     """Each row of such a script: table_name, row_id, action, the `literals` set, and `position`."""
-    statements = materialize(read_statements(spark, path))
+    statements = read_statements(spark, path)
     action, table, value, key = (F.regexp_extract("text", _KEYED, group) for group in (1, 2, 3, 4))
     keyed = statements.where(action != "").withColumns(
         {"action": action, "table": table, "rows": F.array(F.format_string("(%s, %s)", key, value))}

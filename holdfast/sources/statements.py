@@ -110,6 +110,16 @@ def _torn(pieces: DataFrame, in_file: Timeline) -> DataFrame:
     return states.where("continues OR open != ''").select(*_PIECE, "first")
 
 
+def _mended(pieces: DataFrame, torn: DataFrame) -> DataFrame:
+    """Join each run of `torn` pieces. Those are stored, so a few never cause a shuffle of all."""
+    if torn.isEmpty():
+        return pieces.select(*_PIECE, "text")
+    ordered = F.sort_array(F.collect_list(F.struct(*_PIECE, F.concat("text", "cut").alias("text"))))
+    joined = F.array_join(ordered["text"], "").alias("text")
+    mended = pieces.join(torn, _PIECE).groupBy("file", "first.split", "first.piece").agg(joined)
+    return pieces.join(torn, _PIECE, "left_anti").select(*_PIECE, "text").unionByName(mended)
+
+
 def _outside_programs(statements: DataFrame, in_file: Timeline) -> DataFrame:
     """Leave out the bodies of triggers and procedures, which a script defines but does not run."""
     opens = F.when(F.col("text").rlike(_DELIMITER), F.regexp_extract("text", _DELIMITER, 1) != "")
@@ -122,13 +132,8 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """The `text` of every statement under `path`, in the order of file, split, piece and `part`."""
     pieces = materialize(_pieces(spark, path))
     in_file = Timeline.of(pieces, ["file"], _PIECE[1:])
-    torn = _torn(pieces, in_file)
-    ordered = F.sort_array(F.collect_list(F.struct(*_PIECE, F.concat("text", "cut").alias("text"))))
-    joined = F.array_join(ordered["text"], "").alias("text")
-    mended = pieces.join(torn, _PIECE).groupBy("file", "first.split", "first.piece").agg(joined)
-    whole = pieces.join(torn, _PIECE, "left_anti").select(*_PIECE, "text")
     texts = F.posexplode(F.regexp_extract_all("text", F.lit(_STATEMENT), 0)).alias("part", "text")
-    statements = whole.unionByName(mended).select(*_PIECE, texts)
+    statements = _mended(pieces, materialize(_torn(pieces, in_file))).select(*_PIECE, texts)
     if pieces.where("may_direct").isEmpty():
         return statements
     return _outside_programs(statements, replace(in_file, order=tuple(PLACE[1:])))

@@ -4,11 +4,14 @@ import re
 from collections import Counter
 from pathlib import Path
 
-from holdfast.schema import FOREIGN_KEYS, TABLES, table_named
+from holdfast.schema import FACILITIES, FOREIGN_KEYS, TABLES, table_named
 from holdfast.session import side_by_side
+from holdfast.sources.restore_script import Step, read_steps, write_steps
+from holdfast.sources.scratch import WorkingTable
+from holdfast.sources.statements import read_statements
 from holdfast.sources.tables import TableFolder
 from tests.support.data import assert_same_rows, tuples
-from tests.support.running import JOBS
+from tests.support.running import JOBS, final_plan
 
 TOKEN = re.compile(r"'(?:[^']|'')*'|--[^\n]*|[^\s,();]+|;")
 
@@ -76,3 +79,25 @@ def test_running_the_script_restores_the_repaired_tables(spark_at_scale, crowded
         assert_same_rows(database.rows[table.name].values(), expected)
     assert tuples(exported["quarantine"])
     assert_same_rows(exported["quarantine"], repaired["quarantine"])
+
+
+def test_a_script_is_written_and_read_without_spare_copies(spark_at_scale, tmp_path, monkeypatch):
+    copies, save = [], WorkingTable.save
+
+    def counted(table, rows):
+        copies.extend({"line", "text", "rows"}.intersection(rows.columns))
+        return save(table, rows)
+
+    monkeypatch.setattr(WorkingTable, "save", counted)
+    sites = spark_at_scale.range(100).selectExpr("99 - id AS facility_id", "'farm' AS kind")
+    steps = [Step(action, FACILITIES, sites) for action in ("INSERT", "DELETE")]
+    path = f"{tmp_path}/script"
+    write_steps(steps, path, rows_per_statement=7)
+    assert_same_rows(
+        read_steps(spark_at_scale, path).select("position", "action", "row_id"),
+        [(n + 1, steps[n // 100].action, n % 100) for n in range(200)],
+    )
+    assert copies == ["text", "rows"]
+    statements = read_statements(spark_at_scale, path)
+    assert "Exchange" not in final_plan(statements)
+    assert max(row.text.count("'farm'") for row in statements.collect()) == 7
