@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 
 from holdfast.operators import transactions
+from holdfast.operators.revisions import Revisable
 from holdfast.session import SERIAL_ROWS
 from holdfast.sources.tables import TableFolder
 from tests.support.books import assert_books
@@ -164,3 +165,47 @@ def test_chains_through_capacities_and_closings_take_a_few_passes(spark, tmp_pat
     allow_passes(monkeypatch, 5)
     report, tables = JOBS["apply_statements_atomically"](spark, folder), read_tables(folder)
     assert_same_rows(report, Settlement(tables).run_statements(requests_in(tables)))
+
+
+def test_a_refused_closing_does_not_unsettle_later_deliveries(spark, tmp_path, monkeypatch):
+    closing = request("facilities", "delete", facility_id=1)
+    deliveries = [request("medicines", "insert", item_id=n, facility_id=1) for n in range(1, 50)]
+    rows = enumerate([closing, *deliveries])
+    folder = write_tables(
+        tmp_path,
+        facilities=[(1, "clinic")],
+        clinics=[(1, 0)],
+        medicines=[(0, "pain", None, 1)],
+        change_requests=log(*({**row, "statement_id": n} for n, row in rows)),
+    )
+    allow_passes(monkeypatch, 1)
+    report, tables = JOBS["apply_statements_atomically"](spark, folder), read_tables(folder)
+    assert_same_rows(report, Settlement(tables).run_statements(requests_in(tables)))
+
+
+@pytest.mark.parametrize(
+    "revisions, few, stalled",
+    [
+        ([20_000, 4000, 400, 60, 20], False, False),
+        ([400, 60, 20, 5, 3, 2], False, False),
+        ([400, 60, 20, 5, 3, 2], True, True),
+        ([1000, 999, 998], False, True),
+        ([400, *[1] * 7], False, True),
+    ],
+)
+def test_only_revisions_that_persist_count_as_a_stall(revisions, few, stalled):
+    assert transactions._has_stalled(revisions, few) == stalled
+
+
+def test_compacting_keeps_the_rows_and_drops_the_revisions(spark):
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), "key long, value long")
+
+    table = Revisable("key")
+    table.put(frame((1, 1), (2, 2), (3, 3)))
+    table.put(frame((1, 10)), frame((1, 0), (2, 0)).select("key"))
+    table.compact()
+    assert table.revisions is None
+    table.put(frame((3, 30)), frame((3, 0)).select("key"))
+    assert_same_rows(table.rows, [(1, 10), (3, 30)])
+    assert_same_rows(table.newest, [(3, 30)])
