@@ -5,6 +5,9 @@
 The data folder has the tables `documents`, `labels` and `benchmark`. Each stage's result is written
 as Parquet and read back by the next, so losing an executor never costs more than part of a stage.
 Every stage takes null and repeated values, texts of any length, extra columns and empty input.
+
+The stages share their executors, so memory that one leaves behind is missing in the next. Those
+that send texts to Python therefore call `bound_arrow_batches`, which stays set on the session.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from holdfast.llm.jaccard_join import drop_near_copies
 from holdfast.llm.jobs import SOURCE_WEIGHTS, export_with_manifest, toxicity_model
 from holdfast.llm.mixing import take_mix
 from holdfast.llm.toxicity import drop_toxic
-from holdfast.session import build_session
+from holdfast.session import bound_arrow_batches, build_session
 from holdfast.sources.scratch import new_folder, write_parquet
 from holdfast.sources.tables import read_table
 
@@ -28,6 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     A null text is scored as an empty one, and repeated rows share their fate.
     """
+    bound_arrow_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, data_dir))
 
 
@@ -36,6 +40,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     Repeated rows become one. Null and empty texts link with nothing, so they all stay.
     """
+    bound_arrow_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -63,6 +68,7 @@ def encode(
 
     Every row is written, copies side by side, and a null or empty text is the end id alone.
     """
+    bound_arrow_batches(spark)
     return export_with_manifest(docs, token_dir)
 
 

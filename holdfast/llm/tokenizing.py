@@ -51,6 +51,8 @@ class TokenizerFile:
                 for ids, bounds in encoder.encode(texts):
                     ended = np.insert(ids, bounds[1:], end_id).astype(id_type)
                     yield arrays.binaries(ended, bounds + np.arange(len(bounds)))
+            del encoder
+            arrays.release_memory()
 
         return tokenized(text)
 

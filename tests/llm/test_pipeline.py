@@ -3,13 +3,16 @@
 from collections import Counter
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdfast.llm.token_files import read_tokens
+from holdfast.session import bound_arrow_batches
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose, with_clashes, words_of
 from tests.support.data import assert_same_rows, tuples
+from tests.support.running import session_with
 
 QUESTION = prose(15, "question")
 CLEAN = [(n, prose(60, n), "abc"[n % 3]) for n in range(90)]
@@ -81,3 +84,21 @@ def test_every_copy_is_in_the_token_files(spark, folders, after):
 
 def test_empty_tables_pass_through_every_stage(folders):
     assert folders[1]["empty"] == []
+
+
+def test_texts_reach_python_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    session = spark.newSession()
+    corpus_pipeline.encode(session, documents(session, [(1, "a")]), "", f"{tmp_path}/tokens")
+    texts = session.range(3000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'a') AS text")
+    assert max(row.size for row in texts.mapInArrow(sizes, "size long").collect()) < 5 << 20
+
+
+def test_a_batch_size_that_the_session_has_chosen_is_kept(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    session = session_with(spark, {setting: "1m"})
+    bound_arrow_batches(session)
+    assert session.conf.get(setting) == "1m"
