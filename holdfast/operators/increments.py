@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.cells import normalized
-from holdfast.operators.joins import lookup, stack
+from holdfast.operators.joins import stack
 from holdfast.operators.merge import latest, merge
-from holdfast.operators.ordered import scan, so_far
+from holdfast.operators.ordered import before, cuts_passed, scan
 from holdfast.operators.patients import opening_count
 from holdfast.operators.revisions import having
 from holdfast.schema import KILOGRAMS, TABLES, TOTALS, Table, Tables, Total
@@ -44,19 +44,30 @@ _COUNTED = {total.name: total for total in TOTALS}.values()
 
 
 def batch_days(feed: DataFrame, first_day: date) -> DataFrame:
-    """Each seq's `batch_day`: the latest day of issue up to there, and at least `first_day`."""
-    issued = feed.select("seq", F.greatest(F.to_date("issued_at"), F.lit(first_day)).alias("day"))
-    return scan(issued, [], {"batch_day": so_far("max", "day")}).drop("day")
+    """Each `batch_day`, the latest day of issue so far or `first_day`, with its `first_seq`."""
+    issued = feed.groupBy(F.greatest(F.to_date("issued_at"), F.lit(first_day)).alias("batch_day"))
+    firsts = issued.agg(F.min(F.coalesce("seq", F.lit(-(2**63)))).alias("first_seq"))
+    step = {"reached": before("max", "batch_day")}
+    days = scan(firsts, [], step, order=["first_seq", "batch_day"])
+    return days.where("reached IS NULL OR batch_day > reached").drop("reached")
+
+
+def with_batch_day(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Add which of the `batch_days` each seq falls on. The driver gets one row a day."""
+    starts = sorted(days.select("first_seq", F.unix_date("batch_day")).collect())
+    numbers = F.expr(f"CAST(array({', '.join(str(day) for _, day in starts)}) AS array<int>)")
+    ended = cuts_passed("seq", [seq for seq, _ in starts[1:]])
+    return rows.withColumn("batch_day", F.date_from_unix_date(F.get(numbers, ended)))
 
 
 def row_increments(db: Tables, history: Tables, days: DataFrame) -> DataFrame:
     """The columns of `ROW_INCREMENT` for each row that ends a day other than it began it.
 
-    `history` has the state of each row of `db` after each change, and `days` the day of each seq.
+    `history` has the state of each row of `db` after each change, and `days` are `batch_days`.
     The row is also given as it was, in the struct `old`, and as it is, in `new`; null if absent.
     """
     states = stack(_in_common_form(history[table.name], table, "seq") for table in TABLES)
-    closing = latest(lookup(states, days, "seq", "inner"), *_ROW, "batch_day")
+    closing = latest(with_batch_day(states, days), *_ROW, "batch_day")
     present = {table: db[table.name].withColumn("is_deleted", F.lit(False)) for table in TABLES}
     stored = stack(_in_common_form(rows, table) for table, rows in present.items())
     earlier = F.lag("new").over(Window.partitionBy(*_ROW).orderBy("batch_day"))

@@ -121,7 +121,7 @@ class Timeline:
         return rows
 
     def _scan_blocks(self, rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-        rows = rows.withColumn("_block", self._block())
+        rows = rows.withColumn("_block", cuts_passed(self.order[0], self.cuts))
         windowed = False
         for step in steps:
             if any(isinstance(column, Running) for column in step.values()):
@@ -144,16 +144,17 @@ class Timeline:
         scanned = _add(seeded, {**step, **running}, [*self.keys, "_block"], self.order)
         return scanned.where("_carry IS NULL").drop("_carry", *carried)
 
-    def _block(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        cuts = F.expr(f"array({_bigints(self.cuts)})")
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + stride) <= F.col(self.order[0])
-            return F.when(reached, passed + stride).otherwise(passed)
+def cuts_passed(column: str, cuts: Sequence[int]) -> Column:
+    """The number of the ascending `cuts` at or before `column`, by binary search."""
+    listed = F.expr(f"array({_bigints(cuts)})")
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.try_element_at(listed, passed + stride) <= F.col(column)
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance) if cuts else F.lit(0)
 
 
 def _add(rows: DataFrame, step: Step, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

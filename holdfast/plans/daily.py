@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import increments
-from holdfast.operators.joins import lookup
 from holdfast.operators.merge import as_stored
 from holdfast.operators.ordered import as_of
 from holdfast.operators.patients import clinic_roster
 from holdfast.operators.replay import replay
-from holdfast.operators.revisions import having
 from holdfast.operators.totals import with_totals
 from holdfast.schema import TABLES, Tables, as_ddl
+from holdfast.sources.feed import stored_by_target
 from holdfast.sources.partitions import ByValue, across_versions
 from holdfast.sources.scratch import materialize, new_folder, scratch_scope
 from holdfast.sources.tables import TableFolder
@@ -103,20 +102,22 @@ def _write_opening(db: TableFolder, folder: str) -> None:
 def _new_requests(
     delivered: DataFrame, copy: DailyCopy, first_day: date, last_day: date | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The distinct requests of the days to write, and the `batch_day` of each seq."""
+    """The distinct requests of the days to write, and the `first_seq` of each `batch_day`."""
     written_day, written_seq = copy.days.agg(F.max("batch_day"), F.max("last_seq")).first()
     if written_day:
         _refuse_stragglers(delivered.where(F.col("seq") <= written_seq), copy.days)
         delivered = delivered.where(F.col("seq") > written_seq)
-    feed = materialize(delivered.distinct())
+    feed = stored_by_target(delivered.distinct())
     days = materialize(increments.batch_days(feed, written_day or first_day))
     if written_day:
         (following,) = days.where(F.col("batch_day") > written_day).agg(F.min("batch_day")).first()
         postponed = F.greatest("batch_day", F.lit(following))
         days = days.where(F.lit(following is not None)).withColumn("batch_day", postponed)
     if last_day:
+        (held_from,) = days.where(F.col("batch_day") > last_day).agg(F.min("first_seq")).first()
         days = days.where(F.col("batch_day") <= last_day)
-        feed = materialize(having(feed, days.select("seq")))
+        if held_from is not None:
+            feed = feed.where(F.col("seq") < held_from)
     return feed, days
 
 
@@ -133,13 +134,13 @@ def _write_days(copy: DailyCopy, db: Tables, feed: DataFrame, days: DataFrame) -
     queue = copy.written["patient_queue"] if copy.written.holds("patient_queue") else None
     outcome = replay(db, feed, clinic_roster(copy.written["opening_clinics"]), queue)
     rows = materialize(increments.row_increments(db, outcome.history(), days))
-    patients = lookup(outcome.patient_moves(), days, "seq", "inner")
+    patients = increments.with_batch_day(outcome.patient_moves(), days)
     moved = materialize(increments.total_increments(db, copy.totals, rows, patients))
     extents = F.max("seq").alias("last_seq"), F.count("*").alias("request_count")
     tables = {
         "row_increments": ByValue(rows.select(*increments.ROW_INCREMENT), "batch_day"),
         "total_increments": ByValue(moved, "batch_day"),
-        "days": days.groupBy("batch_day").agg(*extents),
+        "days": increments.with_batch_day(feed, days).groupBy("batch_day").agg(*extents),
         "patient_queue": outcome.queue,
     }
     with Version(feed.sparkSession, copy.written.folder) as version:
