@@ -56,12 +56,14 @@ class Inbox:
             return
         has_begun = exists(self._spark, f"{self._path}/batch={batch}")
         old = [span for span in spans if applied_to is not None and span.first <= applied_to]
-        fresh = self.unseen(delivered, spans if has_begun else old)
+        # A task that holds one range of the log writes to few buckets, and not a file to each.
+        fresh = self.unseen(delivered.repartitionByRange("seq"), spans if has_begun else old)
         # Stragglers get buckets of their own, or a bucket of new requests would span old ones too.
         bucket = _bucket_among(_buckets(old) + _buckets(spans[len(old) :]))
         placed = fresh.withColumn("bucket", bucket).select(*REQUEST_COLUMNS, "bucket.*")
         path = f"{self._path}/batch={batch}/delivery={uuid.uuid4()}"
-        placed.write.mode("errorifexists").partitionBy("seq_from", "seq_to").parquet(path)
+        by_target = placed.sortWithinPartitions("seq_from", "seq_to", "target")
+        by_target.write.mode("errorifexists").partitionBy("seq_from", "seq_to").parquet(path)
 
     def unseen(self, delivered: DataFrame, spans: list[_Span] | None = None) -> DataFrame:
         """The distinct requests that are not landed, given that only those in `spans` can be."""
